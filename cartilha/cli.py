@@ -1,0 +1,262 @@
+"""Build, check and query a lake for the school literacy indicator."""
+
+import importlib
+import logging
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cartilha.analysis import reports
+from cartilha.analysis.states import official_state_codes
+from cartilha.entities import ENTITIES, MUNICIPAL_GOALS, REVISIONS
+from cartilha.jobs import bronze, gold, incremental, reprocess, silver
+from cartilha.jobs.lake import LAYERS, Lake, run_lake
+from cartilha.run import Run
+from cartilha.scratch import pin
+from cartilha.session import build_session
+from cartilha.sources import catalog, files
+from cartilha.sources.messages import stream_messages
+from cartilha.streaming import aggregates, alerts, compaction, dedup, landing
+from cartilha.streaming.publish import publish_revisions
+from cartilha.streaming.runner import StreamJob
+
+# A command returns False if it ran but the data failed a gate; the exit code is then 1.
+Command = Callable[[SparkSession, Namespace], bool | None]
+
+_REPORTS = {
+    "top-municipalities": (gold.RANKING, reports.top_municipalities),
+    "trend": (gold.STATE_TREND, reports.trend_report),
+    "goal-status": (gold.GOAL_GAPS, reports.goal_status_report),
+    "goal-comparison": (gold.GOAL_COMPARISON, reports.comparison_report),
+}
+_PLAIN_STREAMS = {
+    "land": landing.land_messages,
+    "land-checked": landing.land_checked,
+    "land-distinct": dedup.land_distinct,
+    "latest": aggregates.keep_latest,
+    "volume-and-lag": aggregates.keep_volume_and_lag,
+    "alerts": alerts.raise_alerts,
+}
+_STREAMS_BY_STATE = {
+    "hourly-risk": aggregates.keep_hourly_risk,
+    "sliding-state-rate": aggregates.keep_sliding_state_rate,
+}
+
+
+def _file_pattern(text: str) -> tuple[str, str]:
+    entity, _, pattern = text.partition("=")
+    if not pattern or entity not in [known.name for known in ENTITIES]:
+        raise ArgumentTypeError(f"expected ENTITY=GLOB with a known entity, got {text!r}")
+    return entity, pattern
+
+
+def _plan_function(text: str) -> Callable[[SparkSession, str], DataFrame]:
+    area, _, name = text.partition(".")
+    try:
+        return getattr(importlib.import_module(f"cartilha.plans.{area}"), name)
+    except (ModuleNotFoundError, AttributeError):
+        raise ArgumentTypeError(f"no function {text!r} in cartilha.plans") from None
+
+
+_ARGUMENTS = {
+    "--raw": {"required": True, "help": "folder of CSV files"},
+    "--bronze": {"required": True, "help": "folder of the bronze layer"},
+    "--silver": {"required": True, "help": "folder of the silver layer"},
+    "--gold": {"required": True, "help": "folder of the gold layer"},
+    "--lake": {"required": True, "help": "folder that holds all three layers"},
+    "--job-name": {"default": "cartilha", "help": "name stored in the lineage"},
+    "--run-time": {"type": datetime.fromisoformat, "help": "ISO-8601; default: now"},
+    "--files": {"type": _file_pattern, "nargs": "+", "default": [], "metavar": "ENTITY=GLOB"},
+    "--deduplicate": {"action": "store_true", "help": "keep one row per record hash"},
+    "--years": {"type": int, "nargs": "+", "help": "rebuild only these years"},
+    "--database": {"default": "alfabetizacao", "help": "catalog database"},
+    "--inbox": {"required": True, "help": "folder of batch=<arrival time> folders"},
+    "--day": {"required": True, "help": "run date of the quarantine, as yyyyMMdd"},
+    "--source": {"required": True, "help": "kafka://host:port/topic, or a Parquet message log"},
+    "--output": {"required": True, "help": "folder to write to"},
+    "--progress": {"required": True, "help": "folder for the stream's saved progress"},
+    "--interval": {"help": "keep running, with a batch this often, such as '5 minutes'"},
+    "--batch-limit": {"type": int, "help": "most messages (Kafka) or files per batch"},
+    "--landed": {"required": True, "help": "output folder of the landing job"},
+    "--file-mb": {"type": int, "default": 128, "help": "wanted file size"},
+    "--revisions": {"required": True, "help": "Parquet table of revised results"},
+    "--destination": {"required": True, "help": "kafka://host:port/topic, or a folder"},
+    "--data": {"required": True, "help": "dataset folder of <table>.parquet"},
+    "--save": {"help": "new folder for the whole result as Parquet, instead of showing it"},
+    "--rows": {"type": int, "default": 300, "help": "rows to show"},
+    "layer": {"choices": LAYERS},
+    "report": {"choices": list(_REPORTS)},
+    "job": {"choices": [*_PLAIN_STREAMS, *_STREAMS_BY_STATE]},
+    "plan": {"type": _plan_function, "help": "such as insights.rate_dispersion"},
+    "query": {"help": "Spark SQL"},
+}
+_RUN = "--job-name --run-time"
+_STREAM = "--source --output --progress --interval --batch-limit"
+_RESULT = "--save --rows"
+
+_COMMANDS: dict[str, tuple[Command, list[str]]] = {}
+
+
+def _command(name: str, arguments: str) -> Callable[[Command], Command]:
+    def register(command: Command) -> Command:
+        _COMMANDS[name] = (command, arguments.split())
+        return command
+
+    return register
+
+
+def _run(args: Namespace) -> Run:
+    return Run(args.job_name, args.run_time) if args.run_time else Run(args.job_name)
+
+
+def _open_stream(spark: SparkSession, args: Namespace) -> tuple[DataFrame, StreamJob]:
+    messages = stream_messages(spark, args.source, args.batch_limit)
+    return messages, StreamJob(args.output, args.progress, args.interval)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(args.rows, truncate=False)
+
+
+def _all_written(summary: Sequence[bronze.Ingested]) -> bool:
+    return bool(summary) and all(line.status == bronze.WRITTEN for line in summary)
+
+
+@_command("run", f"--raw --lake --files --database {_RUN}")
+def _all_layers(spark: SparkSession, args: Namespace) -> bool:
+    """Take a raw folder through all layers and register the gold views."""
+    done = run_lake(spark, args.raw, args.lake, _run(args), args.database, None, dict(args.files))
+    return _all_written(done.ingested)
+
+
+@_command("bronze", f"--raw --bronze --files {_RUN}")
+def _bronze(spark: SparkSession, args: Namespace) -> bool:
+    """Check one delivery of CSV files and store it by year."""
+    summary = bronze.run_bronze(spark, args.raw, args.bronze, _run(args), ENTITIES, dict(args.files))
+    return _all_written(summary)
+
+
+@_command("silver", f"--bronze --silver --deduplicate {_RUN}")
+def _silver(spark: SparkSession, args: Namespace) -> None:
+    """Route the bronze history into passed and quarantined rows."""
+    silver.run_silver(spark, args.bronze, args.silver, _run(args), deduplicate=args.deduplicate)
+
+
+@_command("gold", f"--silver --gold --years {_RUN}")
+def _gold(spark: SparkSession, args: Namespace) -> None:
+    """Build the four gold views from the passed rows."""
+    gold.run_gold(spark, args.silver, args.gold, _run(args), years=args.years)
+
+
+@_command("increment", f"--inbox --silver {_RUN}")
+def _increment(spark: SparkSession, args: Namespace) -> None:
+    """Route the batches of municipal results that no earlier run has finished."""
+    incremental.run_incremental(spark, args.inbox, args.silver, _run(args))
+
+
+@_command("reprocess", f"--silver --day {_RUN}")
+def _reprocess(spark: SparkSession, args: Namespace) -> None:
+    """Release the quarantined municipal results whose ids can be repaired."""
+    reprocess.reprocess_quarantine(spark, args.silver, args.day, _run(args))
+
+
+@_command("validate", f"--gold --database {_RESULT}")
+def _validate(spark: SparkSession, args: Namespace) -> bool:
+    """Run all post-load checks on the gold layer."""
+    report = pin(gold.validate_views(gold.register_views(spark, args.gold, args.database)))
+    _deliver(report, args)
+    return report.where("NOT passed").isEmpty()
+
+
+@_command("report", f"report --gold {_RESULT}")
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Give one of the standing reports on the gold layer."""
+    files.require_folder(spark, args.gold)
+    view, report = _REPORTS[args.report]
+    _deliver(report(gold.gold_table(args.gold, view).read(spark)), args)
+
+
+@_command("sql", f"query --gold --database {_RESULT}")
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Register the gold views and run a query on them."""
+    gold.register_views(spark, args.gold, args.database)
+    spark.catalog.setCurrentDatabase(args.database)
+    _deliver(spark.sql(args.query), args)
+
+
+@_command("snapshot", f"layer --lake {_RESULT}")
+def _snapshot(spark: SparkSession, args: Namespace) -> None:
+    """List a layer's partitions with their row counts and fingerprints."""
+    files.require_folder(spark, args.lake)
+    _deliver(Lake(args.lake).snapshot(spark, args.layer).orderBy("particao"), args)
+
+
+@_command("stream", f"job {_STREAM}")
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a streaming job on the message log."""
+    messages, job = _open_stream(spark, args)
+    if args.job in _STREAMS_BY_STATE:
+        _STREAMS_BY_STATE[args.job](messages, official_state_codes(spark), job)
+    else:
+        _PLAIN_STREAMS[args.job](messages, job)
+
+
+@_command("stream-goal-gaps", f"--silver {_STREAM}")
+def _stream_goal_gaps(spark: SparkSession, args: Namespace) -> None:
+    """Hold streamed measurements against the goals in the silver layer."""
+    files.require_folder(spark, args.silver)
+    messages, job = _open_stream(spark, args)
+    landing.land_goal_gaps(messages, silver.pass_table(args.silver, MUNICIPAL_GOALS).read(spark), job)
+
+
+@_command("stream-report", f"--landed --database {_RESULT}")
+def _stream_report(spark: SparkSession, args: Namespace) -> None:
+    """Register or refresh the landed messages and summarise them by risk class."""
+    files.require_folder(spark, args.landed)
+    table = landing.landed_table(args.landed)
+    name = catalog.register(spark, args.database, landing.TABLE_NAME, table)
+    _deliver(reports.stream_risk_report(spark.table(name)), args)
+
+
+@_command("compact", "--landed --output --file-mb")
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Bring a compacted copy of the landed messages up to date."""
+    compaction.compact(spark, landing.landed_table(args.landed), args.output, args.file_mb * 2**20)
+
+
+@_command("publish", "--revisions --destination")
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish revised results as JSON messages."""
+    publish_revisions(spark.read.parquet(args.revisions), args.destination)
+
+
+@_command("plan", f"plan --data {_RESULT}")
+def _plan(spark: SparkSession, args: Namespace) -> None:
+    """Run a function of cartilha.plans on a dataset folder."""
+    _deliver(args.plan(spark, args.data), args)
+
+
+def build_parser() -> ArgumentParser:
+    """The command line: one subcommand per job."""
+    parser = ArgumentParser(prog="cartilha", description=__doc__)
+    subcommands = parser.add_subparsers(dest="name", required=True, metavar="command")
+    for name, (command, arguments) in _COMMANDS.items():
+        subparser = subcommands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        for argument in arguments:
+            subparser.add_argument(argument, **_ARGUMENTS[argument])
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, in `spark` if given, and return the exit code."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("cartilha").setLevel(logging.INFO)
+    passed = args.command(spark or build_session(f"cartilha {args.name}"), args)
+    return 1 if passed is False else 0

@@ -148,7 +148,7 @@ def run_gold(
 
 def register_views(spark: SparkSession, gold_folder: str, database: str) -> dict[str, DataFrame]:
     """Register the stored views in a catalog database and return those tables by view name."""
-    catalog.create_database(spark, database, gold_folder)
+    files.require_folder(spark, gold_folder)
     return {
         view.name: spark.table(
             catalog.register(spark, database, view.name, gold_table(gold_folder, view))

@@ -10,7 +10,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.entities import Entity
+from cartilha.entities import MUNICIPAL_RESULTS, Entity
 from cartilha.jobs import silver
 from cartilha.jobs.bronze import with_lineage
 from cartilha.operators.frames import ddl
@@ -62,7 +62,11 @@ class Bookmark:
 
 
 def run_incremental(
-    spark: SparkSession, inbox_folder: str, silver_folder: str, entity: Entity, run: Run
+    spark: SparkSession,
+    inbox_folder: str,
+    silver_folder: str,
+    run: Run,
+    entity: Entity = MUNICIPAL_RESULTS,
 ) -> silver.Routed:
     """Route the unfinished batches that arrived up to the run's time, oldest first.
 

@@ -14,6 +14,7 @@ from cartilha.functions.numbers import two_decimals
 from cartilha.jobs.bronze import LINEAGE_COLUMNS, bronze_table
 from cartilha.operators import rules
 from cartilha.operators.frames import Schema
+from cartilha.operators.versions import latest_per_key
 from cartilha.run import Run
 from cartilha.session import map_concurrently, run_concurrently
 from cartilha.sources import files
@@ -114,11 +115,19 @@ def run_silver(
     silver_folder: str,
     run: Run,
     entities: Sequence[Entity] = ENTITIES,
+    deduplicate: bool = False,
 ) -> list[Routed]:
-    """Route the whole bronze history of every entity. A rerun on the same day changes nothing."""
+    """Route the whole bronze history of every entity. A rerun on the same day changes nothing.
+
+    Repeated records stay unless `deduplicate` is set; then the last ingested row of each record
+    hash stands, and of several in one delivery the one with the highest values.
+    """
     files.require_folder(spark, bronze_folder)
 
     def route_history(entity: Entity) -> Routed:
-        return route(bronze_table(bronze_folder, entity).read(spark), entity, silver_folder, run)
+        history = bronze_table(bronze_folder, entity).read(spark)
+        if deduplicate:
+            history = latest_per_key(history, ["_record_hash"], ["_ingestion_timestamp"])
+        return route(history, entity, silver_folder, run)
 
     return map_concurrently(spark, route_history, entities)

@@ -78,14 +78,14 @@ def incremental_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     data, lake, inbox = Dataset(spark, data_dir), fresh_lake(spark), scratch_folder(spark, "inbox")
     arrivals = [b.time for b in incremental.fill_inbox(data.rows(REVISIONS), RECEIVED_AT, inbox)]
     start = Run("silver", min(arrivals, default=datetime.now()) - timedelta(days=1))
-    history = revisions.as_revision(data.rows(MUNICIPAL_RESULTS))
-    incremental.fill_inbox(history.withColumn(RECEIVED_AT, F.lit(start.time)), RECEIVED_AT, inbox)
+    history = data.rows(MUNICIPAL_RESULTS).withColumn(RECEIVED_AT, F.lit(start.time))
+    incremental.fill_inbox(history, RECEIVED_AT, inbox)
 
     runs = [start, *(Run("silver", time) for time in arrivals)]
     log = []
     for run, received_at in zip([*runs, runs[-1].later()], [None, *arrivals, None]):
-        new = incremental.run_incremental(spark, inbox, lake.silver, REVISIONS, run)
-        stored = silver.pass_table(lake.silver, REVISIONS).read(spark).count()
+        new = incremental.run_incremental(spark, inbox, lake.silver, run)
+        stored = silver.pass_table(lake.silver, MUNICIPAL_RESULTS).read(spark).count()
         log.append((len(log), received_at, new.rows_in, new.rows_pass, new.rows_quarantine, stored))
     return local_frame(spark, log, _RUN_LOG_SCHEMA)
 
