@@ -43,13 +43,14 @@ def state_progress(state_results: DataFrame, state_goals: DataFrame) -> DataFram
         .agg(F.max(RATE).alias("rate"))
     )
     goal = F.get(F.array(*[f"goal_{year}" for year in years]), F.col(YEAR) - years[0])
-    gap = difference("rate", goal)
+    with_goals = rates.join(current_goals(state_goals, STATE), STATE, "left")
+    gap = difference("rate", "goal")
     needed = round_computed((F.col("goal_2030") - F.col("rate")) / (LAST_YEAR - F.col(YEAR)))
-    return rates.join(current_goals(state_goals, STATE), STATE, "left").select(
+    return with_goals.withColumn("goal", goal).select(
         STATE,
         YEAR,
         "rate",
-        goal.alias("goal"),
+        "goal",
         gap.alias("gap"),
         (gap < 0).alias("off_track"),
         "goal_2030",

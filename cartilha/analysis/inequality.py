@@ -66,15 +66,15 @@ def weakest_municipalities(results: DataFrame, state_codes: DataFrame, places: i
 def yearly_change(results: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Each municipality's rate and rank in its state, and how both moved since the year before."""
     rates = with_state(yearly_rates(results), state_codes)
-    previous_rate = years_away("rate", -1)
-    return rank_by_percent(rates, [STATE, YEAR], "rate", "state_rank").select(
+    ranked = rank_by_percent(rates, [STATE, YEAR], "rate", "state_rank")
+    return ranked.withColumn("previous_rate", years_away("rate", -1)).select(
         MUNICIPALITY,
         YEAR,
         STATE,
         "rate",
         "state_rank",
-        previous_rate.alias("previous_rate"),
-        difference("rate", previous_rate).alias("change_pp"),
+        "previous_rate",
+        difference("rate", "previous_rate").alias("change_pp"),
         (years_away("state_rank", -1) - F.col("state_rank")).alias("places_gained"),
     )
 

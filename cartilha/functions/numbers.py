@@ -8,15 +8,29 @@ cheaper than Spark's decimal type and carries NaN and infinity through instead o
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartilha.functions.columns import ColumnOrName, column
+from cartilha.functions.columns import ColumnOrName, column, quoted
 
 # Decimals beyond this place are floating-point noise, not part of a published figure.
 SIGNIFICANT_PLACES = 10
 
 
-def two_decimals(value: ColumnOrName) -> Column:
-    """A published figure to 2 decimals, halves away from zero: 1.005 gives 1.01."""
-    return F.round(value, 2)
+def _nearest_hundredth(value: str, near_a_half: str) -> Column:
+    """Spark's `round` builds a decimal from the text of each value, which only values next to a
+    half need. Adding zero turns -0.0 into 0.0."""
+    steps = f"rint({value} * 100)"
+    is_clear = f"abs({value} * 100 - {steps}) < 0.499D"
+    return F.expr(f"if({is_clear}, {steps} / 100 + 0D, {near_a_half})")
+
+
+def two_decimals(name: str) -> Column:
+    """A column of published figures to 2 decimals, halves away from zero: 1.005 gives 1.01."""
+    return _nearest_hundredth(quoted(name), f"round({quoted(name)}, 2)")
+
+
+def difference(name: str, other: str) -> Column:
+    """One column minus another to 2 decimals, halves away from zero; null if either is."""
+    value = f"({quoted(name)} - {quoted(other)})"
+    return _nearest_hundredth(value, f"round(round({value}, {SIGNIFICANT_PLACES}), 2)")
 
 
 def hundredths(value: ColumnOrName) -> Column:
@@ -55,11 +69,6 @@ def rounded_stddev(value: ColumnOrName) -> Column:
     return round_computed(F.stddev_samp(value))
 
 
-def difference(value: ColumnOrName, other: ColumnOrName) -> Column:
-    """`value` minus `other` to 2 decimals, null if either is."""
-    return round_computed(column(value) - column(other))
-
-
 def percentage(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """One count as a percentage of another to 1 decimal, null if the whole is 0."""
     return F.round(F.try_divide(column(part) * 100.0, whole), 1)

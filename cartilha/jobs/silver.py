@@ -89,16 +89,19 @@ def split(rows: DataFrame, entity: Entity, run: Run) -> tuple[DataFrame, DataFra
     return passing, flagged.where(~F.col(rules.PASSED)).withColumns(why_and_when)
 
 
-def route(rows: DataFrame, entity: Entity, silver_folder: str, run: Run) -> Routed:
+def route(
+    rows: DataFrame, entity: Entity, silver_folder: str, run: Run, arrange: bool = True
+) -> Routed:
     """Store bronze rows: passing ones replace their years, failing ones the run date's quarantine.
 
     Each side scans the columnar input itself, which is cheaper at scale than caching all of it.
+    Turn `arrange` off for rows read from year partitions: they then pass without a shuffle.
     """
     passing, failing = split(rows, entity, run)
     counts = run_concurrently(
         rows.sparkSession,
         [
-            lambda: pass_table(silver_folder, entity).replace_partitions(passing),
+            lambda: pass_table(silver_folder, entity).replace_partitions(passing, arrange),
             lambda: quarantine_table(silver_folder, entity).replace_partition(failing, run.day),
         ],
     )
@@ -128,6 +131,6 @@ def run_silver(
         history = bronze_table(bronze_folder, entity).read(spark)
         if deduplicate:
             history = latest_per_key(history, ["_record_hash"], ["_ingestion_timestamp"])
-        return route(history, entity, silver_folder, run)
+        return route(history, entity, silver_folder, run, arrange=deduplicate)
 
     return map_concurrently(spark, route_history, entities)

@@ -11,11 +11,12 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Adaptive execution sizes output files and splits hot join keys. With the last setting it splits
-# them even where that costs one more shuffle.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording the Python line of every column expression makes plans much slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Adaptive execution sizes output files and splits hot join keys, even at the cost of a shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
