@@ -20,21 +20,29 @@ from cartilha.entities import Entity
 from cartilha.functions.columns import any_of
 from cartilha.functions.indicator import in_network, is_seven_digits
 from cartilha.functions.numbers import difference, is_percent, rounded_mean, settle
-from cartilha.operators.checks import check_report, check_score
+from cartilha.operators import checks
 from cartilha.operators.frames import union_labelled
 from cartilha.sources.deliveries import is_data_line
-from cartilha.sources.typed_csv import parse_csv
+from cartilha.sources.typed_csv import split_line, typed_cells
 
 
 def delivery_scores(lines: DataFrame, entities: Sequence[Entity]) -> DataFrame:
-    """The quality score of every entity in every delivery of a CSV archive, without loading it."""
-    reports = {}
+    """The quality score of every entity in every delivery of a CSV archive, from a single scan."""
+    outcomes = []
     for entity in entities:
-        own = lines.where(F.col("entity") == entity.name)
-        texts = own.select("delivered_at", is_data_line().alias("is_row"), "line_text")
-        rows = parse_csv(texts, "line_text", entity.schema)
-        reports[entity.name] = check_report(rows, entity.checks, ["delivered_at"], F.col("is_row"))
-    return check_score(union_labelled(reports, "entity"), ["delivered_at", "entity"])
+        is_own = F.col("entity") == entity.name
+        cells = typed_cells("cells", entity.schema)
+        counts = checks.count_violations(entity.checks, cells, scope=is_own & F.col("is_row"))
+        outcomes.append(F.when(is_own, counts))
+    widest = max(len(entity.schema) for entity in entities)
+    group = ["delivered_at", "entity"]
+    counted = (
+        lines.where(F.col("entity").isin([entity.name for entity in entities]))
+        .withColumns({"is_row": is_data_line(), "cells": split_line("line_text", widest)})
+        .groupBy(*group)
+        .agg(F.coalesce(*outcomes).alias("outcomes"))
+    )
+    return checks.check_score(checks.list_outcomes(counted, "outcomes"), group)
 
 
 def _findings(rows: DataFrame, faults: Mapping[str, tuple[str, Column]], name: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""First looks at the raw entities. Nothing is filtered for quality: the dirt is part of the picture.
+"""First looks at the raw entities. No row is dropped for quality: dirt is part of the picture.
 
 Here goals are matched by territory alone, since an agreement's year says when it was signed and
 not which results it applies to.
@@ -6,10 +6,10 @@ not which results it applies to.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.analysis.yearly import counts_for_goal
+from cartilha.analysis.yearly import counts_for_goal, latest_year
 from cartilha.domain import (
     FIRST_YEAR,
     GOALS,
@@ -75,7 +75,7 @@ def with_latest_agreement(
 ) -> DataFrame:
     """Add the goals for `years` from a territory's latest agreement, and its year as `goal_ano`.
 
-    Of several agreements in that year the one with the highest goals stands. Results never multiply.
+    Of several in that year the one with the highest goals stands, so results never multiply.
     """
     order = ["goal_ano", *(GOALS[year] for year in years)]
     candidates = agreements.withColumnRenamed(YEAR, "goal_ano").select(territory, *order)
@@ -89,11 +89,6 @@ def results_with_goal(results: DataFrame, goals: DataFrame) -> DataFrame:
     return with_latest_agreement(own, goals, MUNICIPALITY).withColumn("atingiu_2025", reached)
 
 
-def latest_year(state_results: DataFrame) -> int | None:
-    """The last year for which states have published. As a plain value it prunes later scans."""
-    return state_results.agg(F.max(YEAR)).first()[0]
-
-
 def states_against_goal(state_results: DataFrame, state_goals: DataFrame) -> DataFrame:
     """The states' latest results against their 2025 goal, and how many share each status."""
     in_latest_year = F.col(YEAR) == F.lit(latest_year(state_results))

@@ -45,7 +45,9 @@ def dispersion(results: DataFrame, state_codes: DataFrame) -> DataFrame:
     )
 
 
-def weakest_municipalities(results: DataFrame, state_codes: DataFrame, places: int = 10) -> DataFrame:
+def weakest_municipalities(
+    results: DataFrame, state_codes: DataFrame, places: int = 10
+) -> DataFrame:
     """The last `places` of each state and year, ties included, with their run of critical years."""
     is_critical = F.col("rate") < CRITICAL_BELOW
     continues_run = F.col("previous_rate") < CRITICAL_BELOW

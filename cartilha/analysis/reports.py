@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartilha.analysis.yearly import latest_year
 from cartilha.domain import GRADE, MUNICIPALITY, RATE, RISK, STATE, YEAR
 from cartilha.functions.numbers import rounded_mean
 from cartilha.operators.frames import numbered
 
 
 def top_municipalities(
-    ranking: DataFrame, year: int = 2024, places: int = 10, max_lines: int = 300
+    ranking: DataFrame, year: int | None = None, places: int = 10, max_lines: int = 300
 ) -> DataFrame:
-    """The best `places` of each state in one year, ties included, as a list of limited length."""
+    """The best `places` of each state, ties included, as a list of limited length.
+
+    It covers one `year`, by default the latest, and reads only that partition of a stored ranking.
+    """
+    year = year or latest_year(ranking)
     order = [F.asc_nulls_last(STATE), "ranking_uf", MUNICIPALITY]
     columns = [STATE, MUNICIPALITY, RATE, "ranking_uf"]
     best = ranking.where((F.col(YEAR) == year) & (F.col("ranking_uf") <= places)).select(*columns)
@@ -27,8 +32,10 @@ def trend_report(trend: DataFrame) -> DataFrame:
 
 def goal_status_report(gaps: DataFrame) -> DataFrame:
     """Per year, how many results reached or missed the 2025 goal, and by how much on average."""
-    return gaps.groupBy(YEAR, "status_meta_2025").agg(
-        F.count("*").alias("municipios"), rounded_mean("gap_meta_2025").alias("gap_medio")
+    return (
+        gaps.groupBy(YEAR, "status_meta_2025")
+        .agg(F.count("*").alias("municipios"), rounded_mean("gap_meta_2025").alias("gap_medio"))
+        .orderBy(YEAR, "status_meta_2025")
     )
 
 
@@ -52,7 +59,9 @@ def comparison_report(comparison: DataFrame) -> DataFrame:
 
 
 def stream_risk_report(landed: DataFrame) -> DataFrame:
-    """Landed messages per risk class, with their mean rate."""
-    return landed.groupBy(RISK).agg(
-        F.count("*").alias("eventos"), rounded_mean(RATE).alias("taxa_media")
+    """Landed messages per risk class, the most frequent first, with their mean rate."""
+    return (
+        landed.groupBy(RISK)
+        .agg(F.count("*").alias("eventos"), rounded_mean(RATE).alias("taxa_media"))
+        .orderBy(F.desc("eventos"), RISK)
     )

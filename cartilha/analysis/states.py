@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.domain import MUNICIPALITY, NATIONWIDE, STATE, STATE_CODES
+from cartilha.entities import STATE_CODE_SCHEMA
 from cartilha.functions.indicator import state_code
 from cartilha.operators.frames import local_frame
-from cartilha.sources.dataset import STATE_CODE_SCHEMA
 
 
 def official_state_codes(spark: SparkSession) -> DataFrame:
@@ -16,7 +16,8 @@ def official_state_codes(spark: SparkSession) -> DataFrame:
 
 def with_state(rows: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Add `sigla_uf`: the state that a municipality's id begins with, or null."""
-    return rows.join(state_codes, state_code(MUNICIPALITY) == F.col("cod_uf"), "left").drop("cod_uf")
+    has_code = state_code(MUNICIPALITY) == F.col("cod_uf")
+    return rows.join(state_codes, has_code, "left").drop("cod_uf")
 
 
 def by_area(rows: DataFrame, state_codes: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.analysis import exploration
+from cartilha.analysis.yearly import latest_year
 from cartilha.domain import GRADE, NETWORK, RATE, SCORE, STATE, YEAR
 from cartilha.entities import (
     ENTITIES,
@@ -25,7 +26,7 @@ _NUMERIC_TYPES = ("int", "bigint", "double")
 
 def _figures(table: DataFrame, *subject: str) -> DataFrame:
     """A table's numeric cells as rows of `subject`, `metric` and `value`."""
-    metrics = [name for name, kind in table.dtypes if kind in _NUMERIC_TYPES and name not in subject]
+    metrics = [name for name, kind in table.drop(*subject).dtypes if kind in _NUMERIC_TYPES]
     cells = ", ".join(f"'{name}', CAST({name} AS double)" for name in metrics)
     label = ", ".join(f"CAST({name} AS string)" for name in subject) or "'all'"
     return table.selectExpr(
@@ -46,7 +47,7 @@ def exploratory_study(tables: Mapping[str, DataFrame], state_codes: DataFrame) -
         return union_labelled({name: measure(rows) for name, rows in tables.items()}, "entity")
 
     def size(rows: DataFrame) -> DataFrame:
-        return profile.null_totals(rows).withColumn("n_columns", F.lit(len(rows.columns)))
+        return rows.agg(F.count("*").alias("n_rows"), F.lit(len(rows.columns)).alias("n_columns"))
 
     def years(rows: DataFrame) -> DataFrame:
         return rows.dropna(subset=YEAR).groupBy(YEAR).agg(F.count("*").alias("n_rows"))
@@ -61,7 +62,7 @@ def exploratory_study(tables: Mapping[str, DataFrame], state_codes: DataFrame) -
         return compared.select(YEAR, "status", "n_with_status").distinct()
 
     def municipal_goals() -> DataFrame:
-        year = exploration.latest_year(states)
+        year = latest_year(states)
         return exploration.goal_attainment(results, tables[MUNICIPAL_GOALS.name], year)
 
     # Each section's table, and the columns that say what one of its rows is about.

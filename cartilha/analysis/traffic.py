@@ -72,8 +72,6 @@ def rate_quantiles(messages: DataFrame, state_codes: DataFrame) -> DataFrame:
     percents = (10, 25, 50, 75, 90)
     rates = decode(messages, [MUNICIPALITY, RATE]).where(is_percent(RATE))
     estimates = F.percentile_approx(RATE, [p / 100 for p in percents], _QUANTILE_ACCURACY)
-    return (
-        by_area(rates.select(MUNICIPALITY, RATE), state_codes)
-        .groupBy("area")
-        .agg(F.count("*").alias("n"), *[estimates[i].alias(f"p{p}") for i, p in enumerate(percents)])
-    )
+    quantiles = [estimates[at].alias(f"p{percent}") for at, percent in enumerate(percents)]
+    areas = by_area(rates.select(MUNICIPALITY, RATE), state_codes).groupBy("area")
+    return areas.agg(F.count("*").alias("n"), *quantiles)

@@ -89,11 +89,14 @@ def goal_comparison(
     )
     national = _goals_named(national_goals, [YEAR], "meta_nacional", 2025, 2030)
     own = _goals_named(state_goals, [STATE, YEAR], "meta_uf", 2025)
-    gaps = {
-        f"gap_{goal}": difference("taxa_uf", f"{goal}_2025") for goal in ("meta_nacional", "meta_uf")
-    }
     return (
         rates.join(own, [STATE, YEAR], "left")
         .join(national, YEAR, "left")
-        .withColumns({**gaps, "status_meta": goal_status("taxa_uf", "meta_nacional_2025")})
+        .withColumns(
+            {
+                "gap_meta_nacional": difference("taxa_uf", "meta_nacional_2025"),
+                "gap_meta_uf": difference("taxa_uf", "meta_uf_2025"),
+                "status_meta": goal_status("taxa_uf", "meta_nacional_2025"),
+            }
+        )
     )

@@ -50,6 +50,11 @@ def current_goals(agreements: DataFrame, territory: str, years: Iterable[int] =
     return agreements.groupBy(territory).agg(*latest)
 
 
+def latest_year(rows: DataFrame) -> int | None:
+    """The last year that the rows have. As a plain value it prunes later scans."""
+    return rows.agg(F.max(YEAR)).first()[0]
+
+
 def along_years() -> WindowSpec:
     """A municipality's yearly rows in order; there are at most eleven."""
     return Window.partitionBy(MUNICIPALITY).orderBy(YEAR)

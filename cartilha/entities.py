@@ -168,3 +168,14 @@ REVISIONS = replace(
     name="indicator_revisions",
     schema={"revision_id": "bigint", "received_at": "timestamp", **MUNICIPAL_RESULTS.schema},
 )
+
+# Two outside registers are read as they are: the states, and one row of figures per municipality.
+STATE_CODE_SCHEMA = {"cod_uf": "string", STATE: "string"}
+CONTEXT_SCHEMA = {
+    MUNICIPALITY: "string",
+    "population": "bigint",
+    "income_per_capita": "double",
+    "spending_per_pupil": "double",
+    "urban_pct": "double",
+    "program_year": "int",
+}

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -14,7 +14,7 @@ from cartilha.operators import checks
 from cartilha.run import Run
 from cartilha.session import map_concurrently
 from cartilha.sources import files
-from cartilha.sources.deliveries import Arrival, read_delivered
+from cartilha.sources.deliveries import Arrival, list_deliveries, read_delivered
 from cartilha.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -44,6 +44,15 @@ class Ingested:
     status: str
 
 
+@dataclass(frozen=True)
+class _Checked:
+    """An entity's delivered rows and the outcome of each of its checks."""
+
+    entity: Entity
+    rows: DataFrame
+    report: list[Row]
+
+
 def bronze_table(bronze_folder: str, entity: Entity) -> Table:
     """An entity's bronze history: `<entity>/ano=YYYY`."""
     schema = {**entity.schema, **dict.fromkeys(LINEAGE_COLUMNS, "string")}
@@ -63,65 +72,74 @@ def run_bronze(
     run: Run,
     entities: Sequence[Entity] = ENTITIES,
     file_patterns: Mapping[str, str] | None = None,
+) -> list[Ingested]:
+    """Ingest a raw folder, and return what became of each entity of each delivery.
+
+    Dated deliveries are taken oldest first, each with its own time as the run time, and a
+    rejection ends only its own. A folder without any is itself one delivery.
+    `file_patterns` gives, by entity name, a glob for files that aren't named after their entity.
+    """
+    files.require_folder(spark, raw_folder)
+    summary = []
+    for delivery in list_deliveries(spark, raw_folder) or [Arrival(raw_folder, run.time)]:
+        its_run = replace(run, time=delivery.time)
+        summary += ingest(spark, delivery.folder, bronze_folder, its_run, entities, file_patterns)
+    if not summary:
+        log.warning("%s holds no files of any entity", raw_folder)
+    return summary
+
+
+def ingest(
+    spark: SparkSession,
+    delivery_folder: str,
+    bronze_folder: str,
+    run: Run,
+    entities: Sequence[Entity] = ENTITIES,
+    file_patterns: Mapping[str, str] | None = None,
 ) -> list[Ingested]:
     """Ingest one delivery and return what became of each entity that it holds.
 
     All checks run before anything is written. An entity that fails a critical check is rejected
     whole and ends the delivery: those before it are written, those after it skipped. A written
     entity replaces the years it holds and keeps the others, so the run can safely be repeated.
-    `file_patterns` gives, by entity name, a glob for files that aren't named after their entity.
     """
-    files.require_folder(spark, raw_folder)
-    files.make_folder(spark, bronze_folder)
-    patterns = file_patterns or {}
-    rows = {e.name: read_delivered(spark, raw_folder, e, patterns.get(e.name)) for e in entities}
-    present = [entity for entity in entities if rows[entity.name] is not None]
 
-    def check(entity: Entity) -> list[Row]:
-        return checks.check_report(rows[entity.name], entity.checks).collect()
+    def read_and_check(entity: Entity) -> _Checked | None:
+        pattern = (file_patterns or {}).get(entity.name)
+        rows = read_delivered(spark, delivery_folder, entity, pattern)
+        if rows is None:
+            return None
+        return _Checked(entity, rows, checks.check_report(rows, entity.checks).collect())
 
-    def write(entity: Entity) -> int:
-        tagged = with_lineage(rows[entity.name], entity, run, F.col("file_name"))
-        return bronze_table(bronze_folder, entity).replace_partitions(tagged)
+    def write(checked: _Checked) -> None:
+        tagged = with_lineage(checked.rows, checked.entity, run, F.col("file_name"))
+        bronze_table(bronze_folder, checked.entity).replace_partitions(tagged)
 
+    present = list(filter(None, map_concurrently(spark, read_and_check, entities)))
     summary: list[Ingested] = []
-    for entity, report in zip(present, map_concurrently(spark, check, present)):
+    for checked in present:
         if summary and summary[-1].status != WRITTEN:
-            summary.append(Ingested(run.time, entity.name, None, None, SKIPPED))
+            summary.append(Ingested(run.time, checked.entity.name, None, None, SKIPPED))
         else:
-            summary.append(_assess(entity, report, run))
-    accepted = [entity for entity, line in zip(present, summary) if line.status == WRITTEN]
-    map_concurrently(spark, write, accepted)
+            summary.append(_assess(checked, run))
 
+    files.make_folder(spark, bronze_folder)
+    accepted = [checked for checked, line in zip(present, summary) if line.status == WRITTEN]
+    map_concurrently(spark, write, accepted)
     for line in summary:
         log.info("bronze %s: %s %s, rows=%s", run.stamp, line.entity, line.status, line.rows_read)
     return summary
 
 
-def ingest_deliveries(
-    spark: SparkSession,
-    deliveries: Sequence[Arrival],
-    bronze_folder: str,
-    job_name: str,
-    entities: Sequence[Entity] = ENTITIES,
-    file_patterns: Mapping[str, str] | None = None,
-) -> list[Ingested]:
-    """Ingest deliveries in order, each as a run at its own time. A rejection ends only its own."""
-    summary = []
-    for delivery in deliveries:
-        run = Run(job_name, delivery.time)
-        summary += run_bronze(spark, delivery.folder, bronze_folder, run, entities, file_patterns)
-    return summary
-
-
-def _assess(entity: Entity, report: list[Row], run: Run) -> Ingested:
+def _assess(checked: _Checked, run: Run) -> Ingested:
     """Log an entity's checks and score, and decide whether it may be written."""
-    outcomes = [outcome for outcome in report if outcome.status]
+    name = checked.entity.name
+    outcomes = [outcome for outcome in checked.report if outcome.status]
     for outcome in outcomes:
-        text = checks.describe_outcomes([outcome])
-        log.log(_LOG_LEVELS[outcome.status], "%s: %s", entity.name, text)
+        log.log(_LOG_LEVELS[outcome.status], "%s: %s", name, checks.describe_outcomes([outcome]))
     statuses = [outcome.status for outcome in outcomes]
     score = 100 * statuses.count(checks.PASS) / len(statuses) if statuses else 100
-    log.info("%s: quality score %.1f", entity.name, score)
+    log.info("%s: quality score %.1f", name, score)
     failed = statuses.count(checks.FAIL)
-    return Ingested(run.time, entity.name, report[0].n_rows, failed, REJECTED if failed else WRITTEN)
+    status = REJECTED if failed else WRITTEN
+    return Ingested(run.time, name, checked.report[0].n_rows, failed, status)

@@ -119,6 +119,25 @@ def store_view(view: View, rows: DataFrame, gold_folder: str, run: Run) -> int:
     return n_rows
 
 
+def build_views(
+    passed_rows: Callable[[Entity], DataFrame],
+    state_codes: DataFrame,
+    gold_folder: str,
+    run: Run,
+    wanted: Sequence[View] = VIEWS,
+) -> dict[str, int]:
+    """Build and store views from each entity's passed rows; return their row counts by name."""
+
+    def build_and_store(view: View) -> int:
+        inputs = [passed_rows(entity) for entity in view.inputs]
+        if view.needs_state_codes:
+            inputs.append(state_codes)
+        return store_view(view, view.build(*inputs), gold_folder, run)
+
+    counts = map_concurrently(state_codes.sparkSession, build_and_store, wanted)
+    return {view.name: count for view, count in zip(wanted, counts)}
+
+
 def run_gold(
     spark: SparkSession,
     silver_folder: str,
@@ -136,14 +155,10 @@ def run_gold(
     state_codes = official_state_codes(spark) if state_codes is None else state_codes
     in_scope = F.lit(True) if years is None else F.col(YEAR).isin(list(years))
 
-    def build_and_store(view: View) -> int:
-        inputs = [pass_table(silver_folder, e).read(spark).where(in_scope) for e in view.inputs]
-        if view.needs_state_codes:
-            inputs.append(state_codes)
-        return store_view(view, view.build(*inputs), gold_folder, run)
+    def passed_rows(entity: Entity) -> DataFrame:
+        return pass_table(silver_folder, entity).read(spark).where(in_scope)
 
-    counts = map_concurrently(spark, build_and_store, VIEWS)
-    return {view.name: count for view, count in zip(VIEWS, counts)}
+    return build_views(passed_rows, state_codes, gold_folder, run)
 
 
 def register_views(spark: SparkSession, gold_folder: str, database: str) -> dict[str, DataFrame]:

@@ -3,9 +3,7 @@
 Batches wait in an inbox, as Parquet in folders named `batch=<arrival time>`.
 """
 
-import logging
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,17 +11,13 @@ from pyspark.sql import functions as F
 from cartilha.entities import MUNICIPAL_RESULTS, Entity
 from cartilha.jobs import silver
 from cartilha.jobs.bronze import with_lineage
-from cartilha.operators.frames import ddl
+from cartilha.jobs.silver import BATCH
 from cartilha.run import Run
-from cartilha.session import run_concurrently
 from cartilha.sources import files
 from cartilha.sources.deliveries import Arrival, arrival_label, list_arrivals
+from cartilha.sources.parquet import read_parquet, spread_if_small
 from cartilha.sources.table import Table
 
-log = logging.getLogger(__name__)
-
-BATCH = "batch"
-
 
 def fill_inbox(rows: DataFrame, received_at: str, inbox_folder: str) -> list[Arrival]:
     """File rows into the inbox by their arrival time, in one pass, and list all its batches."""
@@ -32,18 +26,6 @@ def fill_inbox(rows: DataFrame, received_at: str, inbox_folder: str) -> list[Arr
     return list_arrivals(rows.sparkSession, inbox_folder, BATCH)
 
 
-def read_batch(spark: SparkSession, batch: Arrival, entity: Entity, run: Run) -> DataFrame:
-    """The rows of one batch, with lineage."""
-    rows = spark.read.schema(ddl(entity.schema)).parquet(batch.folder)
-    return with_lineage(rows, entity, run, F.lit(f"{BATCH}={batch.label}"))
-
-
-def batch_quarantine(silver_folder: str, entity: Entity) -> Table:
-    """Failing rows by batch: two batches of one day both stay, and a redone one replaces itself."""
-    table = silver.quarantine_table(silver_folder, entity, partition=BATCH)
-    return replace(table, path=f"{table.path}_batches")
-
-
 class Bookmark:
     """The lasting record of finished batches: one marker file each."""
 
@@ -51,49 +33,48 @@ class Bookmark:
         self._spark = spark
         self._folder = f"{silver_folder}/bookmarks/{entity.name}"
 
-    def pending(self, batches: Sequence[Arrival]) -> list[Arrival]:
-        """Those batches that aren't recorded yet."""
-        finished = set(files.names_matching(self._spark, f"{self._folder}/*"))
-        return [batch for batch in batches if batch.label not in finished]
+    def finished(self) -> set[str]:
+        """The names of the recorded batches."""
+        return set(files.names_matching(self._spark, f"{self._folder}/*"))
 
-    def record(self, batch: Arrival, run: Run) -> None:
-        """Note that a run finished a batch."""
-        files.write_marker(self._spark, f"{self._folder}/{batch.label}", run.stamp)
+    def record(self, batch: str, run: Run) -> None:
+        """Note that a run finished the batch of this name."""
+        files.write_marker(self._spark, f"{self._folder}/{batch}", run.stamp)
 
 
-def run_incremental(
+def route_new_batches(
     spark: SparkSession,
-    inbox_folder: str,
+    batches: Sequence[Arrival],
     silver_folder: str,
     run: Run,
     entity: Entity = MUNICIPAL_RESULTS,
 ) -> silver.Routed:
-    """Route the unfinished batches that arrived up to the run's time, oldest first.
+    """Route those of the `batches` that no run has finished, in order, and count their rows.
 
     A batch's passing rows replace the years they hold. It is recorded only after both its writes,
     and both replace rather than append, so a batch that was stopped midway is simply redone.
     """
-    files.require_folder(spark, inbox_folder)
     bookmark = Bookmark(spark, silver_folder, entity)
-    arrived = [b for b in list_arrivals(spark, inbox_folder, BATCH) if b.time <= run.time]
+    finished = bookmark.finished()
     rows_pass = rows_quarantine = 0
-    for batch in bookmark.pending(arrived):
-        n_pass, n_quarantine = _route_batch(spark, batch, silver_folder, entity, run)
-        bookmark.record(batch, run)
-        log.info("silver batch %s: pass=%d quarantine=%d", batch.label, n_pass, n_quarantine)
-        rows_pass += n_pass
-        rows_quarantine += n_quarantine
+    for batch in [batch for batch in batches if batch.label not in finished]:
+        rows = spread_if_small(read_parquet(spark, batch.folder, entity.schema), batch.folder)
+        tagged = with_lineage(rows, entity, run, F.lit(f"{BATCH}={batch.label}"))
+        routed = silver.route(tagged, entity, silver_folder, run, batch.label)
+        bookmark.record(batch.label, run)
+        rows_pass += routed.rows_pass
+        rows_quarantine += routed.rows_quarantine
     return silver.Routed(entity.name, rows_pass, rows_quarantine)
 
 
-def _route_batch(
-    spark: SparkSession, batch: Arrival, silver_folder: str, entity: Entity, run: Run
-) -> list[int]:
-    passing, failing = silver.split(read_batch(spark, batch, entity, run), entity, run)
-    return run_concurrently(
-        spark,
-        [
-            lambda: silver.pass_table(silver_folder, entity).replace_partitions(passing),
-            lambda: batch_quarantine(silver_folder, entity).replace_partition(failing, batch.label),
-        ],
-    )
+def run_incremental(
+    spark: SparkSession,
+    inbox_folder: str,
+    silver_folder: str,
+    run: Run,
+    entity: Entity = MUNICIPAL_RESULTS,
+) -> silver.Routed:
+    """Route the inbox's unfinished batches that arrived up to the run's time, oldest first."""
+    files.require_folder(spark, inbox_folder)
+    arrived = [b for b in list_arrivals(spark, inbox_folder, BATCH) if b.time <= run.time]
+    return route_new_batches(spark, arrived, silver_folder, run, entity)

@@ -5,17 +5,23 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartilha.entities import ENTITIES
+from cartilha.entities import ENTITIES, Entity
 from cartilha.jobs import bronze, gold, silver
-from cartilha.operators.frames import union_all
+from cartilha.operators.frames import local_frame, union_all
 from cartilha.operators.snapshot import compare_snapshots, snapshot
 from cartilha.run import Run
 from cartilha.scratch import pin
-from cartilha.sources.deliveries import Arrival, list_deliveries
 from cartilha.sources.table import Table
 
 LAYERS = ("bronze", "silver", "gold")
 
+_SUMMARY_SCHEMA = {
+    "layer": "string",
+    "table_name": "string",
+    "rows_written": "bigint",
+    "rows_held_back": "bigint",
+}
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -64,6 +70,21 @@ class LakeRun:
     view_rows: dict[str, int]
     tables: dict[str, DataFrame]
 
+    def summary(self, spark: SparkSession) -> DataFrame:
+        """Per layer and table, the rows that the run wrote and those it rejected or quarantined."""
+
+        def delivered(entity: Entity, status: str) -> int:
+            lines = [line for line in self.ingested if line.entity == entity.name]
+            return sum(line.rows_read for line in lines if line.status == status)
+
+        lines = [
+            ("bronze", e.name, delivered(e, bronze.WRITTEN), delivered(e, bronze.REJECTED))
+            for e in ENTITIES
+        ]
+        lines += [("silver", r.entity, r.rows_pass, r.rows_quarantine) for r in self.routed]
+        lines += [("gold", view, n_rows, 0) for view, n_rows in self.view_rows.items()]
+        return local_frame(spark, lines, _SUMMARY_SCHEMA)
+
 
 def run_lake(
     spark: SparkSession,
@@ -80,15 +101,10 @@ def run_lake(
     a stop at any point, running again therefore ends with the same lake.
     """
     lake = Lake(lake_folder)
-    deliveries = list_deliveries(spark, raw_folder) or [Arrival(raw_folder, run.time)]
-    return LakeRun(
-        bronze.ingest_deliveries(
-            spark, deliveries, lake.bronze, run.job_name, file_patterns=file_patterns
-        ),
-        silver.run_silver(spark, lake.bronze, lake.silver, run),
-        gold.run_gold(spark, lake.silver, lake.gold, run, state_codes),
-        gold.register_views(spark, lake.gold, database),
-    )
+    ingested = bronze.run_bronze(spark, raw_folder, lake.bronze, run, file_patterns=file_patterns)
+    routed = silver.run_silver(spark, lake.bronze, lake.silver, run)
+    view_rows = gold.run_gold(spark, lake.silver, lake.gold, run, state_codes)
+    return LakeRun(ingested, routed, view_rows, gold.register_views(spark, lake.gold, database))
 
 
 def prove_idempotent(

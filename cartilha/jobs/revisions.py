@@ -11,10 +11,11 @@ from cartilha.domain import RATE, SCORE
 from cartilha.entities import MUNICIPAL_RESULTS, REVISIONS
 from cartilha.jobs import silver
 from cartilha.jobs.bronze import with_lineage
-from cartilha.jobs.incremental import batch_quarantine
+from cartilha.jobs.incremental import Bookmark
 from cartilha.operators.versions import latest_per_key
 from cartilha.run import Run
 from cartilha.session import run_concurrently
+from cartilha.sources.deliveries import time_label
 from cartilha.sources.merge import merge_into
 from cartilha.sources.table import Table
 
@@ -50,7 +51,8 @@ def reissue_years(history: DataFrame, revisions: DataFrame, path: str) -> Table:
     table = Table(path, {**MUNICIPAL_RESULTS.schema, RECEIVED_AT: "timestamp"})
     table.replace_partitions(as_revision(history))
     for received_at, rows in batches(revisions):
-        log.info("batch %s replaced its years: rows=%d", received_at, table.replace_partitions(rows))
+        n_rows = table.replace_partitions(rows)
+        log.info("batch %s replaced its years: rows=%d", received_at, n_rows)
     return table
 
 
@@ -69,17 +71,32 @@ def merge_batch(rows: DataFrame, name: str, silver_folder: str, run: Run) -> Non
     """
     tagged = with_lineage(rows, REVISIONS, run, F.lit(name))
     passing, failing = silver.split(tagged, REVISIONS, run)
-    updates = _one_per_key(passing.withColumn(IN_HISTORY, F.isnull(REVISION_ID)))
+    updates = passing.withColumn(IN_HISTORY, F.isnull(REVISION_ID))
+    quarantine = silver.batch_quarantine(silver_folder, REVISIONS)
     _, n_quarantined = run_concurrently(
         rows.sparkSession,
         [
             lambda: merge_into(current_table(silver_folder), updates, _one_per_key),
-            lambda: batch_quarantine(silver_folder, REVISIONS).replace_partition(failing, name),
+            lambda: quarantine.replace_partition(failing, name),
         ],
     )
     log.info("merged batch %s: quarantine=%d", name, n_quarantined)
 
 
+def merge_revisions(
+    history: DataFrame, revisions: DataFrame, silver_folder: str, run: Run
+) -> Table:
+    """Merge the history and then each batch into the current table, unless an earlier run did."""
+    bookmark = Bookmark(history.sparkSession, silver_folder, REVISIONS)
+    finished = bookmark.finished()
+    revised = {time_label(received_at): rows for received_at, rows in batches(revisions)}
+    for name, rows in {"history": as_revision(history), **revised}.items():
+        if name not in finished:
+            merge_batch(rows, name, silver_folder, run)
+            bookmark.record(name, run)
+    return current_table(silver_folder)
+
+
 def with_action(current: DataFrame) -> DataFrame:
     """Add `action`: whether revisions left a key as it was (KEPT), UPDATED or INSERTED it."""
     action = F.when(F.isnull(REVISION_ID), "KEPT").when(F.col(IN_HISTORY), "UPDATED")

@@ -26,6 +26,7 @@ PROCESSED_AT = "_silver_processed_at"
 REASON = "_quarentena_motivo"
 QUARANTINED_AT = "_quarentena_ts"
 RUN_DAY = "anomesdia"
+BATCH = "batch"
 
 
 @dataclass(frozen=True)
@@ -57,13 +58,24 @@ def pass_table(silver_folder: str, entity: Entity) -> Table:
     return Table(f"{silver_folder}/pass/{entity.name}", _silver_schema(entity))
 
 
-def quarantine_table(silver_folder: str, entity: Entity, partition: str = RUN_DAY) -> Table:
+def quarantine_table(silver_folder: str, entity: Entity) -> Table:
     """An entity's failing rows: `quarentena/<entity>/anomesdia=<run date>`.
 
     They aren't stored by year, because the year may be what is wrong with them.
     """
+    return _quarantine(f"{silver_folder}/quarentena/{entity.name}", entity, RUN_DAY)
+
+
+def batch_quarantine(silver_folder: str, entity: Entity) -> Table:
+    """Failing rows of jobs that work batch by batch: `quarentena/<entity>_batches/batch=<name>`.
+
+    Two batches of one day both stay, and a batch that is redone replaces itself.
+    """
+    return _quarantine(f"{silver_folder}/quarentena/{entity.name}_batches", entity, BATCH)
+
+
+def _quarantine(path: str, entity: Entity, partition: str) -> Table:
     added = dict.fromkeys([REASON, QUARANTINED_AT, partition], "string")
-    path = f"{silver_folder}/quarentena/{entity.name}"
     return Table(path, {**_silver_schema(entity), **added}, (partition,))
 
 
@@ -90,19 +102,20 @@ def split(rows: DataFrame, entity: Entity, run: Run) -> tuple[DataFrame, DataFra
 
 
 def route(
-    rows: DataFrame, entity: Entity, silver_folder: str, run: Run, arrange: bool = True
+    rows: DataFrame, entity: Entity, silver_folder: str, run: Run, batch: str | None = None
 ) -> Routed:
     """Store bronze rows: passing ones replace their years, failing ones the run date's quarantine.
 
+    If the rows are a named `batch`, the failing ones replace that batch's quarantine instead.
     Each side scans the columnar input itself, which is cheaper at scale than caching all of it.
-    Turn `arrange` off for rows read from year partitions: they then pass without a shuffle.
     """
     passing, failing = split(rows, entity, run)
+    quarantine = (batch_quarantine if batch else quarantine_table)(silver_folder, entity)
     counts = run_concurrently(
         rows.sparkSession,
         [
-            lambda: pass_table(silver_folder, entity).replace_partitions(passing, arrange),
-            lambda: quarantine_table(silver_folder, entity).replace_partition(failing, run.day),
+            lambda: pass_table(silver_folder, entity).replace_partitions(passing),
+            lambda: quarantine.replace_partition(failing, batch or run.day),
         ],
     )
     routed = Routed(entity.name, *counts)
@@ -131,6 +144,6 @@ def run_silver(
         history = bronze_table(bronze_folder, entity).read(spark)
         if deduplicate:
             history = latest_per_key(history, ["_record_hash"], ["_ingestion_timestamp"])
-        return route(history, entity, silver_folder, run, arrange=deduplicate)
+        return route(history, entity, silver_folder, run)
 
     return map_concurrently(spark, route_history, entities)

@@ -12,7 +12,6 @@ from cartilha.analysis.states import with_state
 from cartilha.analysis.yearly import along_years, years_away
 from cartilha.domain import MUNICIPALITY, STATE, YEAR
 from cartilha.operators.frames import local_frame
-from cartilha.scratch import pin
 
 CONTEXT_FIGURES = ("population", "income_per_capita", "spending_per_pupil", "urban_pct")
 
@@ -31,9 +30,10 @@ def in_program(year: Column) -> Column:
 
 
 def feature_table(yearly: DataFrame, context: DataFrame, state_codes: DataFrame) -> DataFrame:
-    """Per municipality and year its rate, past and context. Only the label `next_rate` looks ahead."""
+    """Per municipality and year its rate, past and context. Only `next_rate` looks ahead."""
     earlier = along_years().rowsBetween(Window.unboundedPreceding, -1)
-    return with_state(yearly, state_codes).join(context, MUNICIPALITY, "left").select(
+    enriched = with_state(yearly, state_codes).join(context, MUNICIPALITY, "left")
+    return enriched.select(
         MUNICIPALITY,
         YEAR,
         STATE,
@@ -47,21 +47,20 @@ def feature_table(yearly: DataFrame, context: DataFrame, state_codes: DataFrame)
 
 
 def outlook(yearly: DataFrame, context: DataFrame) -> DataFrame:
-    """Add the PREDICTORS, `standing` and the national `drift` to yearly rates, and pin the result.
+    """Add the PREDICTORS, `standing` and the national `drift` to stored or pinned yearly rates.
 
     A year's rate is a lasting level plus noise, and the noise is larger in small municipalities.
     So the predictors say how far a municipality's standing, its distance from the national mean,
     lies from its own past. Measuring from the national mean removes shocks that hit a whole year;
     `drift` is the usual yearly change of that mean.
     """
-    yearly = pin(yearly)
     means = dict(yearly.groupBy(YEAR).agg(F.avg("rate")).collect())
     changes = [mean - means[year - 1] for year, mean in means.items() if year - 1 in means]
     national = local_frame(yearly.sparkSession, means.items(), {YEAR: "int", "national": "double"})
 
     pull_to_level = F.avg("standing").over(along_years()) - F.col("standing")
     usable = {name: F.when(F.col(name).between(0, 1e15), F.col(name)) for name in CONTEXT_FIGURES}
-    return pin(
+    return (
         yearly.join(F.broadcast(national), YEAR)
         .join(context, MUNICIPALITY, "left")
         .withColumn("standing", F.col("rate") - F.col("national"))
@@ -86,6 +85,7 @@ def fit_linear(estimator: Estimator, examples: DataFrame, predictors: Sequence[s
     """
     means = examples.agg(*map(F.avg, predictors)).first()
     filled = [F.nvl(name, F.lit(mean or 0.0)) for name, mean in zip(predictors, means)]
-    model = estimator.fit(examples.select("label", array_to_vector(F.array(*filled)).alias("features")))
+    features = array_to_vector(F.array(*filled)).alias("features")
+    model = estimator.fit(examples.select("label", features))
     terms = [value * float(weight) for value, weight in zip(filled, model.coefficients.toArray())]
     return sum(terms, F.lit(model.intercept))

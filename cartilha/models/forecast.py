@@ -26,7 +26,7 @@ def forecast_rates(yearly: DataFrame, context: DataFrame, year: int) -> DataFram
     supported = in_program(F.col(YEAR) + 1).cast("double")
     change = F.col("next_standing") - F.col("standing")
     past = outlook(yearly.where(F.col(YEAR) < year), context)
-    past = past.withColumns({"supported": supported, "label": change})
+    past = pin(past.withColumns({"supported": supported, "label": change}))
     examples = past.dropna(subset="label")
     predicted = F.col("rate") + F.col("drift")
     if not examples.isEmpty():
@@ -40,7 +40,8 @@ def forecast_rates(yearly: DataFrame, context: DataFrame, year: int) -> DataFram
 
 
 def backtest_forecast(yearly: DataFrame, context: DataFrame, year: int) -> DataFrame:
-    """Forecast a year that is already known, and log the error beside that of repeating the last."""
+    """Forecast a known year, and log the error beside that of repeating the last rate."""
+    yearly = pin(yearly)
     actual = yearly.where(F.col(YEAR) == year).selectExpr(MUNICIPALITY, "rate AS actual_rate")
     tested = pin(forecast_rates(yearly, context, year).join(actual, MUNICIPALITY))
     errors = [

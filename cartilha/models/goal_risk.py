@@ -3,8 +3,7 @@
 import logging
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.analysis.yearly import counts_for_goal, current_goals
@@ -25,6 +24,11 @@ _TOLERANCE = 1e-5
 _UNTRAINED_SCALE = 4.0
 
 
+def official(yearly: DataFrame) -> DataFrame:
+    """Yearly rates marked as published results, as opposed to streamed ones."""
+    return yearly.withColumn("is_official", F.lit(True))
+
+
 def miss_probabilities(
     history: DataFrame, agreements: DataFrame, context: DataFrame, year: int
 ) -> DataFrame:
@@ -34,25 +38,27 @@ def miss_probabilities(
     that an official rate has decided before `year`, as it looked from each earlier year. Its main
     predictor is the shortfall that remains if the municipality just follows the national drift.
     """
-    views = _goals_ahead(history.where(F.col(YEAR) < year), agreements, context, year)
+    if year not in GOALS:
+        raise ValueError(f"goals are agreed for {min(GOALS)} to {max(GOALS)}, not for {year}")
     horizon = F.col("goal_year") - F.col(YEAR)
+    shortfall = F.col("goal") - F.col("rate") - F.col("drift") * horizon
     predictors = {
-        "shortfall": F.col("goal") - F.col("rate") - F.col("drift") * horizon,
+        # An impossible goal counts as far out of reach instead of dominating the fit.
+        "shortfall": F.greatest(F.least(shortfall, F.lit(100)), F.lit(-100)),
         "horizon": horizon,
         "supported": in_program(F.col("goal_year")),
         **{f"is_{name.lower()}": risk_class("rate") == name for name in (CRITICAL, ATTENTION)},
     }
-    # An impossible goal counts as far out of reach instead of dominating the fit.
-    predictors["shortfall"] = F.greatest(F.least(predictors["shortfall"], F.lit(100)), F.lit(-100))
-    views = pin(views.withColumns({name: p.cast("double") for name, p in predictors.items()}))
-    examples = views.dropna(subset="label")
+    cases = _goals_ahead(history.where(F.col(YEAR) < year), agreements, context, year)
+    cases = pin(cases.withColumns({name: p.cast("double") for name, p in predictors.items()}))
+    examples = cases.dropna(subset="label")
     if examples.select("label").distinct().count() == 2:
         logistic = LogisticRegression(regParam=_PENALTY, tol=_TOLERANCE)
         log_odds = fit_linear(logistic, examples, [*PREDICTORS, *predictors])
     else:
         log_odds = F.col("shortfall") / _UNTRAINED_SCALE
     probability = F.round(1 / (1 + F.exp(-log_odds)), 6)
-    return views.where(F.col("is_last") & (F.col("goal_year") == year)).select(
+    return cases.where(F.col("is_last") & (F.col("goal_year") == year)).select(
         MUNICIPALITY,
         YEAR,
         "rate",
@@ -68,20 +74,24 @@ def _goals_ahead(
 ) -> DataFrame:
     """Each yearly rate once per later goal, at most seven, with a `label` if that was decided."""
     years = [year for year in GOALS if year <= last_goal]
-    whole = f"OVER (PARTITION BY {MUNICIPALITY})"
-    outcomes = [
-        f"CAST(max(if(is_official AND {YEAR} = {year}, rate, NULL)) {whole} < goal_{year} AS double)"
-        f" AS missed_{year}"
-        for year in years
-    ]
-    goals = ", ".join(f"{year}, goal_{year}, missed_{year}" for year in years)
+    own_years = Window.partitionBy(MUNICIPALITY)
+
+    def goal_and_label(year: int) -> Column:
+        goal = F.col(f"goal_{year}")
+        deciding = F.when(F.col("is_official") & (F.col(YEAR) == year), F.col("rate"))
+        missed = (F.max(deciding).over(own_years) < goal).cast("double")
+        return F.struct(F.lit(year).alias("goal_year"), goal.alias("goal"), missed.alias("label"))
+
     past = outlook(history, context)
     return (
         past.join(current_goals(agreements, MUNICIPALITY, years), MUNICIPALITY)
-        .selectExpr("*", f"{YEAR} = max({YEAR}) {whole} AS is_last", *outcomes)
-        .selectExpr(
-            *past.columns, "is_last", f"stack({len(years)}, {goals}) AS (goal_year, goal, label)"
+        .withColumns(
+            {
+                "is_last": F.col(YEAR) == F.max(YEAR).over(own_years),
+                "goals": F.array(*map(goal_and_label, years)),
+            }
         )
+        .select(*past.columns, "is_last", F.inline("goals"))
         .where((F.col("goal_year") > F.col(YEAR)) & F.col("goal").isNotNull())
     )
 
@@ -104,8 +114,8 @@ def backtest_goal_risk(
     yearly: DataFrame, agreements: DataFrame, context: DataFrame, year: int
 ) -> DataFrame:
     """Score a goal that is already decided from the year before, and log the area under the ROC."""
-    history = yearly.withColumn("is_official", F.lit(True))
-    actual = yearly.where(F.col(YEAR) == year).selectExpr(MUNICIPALITY, "rate AS actual_rate")
+    history = official(pin(yearly))
+    actual = history.where(F.col(YEAR) == year).selectExpr(MUNICIPALITY, "rate AS actual_rate")
     tested = pin(
         miss_probabilities(history, agreements, context, year)
         .where(F.col(YEAR) == year - 1)
@@ -137,8 +147,8 @@ def final_goal_risk(
         .groupBy(MUNICIPALITY, YEAR)
         .agg(rounded_mean(RATE).alias("rate"), F.lit(False).alias("is_official"))
     )
-    both = union_all([yearly.withColumn("is_official", F.lit(True)), streamed])
-    history = latest_per_key(both, [MUNICIPALITY, YEAR], ["is_official"])
+    both = union_all([official(yearly), streamed])
+    history = pin(latest_per_key(both, [MUNICIPALITY, YEAR], ["is_official"]))
     return miss_probabilities(history, agreements, context, LAST_YEAR).select(
         MUNICIPALITY,
         F.col(YEAR).alias("latest_year"),

@@ -1,17 +1,16 @@
 """Table-level quality checks: declared as data, all evaluated in a single scan."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cartilha.functions.columns import sql_text
 from cartilha.functions.numbers import percentage
 
 PASS, WARN, FAIL = "PASS", "WARN", "FAIL"
 
-_OUTCOME = "struct<column_name:string,check_type:string,severity:string,violations:bigint>"
+_OUTCOMES = "array<struct<column_name:string,check_type:string,severity:string,violations:bigint>>"
 
 
 class QualityError(Exception):
@@ -35,11 +34,11 @@ class Check:
         if self.severity not in (WARN, FAIL):
             raise ValueError(f"severity must be {WARN} or {FAIL}, not {self.severity!r}")
 
-    def violation(self, columns: Sequence[str]) -> Column | None:
+    def violation(self, cells: Mapping[str, Column]) -> Column | None:
         """The condition of an offending row, or None if the check can't be evaluated."""
-        if self.column not in columns:
+        if self.column not in cells:
             return None
-        value = F.col(self.column)
+        value = cells[self.column]
         if self.kind == "not_null":
             return value.isNull()
         if self.kind == "range" and len(self.values) == 2:
@@ -49,33 +48,32 @@ class Check:
         return None
 
 
-def check_report(
-    rows: DataFrame,
-    checks: Sequence[Check],
-    by: Sequence[str] = (),
-    counted: Column | None = None,
-) -> DataFrame:
-    """One row per group and check, with its `violations`, its `status` and the group's `n_rows`.
+def count_violations(checks: Sequence[Check], cells: Mapping[str, Column], scope: Column) -> Column:
+    """Aggregate: per check, how many rows in `scope` break it, as an array for `list_outcomes`."""
+    outcomes = []
+    for check in checks:
+        violation = check.violation(cells)
+        count = F.lit(None) if violation is None else F.count_if(scope & violation)
+        outcomes.append(F.struct(*map(F.lit, (check.column, check.kind, check.severity)), count))
+    return F.array(*outcomes).cast(_OUTCOMES)
+
+
+def list_outcomes(counted: DataFrame, outcomes: str) -> DataFrame:
+    """Unfold counted violations into one row per check, with its `violations` and `status`.
 
     A check of unknown kind or on a missing column has null violations and fails at its severity.
-    Without checks, each group keeps one row whose check columns are null. Rows for which `counted`
-    is false only make their group appear.
+    Without checks, one row stays whose check columns are null.
     """
-    counted = F.lit(True) if counted is None else counted
-    counts, outcomes = [], []
-    for position, check in enumerate(checks):
-        violation = check.violation(rows.columns)
-        count = F.lit(None) if violation is None else F.count_if(counted & violation)
-        counts.append(count.alias(f"_violations_{position}"))
-        labels = ", ".join(map(sql_text, (check.column, check.kind, check.severity)))
-        outcomes.append(f"struct({labels}, _violations_{position} AS violations)")
-    one_per_check = f"inline_outer(CAST(array({', '.join(outcomes)}) AS array<{_OUTCOME}>))"
-    return (
-        rows.groupBy(*by)
-        .agg(F.count_if(counted).alias("n_rows"), *counts)
-        .select(*by, F.expr(one_per_check), "n_rows")
-        .withColumn("status", F.when(F.col("violations") == 0, PASS).otherwise(F.col("severity")))
-    )
+    status = F.when(F.col("violations") == 0, PASS).otherwise(F.col("severity"))
+    return counted.select("*", F.inline_outer(outcomes)).drop(outcomes).withColumn("status", status)
+
+
+def check_report(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """The outcome of every check on a table, each with the table's `n_rows`."""
+    cells = {check.column: F.col(check.column) for check in checks if check.column in rows.columns}
+    outcomes = count_violations(checks, cells, scope=F.lit(True))
+    counted = rows.agg(F.count("*").alias("n_rows"), outcomes.alias("outcomes"))
+    return list_outcomes(counted, "outcomes")
 
 
 def check_score(report: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cartilha.functions.columns import all_of
 
 BROADCAST_ROWS = 10_000
-HOT_KEY_ROWS = 1_000_000
+HOT_KEY_ROWS = 100_000
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -27,6 +27,12 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
+def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
+    """The keys that more than `max_rows` rows share, marked for broadcast if they are few."""
+    counts = rows.groupBy(*keys).count()
+    return broadcast_if_small(counts.where(F.col("count") > max_rows).select(*keys))
+
+
 def join_null_safe(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -59,8 +65,7 @@ def left_join(
     `other` certainly have a match, so they go through an inner join, which splits on both sides.
     """
     keys = list(keys)
-    counts = other.dropna(subset=keys).groupBy(*keys).count()
-    hot = broadcast_if_small(counts.where(F.col("count") > hot_key_rows).select(*keys))
+    hot = hot_keys(other.dropna(subset=keys), keys, hot_key_rows)
     if hot.isEmpty():
         return rows.join(other, keys, "left")
     usual = rows.join(hot, keys, "anti").join(other.join(hot, keys, "anti"), keys, "left")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.operators.frames import union_all
+from cartilha.operators.joins import hot_keys, join_null_safe
 
-STRETCH_LENGTH = 1_000_000
+STRETCH_LENGTH = 100_000
 
 
 def with_previous(
@@ -20,23 +21,31 @@ def with_previous(
 ) -> DataFrame:
     """Add `name`: the `value` of the row before in its series, by the unique integer `position`.
 
-    This equals `lag(value)` over the series, but no task sees more than `stretch_length` rows of
-    one. Series are cut into stretches of positions. The last value of each stretch is handed to
-    the next one as a leading extra row, which is dropped again after the look back.
+    This equals `lag(value)` over the series, but no window holds much more than `stretch_length`
+    rows. A longer series is cut into stretches of positions. The last value of each stretch is
+    handed to the next one as a leading extra row, which is dropped again after the look back.
+    `rows` are evaluated several times, so cache them if they are costly.
     """
-    stretch = [*series, "_stretch"]
-    cut = rows.withColumn("_stretch", F.floor(F.col(position) / stretch_length))
-    over_stretches = Window.partitionBy(*series).orderBy("_stretch")
-    handed_on = (
-        cut.groupBy(*stretch)
-        .agg(F.max_by(value, position).alias(value))
-        .withColumn(value, F.lag(value).over(over_stretches))
-        .where(F.col(value).isNotNull())
-    )
-    within_stretch = Window.partitionBy(*stretch).orderBy(F.asc_nulls_first(position))
-    return (
-        union_all([cut, handed_on])
-        .withColumn(name, F.lag(value).over(within_stretch))
-        .where(F.col(position).isNotNull())
-        .drop("_stretch")
+    long_series = hot_keys(rows, series, stretch_length)
+    if long_series.isEmpty():
+        return _look_back(rows, series, position, value, name)
+
+    stretch = [*series, f"{position}_stretch"]
+    cut = join_null_safe(rows, long_series, series, "semi").withColumn(
+        stretch[-1], F.expr(f"{position} div {stretch_length}")
     )
+    # The stretches' last values form series of their own, which may be too long in turn.
+    ends = cut.groupBy(*stretch).agg(F.max_by(value, position).alias(value))
+    handed_on = with_previous(ends, series, stretch[-1], value, name, stretch_length)
+    led = union_all([cut, handed_on.select(*stretch, F.col(name).alias(value))])
+    of_long = _look_back(led, stretch, position, value, name).dropna(subset=position)
+
+    short = join_null_safe(rows, long_series, series, "anti")
+    return _look_back(short, series, position, value, name).unionByName(of_long.drop(stretch[-1]))
+
+
+def _look_back(
+    rows: DataFrame, series: Sequence[str], position: str, value: str, name: str
+) -> DataFrame:
+    in_order = Window.partitionBy(*series).orderBy(F.asc_nulls_first(position))
+    return rows.withColumn(name, F.lag(value).over(in_order))

@@ -56,7 +56,8 @@ def compare_snapshots(first: DataFrame, second: DataFrame, strict: bool = False)
     )
     same_count = F.equal_null("n_linhas_exec1", "n_linhas_exec2")
     same_content = F.equal_null("hash_negocio_exec1", "hash_negocio_exec2")
-    comparison = sides[0].join(sides[1], "particao", "full").select(
+    both = sides[0].join(sides[1], "particao", "full")
+    comparison = both.select(
         "particao",
         "n_linhas_exec1",
         "n_linhas_exec2",

@@ -33,6 +33,13 @@ from cartilha.run import Run
 from cartilha.session import map_concurrently
 from cartilha.sources.dataset import Dataset
 
+_SUMMARY_SCHEMA = {
+    "entity": "string",
+    "rows_in": "bigint",
+    "rows_pass": "bigint",
+    "rows_quarantine": "bigint",
+}
+
 # A fixed morning keeps the name of the quarantine partition the same from proof to proof.
 _PROOF_TIME = datetime(2027, 1, 4, 9)
 
@@ -52,12 +59,9 @@ def routing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Run("silver")
     lake = lake_with_bronze(Dataset(spark, data_dir), run)
     routed = silver.run_silver(spark, lake.bronze, lake.silver, run)
-    summary = local_frame(
-        spark,
-        [(line.entity, line.rows_in, line.rows_pass, line.rows_quarantine) for line in routed],
-        {"entity": "string", "rows_in": "bigint", "rows_pass": "bigint", "rows_quarantine": "bigint"},
-    )
-    return summary.withColumn("pass_pct", F.coalesce(percentage("rows_pass", "rows_in"), F.lit(0.0)))
+    lines = [(line.entity, line.rows_in, line.rows_pass, line.rows_quarantine) for line in routed]
+    pass_pct = F.coalesce(percentage("rows_pass", "rows_in"), F.lit(0.0))
+    return local_frame(spark, lines, _SUMMARY_SCHEMA).withColumn("pass_pct", pass_pct)
 
 
 def passed_municipal_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ FROM indicador_uf"""
 
 def _flagged_goals(table: str, territory: str, key: str, key_reason: str, year_reason: str) -> str:
     return f"""
-        SELECT '{table}' AS entity, ano, {territory}::VARCHAR AS territory, rede, taxa_alfabetizacao,
+        SELECT '{table}' AS entity, ano, {territory}::VARCHAR AS territory, rede,
+               taxa_alfabetizacao,
                {listed(f"{rounded(goal)}::DOUBLE AS {goal}" for goal in GOALS)},
                percentual_participacao, {key} IS NOT NULL AS _dq_chave_valida,
                {YEAR_OK} AS _dq_ano_valido, {PASSES[table]} AS _dq_passou,
@@ -71,7 +72,11 @@ FLAGGED_GOALS = union(
         _flagged_goals("meta_brasil", "NULL", "ano", "NULL", "'ano fora de [2020,2030] ou nulo'"),
         _flagged_goals("meta_uf", "sigla_uf", "sigla_uf", "'sigla_uf nula'", "'ano inválido'"),
         _flagged_goals(
-            "meta_municipio", "id_municipio", "id_municipio", "'id_municipio nulo'", "'ano inválido'"
+            "meta_municipio",
+            "id_municipio",
+            "id_municipio",
+            "'id_municipio nulo'",
+            "'ano inválido'",
         ),
     ]
 )

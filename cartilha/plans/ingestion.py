@@ -1,20 +1,21 @@
 """From the archive of CSV deliveries into the lake."""
 
+from collections.abc import Sequence
 from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.analysis.reports import goal_status_report
-from cartilha.entities import MUNICIPAL_GOALS, MUNICIPAL_RESULTS
+from cartilha.entities import ENTITIES, MUNICIPAL_GOALS, MUNICIPAL_RESULTS, Entity
 from cartilha.jobs import bronze, gold
-from cartilha.jobs.lake import prove_idempotent, run_lake
+from cartilha.jobs.lake import LakeRun, prove_idempotent, run_lake
 from cartilha.operators.frames import local_frame, union_all
 from cartilha.plans.staging import fresh_database, fresh_lake
 from cartilha.run import Run
 from cartilha.scratch import scratch_folder
 from cartilha.sources.dataset import Dataset
-from cartilha.sources.deliveries import read_delivered, restore_deliveries
+from cartilha.sources.deliveries import list_deliveries, read_delivered, restore_deliveries
 
 _SUMMARY_SCHEMA = {
     "delivered_at": "timestamp",
@@ -25,52 +26,61 @@ _SUMMARY_SCHEMA = {
 }
 
 
+def _raw_folder(data: Dataset, entities: Sequence[Entity] = ENTITIES) -> str:
+    """A new raw folder with the entities' files of all archived deliveries."""
+    folder = scratch_folder(data.spark, "raw")
+    restore_deliveries(data.csv_lines(), folder, entities)
+    return folder
+
+
+def _run_all_layers(data: Dataset) -> LakeRun:
+    spark, lake = data.spark, fresh_lake(data.spark)
+    database = fresh_database(spark, lake)
+    return run_lake(spark, _raw_folder(data), lake.root, Run("lake"), database, data.state_codes())
+
+
 def typed_goal_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of every delivered file of municipal goals, typed but unchecked."""
-    lines = Dataset(spark, data_dir).csv_lines()
-    deliveries = restore_deliveries(lines, scratch_folder(spark, "raw"), [MUNICIPAL_GOALS])
+    raw_folder = _raw_folder(Dataset(spark, data_dir), [MUNICIPAL_GOALS])
     schema = {"delivered_at": "timestamp", "file_name": "string", **MUNICIPAL_GOALS.schema}
-    rows = [
-        read_delivered(spark, delivery.folder, MUNICIPAL_GOALS).withColumn(
-            "delivered_at", F.lit(delivery.time)
-        )
-        for delivery in deliveries
-    ]
-    return union_all([local_frame(spark, [], schema), *rows])
+    delivered = [local_frame(spark, [], schema)]
+    for delivery in list_deliveries(spark, raw_folder):
+        rows = read_delivered(spark, delivery.folder, MUNICIPAL_GOALS)
+        delivered.append(rows.withColumn("delivered_at", F.lit(delivery.time)))
+    return union_all(delivered)
 
 
 def ingestion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all deliveries, and say which entities were written, rejected or skipped."""
-    lines = Dataset(spark, data_dir).csv_lines()
-    deliveries = restore_deliveries(lines, scratch_folder(spark, "raw"))
-    summary = bronze.ingest_deliveries(spark, deliveries, fresh_lake(spark).bronze, "bronze")
+    raw_folder = _raw_folder(Dataset(spark, data_dir))
+    summary = bronze.run_bronze(spark, raw_folder, fresh_lake(spark).bronze, Run("bronze"))
     return local_frame(spark, map(astuple, summary), _SUMMARY_SCHEMA)
 
 
 def municipal_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze table of municipal results: each year from its last accepted delivery."""
-    lines, lake = Dataset(spark, data_dir).csv_lines(), fresh_lake(spark)
-    deliveries = restore_deliveries(lines, scratch_folder(spark, "raw"), [MUNICIPAL_RESULTS])
-    bronze.ingest_deliveries(spark, deliveries, lake.bronze, "bronze", [MUNICIPAL_RESULTS])
+    raw_folder, lake = _raw_folder(Dataset(spark, data_dir), [MUNICIPAL_RESULTS]), fresh_lake(spark)
+    bronze.run_bronze(spark, raw_folder, lake.bronze, Run("bronze"), [MUNICIPAL_RESULTS])
     return bronze.bronze_table(lake.bronze, MUNICIPAL_RESULTS).read(spark)
 
 
 def bronze_rerun_proof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all deliveries twice and show that every bronze partition stays the same."""
-    lines, lake = Dataset(spark, data_dir).csv_lines(), fresh_lake(spark)
-    deliveries = restore_deliveries(lines, scratch_folder(spark, "raw"))
+    raw_folder, lake = _raw_folder(Dataset(spark, data_dir)), fresh_lake(spark)
 
     def ingest_all(run: Run) -> None:
-        for delivery in deliveries:
-            bronze.run_bronze(spark, delivery.folder, lake.bronze, run)
+        for delivery in list_deliveries(spark, raw_folder):
+            bronze.ingest(spark, delivery.folder, lake.bronze, run)
 
     return prove_idempotent(spark, lake, "bronze", ingest_all, Run("bronze"))
 
 
 def goal_status_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all layers from the deliveries on, and report the goal status from the catalog."""
-    data, lake, raw_folder = Dataset(spark, data_dir), fresh_lake(spark), scratch_folder(spark, "raw")
-    restore_deliveries(data.csv_lines(), raw_folder)
-    database = fresh_database(spark, lake)
-    done = run_lake(spark, raw_folder, lake.root, Run("lake"), database, data.state_codes())
+    done = _run_all_layers(Dataset(spark, data_dir))
     return goal_status_report(done.tables[gold.GOAL_GAPS.name])
+
+
+def layer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run all layers from the deliveries on, and count the rows each wrote and held back."""
+    return _run_all_layers(Dataset(spark, data_dir)).summary(spark)

@@ -1,7 +1,16 @@
 """What the plans in `ingestion` return, in DuckDB SQL."""
 
-from cartilha.plans.reporting_sql import goal_gaps, goal_status_report
-from cartilha.plans.shared_sql import CHECKS, COLUMNS, RECORD_HASH, VIOLATIONS, csv_rows, union
+from cartilha.plans.cleansing_sql import ROUTING_SUMMARY
+from cartilha.plans.reporting_sql import VIEW_SIZES, goal_gaps, goal_status_report
+from cartilha.plans.shared_sql import (
+    CHECKS,
+    COLUMNS,
+    RECORD_HASH,
+    VIOLATIONS,
+    csv_rows,
+    listed,
+    union,
+)
 
 
 def _checked(position: int, table: str) -> str:
@@ -61,3 +70,13 @@ BRONZE_PARTITIONS = union(
 GOAL_STATUS_FROM_DELIVERIES = goal_status_report(
     goal_gaps(_stored("indicador_municipio"), _stored("meta_municipio"))
 )
+
+LAYER_SUMMARY = f"""
+WITH {listed(f"{table} AS MATERIALIZED {_stored(table)}" for table in COLUMNS)}
+SELECT 'bronze' AS layer, entity AS table_name,
+       coalesce(sum(rows_read) FILTER (status = 'WRITTEN'), 0)::BIGINT AS rows_written,
+       coalesce(sum(rows_read) FILTER (status = 'REJECTED'), 0)::BIGINT AS rows_held_back
+FROM (SELECT unnest({list(COLUMNS)}) AS entity) LEFT JOIN ({INGESTION_SUMMARY}) USING (entity)
+GROUP BY entity
+UNION ALL SELECT 'silver', entity, rows_pass, rows_quarantine FROM ({ROUTING_SUMMARY})
+UNION ALL SELECT 'gold', visao, linhas, 0 FROM ({VIEW_SIZES})"""

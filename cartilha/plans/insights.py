@@ -92,7 +92,8 @@ def goal_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def final_goal_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each municipality's risk of missing its 2030 goal, from official and streamed rates."""
     data = Dataset(spark, data_dir)
-    measurements, agreements = valid_measurements(data.messages()), trusted(data, MUNICIPAL_GOALS)
+    measurements = valid_measurements(data.messages(spread=True))
+    agreements = trusted(data, MUNICIPAL_GOALS)
     return goal_risk.final_goal_risk(_yearly(data), measurements, agreements, data.context())
 
 

@@ -16,6 +16,7 @@ from cartilha.plans.shared_sql import (
     valid,
     with_state,
 )
+from cartilha.plans.streams_sql import VALID_MESSAGES
 
 _MUNICIPAL_GOALS = goals_by_year("meta_municipio")
 _YEARLY = f"yearly AS (SELECT id_municipio, ano, sigla_uf, rate FROM {with_state(YEARLY_RATES)})"
@@ -128,7 +129,8 @@ FROM {with_state("pairs")} GROUP BY sigla_uf, ano, serie, rede"""
 
 FEATURE_TABLE = f"""
 WITH {_YEARLY}
-SELECT id_municipio, ano, sigla_uf, rate::DOUBLE AS rate, {_other_year(-1)}::DOUBLE AS previous_rate,
+SELECT id_municipio, ano, sigla_uf, rate::DOUBLE AS rate,
+       {_other_year(-1)}::DOUBLE AS previous_rate,
        (
            SELECT avg(other.rate) FROM yearly AS other
            WHERE other.id_municipio = yearly.id_municipio AND other.ano < yearly.ano
@@ -145,6 +147,18 @@ GOAL_RISK_CASES = f"""
 SELECT id_municipio, goal::DOUBLE AS goal_2025, actual_rate < goal_2025 AS missed
 FROM ({FORECAST_CASES}) JOIN {_MUNICIPAL_GOALS} USING (id_municipio) WHERE goal_year = 2025"""
 
+FINAL_GOAL_CASES = f"""
+SELECT id_municipio, ano AS latest_year, rate AS latest_rate,
+       {risk_class("rate")} AS risco_alfabetizacao, origin, goal::DOUBLE AS goal_2030
+FROM (
+    SELECT id_municipio, ano, rate::DOUBLE AS rate, 'BATCH' AS origin FROM {YEARLY_RATES}
+    UNION ALL
+    SELECT id_municipio, ano, {rounded_mean("rate")}, 'STREAM' FROM {VALID_MESSAGES}
+    WHERE rede = '3' AND serie = 2 GROUP BY id_municipio, ano
+)
+JOIN {_MUNICIPAL_GOALS} USING (id_municipio) WHERE goal_year = 2030 AND ano < 2030
+QUALIFY row_number() OVER (PARTITION BY id_municipio ORDER BY ano DESC, origin) = 1"""
+
 PROGRAM_OBSERVATIONS = f"""
 SELECT id_municipio, ano, rate::DOUBLE AS rate, program_year
 FROM {YEARLY_RATES} JOIN municipality_context USING (id_municipio)"""

@@ -1,6 +1,6 @@
 """Keeping a lake current as revision batches arrive, and telling what they changed."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ from cartilha.run import Run
 from cartilha.scratch import scratch_folder
 from cartilha.sources import catalog
 from cartilha.sources.dataset import Dataset
+from cartilha.sources.deliveries import Arrival
 
 _RUN_LOG_SCHEMA = {
     "run_no": "int",
@@ -46,8 +47,8 @@ def _revised_ranking(data: Dataset, skipped_years: list[int]) -> DataFrame:
 def reissued_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The municipal history after each batch has replaced the years it holds."""
     data, folder = Dataset(spark, data_dir), scratch_folder(spark, "history")
-    table = revisions.reissue_years(data.rows(MUNICIPAL_RESULTS), data.rows(REVISIONS), folder)
-    return table.read(spark)
+    history, revised = (data.rows(entity, spread=True) for entity in (MUNICIPAL_RESULTS, REVISIONS))
+    return revisions.reissue_years(history, revised, folder).read(spark)
 
 
 def quarantine_trail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,17 +77,17 @@ def newest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run silver with a bookmark: on the history, after each batch, and once with nothing new."""
     data, lake, inbox = Dataset(spark, data_dir), fresh_lake(spark), scratch_folder(spark, "inbox")
-    arrivals = [b.time for b in incremental.fill_inbox(data.rows(REVISIONS), RECEIVED_AT, inbox)]
-    start = Run("silver", min(arrivals, default=datetime.now()) - timedelta(days=1))
-    history = data.rows(MUNICIPAL_RESULTS).withColumn(RECEIVED_AT, F.lit(start.time))
-    incremental.fill_inbox(history, RECEIVED_AT, inbox)
+    batches = incremental.fill_inbox(data.rows(REVISIONS, spread=True), RECEIVED_AT, inbox)
+    run = Run("silver")
+    before_all = min([run.time, *(batch.time for batch in batches)]) - timedelta(days=1)
+    arrivals = [Arrival(data.path(MUNICIPAL_RESULTS.name), before_all), *batches]
 
-    runs = [start, *(Run("silver", time) for time in arrivals)]
     log = []
-    for run, received_at in zip([*runs, runs[-1].later()], [None, *arrivals, None]):
-        new = incremental.run_incremental(spark, inbox, lake.silver, run)
+    for run_no, received_at in enumerate([None, *(batch.time for batch in batches), None]):
+        new = incremental.route_new_batches(spark, arrivals[: run_no + 1], lake.silver, run)
         stored = silver.pass_table(lake.silver, MUNICIPAL_RESULTS).read(spark).count()
-        log.append((len(log), received_at, new.rows_in, new.rows_pass, new.rows_quarantine, stored))
+        log.append((run_no, received_at, new.rows_in, new.rows_pass, new.rows_quarantine, stored))
+        run = run.later()
     return local_frame(spark, log, _RUN_LOG_SCHEMA)
 
 
@@ -126,13 +127,9 @@ def discovered_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The municipal results, one row per key, after merging every batch into the history."""
     data, lake = Dataset(spark, data_dir), fresh_lake(spark)
-    history = revisions.as_revision(data.rows(MUNICIPAL_RESULTS))
-    revisions.merge_batch(history, "history", lake.silver, Run("merge"))
-    for received_at, rows in revisions.batches(data.rows(REVISIONS)):
-        name = f"{received_at:%Y%m%d_%H%M%S_%f}"
-        revisions.merge_batch(rows, name, lake.silver, Run("merge", received_at))
-    current = revisions.with_action(revisions.current_table(lake.silver).read(spark))
-    return current.select(*REVISIONS.key, RATE, SCORE, REVISION_ID, "action")
+    history, revised = (data.rows(entity, spread=True) for entity in (MUNICIPAL_RESULTS, REVISIONS))
+    current = revisions.merge_revisions(history, revised, lake.silver, Run("merge")).read(spark)
+    return revisions.with_action(current).select(*REVISIONS.key, RATE, SCORE, REVISION_ID, "action")
 
 
 def revised_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.analysis import exploration, study
 from cartilha.analysis.validation import MANDATORY_COLUMNS
+from cartilha.analysis.yearly import latest_year
 from cartilha.domain import GRADE, MUNICIPALITY, NETWORK, RATE, SCORE, YEAR
 from cartilha.entities import (
     ENTITIES,
@@ -119,7 +120,7 @@ def goal_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many municipal results of the latest year already reach their 2025 goal."""
     data = Dataset(spark, data_dir)
     results, goals = data.rows(MUNICIPAL_RESULTS), data.rows(MUNICIPAL_GOALS)
-    year = exploration.latest_year(data.rows(STATE_RESULTS))
+    year = latest_year(data.rows(STATE_RESULTS))
     return exploration.goal_attainment(results, goals, year)
 
 

@@ -44,7 +44,8 @@ COVERED_YEARS = union(
 )
 
 TERRITORY_COUNTS = union(
-    f"""SELECT '{table}' AS entity, '{column}' AS column_name, count(DISTINCT {column}) AS n_distinct
+    f"""SELECT '{table}' AS entity, '{column}' AS column_name,
+               count(DISTINCT {column}) AS n_distinct
         FROM {table}"""
     for table, column in TERRITORIES.items()
 )
@@ -102,7 +103,8 @@ GROUP BY bin_no, low, high"""
 
 TRUE_RATE_DENSITY = """
 WITH rates AS (
-    SELECT taxa_alfabetizacao AS x FROM indicador_municipio WHERE taxa_alfabetizacao BETWEEN 0 AND 100
+    SELECT taxa_alfabetizacao AS x FROM indicador_municipio
+    WHERE taxa_alfabetizacao BETWEEN 0 AND 100
 ),
 points AS (
     SELECT point_no::INT AS point_no, low + (high - low) * (point_no - 1) / 199 AS rate, h
@@ -177,7 +179,8 @@ _GAP = f"round({_RATE} - {exact('meta_alfabetizacao_2025')}, 2)"
 
 def _latest_agreements(table: str) -> str:
     return f"""(
-        SELECT {TERRITORIES[table]}, ano AS goal_ano, meta_alfabetizacao_2025, meta_alfabetizacao_2030
+        SELECT {TERRITORIES[table]}, ano AS goal_ano,
+               meta_alfabetizacao_2025, meta_alfabetizacao_2030
         FROM {table}
         QUALIFY row_number() OVER (
             PARTITION BY {TERRITORIES[table]}

@@ -24,7 +24,7 @@ def check_outcomes(spark: SparkSession, data_dir: str, gate: bool = False) -> Da
 
 def delivery_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery and entity, the share of checks passed and the number of critical failures."""
-    return audits.delivery_scores(Dataset(spark, data_dir).csv_lines(), ENTITIES)
+    return audits.delivery_scores(Dataset(spark, data_dir).csv_lines(spread=True), ENTITIES)
 
 
 def rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,6 +71,7 @@ FROM indicador_municipio GROUP BY _record_hash HAVING n_keys > 1"""
 
 _SEVEN_DIGITS = "regexp_full_match(id_municipio, '[0-9]{7}')"
 _UNKNOWN_PREFIX = "left(id_municipio, 2) NOT IN (SELECT cod_uf FROM state_codes)"
+_UNKNOWN_STATE = "sigla_uf NOT IN (SELECT sigla_uf FROM state_codes)"
 _KEY_RULES = [
     ("id_format", "indicador_municipio meta_municipio", "id_municipio", f"NOT {_SEVEN_DIGITS}"),
     (
@@ -79,7 +80,7 @@ _KEY_RULES = [
         "id_municipio",
         f"{_SEVEN_DIGITS} AND {_UNKNOWN_PREFIX}",
     ),
-    ("state", "indicador_uf meta_uf", "sigla_uf", "sigla_uf NOT IN (SELECT sigla_uf FROM state_codes)"),
+    ("state", "indicador_uf meta_uf", "sigla_uf", _UNKNOWN_STATE),
     ("network", "indicador_municipio indicador_uf", "rede", f"rede {VIOLATIONS['in_set']}"),
 ]
 

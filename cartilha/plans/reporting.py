@@ -102,7 +102,7 @@ def uncovered_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_municipalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best municipalities of each state in 2024, from that partition alone."""
-    return reports.top_municipalities(municipal_ranking(spark, data_dir))
+    return reports.top_municipalities(municipal_ranking(spark, data_dir), year=2024)
 
 
 def trend_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,7 +105,8 @@ SELECT id_municipio, ano, taxa_alfabetizacao FROM ({GOAL_GAPS})
 WHERE taxa_alfabetizacao NOT BETWEEN 0 AND 100"""
 
 UNCOVERED_STATES = f"""
-SELECT DISTINCT sigla_uf FROM ({MUNICIPAL_RANKING}) ANTI JOIN ({STATE_TREND}) USING (sigla_uf, ano)"""
+SELECT DISTINCT sigla_uf
+FROM ({MUNICIPAL_RANKING}) ANTI JOIN ({STATE_TREND}) USING (sigla_uf, ano)"""
 
 GOLD_VALIDATION = f"""
 SELECT 'rows_' || visao AS check_name, linhas AS n, linhas > 0 AS passed FROM ({VIEW_SIZES})

@@ -134,7 +134,9 @@ def goals_by_year(table: str) -> str:
     return f"""(
         SELECT {territory}, goal_year, goal FROM ({stated})
         WHERE goal IS NOT NULL AND {PASSES[table]}
-        QUALIFY row_number() OVER (PARTITION BY {territory}, goal_year ORDER BY ano DESC, goal DESC) = 1
+        QUALIFY row_number() OVER (
+            PARTITION BY {territory}, goal_year ORDER BY ano DESC, goal DESC
+        ) = 1
     )"""
 
 

@@ -1,6 +1,7 @@
 """Bringing a dataset's tables into a fresh lake, at the layer from which a plan starts."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,15 +35,16 @@ def trusted(data: Dataset, entity: Entity) -> DataFrame:
 
 def tagged(data: Dataset, entity: Entity, run: Run) -> DataFrame:
     """An entity's rows with bronze's lineage, straight from the dataset."""
-    return bronze.with_lineage(data.rows(entity), entity, run, F.lit(f"{entity.name}.parquet"))
+    rows = data.rows(entity, spread=True)
+    return bronze.with_lineage(rows, entity, run, F.lit(f"{entity.name}.parquet"))
 
 
 def lake_with_bronze(data: Dataset, run: Run) -> Lake:
     """A fresh lake whose bronze history is the dataset's five entities, unchecked."""
     lake = fresh_lake(data.spark)
 
-    def store(entity: Entity) -> int:
-        return bronze.bronze_table(lake.bronze, entity).replace_partitions(tagged(data, entity, run))
+    def store(entity: Entity) -> None:
+        bronze.bronze_table(lake.bronze, entity).replace_partitions(tagged(data, entity, run))
 
     map_concurrently(data.spark, store, ENTITIES)
     return lake
@@ -52,9 +54,9 @@ def lake_with_silver(data: Dataset, run: Run, entities: Sequence[Entity] = ENTIT
     """A fresh lake that holds the entities' passed rows."""
     lake = fresh_lake(data.spark)
 
-    def store(entity: Entity) -> int:
+    def store(entity: Entity) -> None:
         passing, _ = silver.split(tagged(data, entity, run), entity, run)
-        return silver.pass_table(lake.silver, entity).replace_partitions(passing)
+        silver.pass_table(lake.silver, entity).replace_partitions(passing)
 
     map_concurrently(data.spark, store, entities)
     return lake
@@ -63,12 +65,5 @@ def lake_with_silver(data: Dataset, run: Run, entities: Sequence[Entity] = ENTIT
 def lake_with_gold(data: Dataset, run: Run, views: Sequence[gold.View] = gold.VIEWS) -> Lake:
     """A fresh lake that holds the given gold views and nothing else."""
     lake = fresh_lake(data.spark)
-
-    def store(view: gold.View) -> int:
-        inputs = [trusted(data, entity) for entity in view.inputs]
-        if view.needs_state_codes:
-            inputs.append(data.state_codes())
-        return gold.store_view(view, view.build(*inputs), lake.gold, run)
-
-    map_concurrently(data.spark, store, views)
+    gold.build_views(partial(trusted, data), data.state_codes(), lake.gold, run, views)
     return lake

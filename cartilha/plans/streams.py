@@ -27,10 +27,11 @@ def _fresh_job(spark: SparkSession) -> StreamJob:
     return StreamJob(f"{folder}/output", f"{folder}/progress")
 
 
-def _segments(messages: DataFrame, count: int) -> Iterator[DataFrame]:
+def _segments(data: Dataset, count: int) -> Iterator[DataFrame]:
     """The whole log as consecutive stretches of about equal length."""
     shares = [step / count for step in range(1, count)]
-    cuts = messages.agg(F.percentile_approx("msg_id", shares, 100)).first()[0] or []
+    cuts = data.messages().agg(F.percentile_approx("msg_id", shares, 100)).first()[0] or []
+    messages = data.messages(spread=True)
     for cut in cuts:
         yield messages.where(F.col("msg_id") <= cut)
         messages = messages.where(F.col("msg_id") > cut)
@@ -39,7 +40,7 @@ def _segments(messages: DataFrame, count: int) -> Iterator[DataFrame]:
 
 def _land_in_sittings(data: Dataset, log_folder: str, job: StreamJob, sittings: int) -> Table:
     """Let the log grow stretch by stretch, and run the landing job to a stop after each."""
-    for segment in _segments(data.messages(), sittings):
+    for segment in _segments(data, sittings):
         write_messages(segment, log_folder)
         landing.land_messages(stream_messages(data.spark, log_folder), job)
     return landing.landed_table(job.output_folder)
@@ -83,7 +84,7 @@ def stream_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def published_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every revision published as a keyed JSON message, as read back from the log."""
     log_folder = scratch_folder(spark, "log")
-    publish_revisions(Dataset(spark, data_dir).rows(REVISIONS), log_folder)
+    publish_revisions(Dataset(spark, data_dir).rows(REVISIONS, spread=True), log_folder)
     messages = read_message_log(spark, log_folder)
     return messages.selectExpr("msg_id AS revision_id", "msg_key", "msg_value")
 
@@ -103,8 +104,8 @@ def distinct_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_risk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements per event hour, state and risk class."""
-    data = Dataset(spark, data_dir)
-    table = aggregates.keep_hourly_risk(data.message_stream(), data.state_codes(), _fresh_job(spark))
+    data, job = Dataset(spark, data_dir), _fresh_job(spark)
+    table = aggregates.keep_hourly_risk(data.message_stream(), data.state_codes(), job)
     return table.read(spark).drop(*table.partition_by)
 
 
@@ -144,7 +145,8 @@ def risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored current value of every indicator: the newest measurement, else the history."""
     data = Dataset(spark, data_dir)
-    rows = current_indicator(trusted(data, MUNICIPAL_RESULTS), valid_measurements(data.messages()))
+    measurements = valid_measurements(data.messages(spread=True))
+    rows = current_indicator(trusted(data, MUNICIPAL_RESULTS), measurements)
     return store_by_year(rows, scratch_folder(spark, "current")).read(spark)
 
 
@@ -161,4 +163,4 @@ def heavy_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 def streamed_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of the streamed rates per state and nationwide."""
     data = Dataset(spark, data_dir)
-    return traffic.rate_quantiles(data.messages(), data.state_codes())
+    return traffic.rate_quantiles(data.messages(spread=True), data.state_codes())

@@ -64,7 +64,7 @@ _DECODED = f"""(
         )
     )
 )"""
-_VALID = f"(SELECT * FROM {valid(_DECODED)} WHERE event_ts IS NOT NULL)"
+VALID_MESSAGES = f"(SELECT * FROM {valid(_DECODED)} WHERE event_ts IS NOT NULL)"
 _HOUR = listed(f'{part}(clock)::INT AS "{part}"' for part in ("year", "month", "day", "hour"))
 _DELAY = "((epoch_us(msg_timestamp) - epoch_us(event_ts)) / 1e6)"
 _RISK = f"{risk_class(RATE, missing='NORMAL')} AS risco_alfabetizacao"
@@ -98,19 +98,19 @@ FROM {_DECODED} WHERE reasons <> ''"""
 
 DISTINCT_MEASUREMENTS = f"""
 SELECT DISTINCT {_SERIES}, event_ts, rate::DOUBLE AS taxa_alfabetizacao
-FROM {_VALID} WHERE abs({_DELAY}) <= 48 * 3600"""
+FROM {VALID_MESSAGES} WHERE abs({_DELAY}) <= 48 * 3600"""
 
 HOURLY_RISK_COUNTS = f"""
 SELECT {_window_start("event_ts", 60)} AS window_start, sigla_uf, {_RISK},
        count(*) AS eventos, avg(rate)::DOUBLE AS taxa_media
-FROM {with_state(_VALID)} GROUP BY ALL"""
+FROM {with_state(VALID_MESSAGES)} GROUP BY ALL"""
 
 SLIDING_STATE_RATES = f"""
 SELECT {_window_start("event_ts", 15)} - to_minutes(15 * step) AS window_start, sigla_uf,
        count(*) AS eventos, count(*) FILTER (rate < 60) AS n_critical,
        avg(rate)::DOUBLE AS taxa_media
 FROM (
-    SELECT event_ts, sigla_uf, rate, unnest(range(4)) AS step FROM {with_state(_VALID)}
+    SELECT event_ts, sigla_uf, rate, unnest(range(4)) AS step FROM {with_state(VALID_MESSAGES)}
     WHERE abs({_DELAY}) <= 2 * 3600
 )
 GROUP BY ALL"""
@@ -125,13 +125,13 @@ FROM {_DECODED} GROUP BY ALL"""
 LATEST_MEASUREMENTS = f"""
 SELECT {_SERIES}, msg_id, event_ts, rate::DOUBLE AS taxa_alfabetizacao, {_RISK},
        count(*) OVER (PARTITION BY {_SERIES}) AS n_messages
-FROM {_VALID}
+FROM {VALID_MESSAGES}
 QUALIFY row_number() OVER (PARTITION BY {_SERIES} ORDER BY event_ts DESC, msg_id DESC) = 1"""
 
 STREAMED_GOAL_GAPS = f"""
 SELECT msg_id, id_municipio, ano, rate::DOUBLE AS taxa_alfabetizacao, goal::DOUBLE AS meta_2025,
        (rate - goal)::DOUBLE AS gap_meta_2025, {goal_status("rate", "goal")} AS status_meta_2025
-FROM {_VALID}
+FROM {VALID_MESSAGES}
 LEFT JOIN (SELECT * FROM {goals_by_year("meta_municipio")} WHERE goal_year = 2025)
     USING (id_municipio)
 WHERE rede = '3'"""
@@ -139,7 +139,7 @@ WHERE rede = '3'"""
 RISK_ALERTS = f"""
 SELECT msg_id, {_SERIES}, event_ts, rate::DOUBLE AS taxa_alfabetizacao,
        (lag(rate) OVER (PARTITION BY {_SERIES} ORDER BY msg_id))::DOUBLE AS previous_rate
-FROM {_VALID} QUALIFY rate < 60 AND coalesce(previous_rate >= 60, true)"""
+FROM {VALID_MESSAGES} QUALIFY rate < 60 AND coalesce(previous_rate >= 60, true)"""
 
 CURRENT_VALUES = f"""
 SELECT ano, id_municipio, serie, rede, max(rate)::DOUBLE AS batch_rate,

@@ -3,35 +3,24 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cartilha.domain import MUNICIPALITY, STATE
-from cartilha.entities import ENTITIES, Entity
-from cartilha.operators.frames import Schema, ddl
-from cartilha.operators.joins import broadcast_if_small
-from cartilha.sources.messages import read_message_log, stream_messages
-
-STATE_CODE_SCHEMA = {"cod_uf": "string", STATE: "string"}
-CONTEXT_SCHEMA = {
-    MUNICIPALITY: "string",
-    "population": "bigint",
-    "income_per_capita": "double",
-    "spending_per_pupil": "double",
-    "urban_pct": "double",
-    "program_year": "int",
-}
-CSV_LINE_SCHEMA = {
-    "line_id": "bigint",
-    "delivered_at": "timestamp",
-    "entity": "string",
-    "file_name": "string",
-    "line_no": "int",
-    "line_text": "string",
-}
+from cartilha.entities import CONTEXT_SCHEMA, ENTITIES, STATE_CODE_SCHEMA, Entity
+from cartilha.operators.frames import Schema
+from cartilha.sources import files
+from cartilha.sources.deliveries import CSV_LINE_SCHEMA
+from cartilha.sources.messages import MESSAGE_SCHEMA, stream_messages
+from cartilha.sources.parquet import read_parquet, spread_if_small
+
+_BROADCAST_BYTES = 1024 * 1024
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """Reads the tables of a dataset folder under their declared schemas."""
+    """Reads the tables of a dataset folder under their declared schemas.
+
+    Ask for `spread` before costly work on every row; see `parquet.spread_if_small`.
+    """
 
     spark: SparkSession
     folder: str
@@ -40,33 +29,36 @@ class Dataset:
         """Where a table lies."""
         return f"{self.folder}/{table}.parquet"
 
-    def rows(self, entity: Entity) -> DataFrame:
+    def rows(self, entity: Entity, spread: bool = False) -> DataFrame:
         """An entity's typed but unchecked rows."""
-        return self._read(entity.name, entity.schema)
+        return self._read(entity.name, entity.schema, spread)
 
     def entities(self) -> dict[str, DataFrame]:
         """The rows of the five published entities, by name."""
         return {entity.name: self.rows(entity) for entity in ENTITIES}
 
     def state_codes(self) -> DataFrame:
-        """The state of each id prefix, marked for broadcast after a check of its size."""
-        return broadcast_if_small(self._read("state_codes", STATE_CODE_SCHEMA))
+        """The state of each id prefix. It is broadcast if its size allows, else shuffled."""
+        codes = self._read("state_codes", STATE_CODE_SCHEMA)
+        _, n_bytes = files.usage(self.spark, self.path("state_codes"))
+        return F.broadcast(codes) if n_bytes <= _BROADCAST_BYTES else codes
 
     def context(self) -> DataFrame:
         """Social and economic figures, one row per municipality."""
         return self._read("municipality_context", CONTEXT_SCHEMA)
 
-    def csv_lines(self) -> DataFrame:
+    def csv_lines(self, spread: bool = False) -> DataFrame:
         """The archive of delivered CSV files, one row per line."""
-        return self._read("csv_lines", CSV_LINE_SCHEMA)
+        return self._read("csv_lines", CSV_LINE_SCHEMA, spread)
 
-    def messages(self) -> DataFrame:
+    def messages(self, spread: bool = False) -> DataFrame:
         """The message log as a table."""
-        return read_message_log(self.spark, self.path("indicator_messages"))
+        return self._read("indicator_messages", MESSAGE_SCHEMA, spread, "msg_id")
 
     def message_stream(self) -> DataFrame:
         """The message log as a stream. Its files are in no known order, so they form one batch."""
         return stream_messages(self.spark, self.path("indicator_messages"))
 
-    def _read(self, table: str, schema: Schema) -> DataFrame:
-        return self.spark.read.schema(ddl(schema)).parquet(self.path(table))
+    def _read(self, table: str, schema: Schema, spread: bool = False, *key: str) -> DataFrame:
+        rows = read_parquet(self.spark, self.path(table), schema)
+        return spread_if_small(rows, self.path(table), *key) if spread else rows

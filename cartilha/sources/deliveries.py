@@ -19,7 +19,17 @@ from cartilha.operators.frames import union_all
 from cartilha.sources import files
 from cartilha.sources.typed_csv import read_csv
 
-LINES_PER_PART = 1_000_000
+# An archive of deliveries has one row per line of each file; line 1 is the header.
+CSV_LINE_SCHEMA = {
+    "line_id": "bigint",
+    "delivered_at": "timestamp",
+    "entity": "string",
+    "file_name": "string",
+    "line_no": "int",
+    "line_text": "string",
+}
+
+LINES_PER_PART = 500_000
 
 # The same form of an instant, for Spark and for Python.
 _LABEL_PATTERN = "yyyyMMdd_HHmmss_SSSSSS"
@@ -36,11 +46,16 @@ class Arrival:
     @property
     def label(self) -> str:
         """The arrival time as it stands in folder names."""
-        return self.time.strftime(_LABEL_FORMAT)
+        return time_label(self.time)
+
+
+def time_label(time: datetime) -> str:
+    """A UTC time as it stands in folder names."""
+    return time.strftime(_LABEL_FORMAT)
 
 
 def arrival_label(instant: str) -> Column:
-    """An arrival time as it stands in folder names."""
+    """A column of arrival times as they stand in folder names."""
     return utc_text(instant, _LABEL_PATTERN)
 
 
@@ -87,8 +102,8 @@ def restore_deliveries(
     raw_folder: str,
     entities: Sequence[Entity] = ENTITIES,
     lines_per_part: int = LINES_PER_PART,
-) -> list[Arrival]:
-    """Rebuild a new raw folder from an archive with one row per CSV line, and list its deliveries.
+) -> None:
+    """Rebuild a new raw folder from an archive with one row per CSV line.
 
     A long file comes back as several parts, each with a header, so no task writes it alone. A
     part lies in a folder `part=<number>_<URL-encoded file name>`.
@@ -113,4 +128,3 @@ def restore_deliveries(
         .partitionBy(*part)
         .text(raw_folder)
     )
-    return list_deliveries(lines.sparkSession, raw_folder)

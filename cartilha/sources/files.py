@@ -32,10 +32,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything in a folder."""
+def usage(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or below a path, and their size in bytes."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
 
 
 def names_matching(spark: SparkSession, pattern: str) -> list[str]:

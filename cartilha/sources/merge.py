@@ -5,7 +5,6 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartilha.operators.joins import broadcast_if_small, join_null_safe
 from cartilha.sources import files
 from cartilha.sources.table import Table
 
@@ -15,29 +14,26 @@ _STAGED, _PUBLISHED = "staged", "published"
 def merge_into(
     table: Table, updates: DataFrame, one_per_key: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Merge `updates`, which hold each key once, into the partitions they touch.
+    """Merge `updates` into the partitions they touch; no other partition is read or written.
 
-    `one_per_key` decides between a stored row and its update. It must keep a row that meets itself
-    as it is; merging the same updates again then changes nothing.
+    `one_per_key` decides among the stored row of a key and its updates. It must keep a row that
+    meets itself as it is; merging the same updates again then changes nothing. `updates` are
+    evaluated twice, so cache them if they are costly.
 
     Replacing a partition isn't atomic, and the old rows exist nowhere else. So the merged
     partitions are first staged in full beside the table, and a merge that was stopped while
     publishing them is completed by the next one. One writer at a time may merge into a table.
     """
     spark = updates.sparkSession
-    if not files.exists(spark, table.path):
-        table.replace_partitions(updates)
+    updates = table.project(updates)
+    if not table.exists(spark):
+        table.replace_partitions(one_per_key(updates))
         return
     complete_merge(spark, table)
-    updates = table.project(updates).persist()
-    try:
-        touched = broadcast_if_small(updates.select(*table.partition_by).distinct())
-        stored = join_null_safe(table.read(spark), touched, table.partition_by, "semi")
-        merged = table.arrange(one_per_key(stored.unionByName(updates)))
-        writer = merged.write.option("partitionOverwriteMode", "static")
-        writer.parquet(_staging(table).path, "overwrite", list(table.partition_by))
-    finally:
-        updates.unpersist()
+    stored = table.read(spark).where(table.in_partitions_of(updates))
+    merged = table.project(one_per_key(stored.unionByName(updates)))
+    writer = merged.write.option("partitionOverwriteMode", "static")
+    writer.parquet(_staging(table).path, "overwrite", list(table.partition_by))
     files.write_marker(spark, _marker(table), _STAGED)
     complete_merge(spark, table)
 
@@ -45,7 +41,7 @@ def merge_into(
 def complete_merge(spark: SparkSession, table: Table) -> None:
     """Publish staged partitions that haven't fully reached the table yet, if there are any."""
     if files.read_marker(spark, _marker(table)) == _STAGED:
-        table.replace_partitions(_staging(table).read(spark), arrange=False)
+        table.replace_partitions(_staging(table).read(spark))
         files.write_marker(spark, _marker(table), _PUBLISHED)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cartilha.operators.frames import ddl
 from cartilha.sources import files
+from cartilha.sources.parquet import read_parquet, spread_if_small
 
 MESSAGE_SCHEMA = {
     "msg_id": "bigint",
@@ -18,7 +19,6 @@ MESSAGE_SCHEMA = {
 
 _KAFKA_SCHEME = "kafka://"
 _OFFSET_BITS = 48
-_SPLIT_BYTES = 128 * 1024 * 1024
 
 
 def kafka_address(location: str) -> tuple[str, str] | None:
@@ -69,21 +69,12 @@ def stream_messages(spark: SparkSession, source: str, batch_limit: int | None =
     # A file stream takes a folder or a glob, so a single file becomes a glob that matches only it.
     folder, _, name = files.qualified(spark, source).rpartition("/")
     path = f"{folder}/{{{name}}}" if files.is_file(spark, source) else source
-    return _spread_if_small(reader.parquet(path), source)
+    return spread_if_small(reader.parquet(path), source, "msg_id")
 
 
 def read_message_log(spark: SparkSession, folder: str) -> DataFrame:
     """All messages that a Parquet log holds now."""
-    return spark.read.schema(ddl(MESSAGE_SCHEMA)).parquet(folder)
-
-
-def _spread_if_small(messages: DataFrame, path: str) -> DataFrame:
-    """Decoding costs far more than reading, so a log with fewer splits than cores is dealt out."""
-    spark = messages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if files.size_in_bytes(spark, path) < cores * _SPLIT_BYTES:
-        return messages.repartition(cores, "msg_id")
-    return messages
+    return read_parquet(spark, folder, MESSAGE_SCHEMA)
 
 
 def write_messages(messages: DataFrame, destination: str) -> int:

@@ -2,13 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.domain import YEAR
 from cartilha.functions.columns import quoted
-from cartilha.operators.frames import Schema, ddl, local_frame
+from cartilha.operators.frames import Schema, local_frame
 from cartilha.sources import files
+from cartilha.sources.parquet import read_parquet
 
 
 @dataclass(frozen=True)
@@ -22,41 +23,54 @@ class Table:
     schema: Schema
     partition_by: tuple[str, ...] = (YEAR,)
 
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether the table's folder exists."""
+        return files.exists(spark, self.path)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All partitions, with the declared columns and types. No files make an empty table."""
-        if not files.exists(spark, self.path):
+        if not self.exists(spark):
             return local_frame(spark, [], self.schema)
-        return self.project(spark.read.schema(ddl(self.schema)).parquet(self.path))
+        return self.project(read_parquet(spark, self.path, self.schema))
 
     def project(self, rows: DataFrame) -> DataFrame:
         """The table's columns of `rows`, in the table's order."""
         return rows.selectExpr(*map(quoted, self.schema))
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        """Lay rows out for writing: a large partition over many tasks, a small one in one file."""
+    def in_partitions_of(self, rows: DataFrame) -> Column:
+        """A filter with which a scan opens only the partitions that `rows` have, null included.
+
+        What is collected for it is one name per partition folder.
+        """
+        name = F.struct(*self.partition_by).cast("string")
+        partitions = rows.select(*self.partition_by).distinct().select(name).collect()
+        return name.isin([partition for (partition,) in partitions])
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Shuffle thinly spread rows into few files; a large partition still gets many tasks."""
         return self.project(rows).hint("rebalance", *self.partition_by)
 
-    def replace_partitions(self, rows: DataFrame, arrange: bool = True) -> int:
+    def replace_partitions(self, rows: DataFrame) -> int:
         """Replace the partitions for which there are rows and leave all others untouched.
 
-        Turn `arrange` off if the rows already lie in tasks as they should in files.
+        Nothing is shuffled: each task writes its own rows, one file per partition. With a handful
+        of years the files stay large, and no year can overload a task.
         """
-        writer, written = _counting(self.arrange(rows) if arrange else self.project(rows))
+        writer, written = _counting(self.project(rows))
         writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, "overwrite", list(self.partition_by))
         return written.get["rows"]
 
     def replace_partition(self, rows: DataFrame, value: str | int) -> int:
-        """Make `rows` the whole content of one partition, even if there are none."""
-        (partition_column,) = self.partition_by
-        data = self.project(rows.withColumn(partition_column, F.lit(value))).drop(partition_column)
+        """Make `rows` the whole content of one partition, in few files, even if there are none."""
+        data = rows.select(*[name for name in self.schema if name not in self.partition_by])
         writer, written = _counting(data.hint("rebalance"))
         writer.parquet(self.partition_path(value), "overwrite")
         return written.get["rows"]
 
     def append(self, rows: DataFrame) -> int:
-        """Add rows to their partitions."""
-        writer, written = _counting(self.arrange(rows))
+        """Add rows to their partitions, in few files."""
+        writer, written = _counting(self.gather(rows))
         writer.parquet(self.path, "append", list(self.partition_by))
         return written.get["rows"]
 

@@ -1,6 +1,6 @@
 """CSV under a declared schema: cells match by position, and an unreadable number is null."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.functions.columns import quoted
@@ -17,19 +17,11 @@ _NUMBER_PATTERNS = {
 }
 
 
-def _as_text(schema: Schema) -> str:
-    return ddl(dict.fromkeys(schema, "string"))
-
-
-def _typed_cells(schema: Schema, prefix: str = "") -> list[str]:
-    cells = []
-    for name, sql_type in schema.items():
-        cell = prefix + quoted(name)
-        value = f"try_cast({cell} AS {sql_type})"
-        if sql_type in _NUMBER_PATTERNS:
-            value = f"CASE WHEN {cell} RLIKE '{_NUMBER_PATTERNS[sql_type]}' THEN {value} END"
-        cells.append(f"{value} AS {quoted(name)}")
-    return cells
+def _typed(cell: str, sql_type: str) -> str:
+    value = f"try_cast({cell} AS {sql_type})"
+    if sql_type in _NUMBER_PATTERNS:
+        return f"CASE WHEN {cell} RLIKE '{_NUMBER_PATTERNS[sql_type]}' THEN {value} END"
+    return value
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema, *extra: str) -> DataFrame:
@@ -39,12 +31,20 @@ def read_csv(spark: SparkSession, path: str, schema: Schema, *extra: str) -> Dat
     written, and blank lines are no rows. `extra` are SQL expressions for further columns, over
     partition columns and Spark's `_metadata`.
     """
-    cells = spark.read.csv(path, _as_text(schema), header=True, encoding="UTF-8", **_DIALECT)
-    return cells.selectExpr(*_typed_cells(schema), *extra)
+    as_text = ddl(dict.fromkeys(schema, "string"))
+    cells = spark.read.csv(path, as_text, header=True, encoding="UTF-8", **_DIALECT)
+    values = [f"{_typed(quoted(name), kind)} AS {quoted(name)}" for name, kind in schema.items()]
+    return cells.selectExpr(*values, *extra)
+
+
+def split_line(line: str, n_cells: int) -> Column:
+    """The first `n_cells` of a column of CSV lines, as a struct for `typed_cells`."""
+    return F.from_csv(line, ddl({f"cell_{at}": "string" for at in range(n_cells)}), _DIALECT)
 
 
-def parse_csv(lines: DataFrame, text: str, schema: Schema) -> DataFrame:
-    """Replace a column of CSV lines by their typed cells, read as `read_csv` would."""
-    kept = [quoted(name) for name in lines.columns if name != text]
-    cells = lines.withColumn("_cells", F.from_csv(text, _as_text(schema), _DIALECT))
-    return cells.selectExpr(*kept, *_typed_cells(schema, "_cells."))
+def typed_cells(cells: str, schema: Schema) -> dict[str, Column]:
+    """The values of a column of split lines by name, as `read_csv` would read them."""
+    return {
+        name: F.expr(_typed(f"{quoted(cells)}.cell_{at}", sql_type))
+        for at, (name, sql_type) in enumerate(schema.items())
+    }

@@ -7,6 +7,7 @@ from cartilha.domain import CRITICAL_BELOW, RATE
 from cartilha.operators.frames import union_all
 from cartilha.operators.sequences import with_previous
 from cartilha.operators.versions import latest_per_key
+from cartilha.scratch import cached
 from cartilha.sources import files
 from cartilha.sources.merge import merge_into
 from cartilha.sources.table import Table
@@ -43,15 +44,12 @@ def raise_alerts(messages: DataFrame, job: StreamJob) -> Table:
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         alerted = f"{job.progress_folder}/last_alerted_batch"
-        batch.persist()
-        try:
+        with cached(batch):
             # Once the memory may have moved on, a repeated batch must leave its alerts alone.
             if files.read_marker(spark, alerted) != str(batch_id):
                 alerts.replace_partition(find_alerts(batch, memory.read(spark)), batch_id)
                 files.write_marker(spark, alerted, str(batch_id))
-            merge_into(memory, _last_of_series(memory.project(batch)), _last_of_series)
-        finally:
-            batch.unpersist()
+            merge_into(memory, batch, _last_of_series)
 
     job.for_each_batch(measurements, store)
     return alerts

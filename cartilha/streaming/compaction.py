@@ -1,6 +1,7 @@
 """Rewriting the many small files that a stream leaves into few."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,17 +19,20 @@ log = logging.getLogger(__name__)
 FILE_BYTES = 128 * 1024 * 1024
 
 
-def inventory(spark: SparkSession, table: Table) -> DataFrame:
-    """Per partition of a message table: rows, id range, files, bytes and a content fingerprint."""
-    rows = table.read(spark).select("*", "_metadata")
+def inventory(stored: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Per partition of stored messages: rows, id range, files, bytes and a content fingerprint."""
     opens_file = F.col("_metadata.row_index") == 0
-    return rows.groupBy(*table.partition_by).agg(
-        F.count("*").alias("n_rows"),
-        F.min("msg_id").alias("min_msg_id"),
-        F.max("msg_id").alias("max_msg_id"),
-        F.count_if(opens_file).alias("n_files"),
-        F.sum(F.when(opens_file, F.col("_metadata.file_size"))).alias("n_bytes"),
-        content_fingerprint(table.schema).alias("fingerprint"),
+    return (
+        stored.select("*", "_metadata")
+        .groupBy(*partition_by)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min("msg_id").alias("min_msg_id"),
+            F.max("msg_id").alias("max_msg_id"),
+            F.count_if(opens_file).alias("n_files"),
+            F.sum(F.when(opens_file, F.col("_metadata.file_size"))).alias("n_bytes"),
+            content_fingerprint(stored.columns).alias("fingerprint"),
+        )
     )
 
 
@@ -37,40 +41,46 @@ def compact(
 ) -> DataFrame:
     """Bring a compacted copy of a landed table up to date, with files of about `file_bytes`.
 
-    Only partitions whose content differs from the copy are rewritten. The landed files belong to
-    the stream's log and stay untouched, so a stop midway loses nothing and the next run repairs
-    the copy. Returns the copy's inventory with `unchanged`, and raises SnapshotMismatch unless
-    that is true for every landed partition. Run it between sittings of the landing job.
+    Landing only appends, so a partition is stale exactly if its row count differs from the copy's.
+    Counts come from the file footers; only stale partitions are read and rewritten. The landed
+    files belong to the stream's log and stay untouched, so a stop midway loses nothing and the
+    next run repairs the copy.
+
+    Returns the inventory of the rewritten partitions with `unchanged`, and raises
+    SnapshotMismatch unless each holds exactly the rows that were landed.
     """
     files.require_folder(spark, landed.path)
     if files.qualified(spark, target_folder) == files.qualified(spark, landed.path):
         raise ValueError("compact into another folder than the landed one")
     files.make_folder(spark, target_folder)
-    target = replace(landed, path=target_folder)
-    content = [*landed.partition_by, "n_rows", "fingerprint"]
+    target, partition = replace(landed, path=target_folder), landed.partition_by
+
+    # The files are listed once, so that batches landed meanwhile wait for the next run.
+    rows = landed.read(spark)
+    counts = [side.groupBy(*partition).count() for side in (rows, target.read(spark))]
+    is_stale = landed.in_partitions_of(join_null_safe(*counts, [*partition, "count"], "anti"))
 
-    before = pin(inventory(spark, landed))
-    stale = pin(join_null_safe(before, inventory(spark, target), content, "anti"))
-    _rewrite(spark, landed, target, stale, file_bytes)
+    before = pin(inventory(rows.where(is_stale), partition))
+    _rewrite(rows.where(is_stale), before, target, file_bytes)
+    after = pin(inventory(target.read(spark).where(is_stale), partition))
 
-    after = pin(inventory(spark, target))
-    if not join_null_safe(before, after, content, "anti").isEmpty():
+    content = [*partition, "n_rows", "fingerprint"]
+    report = join_null_safe(before.select(*content), after, content, "left").select(
+        *after.columns, F.col("n_files").isNotNull().alias("unchanged")
+    )
+    if not report.where(~F.col("unchanged")).isEmpty():
         raise SnapshotMismatch(f"{target_folder} doesn't hold the rows of {landed.path}")
-    matches = before.select(*content, F.lit(True).alias("unchanged"))
-    return join_null_safe(after, matches, content, "left").fillna({"unchanged": False})
+    return report
 
 
-def _rewrite(
-    spark: SparkSession, landed: Table, target: Table, stale: DataFrame, file_bytes: int
-) -> None:
-    """Deal each stale partition's rows out over as many files as its size calls for."""
-    partition = landed.partition_by
+def _rewrite(rows: DataFrame, sizes: DataFrame, target: Table, file_bytes: int) -> None:
+    """Deal each partition's rows out over as many files as its size calls for."""
+    partition = target.partition_by
     wanted = F.least("n_files", F.ceil(F.col("n_bytes") / file_bytes))
-    layout = broadcast_if_small(stale.select(*partition, wanted.alias("_files")))
+    layout = broadcast_if_small(sizes.select(*partition, wanted.alias("_files")))
     (n_files,) = layout.agg(F.sum("_files")).first()
     if not n_files:
         return
     file_no = F.pmod(F.xxhash64("msg_id"), F.col("_files"))
-    rows = join_null_safe(landed.read(spark), layout, partition)
-    n_rows = target.replace_partitions(rows.repartition(n_files, *partition, file_no), arrange=False)
-    log.info("compacted %d rows into at most %d files", n_rows, n_files)
+    dealt = join_null_safe(rows, layout, partition).repartition(n_files, *partition, file_no)
+    log.info("compacted %d rows into at most %d files", target.replace_partitions(dealt), n_files)

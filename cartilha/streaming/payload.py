@@ -87,17 +87,17 @@ def decode(messages: DataFrame, fields: Sequence[str] = tuple(PAYLOAD_SCHEMA)) -
     parsed = F.from_json(envelope, f"_payload struct<{payload}>, _complete boolean", _STRICT_JSON)
     return messages.select("*", F.inline(F.array(parsed))).selectExpr(
         *messages.columns,
-        *[f"CASE WHEN _complete {_well_typed(name)} THEN _payload.{name} END {name}" for name in fields],
+        *[f"CASE WHEN {_is_readable(name)} THEN _payload.{name} END AS {name}" for name in fields],
         f"_complete IS TRUE AND _payload IS NOT NULL AS {IS_OBJECT}",
     )
 
 
-def _well_typed(name: str) -> str:
+def _is_readable(name: str) -> str:
     """Spark reads any JSON value into a text field. The rare doubtful ones get a second look."""
     if PAYLOAD_SCHEMA[name] != "string":
-        return ""
-    json_type = f"schema_of_variant(variant_get(try_parse_json(msg_value), '$.{name}'))"
-    return f"AND if(_payload.{name} RLIKE '{_MAYBE_NO_TEXT}', {json_type} = 'STRING', true)"
+        return "_complete"
+    is_text = f"schema_of_variant(variant_get(try_parse_json(msg_value), '$.{name}')) = 'STRING'"
+    return f"_complete AND if(_payload.{name} RLIKE '{_MAYBE_NO_TEXT}', {is_text}, true)"
 
 
 def enrich(decoded: DataFrame) -> DataFrame:

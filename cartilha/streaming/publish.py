@@ -12,6 +12,7 @@ log = logging.getLogger(__name__)
 
 def publish_revisions(revisions: DataFrame, destination: str, source: str = "revisions") -> int:
     """Send each revised result as one JSON message to a topic or folder; return their number."""
-    n_messages = write_messages(encode(revisions, "revision_id", "received_at", source), destination)
+    messages = encode(revisions, "revision_id", "received_at", source)
+    n_messages = write_messages(messages, destination)
     log.info("published %d messages to %s", n_messages, destination)
     return n_messages

@@ -1,13 +1,17 @@
 """Running a stream into a table, so that a restart neither loses nor repeats anything."""
 
 import logging
+import math
+import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from cartilha.operators.versions import latest_per_key
+from cartilha.scratch import cached
 from cartilha.session import default_settings
 from cartilha.sources.merge import merge_into
 from cartilha.sources.table import Table
@@ -17,15 +21,19 @@ log = logging.getLogger(__name__)
 # How far arrival times may run backwards in the log. Watermarks wait this much longer.
 LOG_DISORDER_HOURS = 24
 
+_REPORT_EVERY_SECONDS = 60
+
 # No job here waits for a watermark to emit rows, so a batch without data has nothing to do.
 _SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 
-# State with one entry per series or measurement is kept off the executors' heaps.
+# State with one entry per series or measurement is kept off the executors' heaps. Counting its
+# entries would cost a further lookup for each.
 _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -34,16 +42,18 @@ class StreamJob:
     """Where a streaming job writes, where it saves its progress, and how long it runs.
 
     By default it works off what is there and stops, which suits a schedule. With an `interval`
-    such as '5 minutes' it keeps running and starts a batch that often.
+    such as '30 seconds' it keeps running and starts a batch that often. `stop_after_seconds` ends
+    a sitting in either case; a batch that this cuts short is redone in the next one.
     """
 
     output_folder: str
     progress_folder: str
     interval: str | None = None
+    stop_after_seconds: float = math.inf
 
     def append(self, rows: DataFrame, table: Table) -> Table:
         """Append a stream's rows. Spark's file log hides the files of an unfinished batch."""
-        writer = table.arrange(rows).writeStream.format("parquet").option("path", table.path)
+        writer = table.gather(rows).writeStream.format("parquet").option("path", table.path)
         self._run(rows.sparkSession, writer.partitionBy(*table.partition_by), large_state=False)
         return table
 
@@ -61,14 +71,18 @@ class StreamJob:
         repeated after a restart changes nothing.
         """
 
-        def merge(changed: DataFrame, _batch_id: int) -> None:
-            merge_into(table, changed, lambda both: latest_per_key(both, key, [count]))
+        def store(changed: DataFrame, _batch_id: int) -> None:
+            if table.exists(changed.sparkSession):
+                with cached(changed):
+                    merge_into(table, changed, lambda both: latest_per_key(both, key, [count]))
+            else:
+                table.replace_partitions(changed)
 
-        self.for_each_batch(rows, merge, large_state)
+        self.for_each_batch(rows, store, large_state)
         return table
 
     def for_each_batch(
-        self, rows: DataFrame, store: Callable[[DataFrame, int], None], large_state: bool = False
+        self, rows: DataFrame, store: Callable[[DataFrame, int], object], large_state: bool = False
     ) -> None:
         """Hand each batch's new or changed rows to `store`, which must be safe to repeat."""
         writer = rows.writeStream.outputMode("update").foreachBatch(store)
@@ -80,28 +94,37 @@ class StreamJob:
         with default_settings(spark, _SETTINGS | (_LARGE_STATE_SETTINGS if large_state else {})):
             query = writer.start()
         try:
-            query.awaitTermination()
+            self._follow(query)
         finally:
             query.stop()
-        self._log_progress(query)
 
-    def _log_progress(self, query: StreamingQuery) -> None:
-        for batch in query.recentProgress:
-            log.info("%s: batch %d read %d", self.output_folder, batch.batchId, batch.numInputRows)
-            if too_late := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
-                log.error("%s: %d updates came after the watermark", self.output_folder, too_late)
+    def _follow(self, query: StreamingQuery) -> None:
+        """Wait for the end of the sitting, and log the finished batches meanwhile."""
+        deadline = time.monotonic() + self.stop_after_seconds
+        ended, last_logged = False, -1
+        while not ended and (seconds_left := deadline - time.monotonic()) > 0:
+            ended = query.awaitTermination(math.ceil(min(seconds_left, _REPORT_EVERY_SECONDS)))
+            for batch in query.recentProgress:
+                if batch.batchId > last_logged and batch.numInputRows:
+                    self._log_batch(batch)
+                    last_logged = batch.batchId
+
+    def _log_batch(self, batch: StreamingQueryProgress) -> None:
+        log.info("%s: batch %d read %d", self.output_folder, batch.batchId, batch.numInputRows)
+        if too_late := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
+            log.error("%s: %d updates came after the watermark", self.output_folder, too_late)
 
 
 def forget_after_tolerance(
-    rows: DataFrame, time: str, tolerance_hours: float, disorder_hours: float | None
+    rows: DataFrame, instant: str, tolerance_hours: float, disorder_hours: float | None
 ) -> DataFrame:
     """Set the watermark that frees state only when no accepted message can need it any more.
 
-    An accepted `time` lies within the tolerance of its arrival. One message may thus run ahead by
-    the tolerance and the next lag by it, on top of the log's own disorder. With `disorder_hours`
-    None the log may be in any order, and all state is kept.
+    An accepted `instant` lies within the tolerance of its arrival. One message may thus run ahead
+    by the tolerance and the next lag by it, on top of the log's own disorder. With
+    `disorder_hours` None the log may be in any order, and all state is kept.
     """
     if disorder_hours is None:
         return rows
     seconds = int((2 * tolerance_hours + disorder_hours) * 3600) + 1
-    return rows.withWatermark(time, f"{seconds} seconds")
+    return rows.withWatermark(instant, f"{seconds} seconds")
