@@ -2,24 +2,78 @@
 
 import json
 import math
-from collections.abc import Iterable, Mapping
+import os
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
+import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from cartilha.entities import MUNICIPAL_RESULTS
+from cartilha.entities import MUNICIPAL_RESULTS, Entity
 from cartilha.operators.frames import Schema, local_frame
+from cartilha.sources.messages import MESSAGE_SCHEMA
 
 NOON = datetime(2027, 1, 4, 12, tzinfo=timezone.utc)
 
+_ARROW_TYPES = {
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed midway."""
+
+
+def stop(*_arguments) -> None:
+    """Put this in place of a step to stop a job there."""
+    raise Stopped
+
+
+def sample_folder(scale: str) -> str:
+    """One of the sample datasets, such as 'sf0.01'."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
 
 def frame(spark: SparkSession, schema: Schema, records: Iterable[Mapping]) -> DataFrame:
     """Rows from dictionaries; a column that one leaves out is null."""
     return local_frame(spark, [[record.get(name) for name in schema] for record in records], schema)
 
 
+def column_of(spark: SparkSession, sql_type: str, values: Iterable) -> DataFrame:
+    """The values as a column `x`, in order."""
+    return local_frame(spark, [[value] for value in values], {"x": sql_type})
+
+
+def write_parquet(path: Path, schema: Schema, records: Iterable[Mapping]) -> str:
+    """Store dictionaries as one Parquet file and return its path."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    types = pa.schema({name: _ARROW_TYPES[sql_type] for name, sql_type in schema.items()})
+    pq.write_table(pa.Table.from_pylist(list(records), types), path)
+    return str(path)
+
+
+def csv_line(entity: Entity, record: Mapping) -> str:
+    """A dictionary as a line of an entity's file."""
+    return ",".join("" if record.get(name) is None else str(record[name]) for name in entity.schema)
+
+
+def deliver(folder: Path, entity: Entity, *records: Mapping, name: str | None = None) -> str:
+    """Put an entity's CSV file into a delivery folder and return that folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    lines = [",".join(entity.schema), *(csv_line(entity, record) for record in records)]
+    (folder / (name or f"{entity.name}.csv")).write_text("\n".join(lines), encoding="utf-8")
+    return str(folder)
+
+
 def result(**changes) -> dict:
     """A valid municipal result, with the given columns changed."""
     usual = {"ano": 2024, "id_municipio": "3500001", "serie": 2, "rede": "3"}
@@ -38,20 +92,30 @@ def message(msg_id: int, minutes: float = 0, delay_minutes: float = 0, **changes
     return {
         "msg_id": msg_id,
         "msg_timestamp": measured + timedelta(minutes=delay_minutes),
-        "msg_key": payload["id_municipio"],
+        "msg_key": "3500001",
         "msg_value": json.dumps(payload),
     }
 
 
+def send(log_folder: Path, *messages: Mapping) -> None:
+    """Add one file of messages to a log, later in time than those before it."""
+    file_no = len(data_files(log_folder))
+    path = write_parquet(log_folder / f"{file_no}.parquet", MESSAGE_SCHEMA, messages)
+    os.utime(path, (NOON.timestamp() + file_no,) * 2)
+
+
 def _sort_key(row: tuple) -> tuple:
     rough = [round(v, 6) + 0.0 if isinstance(v, float) else v for v in row]
     return tuple((v is None, v != v, 0 if v is None or v != v else v) for v in rough)
 
 
+def _sorted_rows(table: pa.Table) -> list[tuple]:
+    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
+
+
 def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     """The sorted rows of the named columns, or of all, with nulls last and instants in UTC."""
-    table = (rows.select(*columns) if columns else rows).toArrow()
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
+    return _sorted_rows((rows.select(*columns) if columns else rows).toArrow())
 
 
 def values_of(rows: DataFrame, column: str) -> list:
@@ -59,6 +123,11 @@ def values_of(rows: DataFrame, column: str) -> list:
     return [value for (value,) in rows_of(rows, column)]
 
 
+def in_order(rows: DataFrame) -> list:
+    """The values of the first column, in the order of the rows."""
+    return rows.toArrow().column(0).to_pylist()
+
+
 def _same(actual, expected) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
         both_nan = math.isnan(actual) and math.isnan(expected)
@@ -78,23 +147,53 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
         return names, sorted(cursor.fetchall(), key=_sort_key)
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
+def sql_frame(data_dir: str, sql: str) -> pd.DataFrame:
+    """The result of `run_sql` for use with pandas."""
+    names, rows = run_sql(data_dir, sql)
+    return pd.DataFrame(rows, columns=names)
+
+
+def assert_matches_sql(actual: pa.Table, data_dir: str, sql: str) -> None:
     """Assert the same columns in the same order, and the same rows equally often."""
     names, expected = run_sql(data_dir, sql)
-    assert actual.columns == names
-    found = rows_of(actual)
-    assert len(found) == len(expected)
-    for row, expected_row in zip(found, expected):
+    assert actual.column_names == names
+    assert actual.num_rows == len(expected)
+    for row, expected_row in zip(_sorted_rows(actual), expected):
         assert all(map(_same, row, expected_row)), f"{row} != {expected_row}"
 
 
 def physical_plan(rows: DataFrame) -> str:
     """The plan that Spark ends up running for these rows."""
     rows.collect()
-    plan = rows._jdf.queryExecution().executedPlan().toString()
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        plan = rows._jdf.queryExecution().executedPlan().toString()
     return plan.split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Override session settings within the block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def data_files(folder: Path | str) -> set[Path]:
     """All Parquet files below a folder."""
     return set(Path(folder).rglob("*.parquet"))
+
+
+def make_unreadable(folder: Path | str) -> None:
+    """Overwrite a folder's files with made-up bytes, so that any job that opens them fails."""
+    paths = data_files(folder)
+    assert paths
+    for path in paths:
+        path.write_bytes(b"no Parquet here" * 10)
