@@ -1,9 +1,7 @@
 """Vulnerability profiles: k-means over municipality-years."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,19 +45,21 @@ def cluster_points(points: DataFrame, k: int = 4) -> DataFrame:
 
     Spark's k-means draws its start from the rows as they lie. The points are therefore laid out
     by their number and keys alone, which gives the same clusters on every run and cluster size.
+    With fewer than `k` different points there are as many clusters as such points.
     """
     points = pin(points)
-    n_points = points.count()
-    if n_points == 0:
-        return points.withColumn("cluster_no", F.lit(None).cast("int"))
-    tasks = math.ceil(n_points / _POINTS_PER_TASK)
+    tasks = points.count() // _POINTS_PER_TASK + 1
     laid_out = pin(_standardise(points).repartition(tasks, *_POINT).sortWithinPartitions(*_POINT))
+    k = len(laid_out.select(vector_to_array("features")).distinct().take(k))
+    if k < 2:
+        return points.withColumn("cluster_no", F.lit(1))
 
+    # A cluster may end up empty; then another start is tried.
     for seed in _SEEDS:
-        assigned = KMeans(k=k, seed=seed, maxIter=100, tol=0.005).fit(laid_out).transform(laid_out)
+        model = KMeans(k=k, seed=seed, initSteps=k, maxIter=100, tol=0.005).fit(laid_out)
+        assigned = model.transform(laid_out)
         means = assigned.groupBy("prediction").agg(F.avg("rate").alias("rate")).collect()
-        # A cluster may end up empty. Start over unless there are too few different points.
-        if len(means) == k or len(means) == laid_out.select("features").distinct().count():
+        if len(means) == k:
             break
     order = [row.prediction for row in sorted(means, key=lambda row: (row.rate, row.prediction))]
     cluster_no = F.array_position(F.lit(order), F.col("prediction")).cast("int")

@@ -81,6 +81,8 @@ def _rewrite(rows: DataFrame, sizes: DataFrame, target: Table, file_bytes: int)
     (n_files,) = layout.agg(F.sum("_files")).first()
     if not n_files:
         return
+    # A partition's files go to consecutive tasks; hashing each could put two into the same one.
     file_no = F.pmod(F.xxhash64("msg_id"), F.col("_files"))
-    dealt = join_null_safe(rows, layout, partition).repartition(n_files, *partition, file_no)
+    task = F.pmod(F.hash(*partition) + file_no, F.lit(n_files)).cast("int")
+    dealt = join_null_safe(rows, layout, partition).repartitionById(n_files, task)
     log.info("compacted %d rows into at most %d files", target.replace_partitions(dealt), n_files)

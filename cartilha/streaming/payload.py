@@ -79,25 +79,29 @@ def decode(messages: DataFrame, fields: Sequence[str] = tuple(PAYLOAD_SCHEMA)) -
     """Add the wanted payload `fields` and `is_json_object`. No message is lost or raises an error.
 
     A missing or mistyped field is null, and so are all fields of a value that isn't one complete
-    JSON object. The value is parsed inside an envelope whose closing field shows that it ended
-    where it should. Unpacking it with `inline` keeps Spark from parsing again for later filters.
+    JSON object. Spark's parser alone would ignore whatever follows an object, so the value is
+    parsed inside an envelope that shows whether it ended where it should. Unpacking that with
+    `inline` keeps Spark from parsing again for later filters.
     """
     payload = ", ".join(f"{name} {PAYLOAD_SCHEMA[name]}" for name in fields)
-    envelope = F.concat(F.lit('{"_payload":'), "msg_value", F.lit(',"_complete":true}'))
-    parsed = F.from_json(envelope, f"_payload struct<{payload}>, _complete boolean", _STRICT_JSON)
-    return messages.select("*", F.inline(F.array(parsed))).selectExpr(
+    envelope = F.concat(F.lit('{"_values":['), "msg_value", F.lit('],"_closed":true}'))
+    schema = f"_values array<struct<{payload}>>, _closed boolean"
+    opened = messages.select("*", F.inline(F.array(F.from_json(envelope, schema, _STRICT_JSON))))
+    single = F.expr("CASE WHEN _closed AND size(_values) = 1 THEN _values[0] END")
+    return opened.withColumn("_payload", single).selectExpr(
         *messages.columns,
-        *[f"CASE WHEN {_is_readable(name)} THEN _payload.{name} END AS {name}" for name in fields],
-        f"_complete IS TRUE AND _payload IS NOT NULL AS {IS_OBJECT}",
+        *[f"{_field(name)} AS {name}" for name in fields],
+        f"_payload IS NOT NULL AS {IS_OBJECT}",
     )
 
 
-def _is_readable(name: str) -> str:
+def _field(name: str) -> str:
     """Spark reads any JSON value into a text field. The rare doubtful ones get a second look."""
+    value = f"_payload.{name}"
     if PAYLOAD_SCHEMA[name] != "string":
-        return "_complete"
+        return value
     is_text = f"schema_of_variant(variant_get(try_parse_json(msg_value), '$.{name}')) = 'STRING'"
-    return f"_complete AND if(_payload.{name} RLIKE '{_MAYBE_NO_TEXT}', {is_text}, true)"
+    return f"CASE WHEN if({value} RLIKE '{_MAYBE_NO_TEXT}', {is_text}, true) THEN {value} END"
 
 
 def enrich(decoded: DataFrame) -> DataFrame:
