@@ -17,7 +17,7 @@ from cartilha.domain import (
     YEAR,
 )
 from cartilha.entities import Entity
-from cartilha.functions.columns import any_of
+from cartilha.functions.columns import any_of, filled
 from cartilha.functions.indicator import in_network, is_seven_digits
 from cartilha.functions.numbers import difference, is_percent, rounded_mean, settle
 from cartilha.operators import checks
@@ -107,7 +107,7 @@ def unpaired_years(results: DataFrame, goals: DataFrame) -> DataFrame:
     sides = {"results": results.where(in_network()).select(*key), "goals": goals.select(*key)}
     counts = (
         union_labelled(sides, "side")
-        .dropna(subset=key)
+        .where(filled(*key))
         .groupBy(*key)
         .agg(*[F.count_if(F.col("side") == side).alias(side) for side in sides])
     )
@@ -135,7 +135,7 @@ def reconcile_states(
     comparable = in_network() & F.col(GRADE).isNotNull() & is_percent(RATE)
     municipal = (
         with_state(results.where(comparable), state_codes)
-        .dropna(subset=STATE)
+        .where(filled(STATE))
         .groupBy(*key)
         .agg(F.count("*").alias("n_municipal_rows"), rounded_mean(RATE).alias("municipal_mean"))
     )

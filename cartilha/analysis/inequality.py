@@ -17,6 +17,7 @@ from cartilha.domain import (
     STATE,
     YEAR,
 )
+from cartilha.functions.columns import filled
 from cartilha.functions.indicator import in_network, risk_class
 from cartilha.functions.numbers import difference, rounded_mean
 from cartilha.operators.quantiles import gini, place_few_values, quantile, value_counts
@@ -54,7 +55,7 @@ def weakest_municipalities(
     run_start = F.max(F.when(continues_run, None).otherwise(F.col(YEAR))).over(along_years())
     rates = (
         with_state(yearly_rates(results), state_codes)
-        .dropna(subset=STATE)
+        .where(filled(STATE))
         .withColumn("previous_rate", years_away("rate", -1))
         .withColumn("critical_years", F.when(is_critical, F.col(YEAR) - run_start + 1).otherwise(0))
     )
@@ -111,7 +112,7 @@ def network_gaps(results: DataFrame, state_codes: DataFrame) -> DataFrame:
         .groupBy(*place)
         .agg(*gaps)
         .unpivot(place, list(compared.values()), NETWORK_LABEL, "gap")
-        .dropna(subset="gap")
+        .where(filled("gap"))
     )
     return (
         with_state(pairs, state_codes)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartilha.domain import MUNICIPALITY, NATIONWIDE, STATE, STATE_CODES
 from cartilha.entities import STATE_CODE_SCHEMA
+from cartilha.functions.columns import filled
 from cartilha.functions.indicator import state_code
 from cartilha.operators.frames import local_frame
 
@@ -23,4 +24,5 @@ def with_state(rows: DataFrame, state_codes: DataFrame) -> DataFrame:
 def by_area(rows: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Add `area`, giving each row once for the whole country and once for its state, if known."""
     areas = F.explode(F.array(F.lit(NATIONWIDE), STATE))
-    return with_state(rows, state_codes).withColumn("area", areas).dropna(subset="area").drop(STATE)
+    located = with_state(rows, state_codes).withColumn("area", areas)
+    return located.where(filled("area")).drop(STATE)

@@ -15,6 +15,7 @@ from cartilha.entities import (
     STATE_GOALS,
     STATE_RESULTS,
 )
+from cartilha.functions.columns import filled
 from cartilha.functions.numbers import is_percent
 from cartilha.operators import distribution, profile
 from cartilha.operators.frames import union_labelled
@@ -50,7 +51,7 @@ def exploratory_study(tables: Mapping[str, DataFrame], state_codes: DataFrame) -
         return rows.agg(F.count("*").alias("n_rows"), F.lit(len(rows.columns)).alias("n_columns"))
 
     def years(rows: DataFrame) -> DataFrame:
-        return rows.dropna(subset=YEAR).groupBy(YEAR).agg(F.count("*").alias("n_rows"))
+        return rows.where(filled(YEAR)).groupBy(YEAR).agg(F.count("*").alias("n_rows"))
 
     def territories() -> DataFrame:
         located = [entity for entity in ENTITIES if entity.territory]

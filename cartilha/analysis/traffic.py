@@ -6,11 +6,12 @@ however the messages are spread over senders.
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.analysis.states import by_area
 from cartilha.domain import MUNICIPALITY, RATE
+from cartilha.functions.columns import filled
 from cartilha.functions.numbers import is_percent
 from cartilha.functions.times import utc_text
 from cartilha.streaming.payload import decode
@@ -18,18 +19,25 @@ from cartilha.streaming.payload import decode
 # 2^14 registers count distinct values with a standard error of 0.8%.
 _DISTINCT_PRECISION = 14
 
-# Quantiles are off by at most 1/2,000 of the rank.
-_QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size misses a quantile's rank by about 0.15% of the values at most.
+_QUANTILE_SKETCH_SIZE = 2_000
 
 # With this many counters, a sender's count is off by less than 0.05% of all messages.
-_SENDERS_TRACKED = 10_000
+_SENDERS_TRACKED = 5_000
+
+# A large log gives too many sketches for one task to merge, so they meet in groups first.
+_MERGE_GROUPS = 256
+
+
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
 
 
 def active_senders(messages: DataFrame) -> DataFrame:
     """Messages, and about how many different keys sent them, per UTC hour, per day and overall."""
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("msg_timestamp") / 3600) * 3600)
     hourly = (
-        messages.dropna(subset="msg_key")
+        messages.where(filled("msg_key"))
         .groupBy(hour.alias("hour"))
         .agg(
             F.count("*").alias("n_messages"),
@@ -58,10 +66,16 @@ def heavy_senders(messages: DataFrame, share: float = 0.01) -> DataFrame:
     The cut is made at three quarters of `share`, so the sketch's error can't hide such a key.
     """
     cut = 0.75 * share
-    top = F.expr(f"approx_top_k(msg_key, {math.ceil(1 / cut)}, {_SENDERS_TRACKED})")
+    sketch = F.expr(f"approx_top_k_accumulate(msg_key, {_SENDERS_TRACKED})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {math.ceil(1 / cut)})")
     return (
-        messages.dropna(subset="msg_key")
-        .agg(top.alias("top"), F.count("*").alias("total_messages"))
+        messages.where(filled("msg_key"))
+        .select("msg_key", _merge_group())
+        .groupBy("merge_group")
+        .agg(sketch.alias("sketch"), F.count("*").alias("n"))
+        # Spark can't combine zero sketches. Under a constant key, an empty log has no group.
+        .groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("n").alias("total_messages"))
         .select(F.inline("top").alias("msg_key", "approx_messages"), "total_messages")
         .where(F.col("approx_messages") >= F.col("total_messages") * cut)
     )
@@ -69,9 +83,17 @@ def heavy_senders(messages: DataFrame, share: float = 0.01) -> DataFrame:
 
 def rate_quantiles(messages: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Estimated quantiles of the streamed rates within 0 to 100, per state and nationwide."""
-    percents = (10, 25, 50, 75, 90)
     rates = decode(messages, [MUNICIPALITY, RATE]).where(is_percent(RATE))
-    estimates = F.percentile_approx(RATE, [p / 100 for p in percents], _QUANTILE_ACCURACY)
-    quantiles = [estimates[at].alias(f"p{percent}") for at, percent in enumerate(percents)]
-    areas = by_area(rates.select(MUNICIPALITY, RATE), state_codes).groupBy("area")
-    return areas.agg(F.count("*").alias("n"), *quantiles)
+    estimates = [
+        F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)).alias(f"p{percent}")
+        for percent in (10, 25, 50, 75, 90)
+    ]
+    sketch = F.kll_sketch_agg_double(RATE, _QUANTILE_SKETCH_SIZE)
+    return (
+        by_area(rates.select(MUNICIPALITY, RATE, _merge_group()), state_codes)
+        .groupBy("area", "merge_group")
+        .agg(F.count("*").alias("n"), sketch.alias("sketch"))
+        .groupBy("area")
+        .agg(F.sum("n").alias("n"), F.kll_merge_agg_double("sketch").alias("sketch"))
+        .select("area", "n", *estimates)
+    )

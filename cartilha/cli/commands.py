@@ -16,7 +16,7 @@ from cartilha.jobs.studies import STUDIES, StudyInputs
 from cartilha.operators.snapshot import compare_snapshots
 from cartilha.run import Run
 from cartilha.scratch import pin
-from cartilha.sources import catalog, files
+from cartilha.sources import files
 from cartilha.sources.messages import stream_messages
 from cartilha.sources.parquet import read_parquet
 from cartilha.streaming import aggregates, alerts, compaction, dedup, landing
@@ -202,10 +202,8 @@ def _stream_goal_gaps(spark: SparkSession, args: Namespace) -> None:
 @_command("stream-report", "--landed", "--database", *_RESULT)
 def _stream_report(spark: SparkSession, args: Namespace) -> None:
     """Register or refresh the landed messages and summarise them by risk class."""
-    files.require_folder(spark, args.landed)
-    table = landing.landed_table(args.landed)
-    name = catalog.register(spark, args.database, landing.TABLE_NAME, table)
-    _deliver(reports.stream_risk_report(spark.table(name)), args)
+    landed = landing.register_landed(spark, args.landed, args.database)
+    _deliver(reports.stream_risk_report(landed), args)
 
 
 @_command("compact", "--landed", "--output", "--file-mb")

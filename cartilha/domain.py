@@ -12,6 +12,10 @@ RISK = "risco_alfabetizacao"
 PARTICIPATION = "percentual_participacao"
 LEVEL_SHARES = tuple(f"proporcao_aluno_nivel_{level}" for level in range(9))
 
+# A revised result has an id, and the arrival time that it shares with the rest of its batch.
+REVISION_ID = "revision_id"
+RECEIVED_AT = "received_at"
+
 FIRST_YEAR = 2020
 LAST_YEAR = 2030
 YEARS = range(FIRST_YEAR, LAST_YEAR + 1)

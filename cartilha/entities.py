@@ -17,6 +17,8 @@ from cartilha.domain import (
     NETWORK_LABELS,
     PARTICIPATION,
     RATE,
+    RECEIVED_AT,
+    REVISION_ID,
     SCORE,
     STATE,
     YEAR,
@@ -162,11 +164,11 @@ MUNICIPAL_GOALS = Entity(
 # In loading order: once bronze rejects one of these, it skips those after it.
 ENTITIES = (MUNICIPAL_RESULTS, STATE_RESULTS, NATIONAL_GOALS, STATE_GOALS, MUNICIPAL_GOALS)
 
-# Municipal results issued again after the history; rows with one `received_at` form a batch.
+# Municipal results that were issued again, in batches, after the history.
 REVISIONS = replace(
     MUNICIPAL_RESULTS,
     name="indicator_revisions",
-    schema={"revision_id": "bigint", "received_at": "timestamp", **MUNICIPAL_RESULTS.schema},
+    schema={REVISION_ID: "bigint", RECEIVED_AT: "timestamp", **MUNICIPAL_RESULTS.schema},
 )
 
 # Two outside registers are read as they are: the states, and one row of figures per municipality.

@@ -25,6 +25,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
+def filled(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this filter reaches a Parquet scan."""
+    return all_of(F.col(name).isNotNull() for name in names)
+
+
 def decode(code: ColumnOrName, labels: Mapping[str, str]) -> Column:
     """The label of a code. An unknown or null code stays as it is."""
     table = F.map_from_arrays(F.lit(list(labels)), F.lit(list(labels.values())))

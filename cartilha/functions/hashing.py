@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.columns import quoted
 
+RECORD_HASH = "_record_hash"
+
 
 def record_hash(key: Iterable[str]) -> Column:
     """The MD5 of a record's key columns as text, separated by '|'.

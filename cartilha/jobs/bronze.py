@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.entities import ENTITIES, Entity
-from cartilha.functions.hashing import record_hash
+from cartilha.functions.hashing import RECORD_HASH, record_hash
 from cartilha.operators import checks
 from cartilha.run import Run
 from cartilha.session import map_concurrently
@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 WRITTEN, REJECTED, SKIPPED = "WRITTEN", "REJECTED", "SKIPPED"
 
 LINEAGE_COLUMNS = (
-    "_record_hash",
+    RECORD_HASH,
     "_ingestion_timestamp",
     "_ingestion_date",
     "_source_entity",

@@ -11,10 +11,12 @@ from cartilha import entities
 from cartilha.analysis import views
 from cartilha.analysis.states import official_state_codes
 from cartilha.analysis.validation import validation_report
-from cartilha.domain import GRADE, MUNICIPALITY, NETWORK, RATE, SCORE, STATE, YEAR
+from cartilha.domain import GRADE, MUNICIPALITY, NETWORK, RATE, RECEIVED_AT, SCORE, STATE, YEAR
 from cartilha.entities import Entity
+from cartilha.functions.indicator import in_network
 from cartilha.jobs.silver import pass_table
 from cartilha.operators.frames import Schema
+from cartilha.operators.versions import latest_issue
 from cartilha.run import Run
 from cartilha.session import map_concurrently
 from cartilha.sources import catalog, files
@@ -161,6 +163,15 @@ def run_gold(
     return build_views(passed_rows, state_codes, gold_folder, run)
 
 
+def refresh_ranking(revised: DataFrame, state_codes: DataFrame, gold_folder: str, run: Run) -> int:
+    """Rank each year of the passed revisions anew, from its last batch with rows to rank.
+
+    A rank depends on its own year alone, so the other years stay as they are stored.
+    """
+    last_batches = latest_issue(revised.where(in_network()), YEAR, RECEIVED_AT)
+    return store_view(RANKING, RANKING.build(last_batches, state_codes), gold_folder, run)
+
+
 def register_views(spark: SparkSession, gold_folder: str, database: str) -> dict[str, DataFrame]:
     """Register the stored views in a catalog database and return those tables by view name."""
     files.require_folder(spark, gold_folder)

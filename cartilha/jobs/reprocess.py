@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from cartilha.domain import MUNICIPALITY
 from cartilha.entities import MUNICIPAL_RESULTS
-from cartilha.functions.hashing import record_hash
+from cartilha.functions.hashing import RECORD_HASH, record_hash
 from cartilha.functions.indicator import repaired_id
 from cartilha.jobs import silver
 from cartilha.operators import rules
+from cartilha.operators.joins import missing_from
 from cartilha.run import Run
+from cartilha.scratch import pin
 from cartilha.sources import files
 
 log = logging.getLogger(__name__)
@@ -26,7 +28,7 @@ def recheck(quarantined: DataFrame) -> DataFrame:
     repaired = (
         quarantined.withColumn(ORIGINAL_ID, F.col(MUNICIPALITY))
         .withColumn(MUNICIPALITY, repaired_id(ORIGINAL_ID))
-        .withColumn("_record_hash", record_hash(MUNICIPAL_RESULTS.key))
+        .withColumn(RECORD_HASH, record_hash(MUNICIPAL_RESULTS.key))
     )
     outcome = F.when(F.col(rules.PASSED), RELEASED).otherwise(QUARANTINED)
     return rules.with_flags(repaired, MUNICIPAL_RESULTS.rules).withColumn("outcome", outcome)
@@ -46,8 +48,9 @@ def reprocess_quarantine(spark: SparkSession, silver_folder: str, day: str, run:
     passed = silver.pass_table(silver_folder, MUNICIPAL_RESULTS)
     passed = replace(passed, schema={**passed.schema, ORIGINAL_ID: "string"})
     content = [name for name in passed.schema if name != silver.PROCESSED_AT]
-    released_before = passed.read(spark).dropna(subset=ORIGINAL_ID).select(*content)
-    new = outcomes.where(F.col("outcome") == RELEASED).select(*content).exceptAll(released_before)
+    released = outcomes.where(F.col("outcome") == RELEASED).select(*content)
+    released_before = passed.read(spark).where(F.col(ORIGINAL_ID).isNotNull())
+    new = missing_from(released, pin(released_before), [RECORD_HASH])
     n_released = passed.append(new.withColumn(silver.PROCESSED_AT, F.lit(run.stamp)))
     log.info("quarantine of %s: released=%d", day, n_released)
     return outcomes

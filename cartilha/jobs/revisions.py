@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.domain import RATE, SCORE
+from cartilha.domain import RATE, RECEIVED_AT, REVISION_ID, SCORE
 from cartilha.entities import MUNICIPAL_RESULTS, REVISIONS
 from cartilha.jobs import silver
 from cartilha.jobs.bronze import with_lineage
@@ -21,8 +21,6 @@ from cartilha.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-RECEIVED_AT = "received_at"
-REVISION_ID = "revision_id"
 IN_HISTORY = "_in_history"
 
 # Which of two rows with one key stands: any revision beats the history, a later one an earlier.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cartilha.domain import NETWORK_LABEL
 from cartilha.entities import ENTITIES, Entity
+from cartilha.functions.hashing import RECORD_HASH
 from cartilha.functions.indicator import network_label
 from cartilha.functions.numbers import two_decimals
 from cartilha.jobs.bronze import LINEAGE_COLUMNS, bronze_table
@@ -143,7 +144,7 @@ def run_silver(
     def route_history(entity: Entity) -> Routed:
         history = bronze_table(bronze_folder, entity).read(spark)
         if deduplicate:
-            history = latest_per_key(history, ["_record_hash"], ["_ingestion_timestamp"])
+            history = latest_per_key(history, [RECORD_HASH], ["_ingestion_timestamp"])
         return route(history, entity, silver_folder, run)
 
     return map_concurrently(spark, route_history, entities)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.domain import MUNICIPALITY, YEAR
+from cartilha.functions.columns import filled
 from cartilha.functions.numbers import within_percent
 from cartilha.models.features import PREDICTORS, fit_linear, in_program, outlook
 from cartilha.scratch import pin
@@ -27,7 +28,7 @@ def forecast_rates(yearly: DataFrame, context: DataFrame, year: int) -> DataFram
     change = F.col("next_standing") - F.col("standing")
     past = outlook(yearly.where(F.col(YEAR) < year), context)
     past = pin(past.withColumns({"supported": supported, "label": change}))
-    examples = past.dropna(subset="label")
+    examples = past.where(filled("label"))
     predicted = F.col("rate") + F.col("drift")
     if not examples.isEmpty():
         ridge = LinearRegression(solver="normal", regParam=_RIDGE_PENALTY)

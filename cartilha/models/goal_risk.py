@@ -3,11 +3,13 @@
 import logging
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.analysis.yearly import counts_for_goal, current_goals
 from cartilha.domain import ATTENTION, CRITICAL, GOALS, LAST_YEAR, MUNICIPALITY, RATE, RISK, YEAR
+from cartilha.functions.columns import filled
 from cartilha.functions.indicator import risk_class
 from cartilha.functions.numbers import rounded_mean
 from cartilha.models.features import PREDICTORS, fit_linear, in_program, outlook
@@ -51,7 +53,7 @@ def miss_probabilities(
     }
     cases = _goals_ahead(history.where(F.col(YEAR) < year), agreements, context, year)
     cases = pin(cases.withColumns({name: p.cast("double") for name, p in predictors.items()}))
-    examples = cases.dropna(subset="label")
+    examples = cases.where(filled("label"))
     if examples.select("label").distinct().count() == 2:
         logistic = LogisticRegression(regParam=_PENALTY, tol=_TOLERANCE)
         log_odds = fit_linear(logistic, examples, [*PREDICTORS, *predictors])
@@ -96,18 +98,10 @@ def _goals_ahead(
     )
 
 
-def area_under_roc(scored: DataFrame, score: str, outcome: str) -> float | None:
-    """The chance that a positive case scores above a negative one; None without both kinds.
-
-    Cases are counted per score first. Six decimals leave at most a million counts to put in order.
-    """
-    counts = scored.groupBy(score).agg(
-        F.count_if(outcome).cast("double").alias("positive"),
-        F.count_if(~F.col(outcome)).cast("double").alias("negative"),
-    )
-    beaten = F.sum("negative").over(Window.orderBy(score)) - F.col("negative") / 2
-    wins = counts.withColumn("wins", F.col("positive") * beaten)
-    return wins.agg(F.try_divide(F.sum("wins"), F.sum("positive") * F.sum("negative"))).first()[0]
+def area_under_roc(scored: DataFrame, score: str, outcome: str) -> float:
+    """The chance that a positive case scores above a negative one, exact rather than binned."""
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, numBins=0)
+    return evaluator.evaluate(scored.select(score, F.col(outcome).cast("double").alias("label")))
 
 
 def backtest_goal_risk(

@@ -7,6 +7,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.functions.columns import filled
 from cartilha.functions.numbers import round_computed, rounded_mean, rounded_stddev, settle
 from cartilha.operators.frames import local_frame
 from cartilha.operators.joins import broadcast_if_small
@@ -83,7 +84,7 @@ def histogram(rows: DataFrame, value: str, bins: int = 40) -> DataFrame:
     Edges are worked out as exact fractions, so a value on an edge always falls into the upper bin;
     only the last bin includes its upper edge. A single distinct value gets a span of 1 around it.
     """
-    values = rows.select(F.col(value).alias("value")).dropna()
+    values = rows.where(filled(value)).select(F.col(value).alias("value"))
     lowest, highest = values.agg(F.min("value"), F.max("value")).first()
     if lowest is None:
         return local_frame(rows.sparkSession, [], {**_BIN_SCHEMA, "n": "bigint"})
@@ -106,7 +107,7 @@ def density_curve(rows: DataFrame, value: str, points: int = 200) -> DataFrame:
     The bandwidth follows Scott's rule. Values are first pooled into narrow cells, so the kernel is
     evaluated per cell and nearby point instead of per row and point.
     """
-    values = rows.select(F.col(value).alias("value")).dropna()
+    values = rows.where(filled(value)).select(F.col(value).alias("value"))
     n, lowest, highest, deviation = values.agg(
         F.count("value"), F.min("value"), F.max("value"), F.stddev_samp("value")
     ).first()

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.functions.columns import all_of
+from cartilha.functions.columns import all_of, filled
 
 BROADCAST_ROWS = 10_000
 HOT_KEY_ROWS = 100_000
@@ -65,9 +65,22 @@ def left_join(
     `other` certainly have a match, so they go through an inner join, which splits on both sides.
     """
     keys = list(keys)
-    hot = hot_keys(other.dropna(subset=keys), keys, hot_key_rows)
+    hot = hot_keys(other.where(filled(*keys)), keys, hot_key_rows)
     if hot.isEmpty():
         return rows.join(other, keys, "left")
     usual = rows.join(hot, keys, "anti").join(other.join(hot, keys, "anti"), keys, "left")
     crowded = rows.join(hot, keys, "semi").join(other.join(hot, keys, "semi"), keys)
     return usual.unionByName(crowded)
+
+
+def missing_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that `other` lacks, copy for copy. The `keys` columns must never be null.
+
+    `exceptAll` would produce all copies of a row in one task. Here it sees only the keys that
+    `other` has at all, of which little is usually left; all other rows just pass a lookup.
+    """
+    known_keys = other.select(*keys).distinct().withColumn("_is_known", F.lit(True))
+    marked = lookup_join(rows, known_keys, keys)
+    unknown = marked.where(F.isnull("_is_known")).select(*rows.columns)
+    known = marked.where("_is_known").select(*rows.columns)
+    return unknown.union(known.exceptAll(other.select(*rows.columns)))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.functions.hashing import record_hash
+from cartilha.functions.hashing import RECORD_HASH, record_hash
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str], count: str) -> DataFrame:
@@ -33,7 +33,7 @@ def hash_collisions(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return (
         rows.groupBy(*key)
         .count()
-        .groupBy(record_hash(key).alias("_record_hash"))
+        .groupBy(record_hash(key).alias(RECORD_HASH))
         .agg(F.count("*").alias("n_keys"), F.sum("count").alias("n_rows"))
         .where(F.col("n_keys") > 1)
     )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartilha.functions.columns import filled
 from cartilha.operators.frames import union_all
 from cartilha.operators.joins import hot_keys, join_null_safe
 
@@ -38,7 +39,7 @@ def with_previous(
     ends = cut.groupBy(*stretch).agg(F.max_by(value, position).alias(value))
     handed_on = with_previous(ends, series, stretch[-1], value, name, stretch_length)
     led = union_all([cut, handed_on.select(*stretch, F.col(name).alias(value))])
-    of_long = _look_back(led, stretch, position, value, name).dropna(subset=position)
+    of_long = _look_back(led, stretch, position, value, name).where(filled(position))
 
     short = join_null_safe(rows, long_series, series, "anti")
     return _look_back(short, series, position, value, name).unionByName(of_long.drop(stretch[-1]))

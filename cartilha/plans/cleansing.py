@@ -23,6 +23,7 @@ from cartilha.entities import (
     STATE_RESULTS,
     Entity,
 )
+from cartilha.functions.hashing import RECORD_HASH
 from cartilha.functions.numbers import percentage
 from cartilha.jobs import reprocess, silver
 from cartilha.jobs.lake import Lake, prove_idempotent
@@ -67,7 +68,7 @@ def routing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def passed_municipal_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trusted table of municipal results: decoded, rounded and within every rule."""
     lake = lake_with_silver(Dataset(spark, data_dir), Run("silver"), [MUNICIPAL_RESULTS])
-    columns = [*MUNICIPAL_RESULTS.key, NETWORK_LABEL, RATE, SCORE, *LEVEL_SHARES, "_record_hash"]
+    columns = [*MUNICIPAL_RESULTS.key, NETWORK_LABEL, RATE, SCORE, *LEVEL_SHARES, RECORD_HASH]
     return silver.pass_table(lake.silver, MUNICIPAL_RESULTS).read(spark).select(*columns)
 
 

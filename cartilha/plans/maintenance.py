@@ -5,16 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.domain import GRADE, MUNICIPALITY, RATE, SCORE, STATE, YEAR
+from cartilha.analysis import changes
+from cartilha.domain import GRADE, MUNICIPALITY, RATE, RECEIVED_AT, REVISION_ID, SCORE, STATE, YEAR
 from cartilha.entities import ENTITIES, MUNICIPAL_RESULTS, REVISIONS
-from cartilha.functions.hashing import record_hash
-from cartilha.functions.indicator import in_network
 from cartilha.jobs import bronze, gold, incremental, revisions, silver
-from cartilha.jobs.revisions import RECEIVED_AT, REVISION_ID
 from cartilha.operators.frames import local_frame, union_all
-from cartilha.operators.joins import broadcast_if_small
-from cartilha.operators.snapshot import compare_snapshots, snapshot
-from cartilha.operators.versions import latest_issue, latest_per_key, value_changes
+from cartilha.operators.snapshot import snapshot
 from cartilha.plans.staging import (
     fresh_database,
     fresh_lake,
@@ -38,12 +34,6 @@ _RUN_LOG_SCHEMA = {
 }
 
 
-def _revised_ranking(data: Dataset, skipped_years: list[int]) -> DataFrame:
-    """The ranking of each revised year, from the last batch with rows to rank in it."""
-    rankable = trusted(data, REVISIONS).where(in_network() & ~F.col(YEAR).isin(skipped_years))
-    return gold.RANKING.build(latest_issue(rankable, YEAR, RECEIVED_AT), data.state_codes())
-
-
 def reissued_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The municipal history after each batch has replaced the years it holds."""
     data, folder = Dataset(spark, data_dir), scratch_folder(spark, "history")
@@ -66,12 +56,8 @@ def quarantine_trail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def newest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of each revised record by its hash, and how many versions there are."""
-    order = [RECEIVED_AT, REVISION_ID]
     columns = [REVISION_ID, RECEIVED_AT, *REVISIONS.key, RATE, SCORE]
-    rows = Dataset(spark, data_dir).rows(REVISIONS)
-    hashed = rows.select(record_hash(REVISIONS.key).alias("_record_hash"), *columns)
-    newest = latest_per_key(hashed, ["_record_hash"], order, n_versions=F.count("*"))
-    return newest.select(*hashed.columns, "n_versions")
+    return changes.newest_versions(Dataset(spark, data_dir).rows(REVISIONS).select(*columns))
 
 
 def incremental_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +81,7 @@ def refreshed_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored ranking after rewriting only the revised years; `refreshed` marks those."""
     data, build = Dataset(spark, data_dir), Run("gold")
     lake, refresh = lake_with_gold(data, build, [gold.RANKING]), build.later()
-    gold.store_view(gold.RANKING, _revised_ranking(data, []), lake.gold, refresh)
+    gold.refresh_ranking(trusted(data, REVISIONS), data.state_codes(), lake.gold, refresh)
     refreshed = (F.col(gold.PROCESSED_AT) == refresh.stamp).alias("refreshed")
     ranking = gold.gold_table(lake.gold, gold.RANKING).read(spark)
     return ranking.select(MUNICIPALITY, STATE, YEAR, GRADE, RATE, "ranking_uf", refreshed)
@@ -109,7 +95,8 @@ def discovered_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     name = catalog.register(spark, database, view.name, table)
     first_years = [int(p.removeprefix(f"{YEAR}=")) for p in catalog.partition_names(spark, name)]
 
-    gold.store_view(view, _revised_ranking(data, first_years), lake.gold, run.later())
+    new_years = trusted(data, REVISIONS).where(~F.col(YEAR).isin(first_years))
+    gold.refresh_ranking(new_years, data.state_codes(), lake.gold, run.later())
     catalog.register(spark, database, view.name, table)
     return (
         spark.table(name)
@@ -135,11 +122,7 @@ def merged_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def revised_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that the last issue of a year added, removed or gave another rate."""
     data = Dataset(spark, data_dir)
-    revised = data.rows(REVISIONS).where(F.col(YEAR).isNotNull())
-    years = broadcast_if_small(revised.select(YEAR).distinct())
-    old = data.rows(MUNICIPAL_RESULTS).join(years, YEAR, "semi")
-    changes = value_changes(old, latest_issue(revised, YEAR, RECEIVED_AT), REVISIONS.key, RATE)
-    return changes.withColumnsRenamed({"old_value": "old_rate", "new_value": "new_rate"})
+    return changes.rate_changes(data.rows(MUNICIPAL_RESULTS), data.rows(REVISIONS))
 
 
 def history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,10 +134,8 @@ def history_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reissue_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per year, whether its last issue holds exactly the rows that the history has."""
+def reissue_comparison(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Per year, whether its last issue equals the history. With `strict`, a difference raises."""
     data = Dataset(spark, data_dir)
-    history = data.rows(MUNICIPAL_RESULTS)
-    reissued = latest_issue(data.rows(REVISIONS), YEAR, RECEIVED_AT).select(*history.columns)
-    comparison = compare_snapshots(snapshot(history, [YEAR]), snapshot(reissued, [YEAR]))
+    comparison = changes.compare_years(data.rows(MUNICIPAL_RESULTS), data.rows(REVISIONS), strict)
     return comparison.drop("hash_negocio_exec1", "hash_negocio_exec2")

@@ -12,7 +12,6 @@ from cartilha.functions.times import HOUR_PARTS
 from cartilha.operators.joins import join_null_safe
 from cartilha.plans.staging import fresh_database, fresh_lake, trusted
 from cartilha.scratch import pin, scratch_folder
-from cartilha.sources import catalog
 from cartilha.sources.dataset import Dataset
 from cartilha.sources.messages import read_message_log, stream_messages, write_messages
 from cartilha.sources.table import Table, store_by_year
@@ -77,8 +76,7 @@ def stream_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scheduled cycle: land the stream, stop, refresh the catalog and report by risk class."""
     landed = landing.land_messages(Dataset(spark, data_dir).message_stream(), _fresh_job(spark))
     database = fresh_database(spark, fresh_lake(spark))
-    name = catalog.register(spark, database, landing.TABLE_NAME, landed)
-    return reports.stream_risk_report(spark.table(name))
+    return reports.stream_risk_report(landing.register_landed(spark, landed.path, database))
 
 
 def published_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

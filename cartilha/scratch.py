@@ -1,5 +1,6 @@
 """Working storage that every executor can reach and that outlives any one of them."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -7,6 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -29,8 +32,10 @@ def unique_name(purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new, unused folder inside the shared one."""
-    return f"{shared_folder(spark)}/{unique_name(purpose)}"
+    """The path of a new, unused folder inside the shared one. It is logged so it can be found."""
+    folder = f"{shared_folder(spark)}/{unique_name(purpose)}"
+    log.info("%s: %s", purpose, folder)
+    return folder
 
 
 def pin(rows: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ CSV_LINE_SCHEMA = {
     "line_text": "string",
 }
 
-LINES_PER_PART = 500_000
+BLOCK_LINES = 25_000
 
 # The same form of an instant, for Spark and for Python.
 _LABEL_PATTERN = "yyyyMMdd_HHmmss_SSSSSS"
@@ -83,7 +83,7 @@ def read_delivered(
     `pattern` is a glob within the folder for files that aren't named after the entity.
     """
     path = f"{folder}/entity={entity.name}"
-    encoded_name = "substring(part, instr(part, '_') + 1)"
+    encoded_name = "substring(file, 2)"
     if not files.exists(spark, path):
         path = f"{folder}/{pattern or entity.name + '*.csv*'}"
         encoded_name = "replace(_metadata.file_name, '+', '%2B')"
@@ -101,30 +101,32 @@ def restore_deliveries(
     lines: DataFrame,
     raw_folder: str,
     entities: Sequence[Entity] = ENTITIES,
-    lines_per_part: int = LINES_PER_PART,
+    block_lines: int = BLOCK_LINES,
 ) -> None:
     """Rebuild a new raw folder from an archive with one row per CSV line.
 
-    A long file comes back as several parts, each with a header, so no task writes it alone. A
-    part lies in a folder `part=<number>_<URL-encoded file name>`.
+    A file comes back as a folder `file=_<URL-encoded name>` of parts, each with a header. Its
+    lines are dealt out to the tasks in blocks, so that no task writes a long file alone.
     """
     headers = {entity.name: ",".join(entity.schema) for entity in entities}
-    part_no = F.floor(F.col("line_no") / lines_per_part)
-    part = ["delivery", "entity", "part"]
-    placed = lines.where(F.col("entity").isin(*headers)).select(
-        arrival_label("delivered_at").alias("delivery"),
-        "entity",
-        F.concat_ws("_", part_no, F.url_encode("file_name")).alias("part"),
-        "line_no",
-        "line_text",
-    )
-    first_lines = placed.select(*part).distinct().withColumn("line_text", decode("entity", headers))
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    file = ["delivered_at", "entity", "file_name"]
+    task = F.pmod(F.hash(*file) + F.floor(F.col("line_no") / block_lines), F.lit(tasks))
+    dealt = lines.where(F.col("entity").isin(*headers)).withColumn("task", task.cast("int"))
+    first_lines = dealt.select(*file, "task").distinct()
+    first_lines = first_lines.withColumn("line_text", decode("entity", headers))
+    folders = {
+        "delivery": arrival_label("delivered_at"),
+        "entity": F.col("entity"),
+        "file": F.concat(F.lit("_"), F.url_encode("file_name")),
+    }
     (
-        union_all([first_lines, placed.where(F.col("line_no") != 1)])
-        .repartition(*part)
-        .sortWithinPartitions(*part, F.asc_nulls_first("line_no"))
-        .drop("line_no")
+        union_all([first_lines, dealt.where(F.col("line_no") != 1)])
+        .repartitionById(tasks, F.col("task"))
+        .withColumns(folders)
+        .sortWithinPartitions(*folders, F.asc_nulls_first("line_no"))
+        .select(*folders, "line_text")
         .write.option("maxRecordsPerFile", 0)
-        .partitionBy(*part)
+        .partitionBy(*folders)
         .text(raw_folder)
     )

@@ -1,6 +1,6 @@
 """Landing messages in the lake, each exactly once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.analysis.yearly import current_goals
@@ -11,6 +11,7 @@ from cartilha.functions.times import HOUR_PARTS, hour_parts, utc_date
 from cartilha.operators import rules
 from cartilha.operators.joins import lookup_join
 from cartilha.scratch import pin
+from cartilha.sources import catalog, files
 from cartilha.sources.table import Table
 from cartilha.streaming import payload
 from cartilha.streaming.payload import EVENT_TIME
@@ -36,6 +37,12 @@ def landed_table(folder: str) -> Table:
     return Table(folder, LANDED_SCHEMA, HOUR_PARTS)
 
 
+def register_landed(spark: SparkSession, folder: str, database: str) -> DataFrame:
+    """Register or refresh the landed messages in a catalog database, and return that table."""
+    files.require_folder(spark, folder)
+    return spark.table(catalog.register(spark, database, TABLE_NAME, landed_table(folder)))
+
+
 def _for_landing(messages: DataFrame) -> DataFrame:
     enriched = payload.enrich(payload.decode(messages))
     return enriched.withColumn("kafka_timestamp", F.col("msg_timestamp"))

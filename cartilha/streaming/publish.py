@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from cartilha.domain import RECEIVED_AT, REVISION_ID
 from cartilha.sources.messages import write_messages
 from cartilha.streaming.payload import encode
 
@@ -12,7 +13,7 @@ log = logging.getLogger(__name__)
 
 def publish_revisions(revisions: DataFrame, destination: str, source: str = "revisions") -> int:
     """Send each revised result as one JSON message to a topic or folder; return their number."""
-    messages = encode(revisions, "revision_id", "received_at", source)
+    messages = encode(revisions, REVISION_ID, RECEIVED_AT, source)
     n_messages = write_messages(messages, destination)
     log.info("published %d messages to %s", n_messages, destination)
     return n_messages

@@ -68,15 +68,22 @@ class StreamJob:
         """Keep a table current with a streaming aggregate whose column `count` only ever rises.
 
         Of two rows for a key the one with the higher count is the newer, so a batch that is
-        repeated after a restart changes nothing.
+        repeated after a restart changes nothing. Without `large_state` a partition has a fixed,
+        small number of rows and is kept in a single file.
         """
 
+        def in_files(current: DataFrame) -> DataFrame:
+            return current if large_state else current.repartition(*table.partition_by)
+
+        def newest(both: DataFrame) -> DataFrame:
+            return in_files(latest_per_key(both, key, [count]))
+
         def store(changed: DataFrame, _batch_id: int) -> None:
             if table.exists(changed.sparkSession):
                 with cached(changed):
-                    merge_into(table, changed, lambda both: latest_per_key(both, key, [count]))
+                    merge_into(table, changed, newest)
             else:
-                table.replace_partitions(changed)
+                table.replace_partitions(in_files(changed))
 
         self.for_each_batch(rows, store, large_state)
         return table

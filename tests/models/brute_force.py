@@ -27,6 +27,12 @@ def cluster_quality(points: pd.DataFrame) -> ClusterQuality:
     )
 
 
+def forecast_errors(tested: pd.DataFrame) -> tuple[float, float]:
+    """The root mean squared error of a forecast, and that of repeating the last rate."""
+    errors = tested[["predicted_rate", "previous_rate"]].sub(tested.actual_rate, axis=0)
+    return tuple(np.sqrt((errors**2).mean()))
+
+
 def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
     """The share of pairs of a positive and a negative case in which the positive scores higher."""
     differences = scores[outcomes].to_numpy()[:, None] - scores[~outcomes].to_numpy()

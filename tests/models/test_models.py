@@ -1,6 +1,5 @@
 """Accuracy on a held-out year of the larger sample, and the laws that the models obey."""
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,8 +37,7 @@ def other_future(yearly):
 def test_the_forecast_beats_repeating_and_never_sees_its_year(data, yearly, other_future):
     tested = forecast.backtest_forecast(yearly, data.context(), 2025)
     cases = tested.toPandas()
-    errors = cases[["predicted_rate", "previous_rate"]].sub(cases.actual_rate, axis=0)
-    model, baseline = np.sqrt((errors**2).mean())
+    model, baseline = brute_force.forecast_errors(cases)
     assert len(cases) > 1_000 and model < 0.95 * baseline
 
     again = forecast.backtest_forecast(other_future, data.context(), 2025)

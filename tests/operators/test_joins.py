@@ -66,6 +66,17 @@ def test_null_keys_meet_in_a_null_safe_join_but_not_in_a_lookup(spark):
     assert rows_of(joins.lookup_join(left, right, ["key"])) == [(None, 1, None)]
 
 
+def test_missing_rows_are_found_copy_for_copy(spark):
+    rows = keyed(spark, "a", *[("some", 1)] * 3, ("some", None), ("all", None), *[("none", 1)] * 2)
+    other = keyed(spark, "a", ("some", 1), ("all", None), ("other", 1))
+    assert rows_of(joins.missing_from(rows, other, ["key"])) == rows_of(rows.exceptAll(other))
+
+
+def test_many_missing_copies_of_one_row_stay_spread(spark):
+    rows, other = a_third_on_one_key(spark).select("key"), spark.range(1, 5).toDF("key")
+    assert busiest_task_share(joins.missing_from(rows, other, ["key"])) < 0.2
+
+
 def test_the_latest_row_stays_whole_and_ties_break_by_content(spark):
     records = [("a", 1, 9), ("a", 2, None), ("a", None, 99), (None, 1, 3), (None, 1, 4)]
     rows = local_frame(spark, records, {"key": "string", "version": "int", "value": "int"})

@@ -96,7 +96,11 @@ def test_quantile_estimates_are_within_one_percent_of_rank(outcome, data_dir):
 def test_every_municipality_with_both_years_gets_a_forecast(outcome, data_dir):
     cases = outcome.drop_columns("predicted_rate")
     assert_matches_sql(cases, data_dir, insights_sql.FORECAST_CASES)
-    assert all(0 <= rate <= 100 for rate in outcome["predicted_rate"].to_pylist())
+    tested = outcome.to_pandas()
+    assert tested.predicted_rate.between(0, 100).all()
+    if len(tested) >= 100:
+        model, baseline = brute_force.forecast_errors(tested)
+        assert model < baseline
 
 
 @pytest.mark.parametrize("plan", [insights.goal_risk_backtest])
@@ -106,6 +110,9 @@ def test_every_decided_goal_gets_a_probability(outcome, data_dir):
     for line in outcome.to_pylist():
         assert 0 <= line["miss_probability"] <= 1
         assert line["at_risk"] == (line["miss_probability"] >= 0.5)
+    if outcome.num_rows >= 100:
+        tested = outcome.to_pandas()
+        assert brute_force.area_under_roc(tested.miss_probability, tested.missed) >= 0.65
 
 
 @pytest.mark.parametrize("plan", [insights.final_goal_risk])
@@ -124,7 +131,9 @@ def test_points_lie_nearest_their_own_cluster(outcome, data_dir):
     if len(points):
         points["cluster_no"] = found["cluster_no"]
         assert list(points.groupby("cluster_no").rate.mean().sort_values().index) == [1, 2, 3, 4]
-        assert brute_force.cluster_quality(points).share_nearest_own >= 0.98
+        quality = brute_force.cluster_quality(points)
+        assert quality.share_nearest_own >= 0.98
+        assert quality.share_unexplained <= 0.35 or len(points) < 500
 
 
 @pytest.mark.parametrize("plan", [insights.program_effects])

@@ -56,7 +56,7 @@ def test_a_long_archived_file_is_restored_whole_in_parts(spark, tmp_path):
     texts = ["header", *(csv_line(MUNICIPAL_RESULTS, result(ano=year)) for year in years)]
     lines = [(no, NOON, MUNICIPAL_RESULTS.name, name, no, text) for no, text in enumerate(texts, 1)]
     archive, raw = local_frame(spark, lines, deliveries.CSV_LINE_SCHEMA), str(tmp_path / "raw")
-    deliveries.restore_deliveries(archive.repartition(3), raw, lines_per_part=10)
+    deliveries.restore_deliveries(archive.repartition(3), raw, block_lines=10)
     (delivery,) = deliveries.list_deliveries(spark, raw)
     restored = deliveries.read_delivered(spark, delivery.folder, MUNICIPAL_RESULTS)
     assert delivery.time == NOON
