@@ -1,18 +1,11 @@
 """Placing municipalities in their states."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.domain import MUNICIPALITY, NATIONWIDE, STATE, STATE_CODES
-from cartilha.entities import STATE_CODE_SCHEMA
+from cartilha.domain import MUNICIPALITY, NATIONWIDE, STATE
 from cartilha.functions.columns import filled
 from cartilha.functions.indicator import state_code
-from cartilha.operators.frames import local_frame
-
-
-def official_state_codes(spark: SparkSession) -> DataFrame:
-    """The 27 official state codes, for jobs that aren't given a table of their own."""
-    return F.broadcast(local_frame(spark, STATE_CODES.items(), STATE_CODE_SCHEMA))
 
 
 def with_state(rows: DataFrame, state_codes: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ ARGUMENTS = {
     "--inbox": _required("folder of batch=<arrival time> folders"),
     "--revisions": _required("Parquet table of revised results"),
     "--landed": _required("output folder of the landing job"),
-    "--data": _required("dataset folder of <table>.parquet"),
+    "--data": _required("dataset folder, or the bronze layer of a lake"),
     "--snapshot": _required("folder that `snapshot --save` wrote"),
     "--output": _required("folder to write to"),
     "--context": {"help": "Parquet register of social and economic figures, for the models"},

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.analysis import reports
-from cartilha.analysis.states import official_state_codes
 from cartilha.domain import YEAR
 from cartilha.entities import MUNICIPAL_GOALS, MUNICIPAL_RESULTS, REVISIONS
 from cartilha.jobs import bronze, gold, incremental, reprocess, revisions, silver
@@ -19,6 +18,7 @@ from cartilha.scratch import pin
 from cartilha.sources import files
 from cartilha.sources.messages import stream_messages
 from cartilha.sources.parquet import read_parquet
+from cartilha.sources.state_codes import official_state_codes
 from cartilha.streaming import aggregates, alerts, compaction, dedup, landing
 from cartilha.streaming.publish import publish_revisions
 from cartilha.streaming.runner import StreamJob

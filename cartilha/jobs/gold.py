@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from cartilha import entities
 from cartilha.analysis import views
-from cartilha.analysis.states import official_state_codes
 from cartilha.analysis.validation import validation_report
 from cartilha.domain import GRADE, MUNICIPALITY, NETWORK, RATE, RECEIVED_AT, SCORE, STATE, YEAR
 from cartilha.entities import Entity
@@ -20,6 +19,7 @@ from cartilha.operators.versions import latest_issue
 from cartilha.run import Run
 from cartilha.session import map_concurrently
 from cartilha.sources import catalog, files
+from cartilha.sources.state_codes import official_state_codes
 from cartilha.sources.table import Table
 
 log = logging.getLogger(__name__)

@@ -7,7 +7,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.analysis import goals, inequality
-from cartilha.analysis.states import official_state_codes
 from cartilha.analysis.yearly import latest_year, yearly_rates
 from cartilha.domain import FIRST_YEAR
 from cartilha.entities import (
@@ -23,6 +22,7 @@ from cartilha.models import clusters, features, forecast, goal_risk, program_eff
 from cartilha.scratch import pin
 from cartilha.sources.messages import read_message_log
 from cartilha.sources.parquet import read_parquet
+from cartilha.sources.state_codes import official_state_codes
 from cartilha.streaming.payload import valid_measurements
 
 

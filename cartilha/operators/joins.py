@@ -7,6 +7,7 @@ only to certain plans, though; the functions here shape their joins so that it d
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,15 +23,20 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataF
     The rows that were counted are the ones broadcast, so a small table is computed only once.
     """
     head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return rows
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
+    return rows if head.num_rows > max_rows else _broadcast(head, like=rows)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame:
-    """The keys that more than `max_rows` rows share, marked for broadcast if they are few."""
-    counts = rows.groupBy(*keys).count()
-    return broadcast_if_small(counts.where(F.col("count") > max_rows).select(*keys))
+def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
+    """The keys that more than `max_rows` rows share, broadcast if few; None without any."""
+    hot = rows.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys)
+    head = hot.limit(BROADCAST_ROWS + 1).toArrow()
+    if not head.num_rows:
+        return None
+    return hot if head.num_rows > BROADCAST_ROWS else _broadcast(head, like=hot)
+
+
+def _broadcast(table: pa.Table, like: DataFrame) -> DataFrame:
+    return F.broadcast(like.sparkSession.createDataFrame(table, like.schema))
 
 
 def join_null_safe(
@@ -66,7 +72,7 @@ def left_join(
     """
     keys = list(keys)
     hot = hot_keys(other.where(filled(*keys)), keys, hot_key_rows)
-    if hot.isEmpty():
+    if hot is None:
         return rows.join(other, keys, "left")
     usual = rows.join(hot, keys, "anti").join(other.join(hot, keys, "anti"), keys, "left")
     crowded = rows.join(hot, keys, "semi").join(other.join(hot, keys, "semi"), keys)

@@ -28,7 +28,7 @@ def with_previous(
     `rows` are evaluated several times, so cache them if they are costly.
     """
     long_series = hot_keys(rows, series, stretch_length)
-    if long_series.isEmpty():
+    if long_series is None:
         return _look_back(rows, series, position, value, name)
 
     stretch = [*series, f"{position}_stretch"]

@@ -1,18 +1,19 @@
-"""A dataset folder: one Parquet file or folder per table, named `<table>.parquet`."""
+"""A dataset folder: one Parquet file or folder per table, named `<table>.parquet` or `<table>`.
+
+The bronze layer of a lake is such a folder too.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cartilha.entities import CONTEXT_SCHEMA, ENTITIES, STATE_CODE_SCHEMA, Entity
+from cartilha.entities import CONTEXT_SCHEMA, ENTITIES, Entity
 from cartilha.operators.frames import Schema
 from cartilha.sources import files
 from cartilha.sources.deliveries import CSV_LINE_SCHEMA
 from cartilha.sources.messages import MESSAGE_SCHEMA, stream_messages
 from cartilha.sources.parquet import read_parquet, spread_if_small
-
-_BROADCAST_BYTES = 1024 * 1024
+from cartilha.sources.state_codes import official_state_codes, read_state_codes
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,8 @@ class Dataset:
 
     def path(self, table: str) -> str:
         """Where a table lies."""
-        return f"{self.folder}/{table}.parquet"
+        plain = f"{self.folder}/{table}"
+        return plain if files.exists(self.spark, plain) else f"{plain}.parquet"
 
     def rows(self, entity: Entity, spread: bool = False) -> DataFrame:
         """An entity's typed but unchecked rows."""
@@ -38,10 +40,11 @@ class Dataset:
         return {entity.name: self.rows(entity) for entity in ENTITIES}
 
     def state_codes(self) -> DataFrame:
-        """The state of each id prefix. It is broadcast if its size allows, else shuffled."""
-        codes = self._read("state_codes", STATE_CODE_SCHEMA)
-        _, n_bytes = files.usage(self.spark, self.path("state_codes"))
-        return F.broadcast(codes) if n_bytes <= _BROADCAST_BYTES else codes
+        """The dataset's own state codes if it has any, else the official ones."""
+        path = self.path("state_codes")
+        if not files.exists(self.spark, path):
+            return official_state_codes(self.spark)
+        return read_state_codes(self.spark, path)
 
     def context(self) -> DataFrame:
         """Social and economic figures, one row per municipality."""
@@ -60,5 +63,6 @@ class Dataset:
         return stream_messages(self.spark, self.path("indicator_messages"))
 
     def _read(self, table: str, schema: Schema, spread: bool = False, *key: str) -> DataFrame:
-        rows = read_parquet(self.spark, self.path(table), schema)
-        return spread_if_small(rows, self.path(table), *key) if spread else rows
+        path = self.path(table)
+        rows = read_parquet(self.spark, path, schema)
+        return spread_if_small(rows, path, *key) if spread else rows

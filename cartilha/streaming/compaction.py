@@ -77,10 +77,10 @@ def _rewrite(rows: DataFrame, sizes: DataFrame, target: Table, file_bytes: int)
     """Deal each partition's rows out over as many files as its size calls for."""
     partition = target.partition_by
     wanted = F.least("n_files", F.ceil(F.col("n_bytes") / file_bytes))
-    layout = broadcast_if_small(sizes.select(*partition, wanted.alias("_files")))
-    (n_files,) = layout.agg(F.sum("_files")).first()
+    (n_files,) = sizes.agg(F.sum(wanted)).first()
     if not n_files:
         return
+    layout = broadcast_if_small(sizes.select(*partition, wanted.alias("_files")))
     # A partition's files go to consecutive tasks; hashing each could put two into the same one.
     file_no = F.pmod(F.xxhash64("msg_id"), F.col("_files"))
     task = F.pmod(F.hash(*partition) + file_no, F.lit(n_files)).cast("int")

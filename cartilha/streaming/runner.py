@@ -22,9 +22,7 @@ log = logging.getLogger(__name__)
 LOG_DISORDER_HOURS = 24
 
 _REPORT_EVERY_SECONDS = 60
-
-# No job here waits for a watermark to emit rows, so a batch without data has nothing to do.
-_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_LEAST_STATE_PARTITIONS = 8
 
 # State with one entry per series or measurement is kept off the executors' heaps. Counting its
 # entries would cost a further lookup for each.
@@ -98,7 +96,7 @@ class StreamJob:
     def _run(self, spark: SparkSession, writer: DataStreamWriter, large_state: bool) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer.option("checkpointLocation", self.progress_folder).trigger(**trigger)
-        with default_settings(spark, _SETTINGS | (_LARGE_STATE_SETTINGS if large_state else {})):
+        with default_settings(spark, _stream_settings(spark, large_state)):
             query = writer.start()
         try:
             self._follow(query)
@@ -122,6 +120,17 @@ class StreamJob:
             log.error("%s: %d updates came after the watermark", self.output_folder, too_late)
 
 
+def _stream_settings(spark: SparkSession, large_state: bool) -> dict[str, str]:
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        # Every batch commits each state partition, so more of them than cores only adds delay.
+        "spark.sql.shuffle.partitions": str(max(cores, _LEAST_STATE_PARTITIONS)),
+        # No job here waits for a watermark to emit rows, so a batch without data has nothing to do.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        **(_LARGE_STATE_SETTINGS if large_state else {}),
+    }
+
+
 def forget_after_tolerance(
     rows: DataFrame, instant: str, tolerance_hours: float, disorder_hours: float | None
 ) -> DataFrame:

@@ -7,13 +7,13 @@ import pytest
 
 from cartilha import entities
 from cartilha.analysis import reports
-from cartilha.analysis.states import official_state_codes
 from cartilha.jobs import bronze, gold, silver
 from cartilha.jobs.lake import LAYERS, Lake, prove_idempotent, run_lake
 from cartilha.operators.frames import union_all
 from cartilha.operators.snapshot import SnapshotMismatch
 from cartilha.run import Run
 from cartilha.scratch import unique_name
+from cartilha.sources.state_codes import official_state_codes
 from cartilha.sources.table import Table
 from tests.jobs.deliveries import deliver_all_entities
 from tests.support import NOON, Stopped, data_files, make_unreadable, physical_plan, rows_of

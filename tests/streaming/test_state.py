@@ -3,7 +3,7 @@
 import logging
 from datetime import timedelta
 
-from cartilha.analysis.states import official_state_codes
+from cartilha.sources.state_codes import official_state_codes
 from cartilha.streaming import aggregates, alerts, dedup
 from tests.support import NOON, message, rows_of
 
