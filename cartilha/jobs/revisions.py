@@ -7,7 +7,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.domain import RATE, RECEIVED_AT, REVISION_ID, SCORE
+from cartilha.domain import NETWORK_LABEL, RATE, RECEIVED_AT, REVISION_ID, SCORE
 from cartilha.entities import MUNICIPAL_RESULTS, REVISIONS
 from cartilha.jobs import silver
 from cartilha.jobs.bronze import with_lineage
@@ -55,8 +55,11 @@ def reissue_years(history: DataFrame, revisions: DataFrame, path: str) -> Table:
 
 
 def current_table(silver_folder: str) -> Table:
-    """The merged municipal results, one row per key: `current/<entity>/ano=YYYY`."""
-    schema = {**silver.pass_table(silver_folder, REVISIONS).schema, IN_HISTORY: "boolean"}
+    """The merged municipal results, one row per key: `current/<entity>/ano=YYYY`.
+
+    A row's revision id and arrival time are its lineage; both are null if it is from the history.
+    """
+    schema = {**REVISIONS.schema, NETWORK_LABEL: "string", IN_HISTORY: "boolean"}
     return Table(f"{silver_folder}/current/{MUNICIPAL_RESULTS.name}", schema)
 
 
@@ -65,7 +68,7 @@ def merge_batch(rows: DataFrame, name: str, silver_folder: str, run: Run) -> Non
 
     Nothing is deleted, so a partial batch leaves the rest of its year in place. Neither repeating
     a batch nor the order of batches changes the outcome. The history is merged like any other
-    batch, through `as_revision`. `name` identifies the batch in lineage and in the quarantine.
+    batch, through `as_revision`. `name` identifies the batch in the quarantine.
     """
     tagged = with_lineage(rows, REVISIONS, run, F.lit(name))
     passing, failing = silver.split(tagged, REVISIONS, run)

@@ -17,7 +17,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 def require_folder(spark: SparkSession, path: str) -> None:
     """Raise FileNotFoundError for a missing input folder, so a typo isn't read as 'no data'."""
     if not exists(spark, path):
-        raise FileNotFoundError(path)
+        raise FileNotFoundError(f"no such folder: {path}")
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

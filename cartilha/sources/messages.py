@@ -31,14 +31,20 @@ def kafka_address(location: str) -> tuple[str, str] | None:
     return servers, topic
 
 
-def kafka_read_options(servers: str, topic: str, batch_limit: int | None = None) -> dict[str, str]:
-    """Start at the earliest message, and carry on past messages that expired unread."""
+def kafka_read_options(
+    servers: str, topic: str, tasks: int, batch_limit: int | None = None
+) -> dict[str, str]:
+    """Start at the earliest message, and carry on past messages that expired unread.
+
+    A batch is read by at least `tasks` tasks, which splits the partition of a dominant sender.
+    """
     limit = {"maxOffsetsPerTrigger": str(batch_limit)} if batch_limit else {}
     return {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
+        "minPartitions": str(tasks),
         **limit,
     }
 
@@ -61,15 +67,16 @@ def stream_messages(spark: SparkSession, source: str, batch_limit: int | None =
     the next. Files are taken oldest first.
     """
     if address := kafka_address(source):
-        options = kafka_read_options(*address, batch_limit)
+        options = kafka_read_options(*address, spark.sparkContext.defaultParallelism, batch_limit)
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
     reader = spark.readStream.schema(ddl(MESSAGE_SCHEMA)).option("ignoreMissingFiles", True)
     if batch_limit:
         reader.option("maxFilesPerTrigger", batch_limit)
+    if not files.is_file(spark, source):
+        return reader.parquet(source)
     # A file stream takes a folder or a glob, so a single file becomes a glob that matches only it.
     folder, _, name = files.qualified(spark, source).rpartition("/")
-    path = f"{folder}/{{{name}}}" if files.is_file(spark, source) else source
-    return spread_if_small(reader.parquet(path), source, "msg_id")
+    return spread_if_small(reader.parquet(f"{folder}/{{{name}}}"), source, "msg_id")
 
 
 def read_message_log(spark: SparkSession, folder: str) -> DataFrame:

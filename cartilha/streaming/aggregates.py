@@ -53,12 +53,13 @@ def keep_sliding_state_rate(
 
 
 def keep_volume_and_lag(
-    messages: DataFrame,
-    job: StreamJob,
-    late_after_seconds: float = 300,
-    disorder_hours: float | None = LOG_DISORDER_HOURS,
+    messages: DataFrame, job: StreamJob, late_after_seconds: float = 300
 ) -> Table:
-    """Monitor all messages per five minutes of arrival: volume, missing event times and delay."""
+    """Monitor all messages per five minutes of arrival: volume, missing event times and delay.
+
+    A monitor must count the messages of a log in any order, so there is no watermark. The state
+    grows by 288 small entries a day.
+    """
     delay = seconds_between(parse_instant("event_timestamp"), "msg_timestamp")
     arrivals = decode(messages, ["event_timestamp"]).select(
         "msg_timestamp",
@@ -66,7 +67,7 @@ def keep_volume_and_lag(
         delay.alias("delay"),
     )
     return _keep_windows(
-        forget_after_tolerance(arrivals, "msg_timestamp", 0, disorder_hours),
+        arrivals,
         job,
         F.window("msg_timestamp", "5 minutes"),
         by=[],

@@ -35,6 +35,10 @@ _LARGE_STATE_SETTINGS = {
 }
 
 
+class LogOutOfOrder(Exception):
+    """Messages came after their state had been freed, so the job's output lacks them."""
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """Where a streaming job writes, where it saves its progress, and how long it runs.
@@ -104,20 +108,23 @@ class StreamJob:
             query.stop()
 
     def _follow(self, query: StreamingQuery) -> None:
-        """Wait for the end of the sitting, and log the finished batches meanwhile."""
+        """Wait for the end of the sitting, and review the finished batches meanwhile."""
         deadline = time.monotonic() + self.stop_after_seconds
         ended, last_logged = False, -1
         while not ended and (seconds_left := deadline - time.monotonic()) > 0:
             ended = query.awaitTermination(math.ceil(min(seconds_left, _REPORT_EVERY_SECONDS)))
             for batch in query.recentProgress:
                 if batch.batchId > last_logged and batch.numInputRows:
-                    self._log_batch(batch)
+                    self._review(batch)
                     last_logged = batch.batchId
 
-    def _log_batch(self, batch: StreamingQueryProgress) -> None:
+    def _review(self, batch: StreamingQueryProgress) -> None:
         log.info("%s: batch %d read %d", self.output_folder, batch.batchId, batch.numInputRows)
         if too_late := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
-            log.error("%s: %d updates came after the watermark", self.output_folder, too_late)
+            raise LogOutOfOrder(
+                f"{too_late} updates came after the watermark; "
+                f"rebuild {self.output_folder} with a greater disorder_hours"
+            )
 
 
 def _stream_settings(spark: SparkSession, large_state: bool) -> dict[str, str]:
@@ -138,7 +145,8 @@ def forget_after_tolerance(
 
     An accepted `instant` lies within the tolerance of its arrival. One message may thus run ahead
     by the tolerance and the next lag by it, on top of the log's own disorder. With
-    `disorder_hours` None the log may be in any order, and all state is kept.
+    `disorder_hours` None the log may be in any order, and all state is kept. A log in more
+    disorder than declared stops the job with LogOutOfOrder rather than lose messages unnoticed.
     """
     if disorder_hours is None:
         return rows

@@ -15,10 +15,11 @@ def test_a_kafka_location_names_servers_and_a_topic():
 
 
 def test_kafka_is_read_from_the_start_and_past_expired_messages():
-    options = messages.kafka_read_options("a:9092", "rates", batch_limit=500)
+    options = messages.kafka_read_options("a:9092", "rates", tasks=64, batch_limit=500)
     assert options["startingOffsets"] == "earliest"
     assert options["failOnDataLoss"] == "false"
     assert options["maxOffsetsPerTrigger"] == "500"
+    assert options["minPartitions"] == "64"
 
 
 def test_kafka_records_get_unique_ids_that_rise_within_a_partition(spark):

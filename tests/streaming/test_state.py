@@ -1,10 +1,12 @@
 """Jobs that remember: each is killed before a commit, restarted, and given further batches."""
 
-import logging
 from datetime import timedelta
 
+import pytest
+
 from cartilha.sources.state_codes import official_state_codes
 from cartilha.streaming import aggregates, alerts, dedup
+from cartilha.streaming.runner import LogOutOfOrder
 from tests.support import NOON, message, rows_of
 
 DAY = 24 * 60
@@ -40,11 +42,12 @@ def test_a_clock_ahead_shuts_no_timely_message_out(spark, log, job, lose_last_co
 
 
 def test_volume_and_lag_count_each_message_once(spark, log, job, lose_last_commit):
-    aggregates.keep_volume_and_lag(log([message(1, -5, 5), message(2, -6, 6)]), job)
+    far_ahead = message(0, 400 * DAY)
+    aggregates.keep_volume_and_lag(log([far_ahead], [message(1, -5, 5), message(2, -6, 6)]), job)
     lose_last_commit()
     steps = aggregates.keep_volume_and_lag(log([{**message(3), "msg_value": None}]), job)
     columns = ["n_messages", "n_without_time", "n_late", "max_delay_seconds"]
-    assert rows_of(steps.read(spark), *columns) == [(3, 1, 1, 360.0)]
+    assert rows_of(steps.read(spark), *columns) == [(1, 0, 0, 0.0), (3, 1, 1, 360.0)]
 
 
 def test_a_late_older_measurement_never_replaces_a_newer(spark, log, job, lose_last_commit):
@@ -70,11 +73,10 @@ def test_a_log_in_any_order_needs_no_watermark(spark, log, job):
     assert dedup.land_distinct(log(*backwards), job, disorder_hours=None).read(spark).count() == 3
 
 
-def test_more_disorder_than_declared_is_reported(log, job, caplog):
+def test_more_disorder_than_declared_stops_the_job(log, job):
     backwards = [[message(no, minutes=-30 * DAY * no)] for no in range(3)]
-    with caplog.at_level(logging.ERROR, "cartilha"):
+    with pytest.raises(LogOutOfOrder, match="after the watermark"):
         dedup.land_distinct(log(*backwards), job)
-    assert "after the watermark" in caplog.text
 
 
 def test_a_series_alerts_once_each_time_it_turns_critical(spark, log, job, lose_last_commit):
