@@ -7,7 +7,7 @@ from cartilha.domain import RATE, RECEIVED_AT, REVISION_ID, YEAR
 from cartilha.entities import MUNICIPAL_RESULTS
 from cartilha.functions.columns import filled
 from cartilha.functions.hashing import RECORD_HASH, record_hash
-from cartilha.operators.joins import broadcast_if_small
+from cartilha.operators.broadcasts import broadcast_if_small
 from cartilha.operators.snapshot import compare_snapshots, snapshot
 from cartilha.operators.versions import latest_issue, latest_per_key, value_changes
 

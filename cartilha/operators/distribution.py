@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from cartilha.functions.columns import filled
 from cartilha.functions.numbers import round_computed, rounded_mean, rounded_stddev, settle
+from cartilha.operators.broadcasts import broadcast_if_small
 from cartilha.operators.frames import local_frame
-from cartilha.operators.joins import broadcast_if_small
 from cartilha.operators.quantiles import place_values, quartiles, value_counts
 
 _BIN_SCHEMA = {"bin_no": "int", "lower_edge": "double", "upper_edge": "double"}

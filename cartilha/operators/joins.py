@@ -1,44 +1,22 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Hot keys are split by Spark's adaptive skew join. Unlike a salt computed from the row, that also
-spreads identical copies of one row, and it gives the same split when a task is retried. It applies
-only to certain plans, though; the functions here shape their joins so that it does.
+While the other side fits into a broadcast, the rows are joined where they lie and no key matters.
+Beyond that, hot keys are split by Spark's adaptive skew join. Unlike a salt computed from the row,
+that also spreads identical copies of one row, and it gives the same split when a task is retried.
+It applies only to certain plans, though; the functions here shape their joins so that it does.
 """
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.functions.columns import all_of, filled
+from cartilha.operators.broadcasts import BROADCAST_BYTES, fits_broadcast, hot_keys
 
-BROADCAST_ROWS = 10_000
 HOT_KEY_ROWS = 100_000
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark a narrow table for broadcast if it has at most `max_rows`; else leave it to a shuffle.
-
-    The rows that were counted are the ones broadcast, so a small table is computed only once.
-    """
-    head = rows.limit(max_rows + 1).toArrow()
-    return rows if head.num_rows > max_rows else _broadcast(head, like=rows)
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
-    """The keys that more than `max_rows` rows share, broadcast if few; None without any."""
-    hot = rows.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys)
-    head = hot.limit(BROADCAST_ROWS + 1).toArrow()
-    if not head.num_rows:
-        return None
-    return hot if head.num_rows > BROADCAST_ROWS else _broadcast(head, like=hot)
-
-
-def _broadcast(table: pa.Table, like: DataFrame) -> DataFrame:
-    return F.broadcast(like.sparkSession.createDataFrame(table, like.schema))
-
-
 def join_null_safe(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -48,12 +26,16 @@ def join_null_safe(
     return rows.join(other.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """Left join to a table that was reduced to one row per key. A null key matches nothing.
 
     Spark would reuse the partitioning of the aggregate behind `lookup`, and can't split a hot key
     of `rows` in such a plan. Joining on the key's hash as well gives `lookup` a shuffle of its own.
     """
+    if fits_broadcast(lookup, broadcast_bytes):
+        return rows.join(F.broadcast(lookup), list(keys), "left")
     key_hash = F.hash(*keys)
     return (
         rows.withColumn("_key_hash", key_hash)
@@ -63,7 +45,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
 
 
 def left_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    broadcast_bytes: int = BROADCAST_BYTES,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Left join where keys may repeat, and be hot, on either side.
 
@@ -71,6 +57,8 @@ def left_join(
     `other` certainly have a match, so they go through an inner join, which splits on both sides.
     """
     keys = list(keys)
+    if fits_broadcast(other, broadcast_bytes):
+        return rows.join(F.broadcast(other), keys, "left")
     hot = hot_keys(other.where(filled(*keys)), keys, hot_key_rows)
     if hot is None:
         return rows.join(other, keys, "left")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartilha.functions.columns import filled
+from cartilha.operators.broadcasts import hot_keys
 from cartilha.operators.frames import union_all
-from cartilha.operators.joins import hot_keys, join_null_safe
+from cartilha.operators.joins import join_null_safe
 
 STRETCH_LENGTH = 100_000
 

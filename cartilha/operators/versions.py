@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cartilha.operators.broadcasts import broadcast_if_small
 from cartilha.operators.frames import union_labelled
-from cartilha.operators.joins import broadcast_if_small, join_null_safe
+from cartilha.operators.joins import join_null_safe
 
 
 def latest_per_key(

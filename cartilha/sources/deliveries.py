@@ -29,7 +29,7 @@ CSV_LINE_SCHEMA = {
     "line_text": "string",
 }
 
-BLOCK_LINES = 25_000
+BLOCK_LINES = 10_000
 
 # The same form of an instant, for Spark and for Python.
 _LABEL_PATTERN = "yyyyMMdd_HHmmss_SSSSSS"

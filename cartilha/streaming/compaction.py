@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.functions.hashing import content_fingerprint
-from cartilha.operators.joins import broadcast_if_small, join_null_safe
+from cartilha.operators.broadcasts import broadcast_if_small
+from cartilha.operators.joins import join_null_safe
 from cartilha.operators.snapshot import SnapshotMismatch
 from cartilha.scratch import pin
 from cartilha.sources import files

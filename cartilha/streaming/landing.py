@@ -81,8 +81,7 @@ def land_checked(messages: DataFrame, job: StreamJob) -> Table:
 def land_goal_gaps(messages: DataFrame, goals: DataFrame, job: StreamJob) -> Table:
     """Append each valid measurement of a municipal network with its gap to the current 2025 goal.
 
-    `goals` are passed municipal agreements, read once when the job starts. They grow with the
-    number of municipalities, so Spark decides from their size whether to broadcast them.
+    `goals` are passed municipal agreements, read once when the job starts.
     """
     goal = current_goals(goals, MUNICIPALITY, [2025]).withColumnRenamed("goal_2025", "meta_2025")
     measurements = payload.valid_measurements(messages).where(in_network())

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cartilha.operators import joins, versions
+from cartilha.operators import broadcasts, joins, versions
 from cartilha.operators.frames import local_frame
 from tests.support import physical_plan, rows_of, settings
 
@@ -32,15 +32,24 @@ def keyed(spark, name, *records):
 @pytest.mark.parametrize(("max_rows", "is_broadcast"), [(5, True), (4, False)])
 def test_a_table_is_broadcast_only_within_its_bound(spark, max_rows, is_broadcast):
     with settings(spark, AS_IF_LARGE):
-        joined = spark.range(9).join(joins.broadcast_if_small(spark.range(5), max_rows), "id")
+        joined = spark.range(9).join(broadcasts.broadcast_if_small(spark.range(5), max_rows), "id")
         assert ("BroadcastHashJoin" in physical_plan(joined)) is is_broadcast
         assert len(joined.collect()) == 5
 
 
+@pytest.mark.parametrize("join", [joins.lookup_join, joins.left_join])
+@pytest.mark.parametrize(("text_length", "is_broadcast"), [(10, True), (1_000, False)])
+def test_long_texts_count_against_a_broadcast(spark, join, text_length, is_broadcast):
+    other = spark.range(5).selectExpr("id", f"repeat('é', {text_length}) AS remark")
+    with settings(spark, AS_IF_LARGE):
+        joined = join(spark.range(9), other, ["id"], broadcast_bytes=8_000)
+        assert ("BroadcastHashJoin" in physical_plan(joined)) is is_broadcast
+
+
 def test_a_lookup_splits_a_hot_key_over_tasks(spark):
     lookup = spark.range(2_000).groupBy((F.col("id") % 1000).alias("key")).count()
     with settings(spark, AS_IF_LARGE):
-        joined = joins.lookup_join(a_third_on_one_key(spark), lookup, ["key"])
+        joined = joins.lookup_join(a_third_on_one_key(spark), lookup, ["key"], broadcast_bytes=0)
         assert busiest_task_share(joined) < 0.1
 
 
@@ -49,21 +58,23 @@ def test_a_left_join_splits_a_hot_key_on_either_side(spark, hot_side):
     sides = [a_third_on_one_key(spark), spark.range(1000).toDF("key")]
     left, right = sides if hot_side == "left" else reversed(sides)
     with settings(spark, AS_IF_LARGE):
-        assert busiest_task_share(joins.left_join(left, right, ["key"], hot_key_rows=1000)) < 0.1
+        joined = joins.left_join(left, right, ["key"], broadcast_bytes=0, hot_key_rows=1000)
+        assert busiest_task_share(joined) < 0.1
 
 
-@pytest.mark.parametrize("hot_key_rows", [1, 100])
-def test_a_left_join_gives_the_same_rows_whichever_keys_are_hot(spark, hot_key_rows):
+@pytest.mark.parametrize(("broadcast_bytes", "hot_key_rows"), [(0, 1), (0, 100), (10_000, 1)])
+def test_a_left_join_gives_the_same_rows_by_every_route(spark, broadcast_bytes, hot_key_rows):
     left = keyed(spark, "a", ("hot", 1), ("hot", 1), ("once", 2), ("alone", 3), (None, 4))
     right = keyed(spark, "b", ("hot", 5), ("hot", 6), ("once", 7), (None, 8), (None, 9))
-    found = joins.left_join(left, right, ["key"], hot_key_rows)
+    found = joins.left_join(left, right, ["key"], broadcast_bytes, hot_key_rows)
     assert rows_of(found) == rows_of(left.join(right, "key", "left"))
 
 
 def test_null_keys_meet_in_a_null_safe_join_but_not_in_a_lookup(spark):
     left, right = keyed(spark, "a", (None, 1)), keyed(spark, "b", (None, 2))
     assert rows_of(joins.join_null_safe(left, right, ["key"])) == [(None, 1, 2)]
-    assert rows_of(joins.lookup_join(left, right, ["key"])) == [(None, 1, None)]
+    for max_bytes in (0, 10_000):
+        assert rows_of(joins.lookup_join(left, right, ["key"], max_bytes)) == [(None, 1, None)]
 
 
 def test_missing_rows_are_found_copy_for_copy(spark):
