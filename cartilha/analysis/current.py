@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.domain import RATE
+from cartilha.analysis.states import with_state
+from cartilha.domain import RATE, STATE, YEAR
 from cartilha.entities import MUNICIPAL_RESULTS
+from cartilha.functions.columns import filled
+from cartilha.functions.indicator import risk_class
+from cartilha.functions.numbers import difference, rounded_mean
 from cartilha.operators.frames import union_all
 from cartilha.operators.versions import latest_per_key
 from cartilha.streaming.payload import EVENT_TIME
@@ -30,3 +34,24 @@ def current_indicator(results: DataFrame, measurements: DataFrame) -> DataFrame:
     return latest.select(
         *key, "batch_rate", F.col(RATE).alias("current_rate"), EVENT_TIME, origin.alias("origin")
     )
+
+
+def stream_deviation(current: DataFrame, state_codes: DataFrame) -> DataFrame:
+    """Per state and year, how far new measurements lie from the official rates they override.
+
+    It takes the `current_indicator` and tells how much to trust the stream in years that have no
+    official results yet.
+    """
+    overridden = current.where(filled(EVENT_TIME, "batch_rate"))
+    same_class = risk_class("current_rate") == risk_class("batch_rate")
+    return (
+        with_state(overridden, state_codes)
+        .withColumn("deviation", difference("current_rate", "batch_rate"))
+        .groupBy(STATE, YEAR)
+        .agg(
+            F.count("*").alias("n_series"),
+            F.count_if(same_class).alias("n_same_class"),
+            rounded_mean("deviation").alias("mean_deviation"),
+            rounded_mean(F.abs("deviation")).alias("mean_distance"),
+        )
+    )

@@ -1,9 +1,9 @@
 """Where municipalities and states stand on their way to 2030. Inputs have passed silver."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartilha.analysis.yearly import current_goals, rates_side_by_side, yearly_rates
+from cartilha.analysis.yearly import along_years, current_goals, rates_side_by_side, yearly_rates
 from cartilha.domain import (
     ALL_NETWORKS,
     GOAL_GRADE,
@@ -33,6 +33,31 @@ def goal_trajectory(results: DataFrame, goals: DataFrame) -> DataFrame:
     )
 
 
+def goal_revisions(goals: DataFrame) -> DataFrame:
+    """Each goal that a municipality's later agreement changed; a lowered one is easier to reach.
+
+    `previous_goal` comes from the last earlier agreement that states that goal. Of several
+    agreements in one year the highest goal stands, as everywhere.
+    """
+    earlier = along_years().rowsBetween(Window.unboundedPreceding, -1)
+    versions = [
+        F.struct(
+            F.lit(year).alias("goal_year"),
+            F.last(goal, ignorenulls=True).over(earlier).alias("previous_goal"),
+            F.col(goal).alias("goal"),
+        )
+        for year, goal in GOALS.items()
+    ]
+    return (
+        goals.groupBy(MUNICIPALITY, YEAR)
+        .agg(*[F.max(goal).alias(goal) for goal in GOALS.values()])
+        .withColumn("versions", F.array(*versions))
+        .select(MUNICIPALITY, YEAR, F.inline("versions"))
+        .where(F.col("goal") != F.col("previous_goal"))
+        .withColumn("change_pp", difference("goal", "previous_goal"))
+    )
+
+
 def state_progress(state_results: DataFrame, state_goals: DataFrame) -> DataFrame:
     """Per state and year: whether it is behind that year's goal, and the yearly gain it needs."""
     years = [year for year in GOALS if year < LAST_YEAR]

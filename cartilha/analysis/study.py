@@ -29,7 +29,7 @@ def _figures(table: DataFrame, *subject: str) -> DataFrame:
     """A table's numeric cells as rows of `subject`, `metric` and `value`."""
     metrics = [name for name, kind in table.drop(*subject).dtypes if kind in _NUMERIC_TYPES]
     cells = ", ".join(f"'{name}', CAST({name} AS double)" for name in metrics)
-    label = ", ".join(f"CAST({name} AS string)" for name in subject) or "'all'"
+    label = ", ".join(f"CAST({name} AS string)" for name in subject)
     return table.selectExpr(
         f"concat_ws('/', {label}) AS subject", f"stack({len(metrics)}, {cells}) AS (name, value)"
     ).withColumnRenamed("name", "metric")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cartilha.analysis import reports
 from cartilha.domain import YEAR
 from cartilha.entities import MUNICIPAL_GOALS, MUNICIPAL_RESULTS, REVISIONS
-from cartilha.jobs import bronze, gold, incremental, reprocess, revisions, silver
+from cartilha.jobs import balance, bronze, gold, incremental, reprocess, revisions, silver
 from cartilha.jobs.lake import Lake, run_lake
 from cartilha.jobs.studies import STUDIES, StudyInputs
 from cartilha.operators.snapshot import compare_snapshots
@@ -130,6 +130,14 @@ def _reprocess(spark: SparkSession, args: Namespace) -> None:
     reprocess.reprocess_quarantine(spark, args.silver, args.day, _run(args))
 
 
+@_command("balance", "--lake", "--day", *_RESULT)
+def _balance(spark: SparkSession, args: Namespace) -> bool:
+    """Check per year that every bronze row is stored in silver, as passed or as quarantined."""
+    totals = pin(balance.control_totals(spark, Lake(args.lake), args.day))
+    _deliver(totals.orderBy("entity", YEAR), args)
+    return totals.where("NOT balanced").isEmpty()
+
+
 @_command("validate", "--gold", "--database", *_RESULT)
 def _validate(spark: SparkSession, args: Namespace) -> bool:
     """Run all post-load checks on the gold layer."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartilha.domain import MUNICIPALITY
-from cartilha.entities import MUNICIPAL_RESULTS
+from cartilha.entities import MUNICIPAL_RESULTS, Entity
 from cartilha.functions.hashing import RECORD_HASH, record_hash
 from cartilha.functions.indicator import repaired_id
 from cartilha.jobs import silver
@@ -16,6 +16,7 @@ from cartilha.operators.joins import missing_from
 from cartilha.run import Run
 from cartilha.scratch import pin
 from cartilha.sources import files
+from cartilha.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +24,12 @@ ORIGINAL_ID = "_original_id"
 RELEASED, QUARANTINED = "RELEASED", "QUARANTINED"
 
 
+def pass_table_with_origin(silver_folder: str, entity: Entity) -> Table:
+    """An entity's passed rows with `_original_id`, which is null unless a row was released."""
+    passed = silver.pass_table(silver_folder, entity)
+    return replace(passed, schema={**passed.schema, ORIGINAL_ID: "string"})
+
+
 def recheck(quarantined: DataFrame) -> DataFrame:
     """Repair ids, apply the rules again and add each row's `outcome`; `_original_id` is kept."""
     repaired = (
@@ -45,8 +52,7 @@ def reprocess_quarantine(spark: SparkSession, silver_folder: str, day: str, run:
     files.require_folder(spark, quarantine.partition_path(day))
     outcomes = recheck(quarantine.read(spark).where(F.col(silver.RUN_DAY) == day))
 
-    passed = silver.pass_table(silver_folder, MUNICIPAL_RESULTS)
-    passed = replace(passed, schema={**passed.schema, ORIGINAL_ID: "string"})
+    passed = pass_table_with_origin(silver_folder, MUNICIPAL_RESULTS)
     content = [name for name in passed.schema if name != silver.PROCESSED_AT]
     released = outcomes.where(F.col("outcome") == RELEASED).select(*content)
     released_before = passed.read(spark).where(F.col(ORIGINAL_ID).isNotNull())

@@ -82,6 +82,7 @@ class StudyInputs:
 
 STUDIES: dict[str, Callable[[StudyInputs], DataFrame]] = {
     "goal-trajectory": lambda lake: goals.goal_trajectory(lake.results, lake.agreements),
+    "goal-revisions": lambda lake: goals.goal_revisions(lake.agreements),
     "state-progress": lambda lake: goals.state_progress(
         lake.passed(STATE_RESULTS), lake.passed(STATE_GOALS)
     ),

@@ -25,7 +25,7 @@ from cartilha.entities import (
 )
 from cartilha.functions.hashing import RECORD_HASH
 from cartilha.functions.numbers import percentage
-from cartilha.jobs import reprocess, silver
+from cartilha.jobs import balance, reprocess, silver
 from cartilha.jobs.lake import Lake, prove_idempotent
 from cartilha.operators.frames import local_frame, union_all, union_labelled
 from cartilha.operators.rules import PASSED
@@ -65,6 +65,14 @@ def routing_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return local_frame(spark, lines, _SUMMARY_SCHEMA).withColumn("pass_pct", pass_pct)
 
 
+def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the silver job, and show per year that its stored rows add up to those of bronze."""
+    run = Run("silver")
+    lake = lake_with_bronze(Dataset(spark, data_dir), run)
+    silver.run_silver(spark, lake.bronze, lake.silver, run)
+    return balance.control_totals(spark, lake, run.day)
+
+
 def passed_municipal_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trusted table of municipal results: decoded, rounded and within every rule."""
     lake = lake_with_silver(Dataset(spark, data_dir), Run("silver"), [MUNICIPAL_RESULTS])

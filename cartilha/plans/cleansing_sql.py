@@ -32,6 +32,14 @@ ROUTING_SUMMARY = union(
     for table, passes in PASSES.items()
 )
 
+CONTROL_TOTALS = union(
+    f"""SELECT '{table}' AS entity, ano, count(*) AS rows_bronze,
+               count(*) FILTER ({passes}) AS rows_pass,
+               count(*) FILTER (NOT {passes}) AS rows_quarantine, true AS balanced
+        FROM {table} GROUP BY ano"""
+    for table, passes in PASSES.items()
+)
+
 PASSED_MUNICIPAL_RESULTS = f"""
 SELECT ano, id_municipio, {_STANDARDISED}, {listed(SHARES)}, {RECORD_HASH} AS _record_hash
 FROM indicador_municipio WHERE {IS_VALID}"""

@@ -27,6 +27,11 @@ def yearly_goals(spark: SparkSession, data_dir: str) -> DataFrame:
     return goals.goal_trajectory(trusted(data, MUNICIPAL_RESULTS), trusted(data, MUNICIPAL_GOALS))
 
 
+def revised_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The municipal goals that a later agreement raised or lowered."""
+    return goals.goal_revisions(trusted(Dataset(spark, data_dir), MUNICIPAL_GOALS))
+
+
 def state_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which states are behind their goals, and the yearly gain they need until 2030."""
     data = Dataset(spark, data_dir)

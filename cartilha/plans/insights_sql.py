@@ -13,6 +13,7 @@ from cartilha.plans.shared_sql import (
     ratio,
     risk_class,
     rounded_mean,
+    stated_goals,
     valid,
     with_state,
 )
@@ -36,6 +37,16 @@ SELECT id_municipio, goal_year, goal::DOUBLE AS goal, rate::DOUBLE AS rate,
 FROM {_MUNICIPAL_GOALS}
 LEFT JOIN (SELECT *, ano AS goal_year FROM {YEARLY_RATES}) USING (id_municipio, goal_year)"""
 
+REVISED_GOALS = f"""
+SELECT id_municipio, ano, goal_year, previous::DOUBLE AS previous_goal, highest::DOUBLE AS goal,
+       (highest - previous)::DOUBLE AS change_pp
+FROM (
+    SELECT id_municipio, ano, goal_year, max(goal) AS highest,
+           lag(max(goal)) OVER (PARTITION BY id_municipio, goal_year ORDER BY ano) AS previous
+    FROM ({stated_goals("meta_municipio")}) GROUP BY id_municipio, ano, goal_year
+)
+WHERE highest <> previous"""
+
 STATE_PROGRESS = f"""
 WITH goals AS {goals_by_year("meta_uf")}
 SELECT sigla_uf, ano, rate::DOUBLE AS rate, goal::DOUBLE AS goal, (rate - goal)::DOUBLE AS gap,

@@ -124,16 +124,20 @@ def valid(rows: str = "indicador_municipio") -> str:
     return f"(SELECT *, {RATE} AS rate, {SCORE} AS score FROM {rows} WHERE {IS_VALID})"
 
 
+def stated_goals(table: str) -> str:
+    """One row per valid agreement and `goal_year` for which it states a `goal`."""
+    return union(
+        f"""SELECT {TERRITORIES[table]}, ano, {goal[-4:]} AS goal_year, {rounded(goal)} AS goal
+            FROM {table} WHERE {goal} IS NOT NULL AND {PASSES[table]}"""
+        for goal in GOALS
+    )
+
+
 def goals_by_year(table: str) -> str:
     """The current `goal` of each territory and `goal_year`."""
     territory = TERRITORIES[table]
-    stated = union(
-        f"SELECT {territory}, ano, {goal[-4:]} AS goal_year, {rounded(goal)} AS goal FROM {table}"
-        for goal in GOALS
-    )
     return f"""(
-        SELECT {territory}, goal_year, goal FROM ({stated})
-        WHERE goal IS NOT NULL AND {PASSES[table]}
+        SELECT {territory}, goal_year, goal FROM ({stated_goals(table)})
         QUALIFY row_number() OVER (
             PARTITION BY {territory}, goal_year ORDER BY ano DESC, goal DESC
         ) = 1

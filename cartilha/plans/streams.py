@@ -5,8 +5,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.analysis import reports, traffic
-from cartilha.analysis.current import current_indicator
+from cartilha.analysis import current, reports, traffic
 from cartilha.entities import MUNICIPAL_GOALS, MUNICIPAL_RESULTS, REVISIONS
 from cartilha.functions.times import HOUR_PARTS
 from cartilha.operators.joins import join_null_safe
@@ -45,6 +44,11 @@ def _land_in_sittings(data: Dataset, log_folder: str, job: StreamJob, sittings:
     return landing.landed_table(job.output_folder)
 
 
+def _current(data: Dataset) -> DataFrame:
+    measurements = valid_measurements(data.messages(spread=True))
+    return current.current_indicator(trusted(data, MUNICIPAL_RESULTS), measurements)
+
+
 def landed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message decoded, enriched and landed by event hour."""
     stream = Dataset(spark, data_dir).message_stream()
@@ -142,12 +146,16 @@ def risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored current value of every indicator: the newest measurement, else the history."""
-    data = Dataset(spark, data_dir)
-    measurements = valid_measurements(data.messages(spread=True))
-    rows = current_indicator(trusted(data, MUNICIPAL_RESULTS), measurements)
+    rows = _current(Dataset(spark, data_dir))
     return store_by_year(rows, scratch_folder(spark, "current")).read(spark)
 
 
+def stream_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and year, how far the stream lies from the official rates that it overrides."""
+    data = Dataset(spark, data_dir)
+    return current.stream_deviation(_current(data), data.state_codes())
+
+
 def active_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many municipalities sent messages per hour, per day and overall."""
     return traffic.active_senders(Dataset(spark, data_dir).messages())

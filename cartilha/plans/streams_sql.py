@@ -7,6 +7,7 @@ from cartilha.plans.shared_sql import (
     SCORE,
     SHARES,
     YEAR_OK,
+    exact,
     goal_status,
     goals_by_year,
     listed,
@@ -148,6 +149,17 @@ SELECT ano, id_municipio, serie, rede, max(rate)::DOUBLE AS batch_rate,
 FROM (SELECT {_SERIES}, rate FROM {valid()} UNION ALL BY NAME ({LATEST_MEASUREMENTS}))
 GROUP BY {_SERIES}"""
 
+STREAM_DEVIATION = f"""
+SELECT sigla_uf, ano, count(*) AS n_series,
+       count(*) FILTER ({risk_class("current_rate")} = {risk_class("batch_rate")}) AS n_same_class,
+       {rounded_mean("deviation")} AS mean_deviation,
+       {rounded_mean("abs(deviation)")} AS mean_distance
+FROM (
+    SELECT *, {exact("current_rate")} - {exact("batch_rate")} AS deviation
+    FROM {with_state(f"({CURRENT_VALUES})")}
+)
+WHERE origin = 'STREAM' AND deviation IS NOT NULL GROUP BY sigla_uf, ano"""
+
 EXACT_ACTIVE_SENDERS = """
 SELECT grain, period, count(*) AS n_messages, count(DISTINCT msg_key) AS senders
 FROM (

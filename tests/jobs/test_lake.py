@@ -7,7 +7,7 @@ import pytest
 
 from cartilha import entities
 from cartilha.analysis import reports
-from cartilha.jobs import bronze, gold, silver
+from cartilha.jobs import balance, bronze, gold, silver
 from cartilha.jobs.lake import LAYERS, Lake, prove_idempotent, run_lake
 from cartilha.operators.frames import union_all
 from cartilha.operators.snapshot import SnapshotMismatch
@@ -16,7 +16,16 @@ from cartilha.scratch import unique_name
 from cartilha.sources.state_codes import official_state_codes
 from cartilha.sources.table import Table
 from tests.jobs.deliveries import deliver_all_entities
-from tests.support import NOON, Stopped, data_files, make_unreadable, physical_plan, rows_of
+from tests.support import (
+    NOON,
+    Stopped,
+    data_files,
+    deliver,
+    make_unreadable,
+    physical_plan,
+    result,
+    rows_of,
+)
 
 RUN = Run("lake", NOON)
 
@@ -92,6 +101,15 @@ def test_refreshing_one_year_of_gold_touches_no_other(spark, own_lake):
     assert rows_of(own_lake.snapshot(spark, "gold")) == before
 
 
+def test_control_totals_expose_a_year_that_silver_left_stale(spark, own_lake, tmp_path):
+    only = [entities.MUNICIPAL_RESULTS]
+    raw = deliver(tmp_path / "raw", *only, result(ano=2023, id_municipio="35"))
+    bronze.run_bronze(spark, raw, own_lake.bronze, RUN.later())
+    silver.run_silver(spark, own_lake.bronze, own_lake.silver, RUN.later(), only)
+    totals = balance.control_totals(spark, own_lake, RUN.day, only).drop("entity")
+    assert rows_of(totals) == [(2023, 1, 1, 1, False), (2024, 4, 3, 1, True)]
+
+
 def test_passing_rows_reach_silver_without_a_shuffle(spark, lake):
     history = bronze.bronze_table(lake.bronze, entities.MUNICIPAL_RESULTS).read(spark)
     passing, _ = silver.split(history, entities.MUNICIPAL_RESULTS, RUN)

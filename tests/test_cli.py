@@ -89,6 +89,7 @@ def test_gold_differs_from_its_snapshot_only_once_rows_were_released(cartilha, l
     assert [cartilha(rebuild), cartilha(compare)] == [0, 0]
     cartilha(f"reprocess --silver {own}/sot --day 20270105")
     assert [cartilha(rebuild), cartilha(compare)] == [0, 1]
+    assert cartilha(f"balance --lake {own} --day 20270105") == 0
 
 
 def test_revisions_can_be_merged(cartilha, lake, revisions, tmp_path):
@@ -121,3 +122,7 @@ def test_every_study_runs_on_a_lake(spark, answer, lake, tmp_path):
 def test_a_plan_runs_on_a_dataset_folder(answer):
     found = answer(f"plan profiling.risk_counts --data {sample_folder('sf0.001')}")
     assert "CRITICO" in found["risco"]
+
+
+def test_a_plan_runs_on_the_bronze_layer(answer, lake):
+    assert answer(f"plan profiling.state_means --data {lake}/bronze")["sigla_uf"] == ["SP", "BA"]
