@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartilha.analysis import exploration
 from cartilha.analysis.yearly import latest_year
-from cartilha.domain import GRADE, NETWORK, RATE, SCORE, STATE, YEAR
+from cartilha.domain import GRADE, NETWORK, RATE, REACHED, SCORE, STATE, YEAR
 from cartilha.entities import (
     ENTITIES,
     MUNICIPAL_GOALS,
@@ -16,7 +16,7 @@ from cartilha.entities import (
     STATE_RESULTS,
 )
 from cartilha.functions.columns import filled
-from cartilha.functions.numbers import is_percent
+from cartilha.functions.numbers import is_percent, rounded_mean
 from cartilha.operators import distribution, profile
 from cartilha.operators.frames import union_labelled
 from cartilha.scratch import pin
@@ -58,9 +58,16 @@ def exploratory_study(tables: Mapping[str, DataFrame], state_codes: DataFrame) -
         counts = {e.name: profile.distinct_count(tables[e.name], e.territory) for e in located}
         return union_labelled(counts, "entity")
 
+    def density() -> DataFrame:
+        return distribution.density_curve(plausible, RATE).withColumnRenamed("value", "rate")
+
     def state_goals() -> DataFrame:
         compared = exploration.states_against_goal(states, tables[STATE_GOALS.name])
-        return compared.select(YEAR, "status", "n_with_status").distinct()
+        return compared.groupBy(YEAR, STATE).agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(F.col("status") == REACHED).alias("n_reached"),
+            rounded_mean("gap_2025").alias("gap_2025"),
+        )
 
     def municipal_goals() -> DataFrame:
         year = latest_year(states)
@@ -78,12 +85,12 @@ def exploratory_study(tables: Mapping[str, DataFrame], state_codes: DataFrame) -
         ),
         "statistics": (lambda: distribution.describe(results, [RATE, SCORE]), ("metric",)),
         "histogram": (lambda: distribution.histogram(plausible, RATE), ("bin_no",)),
-        "density": (lambda: distribution.density_curve(plausible, RATE), ("point_no",)),
+        "density": (density, ("point_no",)),
         "box_by_grade": (lambda: distribution.box_plot(results, GRADE, RATE), (GRADE,)),
         "risk_classes": (lambda: exploration.risk_counts(results), ("risco",)),
         "state_means": (lambda: exploration.state_means(results, state_codes), ("cod_uf", STATE)),
         "state_changes": (lambda: exploration.state_changes(states), (STATE,)),
-        "state_goals": (state_goals, (YEAR, "status")),
+        "state_goals": (state_goals, (YEAR, STATE)),
         "municipal_goals": (municipal_goals, (YEAR,)),
     }
 
