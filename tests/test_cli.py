@@ -107,6 +107,20 @@ def test_published_revisions_reach_the_stream_report(cartilha, answer, revisions
     assert report == {"risco_alfabetizacao": ["CRITICO"], "eventos": [1], "taxa_media": [40.0]}
 
 
+def test_an_inbox_batch_reaches_silver(cartilha, tmp_path):
+    batch = tmp_path / "inbox/batch=20260301_080000_000000/results.parquet"
+    write_parquet(batch, MUNICIPAL_RESULTS.schema, [result(), result(ano=None)])
+    cartilha(f"increment --inbox {tmp_path}/inbox --silver {tmp_path} --run-time 2026-03-02")
+    assert pq.read_table(tmp_path / "pass/indicador_municipio").num_rows == 1
+
+
+def test_streamed_measurements_meet_the_goals_of_the_lake(cartilha, lake, tmp_path):
+    send(tmp_path / "log", message(1))
+    folders = f"--source {tmp_path}/log --output {tmp_path}/gaps --progress {tmp_path}/progress"
+    cartilha(f"stream-goal-gaps --silver {lake}/sot {folders}")
+    assert pq.read_table(tmp_path / "gaps")["gap_meta_2025"].to_pylist() == [5.0]
+
+
 def test_every_study_runs_on_a_lake(spark, answer, lake, tmp_path):
     context = write_parquet(tmp_path / "context", CONTEXT_SCHEMA, [result(program_year=2024)])
     send(tmp_path / "log", message(1, ano=2026))
