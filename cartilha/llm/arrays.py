@@ -1,6 +1,6 @@
 """Rows of unequal length as flat numpy arrays, and the way to and from Arrow."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Self
@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 # Text is worked on in slices of this size, so that arrays with a number per byte stay in cache.
 CHUNK_BYTES = 128 * 1024
 
+_REUSED_HEAP_BYTES = 24 * 1024 * 1024
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some rows begins when they are laid end to end, and where the last ends."""
@@ -76,9 +78,12 @@ def cell_sizes(column: pa.Array) -> np.ndarray:
 
 
 def chunks(
-    batches: Iterator[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES
+    batches: Iterable[pa.RecordBatch], column: str | int, limit: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """A task's rows in slices that hold about `limit` bytes or elements of one column."""
+    # Once glibc has freed a large block, it keeps smaller ones for reuse. Otherwise each slice's
+    # arrays are paged in anew, which takes as long as the work on them.
+    np.empty(_REUSED_HEAP_BYTES, np.uint8)
     for batch in batches:
         for rows in slices(cell_sizes(batch[column]), limit):
             yield batch[rows]

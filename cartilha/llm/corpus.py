@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from cartilha.llm.arrays import CHUNK_BYTES, cell_sizes, slices
+from cartilha.llm.arrays import CHUNK_BYTES, chunks
 from cartilha.operators.frames import Schema, ddl
 from cartilha.scratch import pin, unique_name
 from cartilha.session import default_settings
@@ -78,11 +78,12 @@ def annotate(
     arrow_type, names = to_arrow_type(struct), list(schema)
 
     def annotations(*columns: pa.Array) -> pa.Array:
+        batch = pa.record_batch(list(columns), [""] * len(columns))
         parts = [
-            pa.StructArray.from_arrays(compute(*(column[part] for column in columns)), names)
-            for part in slices(cell_sizes(columns[0]), chunk_size)
+            pa.StructArray.from_arrays(compute(*chunk.columns), names).cast(arrow_type)
+            for chunk in chunks([batch], 0, chunk_size)
         ]
-        return pa.chunked_array([p.cast(arrow_type) for p in parts], arrow_type).combine_chunks()
+        return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     computed = F.arrow_udf(annotations, struct)(*inputs)
     return rows.withColumns({name: computed[name] for name in names})

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from cartilha.llm.arrays import Ragged, ranges
+from cartilha.llm.arrays import Ragged, covered
 
 # The increment and the two multipliers of the SplitMix64 generator. All are odd.
 BASE = 0x9E3779B97F4A7C15
@@ -68,8 +68,10 @@ def shingles(tokens: Ragged, width: int) -> Ragged:
 
     A shorter row is one shingle, and an empty row has none.
     """
-    widths = np.minimum(tokens.lengths, width)
-    counts = tokens.lengths - widths + (widths > 0)
-    prefixes = PrefixHashes(tokens.values)
-    hashes = prefixes.fingerprints(ranges(tokens.starts, counts), np.repeat(widths, counts))
-    return Ragged.of_lengths(hashes, counts)
+    starts, lengths = tokens.starts, tokens.lengths
+    short = (lengths > 0) & (lengths < width)
+    counts = np.maximum(lengths - width + 1, short)
+    prefixes = PrefixHashes(np.pad(tokens.values, (0, width - 1)))
+    hashes = prefixes.windows(width).view(np.int64)
+    hashes[starts[short]] = prefixes.fingerprints(starts[short], lengths[short])
+    return Ragged.of_lengths(mix(hashes[covered(len(hashes), starts, starts + counts)]), counts)
