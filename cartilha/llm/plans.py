@@ -9,10 +9,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartilha.llm.decontamination import find_contamination
+from cartilha.llm.jaccard import jaccard_groups
 from cartilha.llm.language import identify_language, train_language_model
 from cartilha.llm.likelihood import score_likelihood, train_masked_model
+from cartilha.llm.lines import remove_repeated_lines
 from cartilha.llm.pieces import PieceModel, encode_pieces
 from cartilha.llm.quality import score_quality, train_quality_model
+from cartilha.llm.repeats import remove_repeated_spans
 from cartilha.llm.search import top_k_neighbours
 from cartilha.llm.sharding import assign_shards, rendezvous_shard
 from cartilha.sources.parquet import spread_if_small
@@ -40,6 +44,24 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats 100 earlier bytes, and a digest of what remains."""
+    cut = remove_repeated_spans(_documents(spark, folder))
+    n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
+    return cut.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every document holds half of a benchmark item or more, and where."""
+    return find_contamination(_documents(spark, folder), read_table(spark, folder, "benchmark"))
+
+
 def likelihood_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How usual every document is under a masked language model of all documents."""
     documents = _documents(spark, folder)
@@ -55,6 +77,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that equal or resemble an earlier line of the corpus."""
+    return remove_repeated_lines(_documents(spark, folder))
+
+
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's piece ids, and whether they decode to its text."""
     return encode_pieces(_documents(spark, folder), load_piece_model(), verify=True).drop("text")
@@ -74,6 +101,11 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return assigned.withColumn("grown_shard", rendezvous_shard(F.col("doc_id"), [*weights, 1.0]))
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, by 5-word shingles and a similarity of 0.75."""
+    return jaccard_groups(_documents(spark, folder))
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches among all embeddings for each one whose id is divisible by 100."""
     vectors = read_table(spark, folder, "embeddings")
