@@ -102,16 +102,14 @@ def _grouped(documents: DataFrame, shingling: _Shingling, part_rows: int) -> Dat
     """Each row's identity and set size, with the `first` document and the size of its group."""
     similarity = Similarity(shingling.percent, Ragged.of_lists, CountTree)
     texts = documents.select("doc_id", "text", *identity()).withColumn("owner", F.col("version"))
-    expected = total(texts, F.octet_length("text")) // _TEXT_BYTES_PER_PREFIX_SHINGLE
-    sharing = settle(shared_features(texts, shingling.prefixes, expected).groupBy("owner").count())
     measured = annotate(
-        texts.join(sharing, "owner", "left"),
-        [F.col("text"), F.zeroifnull("count")],
+        texts.join(settle(_shared_in_prefix(texts, shingling)), "owner", "left"),
+        [F.col("text"), F.zeroifnull("n_shared")],
         shingling.sizes_and_candidate_sets,
         {"n_shingles": "bigint", "item": "array<bigint>"},
     )
     digest = F.when(F.size("item") > 0, F.unhex(F.sha2("text", 256)))
-    measured = settle(measured.withColumn("digest", digest).drop("text", "owner", "count"))
+    measured = settle(measured.withColumn("digest", digest).drop("text", "owner", "n_shared"))
 
     itself = F.struct(*IDENTITY, "doc_id")
     candidates = measured.where(F.col("digest").isNotNull())
@@ -131,6 +129,18 @@ def _grouped(documents: DataFrame, shingling: _Shingling, part_rows: int) -> Dat
     return candidates.join(by_digest, "digest").unionByName(alone).drop("digest", "item")
 
 
+def _shared_in_prefix(texts: DataFrame, shingling: _Shingling) -> DataFrame:
+    """Per `owner`, an upper bound on how many of its prefix hashes are in another row's prefix."""
+    n_bytes = F.sum(F.octet_length("text")).alias("n_bytes")
+    owners = settle(texts.groupBy("owner").agg(F.count("*").alias("n_rows"), n_bytes))
+    expected = total(owners, F.col("n_bytes")) // _TEXT_BYTES_PER_PREFIX_SHINGLE
+    with_others = shared_features(texts, shingling.prefixes, expected)
+    # A repeated row shares all its hashes, which are fewer than its bytes.
+    with_itself = owners.where(F.col("n_rows") > 1).select("owner", F.col("n_bytes").alias("n"))
+    shares = with_itself.union(with_others.select("owner", F.lit(1)))
+    return shares.groupBy("owner").agg(F.sum("n").alias("n_shared"))
+
+
 def _cells(nodes: DataFrame, percent: int) -> DataFrame:
     """The cells of each node, by its rarest shingles."""
     postings = nodes.select("node", F.size("item").alias("size"), F.explode("item").alias("token"))
