@@ -102,7 +102,8 @@ def _merge_sort(
         distinct = originals[right] == right
         unfinished = np.insert(left, low[distinct], right[distinct])
         width *= 2
-    return SortedSuffixes(np.concatenate(finished), originals)
+    ordered = np.concatenate(finished)
+    return SortedSuffixes(ordered[np.argsort(ordered - ranks[ordered], kind="stable")], originals)
 
 
 def _is_right(
