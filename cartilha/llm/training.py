@@ -27,15 +27,14 @@ def bounded_sample(rows: DataFrame, limit: int, stratum: Column | None = None) -
         F.pmod(F.xxhash64(*rows.columns), F.lit(_TICKETS)).alias("ticket"),
     )
     counted = drawn.groupBy("stratum").agg(F.approx_count_distinct("ticket").alias("size"))
-    sizes = counted.limit(limit + 1).toArrow()
-    if sizes.num_rows > limit:
+    sizes = dict(counted.take(limit + 1))
+    if len(sizes) > limit:
         raise ValueError(f"a sample of {limit} rows can't hold a row of every class")
-    share = _equal_share(sizes["size"].to_pylist(), limit * _SPARE_SHARE)
-    expected_rank = F.col("ticket") / _TICKETS * F.col("size")
+    size_of = F.create_map(*(F.lit(number) for entry in sizes.items() for number in entry))
+    size = size_of.cast("map<bigint, bigint>")[F.col("stratum")]
     return (
-        drawn.join(F.broadcast(rows.sparkSession.createDataFrame(sizes)), "stratum")
-        .select("row", expected_rank.alias("rank"))
-        .where(F.col("rank") <= share)
+        drawn.select("row", (F.col("ticket") / _TICKETS * size).alias("rank"))
+        .where(F.col("rank") <= _equal_share(list(sizes.values()), limit * _SPARE_SHARE))
         .distinct()
         .orderBy("rank", "row")
         .limit(limit)
