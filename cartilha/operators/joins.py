@@ -26,6 +26,15 @@ def join_null_safe(
     return rows.join(other.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def with_keys_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with a row of `keys` in all its columns, null equal to null.
+
+    While the keys fit into a broadcast, a large table is only scanned and not shuffled.
+    """
+    wanted = F.broadcast(keys) if fits_broadcast(keys) else keys
+    return join_null_safe(rows, wanted, keys.columns, "semi")
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:

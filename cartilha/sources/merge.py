@@ -12,13 +12,17 @@ _STAGED, _PUBLISHED = "staged", "published"
 
 
 def merge_into(
-    table: Table, updates: DataFrame, one_per_key: Callable[[DataFrame], DataFrame]
+    table: Table,
+    updates: DataFrame,
+    one_per_key: Callable[[DataFrame], DataFrame],
+    still_valid: Callable[[DataFrame], DataFrame] = lambda stored: stored,
 ) -> None:
     """Merge `updates` into the partitions they touch; no other partition is read or written.
 
     `one_per_key` decides among the stored row of a key and its updates. It must keep a row that
     meets itself as it is; merging the same updates again then changes nothing. `updates` are
-    evaluated twice, so cache them if they are costly.
+    evaluated twice, so cache them if they are costly. `still_valid` may first withdraw stored rows
+    of the touched partitions.
 
     Replacing a partition isn't atomic, and the old rows exist nowhere else. So the merged
     partitions are first staged in full beside the table, and a merge that was stopped while
@@ -30,7 +34,7 @@ def merge_into(
         table.replace_partitions(one_per_key(updates))
         return
     complete_merge(spark, table)
-    stored = table.read(spark).where(table.in_partitions_of(updates))
+    stored = still_valid(table.read(spark).where(table.in_partitions_of(updates)))
     merged = table.project(one_per_key(stored.unionByName(updates)))
     writer = merged.write.option("partitionOverwriteMode", "static")
     writer.parquet(_staging(table).path, "overwrite", list(table.partition_by))
@@ -40,11 +44,16 @@ def merge_into(
 
 def complete_merge(spark: SparkSession, table: Table) -> None:
     """Publish staged partitions that haven't fully reached the table yet, if there are any."""
-    if files.read_marker(spark, _marker(table)) == _STAGED:
-        table.replace_partitions(_staging(table).read(spark))
+    for staged in unpublished(spark, table):
+        table.replace_partitions(staged.read(spark))
         files.write_marker(spark, _marker(table), _PUBLISHED)
 
 
+def unpublished(spark: SparkSession, table: Table) -> list[Table]:
+    """The staged partitions of a merge that was stopped while publishing them, if there is one."""
+    return [_staging(table)] if files.read_marker(spark, _marker(table)) == _STAGED else []
+
+
 def _staging(table: Table) -> Table:
     return replace(table, path=f"{table.path.rstrip('/')}.merge-staging")
 

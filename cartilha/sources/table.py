@@ -1,5 +1,6 @@
 """A folder of Hive-partitioned Parquet files with a declared schema."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartilha.domain import YEAR
 from cartilha.functions.columns import quoted
-from cartilha.operators.frames import Schema, local_frame
+from cartilha.operators.frames import Schema, ddl, local_frame
 from cartilha.sources import files
 from cartilha.sources.parquet import read_parquet
 
@@ -33,6 +34,18 @@ class Table:
             return local_frame(spark, [], self.schema)
         return self.project(read_parquet(spark, self.path, self.schema))
 
+    def read_partitions(self, spark: SparkSession, values: Collection[str | int]) -> DataFrame:
+        """Some partitions, as far as they exist, without even listing the others."""
+        folders = [self.partition_path(value) for value in values]
+        return self.read_paths(spark, [path for path in folders if files.exists(spark, path)])
+
+    def read_paths(self, spark: SparkSession, paths: Collection[str]) -> DataFrame:
+        """The rows in some of the table's files or folders."""
+        if not paths:
+            return local_frame(spark, [], self.schema)
+        reader = spark.read.schema(ddl(self.schema)).option("basePath", self.path)
+        return self.project(reader.parquet(*paths))
+
     def project(self, rows: DataFrame) -> DataFrame:
         """The table's columns of `rows`, in the table's order."""
         return rows.selectExpr(*map(quoted, self.schema))
@@ -61,6 +74,20 @@ class Table:
         writer.parquet(self.path, "overwrite", list(self.partition_by))
         return written.get["rows"]
 
+    def rebuild_partitions(self, rows: DataFrame, values: Collection[str | int]) -> int:
+        """Like `replace_partitions`, and empty those among `values` that get no rows."""
+        noted, present = self.noting_partitions(rows)
+        n_rows = self.replace_partitions(noted)
+        for value in set(values) - set(present.get["values"]):
+            if files.exists(rows.sparkSession, self.partition_path(value)):
+                self.replace_partition(local_frame(rows.sparkSession, [], self.schema), value)
+        return n_rows
+
+    def noting_partitions(self, rows: DataFrame) -> tuple[DataFrame, Observation]:
+        """The same rows, and what will list their partitions' `values` once they are written."""
+        present = Observation()
+        return rows.observe(present, F.collect_set(*self.partition_by).alias("values")), present
+
     def replace_partition(self, rows: DataFrame, value: str | int) -> int:
         """Make `rows` the whole content of one partition, in few files, even if there are none."""
         data = rows.select(*[name for name in self.schema if name not in self.partition_by])

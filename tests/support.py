@@ -12,10 +12,12 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.entities import MUNICIPAL_RESULTS, Entity
 from cartilha.operators.frames import Schema, local_frame
+from cartilha.sources.deliveries import CSV_LINE_SCHEMA
 from cartilha.sources.messages import MESSAGE_SCHEMA
 
 NOON = datetime(2027, 1, 4, 12, tzinfo=timezone.utc)
@@ -74,12 +76,29 @@ def deliver(folder: Path, entity: Entity, *records: Mapping, name: str | None =
     return str(folder)
 
 
+def archive(spark: SparkSession, entity: Entity, *deliveries: Iterable[str]) -> DataFrame:
+    """Archived deliveries an hour apart, each of one file with a header and the given lines."""
+    lines = [
+        (NOON + timedelta(hours=hour), entity.name, "a.csv", line_no, text)
+        for hour, texts in enumerate(deliveries)
+        for line_no, text in enumerate([",".join(entity.schema), *texts], start=1)
+    ]
+    return local_frame(spark, [(no, *line) for no, line in enumerate(lines)], CSV_LINE_SCHEMA)
+
+
 def result(**changes) -> dict:
     """A valid municipal result, with the given columns changed."""
     usual = {"ano": 2024, "id_municipio": "3500001", "serie": 2, "rede": "3"}
     return {**usual, "taxa_alfabetizacao": 70.0, **changes}
 
 
+def rated(
+    rate: float | None, year: int | None = 2024, place: str | None = "3500001", **changes
+) -> dict:
+    """A municipal result with the given rate, year and municipality."""
+    return result(taxa_alfabetizacao=rate, ano=year, id_municipio=place, **changes)
+
+
 def results(spark: SparkSession, *records: Mapping) -> DataFrame:
     """Municipal results from dictionaries."""
     return frame(spark, MUNICIPAL_RESULTS.schema, records)
@@ -170,6 +189,18 @@ def physical_plan(rows: DataFrame) -> str:
     return plan.split("== Initial Plan ==")[0]
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count that rises by their number each time that they are scanned."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), reads
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Override session settings within the block."""
