@@ -13,8 +13,9 @@ from cartilha.functions.numbers import exact_mean
 from cartilha.functions.times import parse_instant, seconds_between, utc_date
 from cartilha.operators.versions import latest_per_key
 from cartilha.sources.table import Table
+from cartilha.sources.upserts import UpsertTable
 from cartilha.streaming.payload import EVENT_TIME, SERIES, decode, valid_measurements
-from cartilha.streaming.runner import LOG_DISORDER_HOURS, StreamJob, forget_after_tolerance
+from cartilha.streaming.runner import StreamJob
 
 
 def keep_hourly_risk(messages: DataFrame, state_codes: DataFrame, job: StreamJob) -> Table:
@@ -33,16 +34,15 @@ def keep_hourly_risk(messages: DataFrame, state_codes: DataFrame, job: StreamJob
 
 
 def keep_sliding_state_rate(
-    messages: DataFrame,
-    state_codes: DataFrame,
-    job: StreamJob,
-    tolerance_hours: float = 2,
-    disorder_hours: float | None = LOG_DISORDER_HOURS,
+    messages: DataFrame, state_codes: DataFrame, job: StreamJob, tolerance_hours: float = 2
 ) -> Table:
-    """Follow each state's rate over the last hour, every 15 minutes, from timely measurements."""
-    timely = with_state(valid_measurements(messages, tolerance_hours), state_codes)
+    """Follow each state's rate over the last hour, every 15 minutes, from timely measurements.
+
+    The log may be in any order, so there is no watermark. The state grows by at most 2,688 small
+    entries a day.
+    """
     return _keep_windows(
-        forget_after_tolerance(timely, EVENT_TIME, tolerance_hours, disorder_hours),
+        with_state(valid_measurements(messages, tolerance_hours), state_codes),
         job,
         F.window(EVENT_TIME, "1 hour", "15 minutes"),
         by=[STATE],
@@ -79,14 +79,17 @@ def keep_volume_and_lag(
     )
 
 
-def keep_latest(messages: DataFrame, job: StreamJob) -> Table:
-    """Keep the newest measurement of each series by event time; a late, older one changes only
-    `n_messages`."""
+def keep_latest(messages: DataFrame, job: StreamJob) -> UpsertTable:
+    """Keep the newest measurement of each series by event time.
+
+    A late, older one changes only `n_messages`. A batch writes only the series that it changed.
+    """
     latest = latest_per_key(
         valid_measurements(messages), SERIES, [EVENT_TIME, "msg_id"], n_messages=F.count("*")
     ).select(*SERIES, "msg_id", EVENT_TIME, RATE, RISK, "n_messages")
-    table = Table(job.output_folder, dict(latest.dtypes))
-    return job.upsert(latest, table, SERIES, "n_messages", large_state=True)
+    table = UpsertTable(job.output_folder, dict(latest.dtypes), SERIES, version="n_messages")
+    job.for_each_batch(latest, table.write, large_state=True)
+    return table
 
 
 def _keep_windows(

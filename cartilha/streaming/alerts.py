@@ -5,16 +5,21 @@ from pyspark.sql import functions as F
 
 from cartilha.domain import CRITICAL_BELOW, RATE
 from cartilha.operators.frames import union_all
+from cartilha.operators.joins import join_null_safe
 from cartilha.operators.sequences import with_previous
 from cartilha.operators.versions import latest_per_key
 from cartilha.scratch import cached
 from cartilha.sources import files
-from cartilha.sources.merge import merge_into
 from cartilha.sources.table import Table
+from cartilha.sources.upserts import UpsertTable
 from cartilha.streaming.payload import EVENT_TIME, SERIES, valid_measurements
 from cartilha.streaming.runner import StreamJob
 
 
+class LogOutOfOrder(Exception):
+    """A message came after a later one of its series, so alerts on it would be wrong."""
+
+
 def find_alerts(measurements: DataFrame, last_seen: DataFrame) -> DataFrame:
     """The measurements below 60 that open their series or follow a rate of 60 or more.
 
@@ -33,27 +38,36 @@ def raise_alerts(messages: DataFrame, job: StreamJob) -> Table:
     """Append each alert once, one folder per batch.
 
     From batch to batch, the source must give each series in `msg_id` order, as a topic keyed by
-    municipality does; within a batch any order will do. Each series' last rate is remembered in a
-    table in the progress folder. Per-key stream state would run a hot series through one task.
+    municipality does; within a batch any order will do. A batch that breaks this stops the job
+    with LogOutOfOrder before it stores anything, on every retry too.
+
+    Each series' last rate is remembered in a table in the progress folder. Per-key stream state
+    would run a hot series through one task.
     """
     measurements = valid_measurements(messages).select("msg_id", *SERIES, EVENT_TIME, RATE)
     added = {"previous_rate": "double", "batch_id": "bigint"}
     alerts = Table(job.output_folder, {**dict(measurements.dtypes), **added}, ("batch_id",))
-    memory = Table(f"{job.progress_folder}/last_seen", dict(measurements.drop(EVENT_TIME).dtypes))
+    remembered = dict(measurements.drop(EVENT_TIME).dtypes)
+    memory = UpsertTable(f"{job.progress_folder}/last_seen", remembered, SERIES, version="msg_id")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         alerted = f"{job.progress_folder}/last_alerted_batch"
-        with cached(batch):
+        ends = latest_per_key(batch, SERIES, ["msg_id"], first_id=F.min("msg_id"))
+        with cached(batch), cached(ends):
             # Once the memory may have moved on, a repeated batch must leave its alerts alone.
             if files.read_marker(spark, alerted) != str(batch_id):
-                alerts.replace_partition(find_alerts(batch, memory.read(spark)), batch_id)
+                with cached(memory.read(spark, ends.select(*SERIES))) as last_seen:
+                    _require_order(ends.select(*SERIES, "first_id"), last_seen)
+                    alerts.replace_partition(find_alerts(batch, last_seen), batch_id)
                 files.write_marker(spark, alerted, str(batch_id))
-            merge_into(memory, batch, _last_of_series)
+            memory.write(ends, batch_id)
 
     job.for_each_batch(measurements, store)
     return alerts
 
 
-def _last_of_series(rows: DataFrame) -> DataFrame:
-    return latest_per_key(rows, SERIES, ["msg_id"])
+def _require_order(starts: DataFrame, last_seen: DataFrame) -> None:
+    both = join_null_safe(starts, last_seen, SERIES)
+    if late := both.where(F.col("first_id") <= F.col("msg_id")).first():
+        raise LogOutOfOrder(f"message {late.first_id} came after {late.msg_id} of the same series")

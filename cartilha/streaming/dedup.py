@@ -1,38 +1,35 @@
 """Storing each measurement once, however often its sender published it."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cartilha.domain import RATE
+from cartilha.functions.times import utc_text
+from cartilha.operators.joins import join_null_safe, with_keys_in
+from cartilha.scratch import cached
 from cartilha.sources.table import Table
 from cartilha.streaming.payload import EVENT_TIME, SERIES, valid_measurements
-from cartilha.streaming.runner import LOG_DISORDER_HOURS, StreamJob, forget_after_tolerance
+from cartilha.streaming.runner import StreamJob
 
 # A correction with another rate is a new measurement.
 MEASUREMENT = (*SERIES, EVENT_TIME, RATE)
 
 
-def land_distinct(
-    messages: DataFrame,
-    job: StreamJob,
-    tolerance_hours: float = 48,
-    disorder_hours: float | None = LOG_DISORDER_HOURS,
-) -> Table:
-    """Append the valid, timely measurements that no earlier batch held, one folder per batch.
+def land_distinct(messages: DataFrame, job: StreamJob, tolerance_hours: float = 48) -> Table:
+    """Append the valid, timely measurements that the table doesn't hold yet, by UTC event hour.
 
-    A streaming `dropDuplicates` would send all copies of a measurement to one task. An aggregate
-    collapses them before the shuffle instead. It keeps the time of the first and the last batch
-    that held a measurement, and the measurement is new if those are the same.
+    The table itself is the memory, so there is neither a watermark nor state that grows. The log
+    may be in any order, and a batch that is repeated after a restart finds nothing left to add. A
+    batch reads only the stored hours that it has measurements for.
     """
-    timely = valid_measurements(messages, tolerance_hours)
-    new = (
-        forget_after_tolerance(timely, EVENT_TIME, tolerance_hours, disorder_hours)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*MEASUREMENT)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .select(*MEASUREMENT)
-    )
-    table = Table(job.output_folder, {**dict(new.dtypes), "batch_id": "bigint"}, ("batch_id",))
-    job.for_each_batch(new, table.replace_partition, large_state=True)
+    hour = utc_text(EVENT_TIME, "yyyyMMdd_HH").alias("event_hour")
+    measurements = valid_measurements(messages, tolerance_hours).select(*MEASUREMENT, hour)
+    table = Table(job.output_folder, dict(measurements.dtypes), ("event_hour",))
+
+    def store(batch: DataFrame, _batch_id: int) -> None:
+        with cached(batch.distinct()) as distinct:
+            hours = [row.event_hour for row in distinct.select("event_hour").distinct().collect()]
+            known = with_keys_in(table.read_partitions(batch.sparkSession, hours), distinct)
+            table.append(join_null_safe(distinct, known, distinct.columns, "anti"))
+
+    job.for_each_batch(measurements, store)
     return table

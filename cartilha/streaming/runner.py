@@ -8,7 +8,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from cartilha.operators.versions import latest_per_key
 from cartilha.scratch import cached
@@ -18,14 +17,11 @@ from cartilha.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-# How far arrival times may run backwards in the log. Watermarks wait this much longer.
-LOG_DISORDER_HOURS = 24
-
 _REPORT_EVERY_SECONDS = 60
 _LEAST_STATE_PARTITIONS = 8
 
-# State with one entry per series or measurement is kept off the executors' heaps. Counting its
-# entries would cost a further lookup for each.
+# State with one entry per series is kept off the executors' heaps. Counting its entries would cost
+# a further lookup for each.
 _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,10 +31,6 @@ _LARGE_STATE_SETTINGS = {
 }
 
 
-class LogOutOfOrder(Exception):
-    """Messages came after their state had been freed, so the job's output lacks them."""
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """Where a streaming job writes, where it saves its progress, and how long it runs.
@@ -59,23 +51,16 @@ class StreamJob:
         self._run(rows.sparkSession, writer.partitionBy(*table.partition_by), large_state=False)
         return table
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        table: Table,
-        key: Sequence[str],
-        count: str,
-        large_state: bool = False,
-    ) -> Table:
+    def upsert(self, rows: DataFrame, table: Table, key: Sequence[str], count: str) -> Table:
         """Keep a table current with a streaming aggregate whose column `count` only ever rises.
 
         Of two rows for a key the one with the higher count is the newer, so a batch that is
-        repeated after a restart changes nothing. Without `large_state` a partition has a fixed,
-        small number of rows and is kept in a single file.
+        repeated after a restart changes nothing. A batch rewrites the partitions that it touches,
+        each as a single file, so a partition must have a fixed, small number of rows.
         """
 
         def in_files(current: DataFrame) -> DataFrame:
-            return current if large_state else current.repartition(*table.partition_by)
+            return current.repartition(*table.partition_by)
 
         def newest(both: DataFrame) -> DataFrame:
             return in_files(latest_per_key(both, key, [count]))
@@ -87,7 +72,7 @@ class StreamJob:
             else:
                 table.replace_partitions(in_files(changed))
 
-        self.for_each_batch(rows, store, large_state)
+        self.for_each_batch(rows, store)
         return table
 
     def for_each_batch(
@@ -108,23 +93,15 @@ class StreamJob:
             query.stop()
 
     def _follow(self, query: StreamingQuery) -> None:
-        """Wait for the end of the sitting, and review the finished batches meanwhile."""
+        """Wait for the end of the sitting, and log the finished batches meanwhile."""
         deadline = time.monotonic() + self.stop_after_seconds
         ended, last_logged = False, -1
         while not ended and (seconds_left := deadline - time.monotonic()) > 0:
             ended = query.awaitTermination(math.ceil(min(seconds_left, _REPORT_EVERY_SECONDS)))
             for batch in query.recentProgress:
                 if batch.batchId > last_logged and batch.numInputRows:
-                    self._review(batch)
-                    last_logged = batch.batchId
-
-    def _review(self, batch: StreamingQueryProgress) -> None:
-        log.info("%s: batch %d read %d", self.output_folder, batch.batchId, batch.numInputRows)
-        if too_late := sum(state.numRowsDroppedByWatermark for state in batch.stateOperators):
-            raise LogOutOfOrder(
-                f"{too_late} updates came after the watermark; "
-                f"rebuild {self.output_folder} with a greater disorder_hours"
-            )
+                    last_logged, n_rows = batch.batchId, batch.numInputRows
+                    log.info("%s: batch %d read %d", self.output_folder, last_logged, n_rows)
 
 
 def _stream_settings(spark: SparkSession, large_state: bool) -> dict[str, str]:
@@ -132,23 +109,7 @@ def _stream_settings(spark: SparkSession, large_state: bool) -> dict[str, str]:
     return {
         # Every batch commits each state partition, so more of them than cores only adds delay.
         "spark.sql.shuffle.partitions": str(max(cores, _LEAST_STATE_PARTITIONS)),
-        # No job here waits for a watermark to emit rows, so a batch without data has nothing to do.
+        # No job here has a watermark, so a batch without data has nothing to do.
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
         **(_LARGE_STATE_SETTINGS if large_state else {}),
     }
-
-
-def forget_after_tolerance(
-    rows: DataFrame, instant: str, tolerance_hours: float, disorder_hours: float | None
-) -> DataFrame:
-    """Set the watermark that frees state only when no accepted message can need it any more.
-
-    An accepted `instant` lies within the tolerance of its arrival. One message may thus run ahead
-    by the tolerance and the next lag by it, on top of the log's own disorder. With
-    `disorder_hours` None the log may be in any order, and all state is kept. A log in more
-    disorder than declared stops the job with LogOutOfOrder rather than lose messages unnoticed.
-    """
-    if disorder_hours is None:
-        return rows
-    seconds = int((2 * tolerance_hours + disorder_hours) * 3600) + 1
-    return rows.withWatermark(instant, f"{seconds} seconds")

@@ -1,5 +1,6 @@
-"""Where the log is cut into batches doesn't matter to any streaming job."""
+"""Where the log is cut into batches doesn't matter to any streaming job, nor mostly their order."""
 
+import random
 from itertools import pairwise
 
 import pyarrow.parquet as pq
@@ -9,6 +10,8 @@ from cartilha.plans import streams, streams_sql
 from cartilha.session import map_concurrently
 from cartilha.sources.dataset import Dataset
 from cartilha.sources.messages import stream_messages
+from cartilha.sources.state_codes import official_state_codes
+from cartilha.streaming import aggregates, dedup
 from tests.support import assert_matches_sql, sample_folder, send
 
 PLANS = (
@@ -41,3 +44,30 @@ def in_four_batches(spark, tmp_path_factory):
 def test_several_batches_give_the_result_of_the_whole_log(in_four_batches, plan):
     sql = getattr(streams_sql, plan.__name__.upper())
     assert_matches_sql(in_four_batches[plan], sample_folder("sf0.01"), sql)
+
+
+def sliding_rates(messages, job):
+    codes = official_state_codes(messages.sparkSession)
+    return aggregates.keep_sliding_state_rate(messages, codes, job)
+
+
+@pytest.mark.parametrize("rearrange", [list.reverse, random.Random(1).shuffle])
+@pytest.mark.parametrize(
+    ("keep", "sql"),
+    [
+        pytest.param(dedup.land_distinct, streams_sql.DISTINCT_MEASUREMENTS, id="distinct"),
+        pytest.param(sliding_rates, streams_sql.SLIDING_STATE_RATES, id="sliding"),
+    ],
+)
+def test_a_log_in_any_order_gives_the_same_result_across_a_restart(
+    spark, log, job, lose_last_commit, keep, sql, rearrange
+):
+    data_dir = sample_folder("sf0.01")
+    messages = pq.read_table(f"{data_dir}/indicator_messages.parquet").sort_by("msg_id").to_pylist()
+    rearrange(messages)
+    cuts = pairwise(len(messages) * quarter // 4 for quarter in range(5))
+    batches = [messages[start:end] for start, end in cuts]
+    keep(log(*batches[:3]), job)
+    lose_last_commit()
+    table = keep(log(batches[3]), job)
+    assert_matches_sql(table.read(spark).drop(*table.partition_by).toArrow(), data_dir, sql)

@@ -2,12 +2,13 @@
 
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from cartilha.sources.state_codes import official_state_codes
 from cartilha.streaming import aggregates, alerts, dedup
-from cartilha.streaming.runner import LogOutOfOrder
-from tests.support import NOON, message, rows_of
+from tests.support import NOON, data_files, make_unreadable, message, rows_of
 
 DAY = 24 * 60
 
@@ -68,15 +69,39 @@ def test_a_repeat_is_dropped_but_a_correction_is_new(spark, log, job, lose_last_
     assert found == [("3", 70.0), ("3", 71.0), (None, 70.0)]
 
 
-def test_a_log_in_any_order_needs_no_watermark(spark, log, job):
-    backwards = [[message(no, minutes=-30 * DAY * no)] for no in range(3)]
-    assert dedup.land_distinct(log(*backwards), job, disorder_hours=None).read(spark).count() == 3
+def test_a_message_from_the_far_future_shuts_nothing_out(spark, log, job):
+    minutes = [0, 30 * DAY, 1, 2, -30 * DAY, 0]
+    batches = [[message(no, measured)] for no, measured in enumerate(minutes)]
+    stored = rows_of(dedup.land_distinct(log(*batches), job).read(spark), "event_ts")
+    assert stored == [(NOON + timedelta(minutes=measured),) for measured in sorted(set(minutes))]
 
 
-def test_more_disorder_than_declared_stops_the_job(log, job):
-    backwards = [[message(no, minutes=-30 * DAY * no)] for no in range(3)]
-    with pytest.raises(LogOutOfOrder, match="after the watermark"):
-        dedup.land_distinct(log(*backwards), job)
+def test_deduplication_opens_only_the_hours_of_its_batch(spark, log, job):
+    table = dedup.land_distinct(log([message(1), message(2, 60)]), job)
+    make_unreadable(table.partition_path("20270104_12"))
+    dedup.land_distinct(log([message(3, 60), message(4, 61)]), job)
+    assert table.read_partitions(spark, ["20270104_13"]).count() == 2
+
+
+@pytest.mark.parametrize(("keep", "most"), [(aggregates.keep_latest, 1), (alerts.raise_alerts, 2)])
+def test_one_message_writes_only_its_own_rows_to_a_large_table(log, job, keep, most):
+    def stored():
+        return data_files(job.output_folder) | data_files(job.progress_folder)
+
+    keep(log([rate(no, 80.0, id_municipio=str(3500000 + no)) for no in range(2000)]), job)
+    before = stored()
+    keep(log([rate(2000, 10.0)]), job)
+    assert before < stored()
+    assert sum(pq.read_metadata(file).num_rows for file in stored() - before) == most
+
+
+def test_a_series_out_of_order_stops_every_run_before_an_alert_is_stored(spark, log, job):
+    raised = alerts.raise_alerts(log([rate(5, 50.0), rate(6, 80.0)], [rate(1, 80.0, serie=5)]), job)
+    log([rate(4, 10.0), rate(7, 10.0, serie=5)])
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="LogOutOfOrder: message 4 came after 6"):
+            alerts.raise_alerts(log(), job)
+    assert rows_of(raised.read(spark), "msg_id") == [(5,)]
 
 
 def test_a_series_alerts_once_each_time_it_turns_critical(spark, log, job, lose_last_commit):
