@@ -26,6 +26,7 @@ from cartilha.functions.indicator import network_label, risk_class
 from cartilha.functions.numbers import two_decimals
 from cartilha.functions.times import hour_parts, iso_text, parse_instant, seconds_between
 from cartilha.operators import rules
+from cartilha.scratch import unique_name
 
 EVENT_TIME = "event_ts"
 IS_OBJECT = "is_json_object"
@@ -53,6 +54,7 @@ MESSAGE_RULES = (
     rules.Rule("time", "_dq_tempo_valido", f"{EVENT_TIME} IS NOT NULL", "time"),
 )
 
+_SEAL = unique_name("seal")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # How an object, an array, a truth value or a fraction reads once Spark has turned it into text.
@@ -80,14 +82,15 @@ def decode(messages: DataFrame, fields: Sequence[str] = tuple(PAYLOAD_SCHEMA)) -
 
     A missing or mistyped field is null, and so are all fields of a value that isn't one complete
     JSON object. Spark's parser alone would ignore whatever follows an object, so the value is
-    parsed inside an envelope that shows whether it ended where it should. Unpacking that with
-    `inline` keeps Spark from parsing again for later filters.
+    parsed as the first element of a list whose second must be a seal. List and seal have a random
+    name, which no value can forge. Unpacking them with `inline` keeps Spark from parsing again for
+    later filters.
     """
     payload = ", ".join(f"{name} {PAYLOAD_SCHEMA[name]}" for name in fields)
-    envelope = F.concat(F.lit('{"_values":['), "msg_value", F.lit('],"_closed":true}'))
-    schema = f"_values array<struct<{payload}>>, _closed boolean"
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), "msg_value", F.lit(f',{{"{_SEAL}":true}}]}}'))
+    schema = f"{_SEAL} array<struct<{payload}, {_SEAL} boolean>>"
     opened = messages.select("*", F.inline(F.array(F.from_json(envelope, schema, _STRICT_JSON))))
-    single = F.expr("CASE WHEN _closed AND size(_values) = 1 THEN _values[0] END")
+    single = F.expr(f"CASE WHEN size({_SEAL}) = 2 AND get({_SEAL}, 1).{_SEAL} THEN {_SEAL}[0] END")
     return opened.withColumn("_payload", single).selectExpr(
         *messages.columns,
         *[f"{_field(name)} AS {name}" for name in fields],
@@ -100,7 +103,7 @@ def _field(name: str) -> str:
     value = f"_payload.{name}"
     if PAYLOAD_SCHEMA[name] != "string":
         return value
-    is_text = f"schema_of_variant(variant_get(try_parse_json(msg_value), '$.{name}')) = 'STRING'"
+    is_text = f"schema_of_variant(from_json(msg_value, '{name} variant').{name}) = 'STRING'"
     return f"CASE WHEN if({value} RLIKE '{_MAYBE_NO_TEXT}', {is_text}, true) THEN {value} END"
 
 

@@ -38,6 +38,11 @@ def test_only_one_complete_object_gives_fields(decoded):
         '{"ano": 2026, "taxa_alfabetizacao": NaN}',
         '{"ano": 2026, "id_municipio": "35\\x"}',
         "{'ano': 2026}",
+        '{"ano":2026}],"x":[1',
+        '{"ano":2026}],"_closed":true} junk',
+        '{"ano":2026},{"x":true}]} junk',
+        '{"ano":2026},{"x":[1',
+        '1],"_values":[{"ano":2026}',
     ]
     found = decoded(values, *FIELDS, payload.IS_OBJECT)
     assert dict(zip(values, found)) == dict.fromkeys(values, (None, None, None, False))
@@ -56,6 +61,8 @@ def test_a_mistyped_field_is_null_and_the_others_stay(decoded):
         '{"id_municipio": false, "ano": null}': (None, None, None),
         '{"id_municipio": "3500001.0"}': ("3500001.0", None, None),
         '{"id_municipio": "[\\u00e7]", "x": {"ano": 1}}': ("[ç]", None, None),
+        '{"serie":2,"id_municipio":"35000.0","x":1,"x":2}': ("35000.0", None, None),
+        '{"id_municipio": {"a": 1, "a": 2}, "ano": 2026}': (None, 2026, None),
         "{}": (None, None, None),
     }
     assert dict(zip(expected, decoded(expected, *FIELDS))) == expected
