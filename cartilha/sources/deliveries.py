@@ -17,7 +17,7 @@ from cartilha.functions.columns import decode
 from cartilha.functions.times import utc_text
 from cartilha.operators.frames import union_all
 from cartilha.sources import files
-from cartilha.sources.typed_csv import read_csv
+from cartilha.sources.typed_csv import keep_readable, read_csv
 
 # An archive of deliveries has one row per line of each file; line 1 is the header.
 CSV_LINE_SCHEMA = {
@@ -82,14 +82,15 @@ def read_delivered(
 
     `pattern` is a glob within the folder for files that aren't named after the entity.
     """
-    path = f"{folder}/entity={entity.name}"
-    encoded_name = "substring(file, 2)"
-    if not files.exists(spark, path):
-        path = f"{folder}/{pattern or entity.name + '*.csv*'}"
-        encoded_name = "replace(_metadata.file_name, '+', '%2B')"
-        if not files.names_matching(spark, path):
-            return None
-    return read_csv(spark, path, entity.schema, f"url_decode({encoded_name}) AS file_name")
+    restored = f"{folder}/entity={entity.name}"
+    if files.exists(spark, restored):
+        file_name = "url_decode(substring(file, 2)) AS file_name"
+        return read_csv(spark, restored, entity.schema, file_name, line_end="\n")
+    published = f"{folder}/{pattern or entity.name + '*.csv*'}"
+    if files.names_matching(spark, published):
+        file_name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+        return read_csv(spark, published, entity.schema, file_name)
+    return None
 
 
 def is_data_line() -> Column:
@@ -125,7 +126,7 @@ def restore_deliveries(
         .repartitionById(tasks, F.col("task"))
         .withColumns(folders)
         .sortWithinPartitions(*folders, F.asc_nulls_first("line_no"))
-        .select(*folders, "line_text")
+        .select(*folders, keep_readable("line_text"))
         .write.option("maxRecordsPerFile", 0)
         .partitionBy(*folders)
         .text(raw_folder)

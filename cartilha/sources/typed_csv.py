@@ -24,19 +24,32 @@ def _typed(cell: str, sql_type: str) -> str:
     return value
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema, *extra: str) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: Schema, *extra: str, line_end: str | None = None
+) -> DataFrame:
     """Read UTF-8 files that start with a header. `path` may be a file, a folder or a glob.
 
     No row is lost: empty and missing cells are null, and surplus cells are ignored. Text stays as
     written, and blank lines are no rows. `extra` are SQL expressions for further columns, over
-    partition columns and Spark's `_metadata`.
+    partition columns and Spark's `_metadata`. Without a `line_end`, LF, CRLF and CR all end a line.
     """
     as_text = ddl(dict.fromkeys(schema, "string"))
-    cells = spark.read.csv(path, as_text, header=True, encoding="UTF-8", **_DIALECT)
+    cells = spark.read.csv(path, as_text, header=True, lineSep=line_end, **_DIALECT)
     values = [f"{_typed(quoted(name), kind)} AS {quoted(name)}" for name, kind in schema.items()]
     return cells.selectExpr(*values, *extra)
 
 
+def keep_readable(line: str) -> Column:
+    """A line as it must be written to stay a row: Spark skips one of only control characters."""
+    looks_blank = F.col(line).rlike(r"\A *+[\x00-\x20]++\z")
+    return F.when(looks_blank, F.concat(F.lit('"'), line, F.lit('"'))).otherwise(F.col(line))
+
+
+def count_cells(line: str) -> Column:
+    """The number of cells in a column of CSV lines, empty ones included."""
+    return F.regexp_count(F.concat(line, F.lit(",")), F.lit('(?:"(?:[^"]++|"")*+"|[^,]*+),'))
+
+
 def split_line(line: str, n_cells: int) -> Column:
     """The first `n_cells` of a column of CSV lines, as a struct for `typed_cells`."""
     return F.from_csv(line, ddl({f"cell_{at}": "string" for at in range(n_cells)}), _DIALECT)

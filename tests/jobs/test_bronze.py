@@ -2,10 +2,12 @@ import logging
 
 import pytest
 
+from cartilha.analysis.audits import delivery_scores
 from cartilha.entities import MUNICIPAL_GOALS, MUNICIPAL_RESULTS, STATE_GOALS, Entity
 from cartilha.jobs.bronze import bronze_table, run_bronze
 from cartilha.run import Run
-from tests.support import NOON, data_files, deliver, result, rows_of
+from cartilha.sources.deliveries import restore_deliveries
+from tests.support import NOON, archive, data_files, deliver, result, rows_of
 
 RUN = Run("nightly", NOON)
 
@@ -46,6 +48,20 @@ def test_each_year_comes_from_its_last_accepted_delivery(spark, tmp_path):
     ]
 
 
+def test_control_characters_neither_hide_nor_split_an_archived_line(spark, tmp_path):
+    # Made-up deliveries: one with a carriage return in a cell, one with lines that only look blank.
+    valid = "2024,3500001,2,a\rb,70"
+    lines = archive(spark, MUNICIPAL_RESULTS, [valid, "  "], [valid, "\t", " \r "])
+    restore_deliveries(lines, str(tmp_path / "raw"))
+    summary = run_bronze(spark, str(tmp_path / "raw"), str(tmp_path / "bronze"), RUN)
+    outcomes = [(line.rows_read, line.critical_failed, line.status) for line in summary]
+    assert outcomes == [(1, 0, "WRITTEN"), (3, 3, "REJECTED")]
+    scores = rows_of(delivery_scores(lines, [MUNICIPAL_RESULTS]), "delivered_at", "n_critical")
+    assert scores == [(line.delivered_at, line.critical_failed) for line in summary]
+    stored = bronze_table(str(tmp_path / "bronze"), MUNICIPAL_RESULTS).read(spark)
+    assert rows_of(stored, "rede") == [("a\rb",)]
+
+
 def test_a_new_entity_needs_only_a_declaration(spark, tmp_path):
     schools = Entity("escolas", {"ano": "int", "nome": "string"}, key=("ano", "nome"))
     raw = deliver(tmp_path / "raw", schools, {"ano": 2024, "nome": "Escola Azul"})
