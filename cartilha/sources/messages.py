@@ -60,6 +60,11 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
+def to_kafka_records(messages: DataFrame) -> DataFrame:
+    """Messages as records to send. Their key keeps a municipality's messages in one partition."""
+    return messages.selectExpr("binary(msg_key) AS key", "binary(msg_value) AS value")
+
+
 def stream_messages(spark: SparkSession, source: str, batch_limit: int | None = None) -> DataFrame:
     """Follow a message log from its start. Messages that expired unread don't stop the stream.
 
@@ -90,8 +95,8 @@ def write_messages(messages: DataFrame, destination: str) -> int:
     counted = messages.select(*MESSAGE_SCHEMA).observe(sent, F.count("*").alias("messages"))
     if address := kafka_address(destination):
         servers, topic = address
-        records = counted.selectExpr("msg_key AS key", "msg_value AS value")
-        records.write.option("kafka.bootstrap.servers", servers).save(format="kafka", topic=topic)
+        writer = to_kafka_records(counted).write.option("kafka.bootstrap.servers", servers)
+        writer.save(format="kafka", topic=topic)
     else:
         counted.write.parquet(destination, "append")
     return sent.get["messages"]

@@ -1,10 +1,13 @@
+import json
 import random
 
 import pytest
 
+from cartilha.entities import REVISIONS
 from cartilha.operators.frames import local_frame
 from cartilha.sources import messages, parquet
-from tests.support import NOON, rows_of, write_parquet
+from cartilha.streaming import payload
+from tests.support import NOON, frame, rated, rows_of, write_parquet
 
 
 def test_a_kafka_location_names_servers_and_a_topic():
@@ -34,6 +37,17 @@ def test_kafka_records_get_unique_ids_that_rise_within_a_partition(spark):
     assert found == [(0, NOON, "k", None), (2**40, NOON, None, "b"), (2**48, NOON, "k", "ç")]
 
 
+def test_published_records_are_keyed_json_in_utf_8(spark):
+    revised = [rated(71.5, revision_id=1, received_at=NOON), rated(None, None, None, rede="ç")]
+    sent = payload.encode(frame(spark, REVISIONS.schema, revised), "revision_id", "received_at", "me")
+    records = messages.to_kafka_records(sent)
+    assert records.dtypes == [("key", "binary"), ("value", "binary")]
+    (key, value), (no_key, sparse) = rows_of(records)
+    assert (key, no_key) == (b"3500001", None)
+    assert json.loads(value).items() >= (rated(71.5) | {"rede_desc": "municipal"}).items()
+    assert json.loads(sparse) == {"serie": 2, "rede": "ç", "rede_desc": "ç", "source": "me"}
+
+
 @pytest.mark.parametrize(
     ("n_rows", "ample_bytes", "is_spread"),
     [(10, 2**25, False), (3_000, 2**25, True), (3_000, 1, False)],
