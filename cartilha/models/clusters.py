@@ -45,7 +45,8 @@ def cluster_points(points: DataFrame, k: int = 4) -> DataFrame:
 
     Spark's k-means draws its start from the rows as they lie. The points are therefore laid out
     by their number and keys alone, which gives the same clusters on every run and cluster size.
-    With fewer than `k` different points there are as many clusters as such points.
+    With fewer than `k` different points there are as many clusters as such points; otherwise there
+    are always `k`, or an error is raised.
     """
     points = pin(points)
     tasks = points.count() // _POINTS_PER_TASK + 1
@@ -61,6 +62,8 @@ def cluster_points(points: DataFrame, k: int = 4) -> DataFrame:
         means = assigned.groupBy("prediction").agg(F.avg("rate").alias("rate")).collect()
         if len(means) == k:
             break
+    else:
+        raise RuntimeError(f"{len(_SEEDS)} starts all left one of the {k} clusters empty")
     order = [row.prediction for row in sorted(means, key=lambda row: (row.rate, row.prediction))]
     cluster_no = F.array_position(F.lit(order), F.col("prediction")).cast("int")
     return assigned.select(*points.columns, cluster_no.alias("cluster_no"))
