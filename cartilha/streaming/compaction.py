@@ -1,5 +1,6 @@
 """Rewriting the many small files that a stream leaves into few."""
 
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
@@ -61,6 +62,7 @@ def compact(
     counts = [side.groupBy(*partition).count() for side in (rows, target.read(spark))]
     is_stale = landed.in_partitions_of(join_null_safe(*counts, [*partition, "count"], "anti"))
 
+    files.write_marker(spark, _manifest(target), "")
     before = pin(inventory(rows.where(is_stale), partition))
     _rewrite(rows.where(is_stale), before, target, file_bytes)
     after = pin(inventory(target.read(spark).where(is_stale), partition))
@@ -71,9 +73,32 @@ def compact(
     )
     if not report.where(~F.col("unchanged")).isEmpty():
         raise SnapshotMismatch(f"{target_folder} doesn't hold the rows of {landed.path}")
+    files.write_marker(spark, _manifest(target), json.dumps(rows.inputFiles()))
     return report
 
 
+def read_compacted(spark: SparkSession, landed: Table, target_folder: str) -> DataFrame:
+    """All landed rows, from the compacted copy and from only the files that were landed since.
+
+    Until a compaction has finished, and after one that was stopped, the landed files are read.
+    """
+    files.require_folder(spark, landed.path)
+    target = replace(landed, path=target_folder)
+    try:
+        compacted = json.loads(files.read_marker(spark, _manifest(target)) or "")
+    except json.JSONDecodeError:
+        return landed.read(spark)
+    present = set(landed.read(spark).inputFiles())
+    if not present.issuperset(compacted):
+        raise ValueError(f"{target_folder} was made from other files than those of {landed.path}")
+    return target.read(spark).union(landed.read_paths(spark, present.difference(compacted)))
+
+
+def _manifest(target: Table) -> str:
+    """The file that lists the landed files whose rows the copy holds."""
+    return f"{target.path}/_compacted_files"
+
+
 def _rewrite(rows: DataFrame, sizes: DataFrame, target: Table, file_bytes: int) -> None:
     """Deal each partition's rows out over as many files as its size calls for."""
     partition = target.partition_by

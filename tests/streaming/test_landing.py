@@ -3,14 +3,24 @@ from dataclasses import replace
 
 import pytest
 
+from cartilha.analysis.reports import stream_risk_report
 from cartilha.entities import MUNICIPAL_GOALS
 from cartilha.operators.snapshot import SnapshotMismatch
 from cartilha.scratch import unique_name
 from cartilha.sources import catalog
 from cartilha.sources.table import Table
 from cartilha.streaming import landing
-from cartilha.streaming.compaction import compact
-from tests.support import data_files, frame, message, result, rows_of, values_of
+from cartilha.streaming.compaction import compact, read_compacted
+from tests.support import (
+    Stopped,
+    data_files,
+    frame,
+    make_unreadable,
+    message,
+    result,
+    rows_of,
+    values_of,
+)
 
 # A made-up message whose value was cut off.
 CUT_OFF = {**message(9), "msg_value": '{"id_municipio": "35'}
@@ -85,6 +95,28 @@ def test_compaction_rewrites_only_hours_that_changed_or_were_lost(spark, log, jo
     assert rows_of(landing.landed_table(str(target)).read(spark)) == rows_of(landed.read(spark))
 
 
+def test_readers_take_compacted_hours_and_only_newer_files(spark, log, job, tmp_path, monkeypatch):
+    landed = landing.land_messages(log([message(1), CUT_OFF], [message(2)]), job)
+    target, write = str(tmp_path / "compacted"), Table.replace_partitions
+    compact(spark, landed, target)
+    landing.land_messages(log([message(3)]), job)
+
+    def write_and_stop(table, rows):
+        write(table, rows)
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Table, "replace_partitions", write_and_stop)
+        compact(spark, landed, target)
+    assert values_of(read_compacted(spark, landed, target), "msg_id") == [1, 2, 3, 9]
+
+    compact(spark, landed, target)
+    make_unreadable(landed.path)
+    landing.land_messages(log([message(4), message(5, 60, taxa_alfabetizacao=10.0)]), job)
+    report = stream_risk_report(read_compacted(spark, landed, target))
+    assert rows_of(report) == [("ATENCAO", 4, 70.0), ("CRITICO", 1, 10.0), ("NORMAL", 1, None)]
+
+
 def test_compaction_follows_the_wanted_size_but_never_adds_files(spark, log, job, tmp_path):
     batches = [[message(100 * batch + no) for no in range(40)] for batch in range(4)]
     landed = landing.land_messages(log(*batches), job)
