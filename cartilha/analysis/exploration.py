@@ -21,25 +21,27 @@ from cartilha.domain import (
     YEAR,
     YEARS,
 )
+from cartilha.functions.columns import row_weight
 from cartilha.functions.indicator import goal_status, in_network, risk_class, state_code
 from cartilha.functions.numbers import difference, exact_mean, percentage, rounded_mean
 from cartilha.operators.frames import numbered
 from cartilha.operators.joins import lookup_join
 from cartilha.operators.versions import latest_per_key
+from cartilha.scratch import pin
 
 
-def risk_counts(results: DataFrame) -> DataFrame:
+def risk_counts(results: DataFrame, weight: str | None = None) -> DataFrame:
     """Results of municipal networks per risk class, with SEM_DADO for a missing rate."""
     classes = results.where(in_network()).groupBy(risk_class(RATE).alias("risco"))
-    return classes.agg(F.count("*").alias("n_rows"))
+    return classes.agg(F.sum(row_weight(weight)).alias("n_rows"))
 
 
-def state_means(results: DataFrame, state_codes: DataFrame) -> DataFrame:
+def state_means(results: DataFrame, state_codes: DataFrame, weight: str | None = None) -> DataFrame:
     """The id prefixes, known states or not, in order of their municipal networks' mean rate."""
     means = (
         results.where(in_network() & F.col(MUNICIPALITY).isNotNull())
         .groupBy(state_code(MUNICIPALITY).alias("cod_uf"))
-        .agg(rounded_mean(RATE).alias(RATE))
+        .agg(rounded_mean(RATE, weight).alias(RATE))
         .join(state_codes, "cod_uf", "left")
         .select("cod_uf", STATE, RATE)
     )
@@ -79,7 +81,7 @@ def with_latest_agreement(
     """
     order = ["goal_ano", *(GOALS[year] for year in years)]
     candidates = agreements.withColumnRenamed(YEAR, "goal_ano").select(territory, *order)
-    return lookup_join(results, latest_per_key(candidates, [territory], order), [territory])
+    return lookup_join(results, pin(latest_per_key(candidates, [territory], order)), [territory])
 
 
 def results_with_goal(results: DataFrame, goals: DataFrame) -> DataFrame:

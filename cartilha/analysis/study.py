@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartilha.analysis import exploration
 from cartilha.analysis.yearly import latest_year
-from cartilha.domain import GRADE, NETWORK, RATE, REACHED, SCORE, STATE, YEAR
+from cartilha.domain import GRADE, MUNICIPALITY, NETWORK, RATE, REACHED, SCORE, STATE, YEAR
 from cartilha.entities import (
     ENTITIES,
     MUNICIPAL_GOALS,
@@ -16,6 +16,7 @@ from cartilha.entities import (
     STATE_RESULTS,
 )
 from cartilha.functions.columns import filled
+from cartilha.functions.indicator import state_code
 from cartilha.functions.numbers import is_percent, rounded_mean
 from cartilha.operators import distribution, profile
 from cartilha.operators.frames import union_labelled
@@ -23,6 +24,7 @@ from cartilha.scratch import pin
 from cartilha.session import map_concurrently
 
 _NUMERIC_TYPES = ("int", "bigint", "double")
+_WEIGHT = "_n_rows"
 
 
 def _figures(table: DataFrame, *subject: str) -> DataFrame:
@@ -35,23 +37,42 @@ def _figures(table: DataFrame, *subject: str) -> DataFrame:
     ).withColumnRenamed("name", "metric")
 
 
+def _tally(results: DataFrame) -> DataFrame:
+    """The results counted by year, grade, network, id prefix and rate, and by their missing figures.
+
+    These have few values, so the tally stays small however many municipalities there are.
+    """
+    kept = {name: F.col(name) for name in (YEAR, GRADE, NETWORK, RATE)}
+    kept[MUNICIPALITY] = state_code(MUNICIPALITY)
+    traits = [kept.get(name, F.when(filled(name), True)).alias(name) for name in results.columns]
+    return results.groupBy(*traits).agg(F.count("*").alias(_WEIGHT))
+
+
 def exploratory_study(tables: Mapping[str, DataFrame], state_codes: DataFrame) -> DataFrame:
     """Every figure of the study as a row of `section`, `subject`, `metric` and `value`.
 
     `tables` are the five raw entities by name. Sections are computed side by side and pinned, so
-    that filtering the result for one chart after another doesn't scan the entities again.
+    that filtering the result for one chart after another doesn't scan the entities again. Most
+    take the municipal results from one tally; only statistics, territories and goals scan them.
     """
     results, states = tables[MUNICIPAL_RESULTS.name], tables[STATE_RESULTS.name]
-    plausible = results.where(is_percent(RATE))
+    tally = pin(_tally(results))
+    plausible = tally.where(is_percent(RATE))
+    weighted = {name: rows.withColumn(_WEIGHT, F.lit(1)) for name, rows in tables.items()}
+    weighted[MUNICIPAL_RESULTS.name] = tally
 
     def per_entity(measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return union_labelled({name: measure(rows) for name, rows in tables.items()}, "entity")
+        return union_labelled({name: measure(rows) for name, rows in weighted.items()}, "entity")
 
     def size(rows: DataFrame) -> DataFrame:
-        return rows.agg(F.count("*").alias("n_rows"), F.lit(len(rows.columns)).alias("n_columns"))
+        n_columns = F.lit(len(rows.drop(_WEIGHT).columns)).alias("n_columns")
+        return rows.agg(F.zeroifnull(F.sum(_WEIGHT)).alias("n_rows"), n_columns)
+
+    def nulls(rows: DataFrame) -> DataFrame:
+        return profile.null_profile(rows, _WEIGHT)
 
     def years(rows: DataFrame) -> DataFrame:
-        return rows.where(filled(YEAR)).groupBy(YEAR).agg(F.count("*").alias("n_rows"))
+        return rows.where(filled(YEAR)).groupBy(YEAR).agg(F.sum(_WEIGHT).alias("n_rows"))
 
     def territories() -> DataFrame:
         located = [entity for entity in ENTITIES if entity.territory]
@@ -59,7 +80,11 @@ def exploratory_study(tables: Mapping[str, DataFrame], state_codes: DataFrame) -
         return union_labelled(counts, "entity")
 
     def density() -> DataFrame:
-        return distribution.density_curve(plausible, RATE).withColumnRenamed("value", "rate")
+        curve = distribution.density_curve(plausible, RATE, weight=_WEIGHT)
+        return curve.withColumnRenamed("value", "rate")
+
+    def state_means() -> DataFrame:
+        return exploration.state_means(tally, state_codes, _WEIGHT)
 
     def state_goals() -> DataFrame:
         compared = exploration.states_against_goal(states, tables[STATE_GOALS.name])
@@ -77,18 +102,18 @@ def exploratory_study(tables: Mapping[str, DataFrame], state_codes: DataFrame) -
     sections: dict[str, tuple[Callable[[], DataFrame], tuple[str, ...]]] = {
         "shape": (lambda: per_entity(size), ("entity",)),
         "coverage": (lambda: per_entity(years), ("entity", YEAR)),
-        "nulls": (lambda: per_entity(profile.null_profile), ("entity", "column_name")),
+        "nulls": (lambda: per_entity(nulls), ("entity", "column_name")),
         "territories": (territories, ("entity",)),
         "domains": (
-            lambda: profile.domain_counts(results, [NETWORK, GRADE]),
+            lambda: profile.domain_counts(tally, [NETWORK, GRADE], _WEIGHT),
             ("column_name", "category"),
         ),
         "statistics": (lambda: distribution.describe(results, [RATE, SCORE]), ("metric",)),
-        "histogram": (lambda: distribution.histogram(plausible, RATE), ("bin_no",)),
+        "histogram": (lambda: distribution.histogram(plausible, RATE, weight=_WEIGHT), ("bin_no",)),
         "density": (density, ("point_no",)),
-        "box_by_grade": (lambda: distribution.box_plot(results, GRADE, RATE), (GRADE,)),
-        "risk_classes": (lambda: exploration.risk_counts(results), ("risco",)),
-        "state_means": (lambda: exploration.state_means(results, state_codes), ("cod_uf", STATE)),
+        "box_by_grade": (lambda: distribution.box_plot(tally, GRADE, RATE, _WEIGHT), (GRADE,)),
+        "risk_classes": (lambda: exploration.risk_counts(tally, _WEIGHT), ("risco",)),
+        "state_means": (state_means, ("cod_uf", STATE)),
         "state_changes": (lambda: exploration.state_changes(states), (STATE,)),
         "state_goals": (state_goals, (YEAR, STATE)),
         "municipal_goals": (municipal_goals, (YEAR,)),

@@ -30,6 +30,11 @@ def filled(*names: str) -> Column:
     return all_of(F.col(name).isNotNull() for name in names)
 
 
+def row_weight(weight: str | None) -> Column:
+    """How many rows each row stands for: the number in the column `weight`, or else one."""
+    return F.col(weight) if weight else F.lit(1)
+
+
 def decode(code: ColumnOrName, labels: Mapping[str, str]) -> Column:
     """The label of a code. An unknown or null code stays as it is."""
     table = F.map_from_arrays(F.lit(list(labels)), F.lit(list(labels.values())))

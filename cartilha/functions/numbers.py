@@ -8,7 +8,7 @@ cheaper than Spark's decimal type and carries NaN and infinity through instead o
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cartilha.functions.columns import ColumnOrName, column, quoted
+from cartilha.functions.columns import ColumnOrName, column, quoted, row_weight
 
 # Decimals beyond this place are floating-point noise, not part of a published figure.
 SIGNIFICANT_PLACES = 10
@@ -48,7 +48,7 @@ def round_computed(value: Column, places: int = 2) -> Column:
     return F.round(settle(value), places)
 
 
-def exact_mean(value: ColumnOrName) -> Column:
+def exact_mean(value: ColumnOrName, weight: str | None = None) -> Column:
     """Aggregate: the mean of the non-null values, independent of the order of summation.
 
     Whole hundredths and the finer digits are summed apart, each as whole numbers.
@@ -56,12 +56,14 @@ def exact_mean(value: ColumnOrName) -> Column:
     fine = 10 ** (SIGNIFICANT_PLACES - 2)
     whole = hundredths(value)
     rest = F.nanvl(F.rint((column(value) * 100 - whole) * fine), F.lit(0.0))
-    return F.try_divide(F.sum(whole) + F.sum(rest) / fine, F.count(value) * 100)
+    times = row_weight(weight)
+    count = F.sum(F.when(column(value).isNotNull(), times)) if weight else F.count(value)
+    return F.try_divide(F.sum(whole * times) + F.sum(rest * times) / fine, count * 100)
 
 
-def rounded_mean(value: ColumnOrName) -> Column:
+def rounded_mean(value: ColumnOrName, weight: str | None = None) -> Column:
     """Aggregate: the mean to 2 decimals, null without values."""
-    return round_computed(exact_mean(value))
+    return round_computed(exact_mean(value, weight))
 
 
 def rounded_stddev(value: ColumnOrName) -> Column:

@@ -1,17 +1,21 @@
-"""The figures behind summary tables, histograms, density curves and box plots."""
+"""The figures behind summary tables, histograms, density curves and box plots.
+
+Where a function takes a `weight`, that column says how many rows each row stands for.
+"""
 
 import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.functions.columns import filled
+from cartilha.functions.columns import filled, row_weight
 from cartilha.functions.numbers import round_computed, rounded_mean, rounded_stddev, settle
 from cartilha.operators.broadcasts import broadcast_if_small
 from cartilha.operators.frames import local_frame
 from cartilha.operators.quantiles import place_values, quartiles, value_counts
+from cartilha.scratch import pin
 
 _BIN_SCHEMA = {"bin_no": "int", "lower_edge": "double", "upper_edge": "double"}
 _POINT_SCHEMA = {"point_no": "int", "value": "double"}
@@ -46,9 +50,9 @@ def describe(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
     )
 
 
-def box_plot(rows: DataFrame, group: str, value: str) -> DataFrame:
+def box_plot(rows: DataFrame, group: str, value: str, weight: str | None = None) -> DataFrame:
     """Per non-null group: quartiles, whiskers and the number of values beyond 1.5 box heights."""
-    counts = value_counts(rows.where(F.col(group).isNotNull()), [group], value)
+    counts = value_counts(rows.where(F.col(group).isNotNull()), [group], value, weight)
     placed = place_values(counts, [group])
     reach = (F.col("p75") - F.col("p25")) * _FENCE_WIDTH
     fences = {
@@ -78,13 +82,13 @@ def _as_written(value: float) -> Fraction:
     return Fraction(repr(value))
 
 
-def histogram(rows: DataFrame, value: str, bins: int = 40) -> DataFrame:
+def histogram(rows: DataFrame, value: str, bins: int = 40, weight: str | None = None) -> DataFrame:
     """Count finite values in equally wide bins between their extremes, empty bins included.
 
     Edges are worked out as exact fractions, so a value on an edge always falls into the upper bin;
     only the last bin includes its upper edge. A single distinct value gets a span of 1 around it.
     """
-    values = rows.where(filled(value)).select(F.col(value).alias("value"))
+    values = rows.where(filled(value)).select(value, row_weight(weight)).toDF("value", "n")
     lowest, highest = values.agg(F.min("value"), F.max("value")).first()
     if lowest is None:
         return local_frame(rows.sparkSession, [], {**_BIN_SCHEMA, "n": "bigint"})
@@ -93,33 +97,40 @@ def histogram(rows: DataFrame, value: str, bins: int = 40) -> DataFrame:
     outline = list(zip(range(1, bins + 1), edges, edges[1:]))
 
     branches = " ".join(f"WHEN value < {upper!r}D THEN {bin_no}" for bin_no, _, upper in outline)
-    counts = values.groupBy(F.expr(f"CASE {branches} ELSE {bins} END").alias("bin_no")).count()
+    binned = values.groupBy(F.expr(f"CASE {branches} ELSE {bins} END").alias("bin_no"))
     return (
         local_frame(rows.sparkSession, outline, _BIN_SCHEMA)
-        .join(counts, "bin_no", "left")
-        .select(*_BIN_SCHEMA, F.coalesce("count", F.lit(0)).alias("n"))
+        .join(binned.agg(F.sum("n").alias("n")), "bin_no", "left")
+        .select(*_BIN_SCHEMA, F.zeroifnull("n").alias("n"))
     )
 
 
-def density_curve(rows: DataFrame, value: str, points: int = 200) -> DataFrame:
+def density_curve(
+    rows: DataFrame, value: str, points: int = 200, weight: str | None = None
+) -> DataFrame:
     """A Gaussian kernel density of finite values, at even steps between their extremes.
 
     The bandwidth follows Scott's rule. Values are first pooled into narrow cells, so the kernel is
     evaluated per cell and nearby point instead of per row and point.
     """
-    values = rows.where(filled(value)).select(F.col(value).alias("value"))
-    n, lowest, highest, deviation = values.agg(
-        F.count("value"), F.min("value"), F.max("value"), F.stddev_samp("value")
+
+    def mean_of(term: Column) -> Column:
+        return F.sum(term * F.col("n")) / F.sum("n")
+
+    values = pin(value_counts(rows, [], value, weight))
+    n, lowest, highest, mean = values.agg(
+        F.sum("n"), F.min("value"), F.max("value"), mean_of(F.col("value"))
     ).first()
     if lowest == highest:
         return local_frame(rows.sparkSession, [], {**_POINT_SCHEMA, "density": "double"})
-    bandwidth = deviation * n**-0.2
+    (variance,) = values.agg(mean_of((F.col("value") - mean) ** 2)).first()
+    bandwidth = math.sqrt(variance * n / (n - 1)) * n**-0.2
     step = (highest - lowest) / (points - 1)
     reach = _KERNEL_REACH * bandwidth
 
     offset = F.col("value") - lowest
     cells = values.groupBy(F.floor(offset * (_CELLS_PER_BANDWIDTH / bandwidth))).agg(
-        F.count("*").alias("n"), F.avg(offset).alias("centre")
+        F.sum("n").alias("n"), mean_of(offset).alias("centre")
     )
     first_point = F.greatest(F.floor((F.col("centre") - reach) / step) + 1, F.lit(1))
     last_point = F.least(F.ceil((F.col("centre") + reach) / step) + 1, F.lit(points))

@@ -1,11 +1,14 @@
-"""Profiles of a table. Each takes one scan, whatever the number of columns."""
+"""Profiles of a table. Each takes one scan, whatever the number of columns.
+
+Where a function takes a `weight`, that column says how many rows each row stands for.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.functions.columns import any_of, quoted, sql_text
+from cartilha.functions.columns import any_of, quoted, row_weight, sql_text
 from cartilha.functions.numbers import percentage
 
 
@@ -26,15 +29,16 @@ def _nulls(name: str) -> str:
     return f"count(*) - count({quoted(name)})"
 
 
-def null_profile(rows: DataFrame) -> DataFrame:
+def null_profile(rows: DataFrame, weight: str | None = None) -> DataFrame:
     """The columns that have nulls, with their number and percentage, numbered worst first."""
+    times = quoted(weight) if weight else "1"
     columns = ", ".join(
-        f"struct(count({quoted(name)}) AS filled, {sql_text(name)} AS name)"
+        f"struct(sum(nvl2({quoted(name)}, {times}, 0)) AS filled, {sql_text(name)} AS name)"
         for name in rows.columns
     )
     nulls = F.col("n_rows") - F.col("column.filled")
     return (
-        rows.selectExpr("count(*) AS n_rows", f"sort_array(array({columns})) AS columns")
+        rows.selectExpr(f"sum({times}) AS n_rows", f"sort_array(array({columns})) AS columns")
         .select("n_rows", F.posexplode("columns").alias("position", "column"))
         .where(nulls > 0)
         .select(
@@ -64,9 +68,9 @@ def coverage(rows: DataFrame, period: str, name: str) -> DataFrame:
     return periods.agg(F.sort_array(F.collect_list(period)).alias(name))
 
 
-def domain_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def domain_counts(rows: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """How many rows have each non-null value, shown as text, in each categorical column."""
-    combinations = rows.groupBy(*columns).agg(F.count("*").alias("n_rows"))
+    combinations = rows.groupBy(*columns).agg(F.sum(row_weight(weight)).alias("n_rows"))
     return (
         combinations.withColumns({name: F.col(name).cast("string") for name in columns})
         .unpivot("n_rows", list(columns), "column_name", "category")

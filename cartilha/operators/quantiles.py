@@ -10,16 +10,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartilha.functions.columns import row_weight
 from cartilha.operators.joins import join_null_safe
 from cartilha.scratch import pin
 
 
-def value_counts(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def value_counts(
+    rows: DataFrame, by: Sequence[str], value: str, weight: str | None = None
+) -> DataFrame:
     """How often (`n`) each non-null `value` occurs in each group."""
     return (
         rows.where(F.col(value).isNotNull())
         .groupBy(*by, F.col(value).alias("value"))
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum(row_weight(weight)).alias("n"))
     )
 
 
