@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.analysis import audits
+from cartilha.analysis.delivery_faults import line_faults
 from cartilha.domain import GOALS, LEVEL_SHARES, PARTICIPATION, RATE
 from cartilha.entities import ENTITIES, MUNICIPAL_GOALS, MUNICIPAL_RESULTS, STATE_RESULTS
 from cartilha.jobs.silver import standardise
@@ -27,6 +28,11 @@ def delivery_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.delivery_scores(Dataset(spark, data_dir).csv_lines(spread=True), ENTITIES)
 
 
+def delivery_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered line or cell that gets its entity rejected or loses a value on import."""
+    return line_faults(Dataset(spark, data_dir).csv_lines(spread=True), ENTITIES)
+
+
 def rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per entity, which rules send rows to quarantine and how many each alone keeps out."""
     data = Dataset(spark, data_dir)

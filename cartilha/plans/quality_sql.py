@@ -2,6 +2,7 @@
 
 from cartilha.plans.shared_sql import (
     CHECKS,
+    COLUMNS,
     CRITICAL_RULES,
     GOALS,
     PASSES,
@@ -11,7 +12,10 @@ from cartilha.plans.shared_sql import (
     SHARES,
     VIOLATIONS,
     YEAR_OK,
+    csv_cells,
     csv_rows,
+    csv_text,
+    csv_value,
     exact,
     ratio,
     rounded_mean,
@@ -142,3 +146,25 @@ FULL JOIN (
     FROM indicador_uf WHERE rede = '3' AND {YEAR_OK} AND {RATE_OK} GROUP BY sigla_uf, ano, serie
 ) USING (sigla_uf, ano, serie)
 WHERE serie IS NOT NULL AND sigla_uf IN (SELECT sigla_uf FROM state_codes)"""
+
+
+def _line_faults(table: str) -> str:
+    critical = {(column, kind) for name, column, kind, how in CHECKS if (name, how) == (table, "FAIL")}
+    findings = [f"(NULL, if(len(cells) <> {len(COLUMNS[table])}, 'CELL_COUNT', NULL), NULL, false)"]
+    for position, column in enumerate(COLUMNS[table], start=1):
+        text, value = csv_text(position), csv_value(position, column)
+        mandatory, ranged = (column, "not_null") in critical, (column, "range") in critical
+        fault = f"""CASE WHEN {text} IS NULL THEN if({mandatory}, 'MISSING', NULL)
+            WHEN {value} IS NULL THEN 'UNREADABLE'
+            {f"WHEN {value} NOT BETWEEN 0 AND 100 THEN 'OUT_OF_RANGE'" if ranged else ""} END"""
+        findings.append(f"('{column}', {fault}, {text}, {mandatory})")
+    fields = "column_name VARCHAR, fault VARCHAR, cell_text VARCHAR, critical BOOLEAN"
+    return f"""
+        SELECT * FROM (
+            SELECT line_id, delivered_at, entity, file_name, line_no,
+                   unnest([{", ".join(findings)}]::STRUCT({fields})[], recursive := true)
+            FROM {csv_cells(table)}
+        ) WHERE fault IS NOT NULL"""
+
+
+DELIVERY_FAULTS = union(map(_line_faults, COLUMNS))

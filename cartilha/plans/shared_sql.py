@@ -167,25 +167,33 @@ VIOLATIONS = {
 }
 
 
-def _csv_cell(position: int, column: str) -> str:
+def csv_text(position: int) -> str:
+    """The text of one of a line's `cells`, counted from 1; null if it is empty or absent."""
     raw = f"cells[{position}]"
     unquoted = f"""CASE WHEN {raw} LIKE '"%"' THEN replace({raw}[2:-2], '""', '"') ELSE {raw} END"""
-    text = f"nullif({unquoted}, '')"
+    return f"nullif({unquoted}, '')"
+
+
+def csv_value(position: int, column: str) -> str:
+    """The same cell as a value of a column's type; null if it is unreadable."""
+    text = csv_text(position)
     if type_of(column) == "string":
-        return f"{text} AS {column}"
+        return text
     pattern = "[+-]?[0-9]+" if type_of(column) == "int" else r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+) *"
     number = f"TRY_CAST({text} AS {type_of(column)})"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN {number} END AS {column}"
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN {number} END"
 
 
-def csv_rows(table: str) -> str:
-    """The typed rows of an entity's delivered files."""
-    cells = listed(_csv_cell(*cell) for cell in enumerate(COLUMNS[table], start=1))
+def csv_cells(table: str) -> str:
+    """The lines of an entity's delivered files that are rows, with their `cells`."""
     return f"""(
-        SELECT delivered_at, file_name, {cells}
-        FROM (
-            SELECT *, regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1) AS cells
-            FROM csv_lines
-            WHERE entity = '{table}' AND line_no <> 1 AND trim(line_text, ' ') <> ''
-        )
+        SELECT *, regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^,]*),', 1) AS cells
+        FROM csv_lines
+        WHERE entity = '{table}' AND line_no <> 1 AND trim(line_text, ' ') <> ''
     )"""
+
+
+def csv_rows(table: str) -> str:
+    """The typed rows of an entity's delivered files."""
+    values = listed(f"{csv_value(at, name)} AS {name}" for at, name in enumerate(COLUMNS[table], 1))
+    return f"(SELECT delivered_at, file_name, {values} FROM {csv_cells(table)})"
