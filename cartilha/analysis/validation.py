@@ -7,7 +7,9 @@ from cartilha.domain import GRADE, MUNICIPALITY, RATE, STATE, YEAR
 from cartilha.functions.columns import any_of
 from cartilha.functions.indicator import is_seven_digits
 from cartilha.functions.numbers import is_percent
+from cartilha.operators.broadcasts import broadcast_if_small
 from cartilha.operators.frames import union_all, union_labelled
+from cartilha.operators.joins import join_null_safe
 from cartilha.operators.keys import repeated_keys, unmatched_keys
 
 MANDATORY_COLUMNS = (MUNICIPALITY, YEAR, RATE)
@@ -46,6 +48,24 @@ def uncovered_states(ranking: DataFrame, trend: DataFrame) -> DataFrame:
     return unmatched_keys(ranking, trend, [STATE, YEAR]).select(STATE).distinct()
 
 
+def offending_rows(gaps: DataFrame, ranking: DataFrame, trend: DataFrame) -> DataFrame:
+    """One row per stored row and `check_name` that it breaks.
+
+    All rows of a repeated key are listed, with their number in `ocorrencias`. Rows of the ranking
+    whose state and year the time series lacks also give their state.
+    """
+    key = [MUNICIPALITY, YEAR, GRADE]
+    gaps, ranking = gaps.select(*key, RATE), ranking.select(*key, RATE, STATE)
+    broken = F.array_compact(F.array(*[F.when(f, name) for name, f in _row_faults().items()]))
+    covered = broadcast_if_small(trend.select(STATE, YEAR).distinct())
+    across_rows = {
+        "state_consistency": ranking.join(covered, [STATE, YEAR], "anti"),
+        "duplicate_keys": join_null_safe(gaps, duplicate_keys(gaps), key),
+    }
+    in_rows = gaps.select(F.explode(broken).alias("check_name"), *gaps.columns)
+    return union_all([in_rows, union_labelled(across_rows, "check_name")])
+
+
 def row_counts(tables: dict[str, DataFrame], label: str, count: str) -> DataFrame:
     """One row per named table, with the name in `label` and its number of rows in `count`."""
     counts = {name: rows.agg(F.count("*").alias(count)) for name, rows in tables.items()}

@@ -57,6 +57,7 @@ ARGUMENTS = {
     "--data": _required("dataset folder, or the bronze layer of a lake"),
     "--snapshot": _required("folder that `snapshot --save` wrote"),
     "--output": _required("folder to write to"),
+    "--compacted": {"help": "output folder of `compact`, to be read instead of the small files"},
     "--context": {"help": "Parquet register of social and economic figures, for the models"},
     "--messages": {"help": "Parquet message log, for the risk of missing the 2030 goal"},
     "--database": {"default": "alfabetizacao", "help": "catalog database"},
@@ -70,6 +71,8 @@ ARGUMENTS = {
         "metavar": "ENTITY=GLOB",
         "help": "files that aren't named after their entity",
     },
+    "--bookmark": {"action": "store_true", "help": "take only dated deliveries that are new"},
+    "--list": {"action": "store_true", "help": "give the offending rows instead of their counts"},
     "--deduplicate": {"action": "store_true", "help": "keep one row per record hash"},
     "--years": {"type": int, "nargs": "+", "help": "rebuild only these years"},
     "--year": {"type": int, "help": "the year to report on or to predict"},

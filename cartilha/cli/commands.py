@@ -10,7 +10,7 @@ from cartilha.analysis import reports
 from cartilha.domain import YEAR
 from cartilha.entities import MUNICIPAL_GOALS, MUNICIPAL_RESULTS, REVISIONS
 from cartilha.jobs import balance, bronze, gold, incremental, reprocess, revisions, silver
-from cartilha.jobs.lake import Lake, run_lake
+from cartilha.jobs.lake import Lake, run_lake, update_lake
 from cartilha.jobs.studies import STUDIES, StudyInputs
 from cartilha.operators.snapshot import compare_snapshots
 from cartilha.run import Run
@@ -80,13 +80,14 @@ def _all_written(summary: Sequence[bronze.Ingested]) -> bool:
     return bool(summary) and all(line.status == bronze.WRITTEN for line in summary)
 
 
-@_command("run", "--raw", "--lake", "--files", "--database", *_RUN, *_RESULT)
+@_command("run", "--raw", "--lake", "--files", "--bookmark", "--database", *_RUN, *_RESULT)
 def _all_layers(spark: SparkSession, args: Namespace) -> bool:
     """Take a raw folder through all layers, register the gold views and sum the run up."""
-    patterns = dict(args.files)
-    done = run_lake(spark, args.raw, args.lake, _run(args), args.database, file_patterns=patterns)
+    job, patterns = update_lake if args.bookmark else run_lake, dict(args.files)
+    done = job(spark, args.raw, args.lake, _run(args), args.database, file_patterns=patterns)
     _deliver(done.summary(spark), args)
-    return _all_written(done.ingested)
+    nothing_new = args.bookmark and not done.ingested
+    return nothing_new or _all_written(done.ingested)
 
 
 @_command("bronze", "--raw", "--bronze", "--files", *_RUN)
@@ -138,11 +139,11 @@ def _balance(spark: SparkSession, args: Namespace) -> bool:
     return totals.where("NOT balanced").isEmpty()
 
 
-@_command("validate", "--gold", "--database", *_RESULT)
+@_command("validate", "--gold", "--list", "--database", *_RESULT)
 def _validate(spark: SparkSession, args: Namespace) -> bool:
     """Run all post-load checks on the gold layer."""
     report = pin(gold.validate_views(gold.register_views(spark, args.gold, args.database)))
-    _deliver(report, args)
+    _deliver(gold.audit_views(spark, args.gold) if args.list else report, args)
     return report.where("NOT passed").isEmpty()
 
 
@@ -207,10 +208,12 @@ def _stream_goal_gaps(spark: SparkSession, args: Namespace) -> None:
     landing.land_goal_gaps(messages, goals, job)
 
 
-@_command("stream-report", "--landed", "--database", *_RESULT)
+@_command("stream-report", "--landed", "--compacted", "--database", *_RESULT)
 def _stream_report(spark: SparkSession, args: Namespace) -> None:
     """Register or refresh the landed messages and summarise them by risk class."""
     landed = landing.register_landed(spark, args.landed, args.database)
+    if args.compacted:
+        landed = compaction.read_compacted(spark, landing.landed_table(args.landed), args.compacted)
     _deliver(reports.stream_risk_report(landed), args)
 
 

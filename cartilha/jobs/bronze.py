@@ -35,13 +35,18 @@ _LOG_LEVELS = {checks.PASS: logging.INFO, checks.WARN: logging.WARNING, checks.F
 
 @dataclass(frozen=True)
 class Ingested:
-    """What became of one entity of a delivery. A skipped entity has no counts."""
+    """What became of one entity of a delivery, and which `years` of bronze it replaced.
+
+    A skipped entity has neither `rows_read` nor `critical_failed`.
+    """
 
     delivered_at: datetime
     entity: str
     rows_read: int | None
     critical_failed: int | None
     status: str
+    rows_delivered: int
+    years: frozenset[int] = frozenset()
 
 
 @dataclass(frozen=True)
@@ -52,6 +57,10 @@ class _Checked:
     rows: DataFrame
     report: list[Row]
 
+    @property
+    def n_rows(self) -> int:
+        return self.report[0].n_rows
+
 
 def bronze_table(bronze_folder: str, entity: Entity) -> Table:
     """An entity's bronze history: `<entity>/ano=YYYY`."""
@@ -111,21 +120,27 @@ def ingest(
             return None
         return _Checked(entity, rows, checks.check_report(rows, entity.checks).collect())
 
-    def write(checked: _Checked) -> None:
+    def write_if_accepted(decided: tuple[_Checked, Ingested]) -> Ingested:
+        checked, line = decided
+        if line.status != WRITTEN:
+            return line
+        table = bronze_table(bronze_folder, checked.entity)
         tagged = with_lineage(checked.rows, checked.entity, run, F.col("file_name"))
-        bronze_table(bronze_folder, checked.entity).replace_partitions(tagged)
+        tagged, years = table.noting_partitions(tagged)
+        table.replace_partitions(tagged)
+        return replace(line, years=frozenset(years.get["values"]))
 
     present = list(filter(None, map_concurrently(spark, read_and_check, entities)))
     summary: list[Ingested] = []
     for checked in present:
         if summary and summary[-1].status != WRITTEN:
-            summary.append(Ingested(run.time, checked.entity.name, None, None, SKIPPED))
+            name = checked.entity.name
+            summary.append(Ingested(run.time, name, None, None, SKIPPED, checked.n_rows))
         else:
             summary.append(_assess(checked, run))
 
     files.make_folder(spark, bronze_folder)
-    accepted = [checked for checked, line in zip(present, summary) if line.status == WRITTEN]
-    map_concurrently(spark, write, accepted)
+    summary = map_concurrently(spark, write_if_accepted, zip(present, summary))
     for line in summary:
         log.info("bronze %s: %s %s, rows=%s", run.stamp, line.entity, line.status, line.rows_read)
     return summary
@@ -142,4 +157,4 @@ def _assess(checked: _Checked, run: Run) -> Ingested:
     log.info("%s: quality score %.1f", name, score)
     failed = statuses.count(checks.FAIL)
     status = REJECTED if failed else WRITTEN
-    return Ingested(run.time, name, checked.report[0].n_rows, failed, status)
+    return Ingested(run.time, name, checked.n_rows, failed, status, checked.n_rows)

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from cartilha import entities
 from cartilha.analysis import views
-from cartilha.analysis.validation import validation_report
+from cartilha.analysis.validation import offending_rows, validation_report
 from cartilha.domain import GRADE, MUNICIPALITY, NETWORK, RATE, RECEIVED_AT, SCORE, STATE, YEAR
 from cartilha.entities import Entity
 from cartilha.functions.indicator import in_network
 from cartilha.jobs.silver import pass_table
+from cartilha.operators.checks import QualityError
 from cartilha.operators.frames import Schema
 from cartilha.operators.versions import latest_issue
 from cartilha.run import Run
+from cartilha.scratch import pin
 from cartilha.session import map_concurrently
 from cartilha.sources import catalog, files
 from cartilha.sources.state_codes import official_state_codes
@@ -27,6 +29,8 @@ log = logging.getLogger(__name__)
 PROCESSED_AT = "_gold_processed_at"
 PROCESSED_ON = "_ingestion_date"
 
+_FINDINGS_LOGGED = 100
+
 
 @dataclass(frozen=True)
 class View:
@@ -38,6 +42,11 @@ class View:
     inputs: tuple[Entity, ...]
     needs_state_codes: bool = False
 
+    def rows(self, passed_rows: Callable[[Entity], DataFrame], state_codes: DataFrame) -> DataFrame:
+        """The view of the rows that `passed_rows` gives for each entity."""
+        inputs = [passed_rows(entity) for entity in self.inputs]
+        return self.build(*inputs, state_codes) if self.needs_state_codes else self.build(*inputs)
+
 
 GOAL_GAPS = View(
     name="alfabetizacao_por_municipio",
@@ -113,10 +122,12 @@ def gold_table(gold_folder: str, view: View) -> Table:
     return Table(f"{gold_folder}/{view.name}", schema)
 
 
-def store_view(view: View, rows: DataFrame, gold_folder: str, run: Run) -> int:
-    """Stamp a view's rows with the run, replace their years and return their number."""
+def store_view(
+    view: View, rows: DataFrame, gold_folder: str, run: Run, years: Collection[int] = ()
+) -> int:
+    """Stamp a view's rows with the run, replace their years and `years`, and return their number."""
     stamped = rows.withColumns({PROCESSED_AT: F.lit(run.stamp), PROCESSED_ON: F.lit(run.date)})
-    n_rows = gold_table(gold_folder, view).replace_partitions(stamped)
+    n_rows = gold_table(gold_folder, view).rebuild_partitions(stamped, years)
     log.info("gold %s: %s rows=%d", run.stamp, view.name, n_rows)
     return n_rows
 
@@ -131,10 +142,7 @@ def build_views(
     """Build and store views from each entity's passed rows; return their row counts by name."""
 
     def build_and_store(view: View) -> int:
-        inputs = [passed_rows(entity) for entity in view.inputs]
-        if view.needs_state_codes:
-            inputs.append(state_codes)
-        return store_view(view, view.build(*inputs), gold_folder, run)
+        return store_view(view, view.rows(passed_rows, state_codes), gold_folder, run)
 
     counts = map_concurrently(state_codes.sparkSession, build_and_store, wanted)
     return {view.name: count for view, count in zip(wanted, counts)}
@@ -163,6 +171,31 @@ def run_gold(
     return build_views(passed_rows, state_codes, gold_folder, run)
 
 
+def rebuild_years(
+    spark: SparkSession,
+    silver_folder: str,
+    gold_folder: str,
+    run: Run,
+    revised: Mapping[str, Collection[int]],
+    state_codes: DataFrame | None = None,
+) -> dict[str, int]:
+    """Rebuild in each view the years that were `revised` in an entity it reads, given by name."""
+    files.make_folder(spark, gold_folder)
+    state_codes = official_state_codes(spark) if state_codes is None else state_codes
+
+    def rebuild(view: View) -> int:
+        years = {year for entity in view.inputs for year in revised.get(entity.name, ())}
+        if not years:
+            return 0
+
+        def passed_rows(entity: Entity) -> DataFrame:
+            return pass_table(silver_folder, entity).read_partitions(spark, years)
+
+        return store_view(view, view.rows(passed_rows, state_codes), gold_folder, run, years)
+
+    return {view.name: n for view, n in zip(VIEWS, map_concurrently(spark, rebuild, VIEWS))}
+
+
 def refresh_ranking(revised: DataFrame, state_codes: DataFrame, gold_folder: str, run: Run) -> int:
     """Rank each year of the passed revisions anew, from its last batch with rows to rank.
 
@@ -187,3 +220,30 @@ def validate_views(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Run the post-load checks on the four views, given by name."""
     gaps, ranking, trend = (tables[view.name] for view in (GOAL_GAPS, RANKING, STATE_TREND))
     return validation_report(dict(tables), gaps, ranking, trend)
+
+
+def _log_findings(findings: DataFrame) -> None:
+    for finding in findings.take(_FINDINGS_LOGGED):
+        log.error("%s", finding.asDict())
+
+
+def audit_views(
+    spark: SparkSession,
+    gold_folder: str,
+    strict: bool = False,
+    list_findings: Callable[[DataFrame], None] = _log_findings,
+) -> DataFrame:
+    """Every row of a stored gold layer that breaks a check. Nothing is built or changed.
+
+    With `strict`, the findings of all checks go to `list_findings`, which by default logs the first
+    hundred, and then QualityError is raised if there are any.
+    """
+    files.require_folder(spark, gold_folder)
+    stored = (gold_table(gold_folder, v).read(spark) for v in (GOAL_GAPS, RANKING, STATE_TREND))
+    findings = offending_rows(*stored)
+    if strict:
+        findings = pin(findings)
+        list_findings(findings)
+        if counts := sorted(findings.groupBy("check_name").count().collect()):
+            raise QualityError(", ".join(f"{n_rows} rows break {name}" for name, n_rows in counts))
+    return findings

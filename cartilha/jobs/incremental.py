@@ -27,11 +27,11 @@ def fill_inbox(rows: DataFrame, received_at: str, inbox_folder: str) -> list[Arr
 
 
 class Bookmark:
-    """The lasting record of finished batches: one marker file each."""
+    """The lasting record of a source's finished batches: one marker file each."""
 
-    def __init__(self, spark: SparkSession, silver_folder: str, entity: Entity) -> None:
+    def __init__(self, spark: SparkSession, folder: str, source: str) -> None:
         self._spark = spark
-        self._folder = f"{silver_folder}/bookmarks/{entity.name}"
+        self._folder = f"{folder}/bookmarks/{source}"
 
     def finished(self) -> set[str]:
         """The names of the recorded batches."""
@@ -54,7 +54,7 @@ def route_new_batches(
     A batch's passing rows replace the years they hold. It is recorded only after both its writes,
     and both replace rather than append, so a batch that was stopped midway is simply redone.
     """
-    bookmark = Bookmark(spark, silver_folder, entity)
+    bookmark = Bookmark(spark, silver_folder, entity.name)
     finished = bookmark.finished()
     rows_pass = rows_quarantine = 0
     for batch in [batch for batch in batches if batch.label not in finished]:

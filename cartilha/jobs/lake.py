@@ -1,16 +1,20 @@
-"""The lake as a whole: its folder layout, the full batch run and proofs of idempotence."""
+"""The lake as a whole: its folder layout, full and bookmarked runs, and proofs of idempotence."""
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cartilha.entities import ENTITIES, Entity
 from cartilha.jobs import bronze, gold, silver
+from cartilha.jobs.incremental import Bookmark
 from cartilha.operators.frames import local_frame, union_all
 from cartilha.operators.snapshot import compare_snapshots, snapshot
 from cartilha.run import Run
 from cartilha.scratch import pin
+from cartilha.sources import files
+from cartilha.sources.deliveries import list_deliveries
 from cartilha.sources.table import Table
 
 LAYERS = ("bronze", "silver", "gold")
@@ -53,17 +57,21 @@ class Lake:
             "gold": [gold.gold_table(self.gold, view) for view in gold.VIEWS],
         }[layer]
 
+    def name_of(self, table: Table) -> str:
+        """A table's path within the lake."""
+        return table.path.removeprefix(f"{self.root}/")
+
     def snapshot(self, spark: SparkSession, layer: str) -> DataFrame:
         """Row count and fingerprint of every stored partition, named by its path in the lake."""
         return union_all(
-            snapshot(table.read(spark), table.partition_by, table.path[len(self.root) + 1 :])
+            snapshot(table.read(spark), table.partition_by, self.name_of(table))
             for table in self.tables(layer)
         )
 
 
 @dataclass(frozen=True)
 class LakeRun:
-    """What each layer of a full run did, and the registered gold tables by view name."""
+    """What each layer of a run did, and the registered gold tables by view name."""
 
     ingested: list[bronze.Ingested]
     routed: list[silver.Routed]
@@ -71,14 +79,19 @@ class LakeRun:
     tables: dict[str, DataFrame]
 
     def summary(self, spark: SparkSession) -> DataFrame:
-        """Per layer and table, the rows that the run wrote and those it rejected or quarantined."""
+        """Per layer and table, the rows that the run wrote and those that it held back.
+
+        Bronze holds back rejected and skipped entities, and silver the quarantined rows. So in both
+        layers the two figures add up to the rows that came in.
+        """
 
-        def delivered(entity: Entity, status: str) -> int:
+        def delivered(entity: Entity, *statuses: str) -> int:
             lines = [line for line in self.ingested if line.entity == entity.name]
-            return sum(line.rows_read for line in lines if line.status == status)
+            return sum(line.rows_delivered for line in lines if line.status in statuses)
 
+        held_back = (bronze.REJECTED, bronze.SKIPPED)
         lines = [
-            ("bronze", e.name, delivered(e, bronze.WRITTEN), delivered(e, bronze.REJECTED))
+            ("bronze", e.name, delivered(e, bronze.WRITTEN), delivered(e, *held_back))
             for e in ENTITIES
         ]
         lines += [("silver", r.entity, r.rows_pass, r.rows_quarantine) for r in self.routed]
@@ -107,6 +120,46 @@ def run_lake(
     return LakeRun(ingested, routed, view_rows, gold.register_views(spark, lake.gold, database))
 
 
+def update_lake(
+    spark: SparkSession,
+    raw_folder: str,
+    lake_folder: str,
+    run: Run,
+    database: str,
+    state_codes: DataFrame | None = None,
+    file_patterns: Mapping[str, str] | None = None,
+) -> LakeRun:
+    """Like `run_lake`, but only for dated deliveries up to the run's time that no run has finished.
+
+    Only the years that they bring are rewritten, in the entities that they bring and the views that
+    read those; a year that is left without rows is emptied. Passed silver and gold thus equal a
+    fresh build. Rows that fail silver go to the quarantine of their delivery.
+
+    Deliveries, also rejected ones, are bookmarked only after the last write. Every write replaces
+    whole partitions, so a run that was stopped is simply redone by the next.
+    """
+    files.require_folder(spark, raw_folder)
+    lake, bookmark = Lake(lake_folder), Bookmark(spark, lake_folder, "deliveries")
+    finished = bookmark.finished()
+    arrived = [found for found in list_deliveries(spark, raw_folder) if found.time <= run.time]
+    new = [delivery for delivery in arrived if delivery.label not in finished]
+
+    ingested, routed, revised = [], [], defaultdict(set)
+    for delivery in new:
+        its_run = replace(run, time=delivery.time)
+        lines = bronze.ingest(spark, delivery.folder, lake.bronze, its_run, ENTITIES, file_patterns)
+        years = {line.entity: line.years for line in lines}
+        routed += silver.rebuild_years(spark, lake.bronze, lake.silver, run, years, delivery.label)
+        ingested += lines
+        for entity, own in years.items():
+            revised[entity] |= own
+    view_rows = gold.rebuild_years(spark, lake.silver, lake.gold, run, revised, state_codes)
+    tables = gold.register_views(spark, lake.gold, database)
+    for delivery in new:
+        bookmark.record(delivery.label, run)
+    return LakeRun(ingested, silver.add_up(routed), view_rows, tables)
+
+
 def prove_idempotent(
     spark: SparkSession, lake: Lake, layer: str, job: Callable[[Run], object], run: Run
 ) -> DataFrame:

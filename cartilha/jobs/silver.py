@@ -1,7 +1,7 @@
 """Bronze to silver: standardise rows, apply the rules, and store each as passed or quarantined."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +44,16 @@ class Routed:
         return self.rows_pass + self.rows_quarantine
 
 
+def add_up(parts: Sequence[Routed]) -> list[Routed]:
+    """The totals per entity of several routings."""
+    totals: dict[str, Routed] = {}
+    for part in parts:
+        so_far = totals.get(part.entity, Routed(part.entity, 0, 0))
+        sums = so_far.rows_pass + part.rows_pass, so_far.rows_quarantine + part.rows_quarantine
+        totals[part.entity] = Routed(part.entity, *sums)
+    return list(totals.values())
+
+
 def _silver_schema(entity: Entity) -> Schema:
     labels = [NETWORK_LABEL] if entity.coded_network else []
     flags = [rule.flag for rule in entity.rules]
@@ -103,11 +113,17 @@ def split(rows: DataFrame, entity: Entity, run: Run) -> tuple[DataFrame, DataFra
 
 
 def route(
-    rows: DataFrame, entity: Entity, silver_folder: str, run: Run, batch: str | None = None
+    rows: DataFrame,
+    entity: Entity,
+    silver_folder: str,
+    run: Run,
+    batch: str | None = None,
+    years: Collection[int] = (),
 ) -> Routed:
     """Store bronze rows: passing ones replace their years, failing ones the run date's quarantine.
 
     If the rows are a named `batch`, the failing ones replace that batch's quarantine instead.
+    Of the given `years`, those without a passing row lose their old passed rows as well.
     Each side scans the columnar input itself, which is cheaper at scale than caching all of it.
     """
     passing, failing = split(rows, entity, run)
@@ -115,7 +131,7 @@ def route(
     counts = run_concurrently(
         rows.sparkSession,
         [
-            lambda: pass_table(silver_folder, entity).replace_partitions(passing),
+            lambda: pass_table(silver_folder, entity).rebuild_partitions(passing, years),
             lambda: quarantine.replace_partition(failing, batch or run.day),
         ],
     )
@@ -148,3 +164,20 @@ def run_silver(
         return route(history, entity, silver_folder, run)
 
     return map_concurrently(spark, route_history, entities)
+
+
+def rebuild_years(
+    spark: SparkSession,
+    bronze_folder: str,
+    silver_folder: str,
+    run: Run,
+    years: Mapping[str, Collection[int]],
+    batch: str,
+) -> list[Routed]:
+    """Route only some `years` of bronze, given by entity name, as one named `batch`."""
+
+    def route_years(entity: Entity) -> Routed:
+        rows = bronze_table(bronze_folder, entity).read_partitions(spark, years[entity.name])
+        return route(rows, entity, silver_folder, run, batch, years[entity.name])
+
+    return map_concurrently(spark, route_years, [e for e in ENTITIES if years.get(e.name)])

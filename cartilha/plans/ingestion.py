@@ -1,21 +1,23 @@
 """From the archive of CSV deliveries into the lake."""
 
 from collections.abc import Sequence
-from dataclasses import astuple
+from operator import attrgetter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartilha.analysis.reports import goal_status_report
+from cartilha.domain import REACHED, YEAR
 from cartilha.entities import ENTITIES, MUNICIPAL_GOALS, MUNICIPAL_RESULTS, Entity
 from cartilha.jobs import bronze, gold
-from cartilha.jobs.lake import LakeRun, prove_idempotent, run_lake
+from cartilha.jobs.lake import LAYERS, Lake, LakeRun, prove_idempotent, run_lake, update_lake
 from cartilha.operators.frames import local_frame, union_all
 from cartilha.plans.staging import fresh_database, fresh_lake
 from cartilha.run import Run
-from cartilha.scratch import scratch_folder
+from cartilha.scratch import pin, scratch_folder
 from cartilha.sources.dataset import Dataset
 from cartilha.sources.deliveries import list_deliveries, read_delivered, restore_deliveries
+from cartilha.sources.table import Table
 
 _SUMMARY_SCHEMA = {
     "delivered_at": "timestamp",
@@ -39,6 +41,24 @@ def _run_all_layers(data: Dataset) -> LakeRun:
     return run_lake(spark, _raw_folder(data), lake.root, Run("lake"), database, data.state_codes())
 
 
+def _stored_years(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Per year partition of a lake: its rows, those that reached their goal, and one of its files."""
+
+    def rows_of(table: Table) -> DataFrame:
+        status = next((name for name in table.schema if name.startswith("status_meta")), None)
+        reached = F.col(status).eqNullSafe(REACHED) if status else F.lit(None)
+        return table.read(spark).select(
+            F.concat(F.lit(f"{lake.name_of(table)}/{YEAR}="), YEAR).alias("particao"),
+            reached.cast("int").alias("reached"),
+            F.input_file_name().alias("file"),
+        )
+
+    tables = [t for layer in LAYERS for t in lake.tables(layer) if t.partition_by == (YEAR,)]
+    partitions = union_all(map(rows_of, tables)).groupBy("particao")
+    counts = [F.count("*").alias("n_rows"), F.sum("reached").alias("n_reached")]
+    return partitions.agg(*counts, F.min("file").alias("file"))
+
+
 def typed_goal_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of every delivered file of municipal goals, typed but unchecked."""
     raw_folder = _raw_folder(Dataset(spark, data_dir), [MUNICIPAL_GOALS])
@@ -54,7 +74,7 @@ def ingestion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all deliveries, and say which entities were written, rejected or skipped."""
     raw_folder = _raw_folder(Dataset(spark, data_dir))
     summary = bronze.run_bronze(spark, raw_folder, fresh_lake(spark).bronze, Run("bronze"))
-    return local_frame(spark, map(astuple, summary), _SUMMARY_SCHEMA)
+    return local_frame(spark, map(attrgetter(*_SUMMARY_SCHEMA), summary), _SUMMARY_SCHEMA)
 
 
 def municipal_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +104,21 @@ def goal_status_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame
 def layer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all layers from the deliveries on, and count the rows each wrote and held back."""
     return _run_all_layers(Dataset(spark, data_dir)).summary(spark)
+
+
+def bookmarked_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update a lake after each delivery and once more, and list its partitions after every run.
+
+    A partition was `rewritten` if it has other files than after the run before.
+    """
+    data, lake = Dataset(spark, data_dir), fresh_lake(spark)
+    raw_folder, database, codes = _raw_folder(data), fresh_database(spark, lake), data.state_codes()
+    delivered = data.csv_lines().select("delivered_at").distinct().toArrow().column(0)
+    runs = [Run("lake", time) for time in sorted(delivered.to_pylist())]
+    reports = []
+    for run_no, run in enumerate([*runs, runs[-1].later() if runs else Run("lake")], start=1):
+        update_lake(spark, raw_folder, lake.root, run, database, codes)
+        reports.append(pin(_stored_years(spark, lake).select(F.lit(run_no).alias("run_no"), "*")))
+    file_before = F.lag("file").over(Window.partitionBy("particao").orderBy("run_no"))
+    rewritten = ~F.col("file").eqNullSafe(file_before)
+    return union_all(reports).withColumn("rewritten", rewritten).drop("file")

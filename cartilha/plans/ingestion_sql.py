@@ -1,10 +1,11 @@
 """What the plans in `ingestion` return, in DuckDB SQL."""
 
 from cartilha.plans.cleansing_sql import ROUTING_SUMMARY
-from cartilha.plans.reporting_sql import VIEW_SIZES, goal_gaps, goal_status_report
+from cartilha.plans.reporting_sql import VIEW_SIZES, VIEWS, goal_gaps, goal_status_report
 from cartilha.plans.shared_sql import (
     CHECKS,
     COLUMNS,
+    PASSES,
     RECORD_HASH,
     VIOLATIONS,
     csv_rows,
@@ -40,17 +41,24 @@ FROM (
 )"""
 
 
-def _stored(table: str) -> str:
+def _accepted(table: str) -> str:
     return f"""(
         SELECT * FROM {csv_rows(table)}
         WHERE delivered_at IN (
             SELECT delivered_at FROM ({INGESTION_SUMMARY})
             WHERE entity = '{table}' AND status = 'WRITTEN'
         )
-        QUALIFY delivered_at = max(delivered_at) OVER (PARTITION BY ano)
     )"""
 
 
+def _last_issues(rows: str) -> str:
+    return f"(FROM {rows} QUALIFY delivered_at = max(delivered_at) OVER (PARTITION BY ano))"
+
+
+def _stored(table: str) -> str:
+    return _last_issues(_accepted(table))
+
+
 TYPED_GOAL_FILES = f"SELECT * FROM {csv_rows('meta_municipio')}"
 
 MUNICIPAL_HISTORY = f"""
@@ -75,8 +83,43 @@ LAYER_SUMMARY = f"""
 WITH {listed(f"{table} AS MATERIALIZED {_stored(table)}" for table in COLUMNS)}
 SELECT 'bronze' AS layer, entity AS table_name,
        coalesce(sum(rows_read) FILTER (status = 'WRITTEN'), 0)::BIGINT AS rows_written,
-       coalesce(sum(rows_read) FILTER (status = 'REJECTED'), 0)::BIGINT AS rows_held_back
-FROM (SELECT unnest({list(COLUMNS)}) AS entity) LEFT JOIN ({INGESTION_SUMMARY}) USING (entity)
-GROUP BY entity
+       delivered - rows_written AS rows_held_back
+FROM ({union(f"SELECT '{t}' AS entity, count(*) AS delivered FROM {csv_rows(t)}" for t in COLUMNS)})
+LEFT JOIN ({INGESTION_SUMMARY}) USING (entity)
+GROUP BY entity, delivered
 UNION ALL SELECT 'silver', entity, rows_pass, rows_quarantine FROM ({ROUTING_SUMMARY})
 UNION ALL SELECT 'gold', visao, linhas, 0 FROM ({VIEW_SIZES})"""
+
+# The entities that each gold view reads, and the column that says whether a goal was reached.
+_VIEW_INPUTS = {
+    "alfabetizacao_por_municipio": (["indicador_municipio", "meta_municipio"], "status_meta_2025"),
+    "evolucao_temporal": (["indicador_uf"], None),
+    "ranking_municipios": (["indicador_municipio"], None),
+    "comparacao_metas_nacionais": (["indicador_uf", "meta_brasil", "meta_uf"], "status_meta"),
+}
+
+
+def partitions_after(run_no: int) -> str:
+    """The year partitions of a lake that is built afresh from the first `run_no` deliveries."""
+
+    def years(folder: str, rows: str, inputs: list[str], status: str | None = None) -> str:
+        reached = f"count(*) FILTER ({status} = 'ATINGIU')" if status else "NULL::BIGINT"
+        revised = union(f"SELECT ano FROM {table} WHERE turn = {run_no}" for table in inputs)
+        return f"""
+            SELECT {run_no} AS run_no, '{folder}/ano=' || ano AS particao, count(*) AS n_rows,
+                   {reached} AS n_reached, ano IN ({revised}) AS rewritten
+            FROM {rows} GROUP BY ano"""
+
+    so_far = "{} JOIN turns USING (delivered_at) WHERE turn <= " + str(run_no)
+    bronze = (f"{t} AS MATERIALIZED {_last_issues(so_far.format(_accepted(t)))}" for t in COLUMNS)
+    partitions = [
+        *(years(f"bronze/{table}", table, [table]) for table in COLUMNS),
+        *(years(f"sot/pass/{t}", f"{t} WHERE {PASSES[t]}", [t]) for t in COLUMNS),
+        *(years(f"gold/{name}", f"({view})", *_VIEW_INPUTS[name]) for name, view in VIEWS.items()),
+    ]
+    return f"""
+        WITH turns AS (
+            SELECT delivered_at, row_number() OVER (ORDER BY delivered_at) AS turn
+            FROM csv_lines GROUP BY delivered_at
+        ), {listed(bronze)}
+        {union(partitions)}"""

@@ -68,7 +68,7 @@ LEFT JOIN (
 ) USING (ano)
 LEFT JOIN (SELECT ano, sigla_uf, {_GOAL_2025} AS own FROM meta_uf) USING (ano, sigla_uf)"""
 
-_VIEWS = {
+VIEWS = {
     "alfabetizacao_por_municipio": GOAL_GAPS,
     "evolucao_temporal": STATE_TREND,
     "ranking_municipios": MUNICIPAL_RANKING,
@@ -77,7 +77,7 @@ _VIEWS = {
 
 GOLD_PARTITION_SIZES = union(
     f"SELECT '{name}' AS view_name, ano, count(*) AS n_rows FROM ({view}) GROUP BY ano"
-    for name, view in _VIEWS.items()
+    for name, view in VIEWS.items()
 )
 
 GOLD_PARTITIONS = f"""
@@ -85,7 +85,7 @@ SELECT 'gold/' || view_name || '/ano=' || ano AS particao, n_rows AS n_linhas
 FROM ({GOLD_PARTITION_SIZES})"""
 
 VIEW_SIZES = union(
-    f"SELECT '{name}' AS visao, count(*) AS linhas FROM ({view})" for name, view in _VIEWS.items()
+    f"SELECT '{name}' AS visao, count(*) AS linhas FROM ({view})" for name, view in VIEWS.items()
 )
 
 DUPLICATE_GAP_KEYS = f"""

@@ -8,7 +8,7 @@ import pytest
 from cartilha import entities
 from cartilha.analysis import reports
 from cartilha.jobs import balance, bronze, gold, silver
-from cartilha.jobs.lake import LAYERS, Lake, prove_idempotent, run_lake
+from cartilha.jobs.lake import LAYERS, Lake, prove_idempotent, run_lake, update_lake
 from cartilha.operators.frames import union_all
 from cartilha.operators.snapshot import SnapshotMismatch
 from cartilha.run import Run
@@ -25,6 +25,7 @@ from tests.support import (
     physical_plan,
     result,
     rows_of,
+    stop,
 )
 
 RUN = Run("lake", NOON)
@@ -83,6 +84,52 @@ def test_a_run_stopped_within_each_layer_ends_with_the_same_lake(
     assert content(spark, Lake(str(tmp_path))) == content(spark, lake)
 
 
+def test_the_summary_accounts_for_every_row_of_a_delivery_rejected_midway(spark, tmp_path):
+    raw = deliver(tmp_path / "raw", entities.MUNICIPAL_RESULTS, result(), result(ano=2019))
+    deliver(tmp_path / "raw", entities.STATE_RESULTS, *[result(sigla_uf=None)] * 3)
+    deliver(tmp_path / "raw", entities.MUNICIPAL_GOALS, *[result()] * 4)
+    summary = run_lake(spark, raw, str(tmp_path / "lake"), RUN, unique_name("test")).summary(spark)
+    assert rows_of(summary.where("rows_written + rows_held_back > 0")) == [
+        ("bronze", "indicador_municipio", 2, 0),
+        ("bronze", "indicador_uf", 0, 3),
+        ("bronze", "meta_municipio", 0, 4),
+        ("gold", "alfabetizacao_por_municipio", 1, 0),
+        ("gold", "ranking_municipios", 1, 0),
+        ("silver", "indicador_municipio", 1, 1),
+    ]
+
+
+def test_an_update_takes_only_new_deliveries_and_ends_like_a_fresh_build(
+    spark, tmp_path, monkeypatch
+):
+    raw, database = tmp_path / "raw", unique_name("test")
+    kept, fresh = Lake(str(tmp_path / "kept")), Lake(str(tmp_path / "fresh"))
+    first = Path(deliver_all_entities(raw / "delivery=20260101_080000_000000"))
+    update_lake(spark, str(raw), kept.root, RUN, database)
+
+    # The new delivery brings a new year, and leaves 2023 without a single passing row.
+    reissued = [result(ano=2023, id_municipio="35"), result(ano=2025)]
+    deliver(raw / "delivery=20260202_080000_000000", entities.MUNICIPAL_RESULTS, *reissued)
+    run_lake(spark, str(raw), fresh.root, RUN, unique_name("test"))
+    deliver(first, entities.MUNICIPAL_RESULTS, result(taxa_alfabetizacao=0.0))
+    deliver(raw / "delivery=20990101_080000_000000", entities.MUNICIPAL_RESULTS, result())
+    old_files = data_files(kept.root)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(gold, "store_view", stop)
+        update_lake(spark, str(raw), kept.root, RUN.later(), database)
+    done = update_lake(spark, str(raw), kept.root, RUN.later(), database)
+
+    def passed(lake):
+        return [partition for partition in content(spark, lake) if "quarentena" not in partition[0]]
+
+    assert passed(kept) == passed(fresh)
+    changed = {path.parent.name for path in old_files ^ data_files(kept.root)}
+    assert changed == {"ano=2023", "ano=2025", "batch=20260202_080000_000000"}
+    assert rows_of(done.tables[gold.RANKING.name].groupBy("ano").count()) == [(2024, 3), (2025, 1)]
+    assert silver.batch_quarantine(kept.silver, entities.MUNICIPAL_RESULTS).read(spark).count() == 2
+    assert not update_lake(spark, str(raw), kept.root, RUN.later(), database).ingested
+
+
 def test_a_job_that_appends_fails_the_proof(spark, lake, tmp_path):
     rows = gold.gold_table(lake.gold, gold.STATE_TREND).read(spark)
     other = Lake(str(tmp_path))

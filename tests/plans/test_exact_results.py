@@ -22,7 +22,8 @@ from cartilha.plans import (
     streams,
     streams_sql,
 )
-from tests.support import assert_matches_sql
+from cartilha.plans.shared_sql import union
+from tests.support import assert_matches_sql, run_sql
 
 AREAS = {
     ingestion: ingestion_sql,
@@ -65,6 +66,13 @@ def test_a_rerun_leaves_every_partition_unchanged(outcome, data_dir, partitions)
     assert all(outcome["idempotente"].to_pylist())
 
 
+@pytest.mark.parametrize("plan", [ingestion.bookmarked_runs])
+def test_every_bookmarked_run_ends_like_a_fresh_build(outcome, data_dir):
+    _, [(n_deliveries,)] = run_sql(data_dir, "SELECT count(DISTINCT delivered_at) FROM csv_lines")
+    builds = map(ingestion_sql.partitions_after, range(1, n_deliveries + 2))
+    assert_matches_sql(outcome, data_dir, union(builds))
+
+
 @pytest.mark.parametrize("plan", [maintenance.history_snapshot])
 def test_the_snapshot_has_a_fingerprint_for_every_partition(outcome, data_dir):
     sizes = outcome.drop_columns("hash_negocio")

@@ -70,6 +70,12 @@ def test_a_rejected_delivery_gives_exit_code_1(cartilha, tmp_path):
     assert [cartilha(command + name) for name in ("good.csv", "bad.csv", "none.csv")] == [0, 1, 1]
 
 
+def test_a_bookmarked_run_reports_a_rejection_only_once(cartilha, tmp_path):
+    deliver(tmp_path / "raw/delivery=20260101_080000_000000", MUNICIPAL_RESULTS, result(ano=None))
+    folders = f"--raw {tmp_path}/raw --lake {tmp_path}/lake --database {unique_name('test')}"
+    assert [cartilha(f"run --bookmark {folders} --run-time 2026-01-02") for _ in range(2)] == [1, 0]
+
+
 def test_gold_can_be_validated_reported_and_queried(answer, lake):
     assert answer(f"validate --gold {lake}/gold")["passed"] == [True] * 9
     reports = {name: answer(f"report {name} --gold {lake}/gold") for name in REPORTS}
@@ -103,7 +109,7 @@ def test_published_revisions_reach_the_stream_report(cartilha, answer, revisions
     cartilha(f"publish --revisions {revisions} --destination {log}")
     cartilha(f"stream land --source {log} --output {landed} --progress {tmp_path}/progress")
     cartilha(f"compact --landed {landed} --output {tmp_path}/compacted")
-    report = answer(f"stream-report --landed {tmp_path}/compacted")
+    report = answer(f"stream-report --landed {landed} --compacted {tmp_path}/compacted")
     assert report == {"risco_alfabetizacao": ["CRITICO"], "eventos": [1], "taxa_media": [40.0]}
 
 
