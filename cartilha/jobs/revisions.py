@@ -1,8 +1,8 @@
 """Applying batches of revised municipal results: by whole years, or merged by key."""
 
 import logging
-from collections.abc import Iterator
-from datetime import datetime, timedelta, timezone
+from collections.abc import Callable, Iterator
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +11,14 @@ from cartilha.domain import NETWORK_LABEL, RATE, RECEIVED_AT, REVISION_ID, SCORE
 from cartilha.entities import MUNICIPAL_RESULTS, REVISIONS
 from cartilha.jobs import silver
 from cartilha.jobs.bronze import with_lineage
-from cartilha.jobs.incremental import Bookmark
+from cartilha.jobs.incremental import Bookmark, fill_inbox
 from cartilha.operators.versions import latest_per_key
 from cartilha.run import Run
+from cartilha.scratch import cached, scratch_folder
 from cartilha.session import run_concurrently
-from cartilha.sources.deliveries import time_label
+from cartilha.sources.deliveries import arrival_label
 from cartilha.sources.merge import merge_into
+from cartilha.sources.parquet import read_parquet
 from cartilha.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -26,15 +28,12 @@ IN_HISTORY = "_in_history"
 # Which of two rows with one key stands: any revision beats the history, a later one an earlier.
 _PRECEDENCE = (RECEIVED_AT, REVISION_ID, RATE, SCORE)
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-
 
 def batches(revisions: DataFrame) -> Iterator[tuple[datetime, DataFrame]]:
-    """The arrival time and the rows of each batch, oldest first. Only the times are collected."""
-    micros = F.unix_micros(RECEIVED_AT)
-    for (arrival,) in sorted(revisions.select(micros).distinct().collect()):
-        rows = revisions.where(F.col(RECEIVED_AT) == F.timestamp_micros(F.lit(arrival)))
-        yield _EPOCH + timedelta(microseconds=arrival), rows
+    """The arrival time and the rows of each batch, oldest first. One scan files them by batch."""
+    spark, schema = revisions.sparkSession, dict(revisions.dtypes)
+    for batch in fill_inbox(revisions, RECEIVED_AT, scratch_folder(spark, "batches")):
+        yield batch.time, read_parquet(spark, batch.folder, schema)
 
 
 def as_revision(history: DataFrame) -> DataFrame:
@@ -63,39 +62,46 @@ def current_table(silver_folder: str) -> Table:
     return Table(f"{silver_folder}/current/{MUNICIPAL_RESULTS.name}", schema)
 
 
-def merge_batch(rows: DataFrame, name: str, silver_folder: str, run: Run) -> None:
-    """Merge a batch's valid rows into the current table by key, and quarantine the others.
-
-    Nothing is deleted, so a partial batch leaves the rest of its year in place. Neither repeating
-    a batch nor the order of batches changes the outcome. The history is merged like any other
-    batch, through `as_revision`. `name` identifies the batch in the quarantine.
-    """
-    tagged = with_lineage(rows, REVISIONS, run, F.lit(name))
-    passing, failing = silver.split(tagged, REVISIONS, run)
-    updates = passing.withColumn(IN_HISTORY, F.isnull(REVISION_ID))
-    quarantine = silver.batch_quarantine(silver_folder, REVISIONS)
-    _, n_quarantined = run_concurrently(
-        rows.sparkSession,
-        [
-            lambda: merge_into(current_table(silver_folder), updates, _one_per_key),
-            lambda: quarantine.replace_partition(failing, name),
-        ],
-    )
-    log.info("merged batch %s: quarantine=%d", name, n_quarantined)
-
-
 def merge_revisions(
     history: DataFrame, revisions: DataFrame, silver_folder: str, run: Run
 ) -> Table:
-    """Merge the history and then each batch into the current table, unless an earlier run did."""
-    bookmark = Bookmark(history.sparkSession, silver_folder, REVISIONS)
-    finished = bookmark.finished()
-    revised = {time_label(received_at): rows for received_at, rows in batches(revisions)}
-    for name, rows in {"history": as_revision(history), **revised}.items():
-        if name not in finished:
-            merge_batch(rows, name, silver_folder, run)
+    """Merge by key into the current table whatever no earlier run has, and quarantine invalid rows.
+
+    `history` are bronze rows. A new delivery among them replaces what earlier ones said about its
+    years, as it did in bronze, while revised rows stand. A revision batch deletes nothing, so a
+    partial one leaves the rest of its year in place. Neither repeating batches nor their order
+    changes the outcome, so all new ones are read once and merged together.
+    """
+    bookmark = Bookmark(history.sparkSession, silver_folder, REVISIONS.name)
+    is_new = ~F.col(silver.BATCH).isin(bookmark.finished())
+    delivery = F.concat(F.lit("history_"), "_ingestion_timestamp")
+    delivered = as_revision(history).withColumn(silver.BATCH, delivery).where(is_new)
+    revised = revisions.withColumn(silver.BATCH, arrival_label(RECEIVED_AT)).where(is_new)
+    current = current_table(silver_folder)
+
+    def merge(rows: DataFrame, **options: Callable[[DataFrame], DataFrame]) -> None:
+        names = sorted(name for (name,) in rows.select(silver.BATCH).distinct().collect())
+        if not names:
+            return
+        tagged = with_lineage(rows, REVISIONS, run, F.col(silver.BATCH))
+        passing, failing = silver.split(tagged, REVISIONS, run)
+        updates = passing.withColumn(IN_HISTORY, F.isnull(REVISION_ID))
+        quarantine = silver.batch_quarantine(silver_folder, REVISIONS)
+        _, n_quarantined = run_concurrently(
+            rows.sparkSession,
+            [
+                lambda: merge_into(current, updates, _one_per_key, **options),
+                lambda: quarantine.replace_partitions(quarantine.gather(failing)),
+            ],
+        )
+        for name in names:
             bookmark.record(name, run)
-    return current_table(silver_folder)
+        log.info("merged %s: quarantine=%d", ", ".join(names), n_quarantined)
+
+    merge(delivered, still_valid=_only_revised)
+    with cached(revised):
+        merge(revised)
+    return current
 
 
 def with_action(current: DataFrame) -> DataFrame:
@@ -106,3 +112,7 @@ def with_action(current: DataFrame) -> DataFrame:
 
 def _one_per_key(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, REVISIONS.key, _PRECEDENCE, **{IN_HISTORY: F.bool_or(IN_HISTORY)})
+
+
+def _only_revised(stored: DataFrame) -> DataFrame:
+    return stored.where(F.col(REVISION_ID).isNotNull()).withColumn(IN_HISTORY, F.lit(False))

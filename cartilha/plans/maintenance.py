@@ -16,6 +16,7 @@ from cartilha.plans.staging import (
     fresh_lake,
     lake_with_bronze,
     lake_with_gold,
+    tagged,
     trusted,
 )
 from cartilha.run import Run
@@ -46,8 +47,8 @@ def quarantine_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine = silver.quarantine_table(fresh_lake(spark).silver, REVISIONS)
     for received_at, rows in revisions.batches(Dataset(spark, data_dir).rows(REVISIONS)):
         run = Run("silver", received_at)
-        tagged = bronze.with_lineage(rows, REVISIONS, run, F.lit(run.stamp))
-        _, failing = silver.split(tagged, REVISIONS, run)
+        traced = bronze.with_lineage(rows, REVISIONS, run, F.lit(run.stamp))
+        _, failing = silver.split(traced, REVISIONS, run)
         quarantine.replace_partition(failing, run.day)
     return quarantine.read(spark).select(
         REVISION_ID, silver.RUN_DAY, YEAR, MUNICIPALITY, silver.REASON, silver.QUARANTINED_AT
@@ -113,9 +114,9 @@ def discovered_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The municipal results, one row per key, after merging every batch into the history."""
-    data, lake = Dataset(spark, data_dir), fresh_lake(spark)
-    history, revised = (data.rows(entity, spread=True) for entity in (MUNICIPAL_RESULTS, REVISIONS))
-    current = revisions.merge_revisions(history, revised, lake.silver, Run("merge")).read(spark)
+    data, lake, run = Dataset(spark, data_dir), fresh_lake(spark), Run("merge")
+    history, revised = tagged(data, MUNICIPAL_RESULTS, run), data.rows(REVISIONS, spread=True)
+    current = revisions.merge_revisions(history, revised, lake.silver, run).read(spark)
     return revisions.with_action(current).select(*REVISIONS.key, RATE, SCORE, REVISION_ID, "action")
 
 

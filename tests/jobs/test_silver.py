@@ -1,3 +1,4 @@
+import shutil
 from datetime import timedelta
 
 import pytest
@@ -10,8 +11,10 @@ from cartilha.run import Run
 from tests.support import (
     NOON,
     Stopped,
+    counting_reads,
     frame,
     make_unreadable,
+    rated,
     result,
     results,
     rows_of,
@@ -28,8 +31,8 @@ def folder(tmp_path):
     return str(tmp_path / "sot")
 
 
-def tagged(spark, *records):
-    return with_lineage(results(spark, *records), MUNICIPAL_RESULTS, RUN, F.lit("a.csv"))
+def tagged(spark, *records, run=RUN):
+    return with_lineage(results(spark, *records), MUNICIPAL_RESULTS, run, F.lit("a.csv"))
 
 
 def passed(spark, folder):
@@ -98,7 +101,7 @@ def test_a_batch_stopped_before_its_bookmark_is_redone_once(spark, tmp_path, fol
 
 
 def test_a_partial_batch_is_merged_by_key_and_twice_changes_nothing(spark, folder):
-    history = results(spark, result(), result(rede="2"), result(serie=None))
+    history = tagged(spark, result(), result(rede="2"), result(serie=None))
     batch = revised(
         spark,
         [
@@ -116,7 +119,33 @@ def test_a_partial_batch_is_merged_by_key_and_twice_changes_nothing(spark, folde
         (None, "3", 10.0, "UPDATED"),
     ]
     assert rows_of(revisions.with_action(current.read(spark)), *columns) == expected
-    revisions.merge_batch(batch, "20270104_120000_000000", folder, RUN.later())
+    shutil.rmtree(f"{folder}/bookmarks")
+    revisions.merge_revisions(history, batch, folder, RUN.later())
     assert rows_of(revisions.with_action(current.read(spark)), *columns) == expected
     invalid = silver.batch_quarantine(folder, REVISIONS).read(spark)
     assert values_of(invalid, "taxa_alfabetizacao") == [101.0]
+
+
+def test_all_new_batches_are_merged_from_one_scan(spark, folder):
+    batches = revised(spark, [rated(10.0), rated(-1.0)], [rated(30.0)], [rated(20.0), rated(-2.0)])
+    counted, reads = counting_reads(batches)
+    current = revisions.merge_revisions(tagged(spark), counted, folder, RUN).read(spark)
+    assert reads.value == 5
+    assert values_of(current, "taxa_alfabetizacao") == [20.0]
+    invalid = silver.batch_quarantine(folder, REVISIONS).read(spark)
+    assert values_of(invalid, "batch") == ["20270104_120000_000000", "20270104_140000_000000"]
+
+
+def test_a_later_delivery_replaces_the_history_of_its_year_but_no_revision(spark, folder):
+    kept = tagged(spark, rated(50.0, 2023))
+    first = tagged(spark, rated(90.0), rated(90.0, rede="2"), rated(90.0, rede="0"))
+    second = tagged(spark, rated(40.0), rated(40.0, rede="5"), run=RUN.later(HOUR))
+    batch = revised(spark, [rated(1.0, rede="0"), rated(1.0, rede="5")])
+    for delivered in (first, second):
+        current = revisions.merge_revisions(kept.union(delivered), batch, folder, RUN).read(spark)
+    assert rows_of(revisions.with_action(current), "ano", "rede", "taxa_alfabetizacao", "action") == [
+        (2023, "3", 50.0, "KEPT"),
+        (2024, "0", 1.0, "INSERTED"),
+        (2024, "3", 40.0, "KEPT"),
+        (2024, "5", 1.0, "UPDATED"),
+    ]
