@@ -42,8 +42,10 @@ def total(rows: DataFrame, amount: Column) -> int:
 
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint a step in the shared folder, and let Spark free the shuffles that led to it."""
+    # A DataFrame takes this setting when it is made, so it touches no other query of the session.
     with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
-        return pin(rows)
+        step = rows.select("*")
+    return pin(step)
 
 
 def settle_numbered(rows: DataFrame, name: str) -> DataFrame:
