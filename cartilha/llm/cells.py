@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cartilha.llm.arrays import Ragged, chunks, runs
 from cartilha.llm.components import EDGES, connected_components, with_component
-from cartilha.llm.corpus import settle
+from cartilha.llm.corpus import join_summary, settle
 
 PART_ROWS = 256
 _PART_ELEMENTS = 1024 * 1024
@@ -62,7 +62,7 @@ class Similarity:
             yield pa.record_batch([known[moved], merged[moved]], ["node", "parent"])
 
     def _merge(self, sets: Ragged, components: np.ndarray, n_hosts: int) -> None:
-        """Hold each visitor against all hosts or, without visitors, each host against the earlier."""
+        """Hold each visitor against all hosts or, without any, each host against those before."""
         if not n_hosts:
             return
         index = self.index_of(sets.between(0, n_hosts), self.percent)
@@ -87,9 +87,10 @@ def similar_groups(
     `members` has distinct rows of `cell`, `node` and the `size` of the node's set, and `items` has
     each `node` once with its `item`. A task holds about `part_rows` items of a cell at a time.
     """
-    load = F.least(F.greatest(F.col("size") / _PART_ELEMENTS, F.lit(1 / part_rows)), F.lit(0.5))
-    cells = members.groupBy("cell").agg(F.ceil(F.sum(load)).alias("parts"), F.count("*").alias("n"))
-    placed = members.join(cells.where(F.col("n") > 1), "cell")
+    lightest, heaviest = F.lit(_PART_ELEMENTS // part_rows), F.lit(_PART_ELEMENTS // 2)
+    load = F.least(F.greatest("size", lightest), heaviest)
+    cells = members.groupBy("cell").agg(_parts(F.sum(load)).alias("parts"), F.count("*").alias("n"))
+    placed = join_summary(members, cells.where(F.col("n") > 1), ["cell"])
     placed = settle(placed.select("cell", "node", "parts", load.alias("load")))
 
     def links(tiles: DataFrame) -> DataFrame:
@@ -116,9 +117,9 @@ def _visits(split: DataFrame) -> DataFrame:
     loads = split.groupBy("cell", "component").agg(F.sum("load").alias("load"))
     divided = loads.groupBy("cell").agg(
         F.max_by("component", F.struct("load", "component")).alias("main"),
-        F.ceil(F.sum("load") - F.max("load")).alias("parties"),
+        _parts(F.sum("load") - F.max("load")).alias("parties"),
     )
-    members = settle(split.join(divided.where(F.col("parties") > 0), "cell"))
+    members = settle(join_summary(split, divided.where(F.col("parties") > 0), ["cell"]))
     hosts = members.withColumns(
         {"part": _own("parts"), "party": _every("parties"), "visitor": F.lit(False)}
     )
@@ -129,6 +130,10 @@ def _visits(split: DataFrame) -> DataFrame:
     return hosts.unionByName(visitors).select(tile, "node", "component", "visitor")
 
 
+def _parts(load: Column) -> Column:
+    return F.ceil(load / _PART_ELEMENTS)
+
+
 def _own(count: str, *deal: Column) -> Column:
     return F.pmod(F.xxhash64("cell", "node", *deal), count)
 

@@ -53,6 +53,18 @@ def settle_numbered(rows: DataFrame, name: str) -> DataFrame:
     return settle(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate by `keys`, in a shape that lets Spark split a hot key's rows.
+
+    Spark would reuse the aggregate's partitioning, and can't split a key in such a plan. Joining
+    on the keys' hash as well gives the summary a shuffle of its own.
+    """
+    left, right = (side.withColumn("key_hash", F.hash(*keys)) for side in (rows, summary))
+    return left.join(right, [*keys, "key_hash"], how).drop("key_hash")
+
+
 def attach(documents: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
     """Join findings with one row per identity to the documents, whatever their other columns.
 

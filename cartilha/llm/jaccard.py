@@ -27,6 +27,7 @@ from cartilha.llm.corpus import (
     annotate,
     attach,
     identity,
+    join_summary,
     settle,
     settle_numbered,
     total,
@@ -123,10 +124,11 @@ def _grouped(documents: DataFrame, shingling: _Shingling, part_rows: int) -> Dat
     groups = linked.groupBy("component").agg(
         F.min("first").alias("first"), F.sum("copies").alias("component_size")
     )
-    by_digest = linked.select("digest", "component").join(groups, "component").drop("component")
+    by_digest = join_summary(linked.select("digest", "component"), groups, ["component"])
+    grouped = candidates.join(by_digest.drop("component"), "digest")
     alone = measured.where(F.col("digest").isNull())
     alone = alone.withColumns({"first": itself, "component_size": F.lit(1).cast("long")})
-    return candidates.join(by_digest, "digest").unionByName(alone).drop("digest", "item")
+    return grouped.unionByName(alone).drop("digest", "item")
 
 
 def _shared_in_prefix(texts: DataFrame, shingling: _Shingling) -> DataFrame:
@@ -145,7 +147,7 @@ def _cells(nodes: DataFrame, percent: int) -> DataFrame:
     """The cells of each node, by its rarest shingles."""
     postings = nodes.select("node", F.size("item").alias("size"), F.explode("item").alias("token"))
     holders = postings.groupBy("token").agg(F.count("*").alias("n"), F.min("node").alias("cell"))
-    shared = postings.join(holders.where(F.col("n") > 1), "token")
+    shared = join_summary(postings, holders.where(F.col("n") > 1), ["token"])
     kinds = shared.groupBy("node", "size", "n", "cell").count()
     # Counted from the most common shingle, the rarest begin where the least overlap is complete.
     commonest_first = Window.partitionBy("node").orderBy(F.desc("n"), F.desc("cell"))

@@ -14,6 +14,7 @@ from cartilha.llm.corpus import (
     IDENTITY,
     attach,
     identity,
+    join_summary,
     settle,
     settle_numbered,
     valid_text,
@@ -63,7 +64,7 @@ def remove_repeated_lines(
     grouped = grouped.withColumns({name: F.coalesce(f"stand_in.{name}", name) for name in hashes})
     grouped = settle(grouped.select(*hashes, F.struct(*IDENTITY, "no").alias("at")))
     firsts = grouped.groupBy(*hashes).agg(F.min("at").alias("first"), F.count("*").alias("n"))
-    later = grouped.join(firsts.where(F.col("n") > 1), list(hashes))
+    later = join_summary(grouped, firsts.where(F.col("n") > 1), list(hashes))
     later = later.where(F.col("at") != F.col("first")).select("at.*")
     return _without_lines(documents, later.groupBy(*IDENTITY).agg(F.collect_set("no").alias("nos")))
 
@@ -76,15 +77,15 @@ def _stand_ins(
     banded = settle(shared_features(lines, minhash.band_keys, n_lines * minhash.bands))
     # Bands with the same first line form one cell, so near copies meet once, not once per band.
     leaders = banded.groupBy("feature").agg(F.min("owner").alias("cell"))
-    cells = settle(banded.join(leaders, "feature").select("cell", "owner").distinct())
+    cells = settle(join_summary(banded, leaders, ["feature"]).select("cell", "owner").distinct())
 
-    candidates = lines.join(cells.select("owner").distinct(), "owner", "left_semi")
+    candidates = join_summary(lines, cells.select("owner").distinct(), ["owner"], "left_semi")
     nodes = candidates.select("owner", "check", F.col("text").alias("item")).distinct()
     nodes = settle_numbered(nodes, "node")
     sizes = nodes.select("owner", "node", F.length("item").alias("size"))
     members = cells.join(sizes, "owner").drop("owner")
     parents = similar_groups(members, nodes, similarity, part_rows)
-    roots = nodes.select(F.col("node").alias("parent"), F.struct("owner", "check").alias("stand_in"))
+    roots = nodes.select("node", F.struct("owner", "check")).toDF("parent", "stand_in")
     return nodes.join(parents, "node").join(roots, "parent").select("owner", "check", "stand_in")
 
 

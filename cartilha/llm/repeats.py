@@ -29,7 +29,7 @@ from cartilha.llm.arrays import (
     runs,
     slices,
 )
-from cartilha.llm.corpus import IDENTITY, annotate, attach, identity, settle, total
+from cartilha.llm.corpus import IDENTITY, annotate, attach, identity, join_summary, settle, total
 from cartilha.llm.recurrence import shared_features
 from cartilha.llm.suffix_sort import sort_suffixes
 
@@ -67,7 +67,7 @@ def remove_repeated_spans(
     expected = total(documents, F.octet_length("text")) * 3 // min_length
     shared = settle(shared_features(sections, buckets.anchor_keys, expected))
     crowds = shared.groupBy("feature").count().where(F.col("count") > crowd)
-    keys = shared.join(crowds, "feature", "left").groupBy("owner")
+    keys = join_summary(shared, crowds, ["feature"], "left").groupBy("owner")
     keys = keys.agg(
         F.collect_set("feature").alias("shared"),
         F.collect_set(F.when(F.col("count").isNotNull(), F.col("feature"))).alias("crowded"),
