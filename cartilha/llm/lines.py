@@ -5,7 +5,7 @@ Union-find joins similar lines into components, and only the first line of each
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.llm.arrays import Ragged
@@ -21,7 +21,6 @@ from cartilha.llm.corpus import (
 )
 from cartilha.llm.minhash import MinHash
 from cartilha.llm.recurrence import shared_features
-from cartilha.scratch import unique_name
 
 
 class _SizeFilter:
@@ -91,13 +90,17 @@ def _stand_ins(
 
 def _without_lines(documents: DataFrame, removals: DataFrame) -> DataFrame:
     rows, found = attach(documents, settle(removals))
-    split = unique_name("lines")
-    lines, gone = F.col(split), F.col(found)["nos"]
-    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
-    kept = F.transform(staying, lambda no: lines[no])
+    all_lines, gone = F.split("text", "\n"), F.col(found)["nos"]
+
+    def remainder(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        return F.array_join(F.transform(staying, lambda no: lines[no]), "\n")
+
+    # As the argument of a function the text is split once. Inlined, it would be once per line.
+    kept = F.transform(F.array(all_lines), remainder)[0]
     changes = {
-        "text": F.when(gone.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
-        "n_lines": F.when(F.col("text") != "", F.size(lines)).otherwise(0).cast("long"),
+        "text": F.when(gone.isNull(), F.col("text")).otherwise(kept),
+        "n_lines": F.when(F.col("text") != "", F.size(all_lines)).otherwise(0).cast("long"),
         "n_removed": F.when(gone.isNotNull(), F.size(gone)).otherwise(0).cast("long"),
     }
-    return rows.withColumn(split, F.split("text", "\n")).withColumns(changes).drop(split, found)
+    return rows.withColumns(changes).drop(found)
