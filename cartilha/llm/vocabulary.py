@@ -1,4 +1,4 @@
-"""A vocabulary of a bounded size, counted over a whole corpus, with its tokens sorted in classes."""
+"""A vocabulary of a bounded size, counted over a whole corpus, with its tokens in classes."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -48,9 +48,16 @@ def count_vocabulary(documents: DataFrame, size: int) -> Vocabulary:
     """
     partial = documents.select("text").mapInArrow(_count_tokens, "token long, initial int, n long")
     counted = settle(partial.groupBy("token", "initial").agg(F.sum("n").alias("n")))
-    n_distinct, n_tokens = counted.agg(F.count("*"), F.sum("n")).first()
-    kept = counted.orderBy(F.desc("n"), "token").limit(size).toPandas().drop_duplicates("token")
-    counts = np.append(kept["n"].to_numpy(np.float64), (n_tokens or 0) - kept["n"].sum() + 1)
+    # Counts fall into at most 64 octaves, and only tokens of the highest need to be sorted.
+    octave = F.length(F.bin("n"))
+    octaves = counted.groupBy(octave).agg(F.count("*"), F.sum("n")).collect()
+    n_distinct = n_tokens = lowest = 0
+    for number, distinct, tokens in sorted(octaves, reverse=True):
+        lowest = number if n_distinct < size else lowest
+        n_distinct, n_tokens = n_distinct + distinct, n_tokens + tokens
+    kept = counted.where(octave >= lowest).orderBy(F.desc("n"), "token").limit(size)
+    kept = kept.toArrow().to_pandas().drop_duplicates("token")
+    counts = np.append(kept["n"].to_numpy(np.float64), n_tokens - kept["n"].sum() + 1)
 
     ranks, initials = np.arange(len(kept)), kept["initial"].to_numpy(np.int64)
     by_initial = np.bincount(initials[_TOKEN_CLASSES:], counts[_TOKEN_CLASSES:-1], 256)
