@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from cartilha.llm.arrays import CHUNK_BYTES, chunks
+from cartilha.operators.broadcasts import fits_broadcast
 from cartilha.operators.frames import Schema, ddl
 from cartilha.scratch import pin, unique_name
 from cartilha.session import default_settings
@@ -65,6 +66,12 @@ def join_summary(
     return left.join(right, [*keys, "key_hash"], how).drop("key_hash")
 
 
+def settle_for_lookup(verdicts: DataFrame) -> DataFrame:
+    """Settle a table of numbers and flags, and mark it for broadcast if it measures small."""
+    settled = settle(verdicts)
+    return F.broadcast(settled) if fits_broadcast(settled) else settled
+
+
 def attach(documents: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
     """Join findings with one row per identity to the documents, whatever their other columns.
 

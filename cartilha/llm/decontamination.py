@@ -21,7 +21,7 @@ from cartilha.llm.corpus import (
     annotate,
     attach,
     identity,
-    settle,
+    settle_for_lookup,
     settle_numbered,
     valid_text,
 )
@@ -67,7 +67,7 @@ def drop_contaminated(
     """The rows that `find_contamination` calls clean, with all their columns."""
     excerpts, verdicts = _tile(documents, benchmark, min_tile, min_coverage)
     guilty = excerpts.join(verdicts, "row", "left_semi").select(*IDENTITY).distinct()
-    rows, found = attach(documents, settle(guilty))
+    rows, found = attach(documents, settle_for_lookup(guilty))
     return rows.where(F.col(found).isNull()).drop(found)
 
 
@@ -103,15 +103,15 @@ def _tile(
         .mapInArrow(tiler.matches, _MATCHES)
         .join(items.select("item", "item_id"), "item")
     )
-    ranked = F.struct((-F.col("coverage")).alias("lack"), "item_id", "coverage", "spans")
-    verdicts = matches.groupBy("row").agg(F.count("*").alias("n_items"), F.min(ranked).alias("best"))
+    best = F.min(F.struct((-F.col("coverage")).alias("lack"), "item_id", "coverage", "spans"))
+    verdicts = matches.groupBy("row").agg(F.count("*").alias("n_items"), best.alias("best"))
     return excerpts.select("row", "doc_id", *IDENTITY), verdicts
 
 
 def _telling_seeds(seeds: DataFrame, min_tile: int, min_coverage: float) -> DataFrame:
     """Each item's seeds, without the most common as long as those alone can't cover enough.
 
-    A phrase that opens thousands of items would otherwise pair each with every document that has it.
+    A phrase that opens thousands of items would otherwise pair each with all documents having it.
     """
     seeds = seeds.join(seeds.groupBy("seed").count(), "seed")
     words = seeds.withColumn("word", F.explode(F.sequence("at", F.col("at") + min_tile - 1)))

@@ -29,6 +29,7 @@ from cartilha.llm.corpus import (
     identity,
     join_summary,
     settle,
+    settle_for_lookup,
     settle_numbered,
     total,
 )
@@ -94,7 +95,8 @@ def drop_near_duplicates(
     leads = (F.col("first.place") == F.col("place")) & (F.col("first.version") == F.col("version"))
     verdicts = grouped.where(F.col("component_size") > 1).groupBy(*IDENTITY)
     verdicts = verdicts.agg(F.bool_or(leads).alias("leads"), F.count("*").alias("rows"))
-    rows, found = attach(documents, settle(verdicts.where(~F.col("leads") | (F.col("rows") > 1))))
+    surplus = verdicts.where(~F.col("leads") | (F.col("rows") > 1))
+    rows, found = attach(documents, settle_for_lookup(surplus))
     repeated_leaders = rows.where(F.col(found)["leads"]).dropDuplicates([found])
     return rows.where(F.col(found).isNull()).union(repeated_leaders).drop(found)
 
