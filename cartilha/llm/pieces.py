@@ -49,7 +49,7 @@ class PieceModel:
     def of_pieces(
         cls, pieces: Sequence[str], scores: Sequence[float], reserved: Collection[int] = ()
     ) -> Self:
-        """Build from pieces in id order. `reserved` ids are never produced and decode to nothing."""
+        """Build from pieces in id order. `reserved` ids are never produced and spell nothing."""
         ids = {piece: number for number, piece in enumerate(pieces) if number not in reserved}
         if not all(name in ids for name in BYTE_PIECES):
             raise ValueError("byte fallback needs the 256 pieces <0x00> to <0xFF>")

@@ -44,7 +44,7 @@ class SuffixComparator:
         return extensions
 
     def compare(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Negative, zero or positive as each left suffix is less than, equal to or above the right."""
+        """Negative, zero or positive as each left suffix is below, equal to or above the right."""
         deciding = np.minimum(self.common_extensions(left, right), self._depth - 1)
         return self._text[left + deciding].astype(np.int16) - self._text[right + deciding]
 

@@ -48,7 +48,7 @@ def greedy_tiles(pattern: np.ndarray, text: np.ndarray, min_length: int) -> list
 
 
 def _longest_shared(pattern: _Sequence, text: _Sequence, shortest: int, longest: int) -> int:
-    """By bisection, the greatest length at which unmarked windows match, or one below `shortest`."""
+    """By bisection, the greatest length at which unmarked windows match, or `shortest` - 1."""
     found, tried = shortest - 1, longest
     while found < longest:
         if np.isin(text.unmarked_windows(tried)[1], pattern.unmarked_windows(tried)[1]).any():

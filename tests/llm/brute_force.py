@@ -44,7 +44,7 @@ def without_repeated_lines(texts: Sequence[str | None], percent: int = 80) -> li
         for document, text in enumerate(texts)
         for no, line in enumerate((text or "").split("\n"))
     }
-    sets = {at: shingle_set(line, 5) if line.encode().strip() else set() for at, line in lines.items()}
+    sets = {at: shingle_set(line if line.encode().strip() else "", 5) for at, line in lines.items()}
     firsts = set(similar_components(sets, percent).values())
     return [
         text and "\n".join(lines[at] for at in sorted(firsts) if at[0] == document)

@@ -34,7 +34,8 @@ def test_tiles_equal_those_of_the_plain_greedy_search(pattern, text, min_length)
 
 def test_a_reordered_item_is_found_with_its_place_in_a_very_long_text(spark):
     text = f"é {prose(random.Random(1), 200_000)} “{SECOND.upper()}”! So: {FIRST}"
-    (found,) = find_contamination(documents(spark, [(1, text)]), benchmark(spark, [(7, ITEM)])).collect()
+    items = benchmark(spark, [(7, ITEM)])
+    (found,) = find_contamination(documents(spark, [(1, text)]), items).collect()
     assert (found.contaminated, found.n_items, found.item_id, found.coverage) == (True, 1, 7, 1.0)
     assert [text[span.start : span.end] for span in found.spans] == [SECOND.upper(), FIRST]
 
@@ -52,8 +53,10 @@ def test_coverage_equals_that_of_tiling_all_pairs(spark):
         tiled = [brute_force.greedy_tiles(item.split(), text.split(), 5) for item in items]
         shares = [sum(t[2] for t in ts) / len(item.split()) for ts, item in zip(tiled, items)]
         n_items, best = sum(share >= 0.5 for share in shares), max(shares)
-        expected.append((doc_id, n_items, *((shares.index(best), best) if n_items else (None, 0.0))))
-    found = find_contamination(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+        match = (shares.index(best), best) if n_items else (None, 0.0)
+        expected.append((doc_id, n_items, *match))
+    rows = documents(spark, enumerate(texts))
+    found = find_contamination(rows, benchmark(spark, enumerate(items)))
     assert rows_of(found, "doc_id", "n_items", "item_id", "coverage") == expected
     assert {0, 1, 2, 3} <= {n_items for _, n_items, _, _ in expected}
 
@@ -71,7 +74,8 @@ def test_odd_rows_and_items_have_their_documented_results(spark):
     clean = [*enumerate(ODD_TEXTS), (20, shuffled), (21, "yes it is"), (30, "another text")]
     rows = documents(spark, [*clean, (30, ITEM), (31, ITEM), (31, ITEM), (None, ITEM)])
     rows = with_clashes(rows, "row", "item_id", "seeds", "coverage", "place")
-    items = benchmark(spark, [*enumerate(ODD_TEXTS), (8, "yes it is"), *[(10, ITEM), (9, ITEM)] * 2])
+    repeated_items = [(10, ITEM), (9, ITEM)] * 2
+    items = benchmark(spark, [*enumerate(ODD_TEXTS), (8, "yes it is"), *repeated_items])
 
     found = rows_of(find_contamination(rows, items), "doc_id", "contaminated", "n_items", "item_id")
     assert found[: len(clean)] == [(doc_id, False, 0, None) for doc_id, _ in clean]

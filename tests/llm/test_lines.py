@@ -35,11 +35,13 @@ def test_the_lines_that_stay_equal_those_of_comparing_all_pairs(spark, part_rows
     stock = [prose(draw, size, language) for size in (2, 20, 70) for language in ("ka", "ру")]
 
     def line():
-        return draw.choice([prose(draw, 25), edited(draw, draw.choice(stock), draw.randint(0, 2)), ""])
+        near_copy = edited(draw, draw.choice(stock), draw.randint(0, 2))
+        return draw.choice([prose(draw, 25), near_copy, ""])
 
     texts = ["\n".join(line() for _ in range(draw.randint(1, 8))) for _ in range(80)]
     found = remove_repeated_lines(documents(spark, enumerate(texts)), part_rows=part_rows)
-    assert rows_of(found, "doc_id", "text") == [*enumerate(brute_force.without_repeated_lines(texts))]
+    expected = brute_force.without_repeated_lines(texts)
+    assert rows_of(found, "doc_id", "text") == list(enumerate(expected))
 
 
 def test_a_line_just_below_the_threshold_stays(spark):

@@ -63,9 +63,9 @@ def stages(spark, texts, tmp_path_factory):
 def test_each_stage_drops_exactly_its_own_cases(stages):
     ids = [no for no in range(60) if no % 4 != 3]
     ids = [*sorted([*ids, 4]), COPY, QUOTING, REWRAPPED, LEAKING, 200, 201, None]
-    dropped = {"line_dedup": [COPY], "near_duplicates": [4, REWRAPPED], "decontamination": [LEAKING]}
-    for name, docs in stages.items():
-        for doc_id in dropped.get(name, []):
+    dropped = [[], [COPY], [4, REWRAPPED], [LEAKING], []]
+    for (name, docs), own_cases in zip(stages.items(), dropped, strict=True):
+        for doc_id in own_cases:
             ids.remove(doc_id)
         assert values_of(docs, "doc_id") == ids, name
 

@@ -72,9 +72,10 @@ def test_held_out_quality_is_predicted(per_document, documents, folder):
 
 
 def test_removed_bytes_equal_those_of_remembering_every_string(per_document, documents):
+    cuts = brute_force.repeated_spans(documents.text, 100)
     expected = [
         (len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept))
-        for text, (spans, kept) in zip(documents.text, brute_force.repeated_spans(documents.text, 100))
+        for text, (spans, kept) in zip(documents.text, cuts)
     ]
     found = per_document(plans.repeated_spans).itertuples(index=False, name=None)
     assert list(found) == [(*counts, digest.hexdigest()) for *counts, digest in expected]

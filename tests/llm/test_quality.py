@@ -34,7 +34,7 @@ def model(spark):
 
 def test_one_bad_passage_rejects_an_unseen_document(spark, model):
     found = score_quality(documents(spark, enumerate(texts(2, 200))), model)
-    assert sum(no % 2 == predicted for no, predicted in rows_of(found, "doc_id", "predicted")) >= 196
+    assert found.where("doc_id % 2 = predicted").count() >= 196
 
 
 def test_attention_finds_the_bad_passage_at_the_very_end(spark, model):

@@ -12,7 +12,8 @@ N_KEYS = 20_000
 
 
 def shards(spark, weights, key_type="long"):
-    return in_order(spark.range(N_KEYS).select(rendezvous_shard(F.col("id").cast(key_type), weights)))
+    shard = rendezvous_shard(F.col("id").cast(key_type), weights)
+    return in_order(spark.range(N_KEYS).select(shard))
 
 
 def assert_gapless(assigned):
