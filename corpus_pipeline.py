@@ -64,7 +64,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each is stored in the shared folder and reread."""
+    """Apply the stages to the folder's documents, storing each in the shared folder on the way."""
     docs = read_table(spark, sf_dir, "documents")
     folder = scratch_folder(spark, "corpus")
     for name, stage in STAGES:
