@@ -38,7 +38,7 @@ def _figures(table: DataFrame, *subject: str) -> DataFrame:
 
 
 def _tally(results: DataFrame) -> DataFrame:
-    """The results counted by year, grade, network, id prefix and rate, and by their missing figures.
+    """The results counted by year, grade, network, id prefix and rate, and by missing figures.
 
     These have few values, so the tally stays small however many municipalities there are.
     """

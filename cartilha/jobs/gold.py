@@ -125,7 +125,7 @@ def gold_table(gold_folder: str, view: View) -> Table:
 def store_view(
     view: View, rows: DataFrame, gold_folder: str, run: Run, years: Collection[int] = ()
 ) -> int:
-    """Stamp a view's rows with the run, replace their years and `years`, and return their number."""
+    """Stamp a view's rows with the run, replace their years and `years`, and count them."""
     stamped = rows.withColumns({PROCESSED_AT: F.lit(run.stamp), PROCESSED_ON: F.lit(run.date)})
     n_rows = gold_table(gold_folder, view).rebuild_partitions(stamped, years)
     log.info("gold %s: %s rows=%d", run.stamp, view.name, n_rows)

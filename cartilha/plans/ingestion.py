@@ -42,7 +42,7 @@ def _run_all_layers(data: Dataset) -> LakeRun:
 
 
 def _stored_years(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Per year partition of a lake: its rows, those that reached their goal, and one of its files."""
+    """Per year partition: its rows, those that reached their goal, and one of its files."""
 
     def rows_of(table: Table) -> DataFrame:
         status = next((name for name in table.schema if name.startswith("status_meta")), None)

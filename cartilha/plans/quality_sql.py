@@ -149,7 +149,7 @@ WHERE serie IS NOT NULL AND sigla_uf IN (SELECT sigla_uf FROM state_codes)"""
 
 
 def _line_faults(table: str) -> str:
-    critical = {(column, kind) for name, column, kind, how in CHECKS if (name, how) == (table, "FAIL")}
+    critical = {check[1:3] for check in CHECKS if (check[0], check[-1]) == (table, "FAIL")}
     findings = [f"(NULL, if(len(cells) <> {len(COLUMNS[table])}, 'CELL_COUNT', NULL), NULL, false)"]
     for position, column in enumerate(COLUMNS[table], start=1):
         text, value = csv_text(position), csv_value(position, column)

@@ -8,7 +8,8 @@ def test_repeated_rows_keep_their_weight_and_the_results_are_scanned_five_times(
     rows = [*[rated(50.0)] * 3, rated(80.0, media_portugues=700.0), rated(None, 2023, None)]
     counted, reads = counting_reads(results(spark, *rows))
     tables = {entity.name: frame(spark, entity.schema, [{"ano": 2024}]) for entity in ENTITIES}
-    study = exploratory_study(tables | {MUNICIPAL_RESULTS.name: counted}, official_state_codes(spark))
+    tables[MUNICIPAL_RESULTS.name] = counted
+    study = exploratory_study(tables, official_state_codes(spark))
     figures = {line[:3]: line[3] for line in rows_of(study)}
     assert reads.value <= 5 * len(rows)
     expected = {

@@ -143,7 +143,8 @@ def test_a_later_delivery_replaces_the_history_of_its_year_but_no_revision(spark
     batch = revised(spark, [rated(1.0, rede="0"), rated(1.0, rede="5")])
     for delivered in (first, second):
         current = revisions.merge_revisions(kept.union(delivered), batch, folder, RUN).read(spark)
-    assert rows_of(revisions.with_action(current), "ano", "rede", "taxa_alfabetizacao", "action") == [
+    columns = ["ano", "rede", "taxa_alfabetizacao", "action"]
+    assert rows_of(revisions.with_action(current), *columns) == [
         (2023, "3", 50.0, "KEPT"),
         (2024, "0", 1.0, "INSERTED"),
         (2024, "3", 40.0, "KEPT"),

@@ -39,8 +39,8 @@ def test_kafka_records_get_unique_ids_that_rise_within_a_partition(spark):
 
 def test_published_records_are_keyed_json_in_utf_8(spark):
     revised = [rated(71.5, revision_id=1, received_at=NOON), rated(None, None, None, rede="ç")]
-    sent = payload.encode(frame(spark, REVISIONS.schema, revised), "revision_id", "received_at", "me")
-    records = messages.to_kafka_records(sent)
+    rows = frame(spark, REVISIONS.schema, revised)
+    records = messages.to_kafka_records(payload.encode(rows, "revision_id", "received_at", "me"))
     assert records.dtypes == [("key", "binary"), ("value", "binary")]
     (key, value), (no_key, sparse) = rows_of(records)
     assert (key, no_key) == (b"3500001", None)
