@@ -10,6 +10,7 @@ lost. Only many members that are all unlike each other make that second step qua
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import Protocol
 
 import numpy as np
@@ -53,30 +54,31 @@ class Similarity:
         """The edges that join components within each tile. Rows come by tile, visitors last."""
         for tiles in _whole_tiles(batches):
             sets, known = self.sets_of(tiles["item"]), tiles["component"].to_numpy()
-            hosting = ~tiles["visitor"].to_numpy(zero_copy_only=False)
-            merged = known.copy()
-            for start, size in zip(*runs(tiles["tile"].to_numpy()), strict=True):
-                tile = slice(start, start + size)
-                self._merge(sets.between(start, start + size), merged[tile], hosting[tile].sum())
+            visiting, merged = tiles["visitor"].to_pylist(), known.copy()
+            starts, _ = runs(tiles["tile"].to_numpy())
+            for start, stop in pairwise([*starts.tolist(), len(tiles)]):
+                components, n_hosts = known[start:stop].tolist(), visiting[start:stop].count(False)
+                merged[start:stop] = self._merged(sets.between(start, stop), components, n_hosts)
             moved = merged != known
             yield pa.record_batch([known[moved], merged[moved]], ["node", "parent"])
 
-    def _merge(self, sets: Ragged, components: np.ndarray, n_hosts: int) -> None:
+    def _merged(self, sets: Ragged, components: list[int], n_hosts: int) -> list[int]:
         """Hold each visitor against all hosts or, without any, each host against those before."""
         if not n_hosts:
-            return
+            return components
         index = self.index_of(sets.between(0, n_hosts), self.percent)
         for own in range(n_hosts if n_hosts < len(sets) else 1, len(sets)):
             query = sets[own]
-            waiting = index.candidates(query)
-            waiting, n_tried = waiting[waiting < own], 1
-            while len(waiting := waiting[components[waiting] != components[own]]):
-                tried, waiting, n_tried = waiting[:n_tried], waiting[n_tried:], 8 * n_tried
-                others = sets.take(tried)
-                found = query.take(query.searchsorted(others.values), mode="clip") == others.values
-                overlaps = np.add.reduceat(found, others.starts, dtype=np.int64)
-                for other in tried[reaches(overlaps, others.lengths + len(query), self.percent)]:
-                    components[components == components[own]] = components[other]
+            for other in index.candidates(query).tolist():
+                old, new = components[own], components[other]
+                if other < own and old != new and self._are_similar(query, sets[other]):
+                    components = [new if label == old else label for label in components]
+        return components
+
+    def _are_similar(self, one: np.ndarray, other: np.ndarray) -> bool:
+        both = np.concatenate((one, other))
+        both.sort()
+        return reaches(np.count_nonzero(both[1:] == both[:-1]), len(both), self.percent)
 
 
 def similar_groups(
