@@ -25,14 +25,15 @@ def shared_features(
 ) -> DataFrame:
     """Each `feature` that two or more owners have, with each such `owner`, at least once.
 
-    `rows` has a number `owner` and a `text`. `features_of` gives evenly spread int64 hashes for
-    each of some texts, about `expected` in all, which sets the number of buckets.
+    `rows` has a `text` and a number `owner` that no other text has. `features_of` gives evenly
+    spread int64 hashes for each of some texts, about `expected` in all, which sizes the buckets.
     """
     n_buckets = max(_LEAST_BUCKETS, expected // _PAIRS_PER_BUCKET)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n_held = [], 0
-        for chunk in chunks(batches, "text"):
+        distinct = (batch.filter(run_starts(batch["owner"].to_numpy())) for batch in batches)
+        for chunk in chunks(distinct, "text"):
             features = features_of(chunk["text"])
             held.append((features.values, np.repeat(chunk["owner"].to_numpy(), features.lengths)))
             n_held += len(features.values) + 1
@@ -42,7 +43,9 @@ def shared_features(
         if held:
             yield _pack(*np.hstack(held), n_buckets)
 
-    packed = rows.select("owner", "text").mapInArrow(scatter, "bucket long, pairs binary")
+    # Where a pair goes depends on its batch, so a task that is run again must form the same ones.
+    ordered = rows.select("owner", "text").sortWithinPartitions("owner")
+    packed = ordered.mapInArrow(scatter, "bucket long, pairs binary")
     return packed.groupBy("bucket").applyInArrow(_shared_in_bucket, "feature long, owner long")
 
 

@@ -73,8 +73,10 @@ def remove_repeated_spans(
         F.collect_set(F.when(F.col("count").isNotNull(), F.col("feature"))).alias("crowded"),
     )
 
+    # What a task sends depends on the order of its rows, which must be the same if it is run again.
     findings = (
         sections.join(settle(keys), "owner", "left")
+        .sortWithinPartitions("owner")
         .mapInArrow(buckets.sort_own_excerpts, _EXCERPTS)
         .repartition("key")
         .sortWithinPartitions("key")
