@@ -76,6 +76,8 @@ class Table:
 
     def rebuild_partitions(self, rows: DataFrame, values: Collection[str | int]) -> int:
         """Like `replace_partitions`, and empty those among `values` that get no rows."""
+        if not values:
+            return self.replace_partitions(rows)
         noted, present = self.noting_partitions(rows)
         n_rows = self.replace_partitions(noted)
         for value in set(values) - set(present.get["values"]):
