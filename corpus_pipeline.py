@@ -12,6 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartilha.functions.columns import quoted
 from cartilha.llm.decontamination import drop_contaminated
 from cartilha.llm.jaccard import drop_near_duplicates
 from cartilha.llm.lines import remove_repeated_lines
@@ -25,18 +26,16 @@ from cartilha.session import build_session
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the labelled documents, and drop those that score below 0.3."""
     model = train_quality_model(docs, read_table(spark, sf_dir, "labels"))
-    return score_quality(_shielded(docs), model).where(F.col("predicted") == 1).select("row.*")
+    return _restored(score_quality(_shielded(docs), model).where(F.col("predicted") == 1), docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove repeated lines, count `n_chars` anew, and drop documents that lose all their lines."""
     cut = remove_repeated_lines(_shielded(docs))
-    kept = cut.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
-    rewritten = F.col("row").withField("text", F.col("text"))
-    if "n_chars" in docs.columns:
-        n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-        rewritten = rewritten.withField("n_chars", n_chars)
-    return kept.select(rewritten.alias("row")).select("row.*")
+    kept = _restored(cut.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S")), docs)
+    if "n_chars" not in docs.columns:
+        return kept
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,8 +73,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _shielded(docs: DataFrame) -> DataFrame:
-    """Ids and texts, with the whole `row` set aside where no operator's column can replace one."""
-    return docs.select("doc_id", "text", F.struct("*").alias("row"))
+    """Ids and texts, with the `rest` set aside where no operator's column can replace one."""
+    rest = F.struct(*map(quoted, docs.drop("text").columns))
+    return docs.select("doc_id", "text", rest.alias("rest"))
+
+
+def _restored(shielded: DataFrame, like: DataFrame) -> DataFrame:
+    return shielded.select("text", "rest.*").select(*map(quoted, like.columns))
 
 
 def main() -> None:
