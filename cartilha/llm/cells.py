@@ -3,11 +3,12 @@
 Pairs are verified inside tasks and never become rows. A pair that is already connected isn't
 verified at all, so a group of n near copies costs about n verifications and n links.
 
-A cell too large for one task is dealt into parts twice over, which connects nearly all of a large
-group. Whatever then lies outside the cell's largest component visits every part, so no link is
-lost. Only many members that are all unlike each other make that second step quadratic.
+A cell too large for one task is dealt into parts, and its most central member joins them all, which
+connects nearly all of a large group. Whatever then lies outside the cell's largest component visits
+every part, so no link is lost. Only many members that are unlike each other make that quadratic.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 
 from cartilha.llm.arrays import Ragged, chunks, runs
 from cartilha.llm.components import EDGES, connected_components, with_component
-from cartilha.llm.corpus import join_summary, settle
+from cartilha.llm.corpus import annotate, join_summary, settle
+from cartilha.llm.rare_tokens import rare_token_cells, reaches
 
 PART_ROWS = 256
 _PART_ELEMENTS = 1024 * 1024
@@ -33,11 +35,6 @@ class SetIndex(Protocol):
         """The numbers of all sets that may be similar to `query`, the likeliest first."""
 
 
-def reaches(overlap: np.ndarray, summed_sizes: np.ndarray, percent: int) -> np.ndarray:
-    """Whether two sets' overlap is at least `percent` of their union, in exact arithmetic."""
-    return 100 * overlap >= percent * (summed_sizes - overlap)
-
-
 @dataclass(frozen=True)
 class Similarity:
     """A Jaccard threshold, how items become sorted non-empty sets, and how those are indexed."""
@@ -50,6 +47,15 @@ class Similarity:
         if not 1 <= self.percent <= 100:
             raise ValueError("the similarity threshold is a percentage from 1 to 100")
 
+    def as_sets(self, items: DataFrame) -> DataFrame:
+        """Each `node` with the tokens of its set as its `item`."""
+
+        def tokens(item: pa.Array) -> list:
+            return [self.sets_of(item).to_lists()]
+
+        nodes = items.select("node", "item")
+        return annotate(nodes, [F.col("item")], tokens, {"item": "array<bigint>"})
+
     def link_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The edges that join components within each tile. Rows come by tile, visitors last."""
         for tiles in _whole_tiles(batches):
@@ -82,67 +88,83 @@ class Similarity:
 
 
 def similar_groups(
-    members: DataFrame, items: DataFrame, similarity: Similarity, part_rows: int = PART_ROWS
+    members: DataFrame,
+    items: DataFrame,
+    similarity: Similarity,
+    part_rows: int = PART_ROWS,
+    most_parties: float = math.inf,
 ) -> DataFrame:
     """The connected components of all similar pairs that share a cell, as `node` and `parent`.
 
-    `members` has distinct rows of `cell`, `node` and the `size` of the node's set, and `items` has
-    each `node` once with its `item`. A task holds about `part_rows` items of a cell at a time.
+    `members` has a row per `cell` and `node`, with the `size` of the node's set and its
+    `centrality`, which is higher the more members it is likely to resemble. `items` has each `node`
+    once with its `item`. A task holds about `part_rows` hosts and as many visitors at a time. A
+    cell whose visitors fill more than `most_parties` such parties is divided anew by rare tokens.
     """
     lightest, heaviest = F.lit(_PART_ELEMENTS // part_rows), F.lit(_PART_ELEMENTS // 2)
-    load = F.least(F.greatest("size", lightest), heaviest)
-    cells = members.groupBy("cell").agg(_parts(F.sum(load)).alias("parts"), F.count("*").alias("n"))
-    placed = join_summary(members, cells.where(F.col("n") > 1), ["cell"])
-    placed = settle(placed.select("cell", "node", "parts", load.alias("load")))
+    members = members.withColumn("load", F.least(F.greatest("size", lightest), heaviest))
+    cells = members.groupBy("cell").agg(
+        F.count("*").alias("n"),
+        _parts(F.sum("load")).alias("parts"),
+        F.max_by("node", F.struct("centrality", "node")).alias("hub"),
+    )
+    placed = settle(join_summary(members, cells.where(F.col("n") > 1), ["cell"]).drop("n", "size"))
 
     def links(tiles: DataFrame) -> DataFrame:
-        filled = tiles.join(items.select("node", "item"), "node").repartition("tile")
-        ordered = filled.sortWithinPartitions("tile", "visitor", "node")
+        tile = F.xxhash64("cell", "part", "party").alias("tile")
+        seats = tiles.select(tile, "node", "centrality", "component", "visitor")
+        filled = seats.join(items.select("node", "item"), "node").repartition("tile")
+        ordered = filled.sortWithinPartitions("tile", "visitor", F.desc("centrality"), "node")
         return ordered.mapInArrow(similarity.link_tiles, EDGES)
 
-    is_split = F.col("parts") > 1
-    dealt = placed.withColumn("deal", _every(F.when(is_split, 2).otherwise(1))).select(
-        F.xxhash64("cell", "deal", _own("parts", F.col("deal"))).alias("tile"),
-        "node",
-        F.col("node").alias("component"),
-        F.lit(False).alias("visitor"),
-    )
-    parents = connected_components(links(dealt))
-    if placed.where(is_split).isEmpty():
+    parts = F.when(F.col("node") == F.col("hub"), _every("parts")).otherwise(F.array(_own("parts")))
+    alone = {"party": F.lit(0), "component": F.col("node"), "visitor": F.lit(False)}
+    parents = connected_components(links(placed.withColumns({"part": F.explode(parts), **alone})))
+    split = placed.where(F.col("parts") > 1)
+    if split.isEmpty():
         return parents
-    further = settle(links(_visits(settle(with_component(placed.where(is_split), parents)))))
+
+    divided = _with_main_component(settle(with_component(split, parents)))
+    is_motley = F.col("parties") > most_parties
+    further = settle(links(_visits(divided.where(~is_motley))))
+    if most_parties < math.inf and not divided.where(is_motley).isEmpty():
+        motley = items.join(divided.where(is_motley).select("node"), "node", "left_semi")
+        finer = rare_token_cells(settle(similarity.as_sets(motley)), similarity.percent)
+        further = further.unionByName(similar_groups(finer, items, similarity, part_rows))
     return parents if further.isEmpty() else connected_components(parents.unionByName(further))
 
 
-def _visits(split: DataFrame) -> DataFrame:
-    """Tiles in which each part of a cell hosts each party of the members outside its main group."""
+def _with_main_component(split: DataFrame) -> DataFrame:
+    """Members of cells with several components, the `main` one, and the `parties` of the rest."""
     loads = split.groupBy("cell", "component").agg(F.sum("load").alias("load"))
     divided = loads.groupBy("cell").agg(
         F.max_by("component", F.struct("load", "component")).alias("main"),
         _parts(F.sum("load") - F.max("load")).alias("parties"),
     )
-    members = settle(join_summary(split, divided.where(F.col("parties") > 0), ["cell"]))
+    return settle(join_summary(split, divided.where(F.col("parties") > 0), ["cell"]))
+
+
+def _visits(members: DataFrame) -> DataFrame:
+    """Tiles in which each part of a cell hosts each party of the members outside its main group."""
     hosts = members.withColumns(
-        {"part": _own("parts"), "party": _every("parties"), "visitor": F.lit(False)}
+        {"part": _own("parts"), "party": F.explode(_every("parties")), "visitor": F.lit(False)}
     )
     visitors = members.where(F.col("component") != F.col("main")).withColumns(
-        {"part": _every("parts"), "party": _own("parties"), "visitor": F.lit(True)}
+        {"part": F.explode(_every("parts")), "party": _own("parties"), "visitor": F.lit(True)}
     )
-    tile = F.xxhash64("cell", "part", "party").alias("tile")
-    return hosts.unionByName(visitors).select(tile, "node", "component", "visitor")
+    return hosts.unionByName(visitors)
 
 
 def _parts(load: Column) -> Column:
     return F.ceil(load / _PART_ELEMENTS)
 
 
-def _own(count: str, *deal: Column) -> Column:
-    return F.pmod(F.xxhash64("cell", "node", *deal), count)
+def _own(count: str) -> Column:
+    return F.pmod(F.xxhash64("cell", "node"), count)
 
 
-def _every(count: Column | str) -> Column:
-    last = (F.col(count) if isinstance(count, str) else count) - 1
-    return F.explode(F.sequence(F.lit(0).cast("long"), last))
+def _every(count: str) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

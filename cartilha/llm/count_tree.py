@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 
 from cartilha.llm.arrays import Ragged
-from cartilha.llm.cells import reaches
+from cartilha.llm.rare_tokens import reaches
 
 _FANOUT = 8
 # The bound is sharp while groups hold about one token each, so their number follows the sets' size.

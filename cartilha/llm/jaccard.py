@@ -6,8 +6,7 @@ principle sends any two similar sets to a common cell:
 
 1. A document that shares too few of its lowest shingle hashes with any other is left alone.
 2. Equal texts among the rest become one node.
-3. A node's shingles are ordered by how many nodes have them. Any similar node has one of the rarest
-   few, so the node joins, for each of those, the cell named after the first node that has it.
+3. A node joins the cells of its rarest shingles, of which any similar node has one.
 
 No step loses a link. Shingles are compared by 64-bit hashes.
 """
@@ -16,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.llm.arrays import Ragged
@@ -35,6 +34,7 @@ from cartilha.llm.corpus import (
 )
 from cartilha.llm.count_tree import CountTree
 from cartilha.llm.hashing import shingles
+from cartilha.llm.rare_tokens import rare_token_cells
 from cartilha.llm.recurrence import shared_features
 from cartilha.llm.words import spaced_words
 
@@ -120,7 +120,8 @@ def _grouped(documents: DataFrame, shingling: _Shingling, part_rows: int) -> Dat
         F.first("item").alias("item"), F.min(itself).alias("first"), F.count("*").alias("copies")
     )
     nodes = settle_numbered(copies, "node")
-    parents = similar_groups(settle(_cells(nodes, shingling.percent)), nodes, similarity, part_rows)
+    members = rare_token_cells(nodes, shingling.percent)
+    parents = similar_groups(members, nodes, similarity, part_rows)
 
     linked = settle(with_component(nodes.drop("item"), parents))
     groups = linked.groupBy("component").agg(
@@ -143,15 +144,3 @@ def _shared_in_prefix(texts: DataFrame, shingling: _Shingling) -> DataFrame:
     with_itself = owners.where(F.col("n_rows") > 1).select("owner", F.col("n_bytes").alias("n"))
     shares = with_itself.union(with_others.select("owner", F.lit(1)))
     return shares.groupBy("owner").agg(F.sum("n").alias("n_shared"))
-
-
-def _cells(nodes: DataFrame, percent: int) -> DataFrame:
-    """The cells of each node, by its rarest shingles."""
-    postings = nodes.select("node", F.size("item").alias("size"), F.explode("item").alias("token"))
-    holders = postings.groupBy("token").agg(F.count("*").alias("n"), F.min("node").alias("cell"))
-    shared = join_summary(postings, holders.where(F.col("n") > 1), ["token"])
-    kinds = shared.groupBy("node", "size", "n", "cell").count()
-    # Counted from the most common shingle, the rarest begin where the least overlap is complete.
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("n"), F.desc("cell"))
-    is_rare = 100 * F.sum("count").over(commonest_first) >= percent * F.col("size").cast("long")
-    return kinds.withColumn("rare", is_rare).where("rare").select("cell", "node", "size").distinct()

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.llm.arrays import Ragged
-from cartilha.llm.cells import PART_ROWS, Similarity, reaches, similar_groups
+from cartilha.llm.cells import PART_ROWS, Similarity, similar_groups
 from cartilha.llm.corpus import (
     IDENTITY,
     attach,
@@ -20,8 +20,13 @@ from cartilha.llm.corpus import (
     valid_text,
 )
 from cartilha.llm.minhash import MinHash
+from cartilha.llm.rare_tokens import reaches
 from cartilha.llm.recurrence import shared_features
 
+# Lines from one template may fill a cell without being similar enough. From this many parties of
+# visitors on, counting their shingles to divide the cell costs less than all their visits.
+_MOST_PARTIES = 16
+
 
 class _SizeFilter:
     """Rules out only the sets whose size alone is too far off."""
@@ -75,15 +80,16 @@ def _stand_ins(
     similarity = Similarity(percent, minhash.sets, _SizeFilter)
     banded = settle(shared_features(lines, minhash.band_keys, n_lines * minhash.bands))
     # Bands with the same first line form one cell, so near copies meet once, not once per band.
-    leaders = banded.groupBy("feature").agg(F.min("owner").alias("cell"))
-    cells = settle(join_summary(banded, leaders, ["feature"]).select("cell", "owner").distinct())
+    buckets = banded.groupBy("feature").agg(F.min("owner").alias("cell"), F.count("*").alias("n"))
+    cells = join_summary(banded, buckets, ["feature"]).groupBy("cell", "owner")
+    cells = settle(cells.agg(F.sum("n").alias("centrality")))
 
     candidates = join_summary(lines, cells.select("owner").distinct(), ["owner"], "left_semi")
     nodes = candidates.select("owner", "check", F.col("text").alias("item")).distinct()
     nodes = settle_numbered(nodes, "node")
     sizes = nodes.select("owner", "node", F.length("item").alias("size"))
     members = cells.join(sizes, "owner").drop("owner")
-    parents = similar_groups(members, nodes, similarity, part_rows)
+    parents = similar_groups(members, nodes, similarity, part_rows, _MOST_PARTIES)
     roots = nodes.select("node", F.struct("owner", "check")).toDF("parent", "stand_in")
     return nodes.join(parents, "node").join(roots, "parent").select("owner", "check", "stand_in")
 

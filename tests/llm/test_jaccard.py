@@ -11,6 +11,7 @@ from cartilha.llm.cells import Similarity, similar_groups
 from cartilha.llm.count_tree import CountTree
 from cartilha.llm.hashing import mix
 from cartilha.llm.jaccard import drop_near_duplicates, jaccard_groups
+from cartilha.llm.rare_tokens import rare_token_cells
 from cartilha.operators.frames import local_frame
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashes
@@ -23,6 +24,11 @@ def ragged(sets):
     return Ragged.of_lengths(np.concatenate([sorted(s) for s in sets]), [len(s) for s in sets])
 
 
+def nodes(spark, sets):
+    rows = enumerate(map(sorted, sets))
+    return local_frame(spark, rows, {"node": "bigint", "item": "array<bigint>"})
+
+
 def numbered_words(first, stop):
     return " ".join(f"w{no}" for no in range(first, stop))
 
@@ -47,16 +53,31 @@ def test_a_cell_split_over_many_tasks_loses_no_link(spark):
     chain = [set(range(1000 + no, 1008 + no)) for no in range(30)]
     pairs = [{2000 + no // 2} for no in range(30)]
     sets = dict(enumerate([*family, *chain, *pairs, {*range(15), 100}]))
-    rows = [(0, node, len(tokens), sorted(tokens)) for node, tokens in sets.items()]
-    schema = {"cell": "bigint", "node": "bigint", "size": "int", "item": "array<bigint>"}
-    items = local_frame(spark, rows, schema)
-    similarity = Similarity(75, Ragged.of_lists, CountTree)
-    found = similar_groups(items.drop("item"), items, similarity, part_rows=8)
+    items = nodes(spark, sets.values())
+    members = items.selectExpr("0 AS cell", "node", "size(item) AS size", "node = 5 AS centrality")
+    found = similar_groups(members, items, Similarity(75, Ragged.of_lists, CountTree), part_rows=8)
     roots = brute_force.similar_components(sets, 75)
     assert roots[100] == 0
     assert rows_of(found) == [(node, root) for node, root in roots.items() if node != root]
 
 
+def test_copies_that_resemble_only_their_original_are_each_sent_a_few_times(spark):
+    draw, sent = random.Random(3), spark.sparkContext.accumulator(0)
+
+    def copy(n_kept):
+        return {*draw.sample(range(100), n_kept), *draw.sample(range(100, 10**9), 100 - n_kept)}
+
+    def counted_sets(items):
+        sent.add(len(items))
+        return Ragged.of_lists(items)
+
+    items = nodes(spark, [*(copy(86) for _ in range(1000)), copy(100), *map(copy, [85] * 1000)])
+    similarity = Similarity(75, counted_sets, CountTree)
+    found = similar_groups(rare_token_cells(items, 75), items, similarity, part_rows=16)
+    assert rows_of(found) == [(node, 0) for node in range(1, 1001)]
+    assert sent.value < 4000
+
+
 @pytest.mark.parametrize(("width", "percent", "part_rows"), [(5, 75, 256), (2, 50, 6)])
 def test_groups_equal_those_of_comparing_all_pairs(spark, width, percent, part_rows):
     draw = random.Random(1)

@@ -1,8 +1,10 @@
 import random
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 
+from cartilha.llm import cells
 from cartilha.llm.lines import remove_repeated_lines
 from cartilha.llm.minhash import MinHash
 from tests.llm import brute_force
@@ -44,6 +46,19 @@ def test_the_lines_that_stay_equal_those_of_comparing_all_pairs(spark, part_rows
     assert rows_of(found, "doc_id", "text") == list(enumerate(expected))
 
 
+def test_lines_from_one_template_are_divided_by_rare_shingles(spark, monkeypatch):
+    draw, divide = random.Random(4), Mock(wraps=cells.rare_token_cells)
+    monkeypatch.setattr(cells, "rare_token_cells", divide)
+    template = prose(draw, 16, "gr")
+    texts = [f"{template} {draw.randbytes(9).hex()}" for _ in range(300)]
+    texts += [text[:-1] for text in texts[:50]]
+    found = remove_repeated_lines(documents(spark, enumerate(texts)), part_rows=2)
+    expected = brute_force.without_repeated_lines(texts)
+    assert divide.called
+    assert 50 <= expected.count("") < 60
+    assert rows_of(found, "doc_id", "text") == list(enumerate(expected))
+
+
 def test_a_line_just_below_the_threshold_stays(spark):
     line = "".join(map(chr, range(0x4E00, 0x4E00 + 104)))
     texts = [line, line[:84], line[::-1], line[::-1][:83]]
