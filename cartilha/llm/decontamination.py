@@ -1,10 +1,12 @@
 """Finding documents that contain benchmark items, also in pieces or in another order.
 
 A seed is a run of as many words as the shortest tile. Documents and items are joined on their
-seeds, each such pair is tiled greedily, and a document is contaminated if its tiles cover enough of
-an item. A Bloom filter of the benchmark's seeds first reduces each document to the words that could
-lie in a tile, so the search shuffles no texts. The filter's size is bounded; a benchmark that fills
-it makes the job slower, never wrong.
+seeds, each pair that shares enough of them is tiled greedily, and a document is contaminated if its
+tiles cover enough of an item.
+
+A Bloom filter of the benchmark's seeds first reduces each document to the words that could lie in a
+tile, so the search shuffles no texts. The filter's size is bounded; a benchmark that fills it makes
+the job slower, never wrong.
 """
 
 from collections.abc import Iterator
@@ -21,6 +23,8 @@ from cartilha.llm.corpus import (
     annotate,
     attach,
     identity,
+    join_summary,
+    settle,
     settle_for_lookup,
     settle_numbered,
     valid_text,
@@ -82,7 +86,8 @@ def _tile(
         words = bare_words(texts).hashes
         return [words.to_lists(), shingles(words, min_tile).to_lists()]
 
-    items = benchmark.select("item_id", valid_text()).distinct()
+    items = benchmark.select("item_id", valid_text()).distinct().groupBy("text")
+    items = items.agg(F.min("item_id").alias("item_id"), F.count("*").alias("copies"))
     schema = {"pattern": "array<bigint>", "seeds": "array<bigint>"}
     items = annotate(items, [F.col("text")], words_and_seeds, schema).drop("text")
     items = settle_numbered(items, "item").where(F.size("pattern") >= min_tile)
@@ -95,16 +100,19 @@ def _tile(
     excerpts = settle_numbered(excerpts, "row")
 
     seeded = excerpts.select("row", F.explode("seeds").alias("seed"))
-    pairs = seeded.join(_telling_seeds(seeds, min_tile, min_coverage), "seed").drop("seed")
+    most_covered = (F.sum("places") * min_tile + F.max("common_words")) / F.max("n_words")
     matches = (
-        pairs.distinct()
+        seeded.join(_telling_seeds(seeds, min_tile, min_coverage), "seed")
+        .groupBy("row", "item")
+        .agg((most_covered >= min_coverage).alias("hopeful"))
+        .where("hopeful")
         .join(items.select("item", "pattern"), "item")
         .join(excerpts.where(F.size("seeds") > 0).select("row", *_EXCERPT), "row")
         .mapInArrow(tiler.matches, _MATCHES)
-        .join(items.select("item", "item_id"), "item")
+        .join(items.select("item", "item_id", "copies"), "item")
     )
     best = F.min(F.struct((-F.col("coverage")).alias("lack"), "item_id", "coverage", "spans"))
-    verdicts = matches.groupBy("row").agg(F.count("*").alias("n_items"), best.alias("best"))
+    verdicts = matches.groupBy("row").agg(F.sum("copies").alias("n_items"), best.alias("best"))
     return excerpts.select("row", "doc_id", *IDENTITY), verdicts
 
 
@@ -112,16 +120,23 @@ def _telling_seeds(seeds: DataFrame, min_tile: int, min_coverage: float) -> Data
     """Each item's seeds, without the most common as long as those alone can't cover enough.
 
     A phrase that opens thousands of items would otherwise pair each with all documents having it.
+    Each seed comes with the number of its `places` in the item, the item's `n_words`, and how many
+    of those are `common_words`, which the seeds that were left out may cover.
     """
-    seeds = seeds.join(seeds.groupBy("seed").count(), "seed")
+    seeds = settle(join_summary(seeds, seeds.groupBy("seed").count(), ["seed"]))
     words = seeds.withColumn("word", F.explode(F.sequence("at", F.col("at") + min_tile - 1)))
     commonness = words.groupBy("item", "word").agg(F.max("count").alias("count"))
     of_item = Window.partitionBy("item")
     covers = F.count("*").over(of_item.orderBy(F.desc("count"))) / F.count("*").over(of_item)
-    enough = commonness.withColumn("covers", covers).where(F.col("covers") >= min_coverage)
-    limits = enough.groupBy("item").agg(F.max("count").alias("limit"))
+    limits = commonness.withColumn("enough", covers >= min_coverage).groupBy("item")
+    limits = limits.agg(
+        F.max(F.when(F.col("enough"), F.col("count"))).alias("limit"),
+        F.count("*").alias("n_words"),
+        F.count_if(~F.col("enough")).alias("common_words"),
+    )
     telling = seeds.join(limits, "item").where(F.col("count") <= F.col("limit"))
-    return telling.select("seed", "item").distinct()
+    places = F.count("*").alias("places")
+    return telling.groupBy("seed", "item", "n_words", "common_words").agg(places)
 
 
 @dataclass(frozen=True)
