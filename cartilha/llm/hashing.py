@@ -8,6 +8,9 @@ from cartilha.llm.arrays import Ragged, covered
 BASE = 0x9E3779B97F4A7C15
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
+# Beyond this length, some patterns have the same hash modulo 2**64 under every base.
+LONGEST_SAFE_STRETCH = 512
+
 _MODULUS = 2**64
 _POWERS_PER_ROW = 1024
 

@@ -1,5 +1,6 @@
 """Cutting many texts into hashed words at once."""
 
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from cartilha.llm.arrays import Ragged, run_starts
-from cartilha.llm.hashing import PrefixHashes
+from cartilha.llm.hashing import LONGEST_SAFE_STRETCH, PrefixHashes
 
 _BYTES = [bytes([byte]) for byte in range(256)]
 _NOT_SPACE = np.array([not byte.isspace() for byte in _BYTES], np.uint8)
@@ -62,4 +63,7 @@ def _words(texts: Ragged, kinds: np.ndarray) -> Words:
     starts = borders[chosen]
     lengths = borders[chosen + 1] - starts
     hashes = PrefixHashes(texts.values).fingerprints(starts, lengths)
+    for word in np.flatnonzero(lengths > LONGEST_SAFE_STRETCH):
+        digest = blake2b(texts.values[starts[word] :][: lengths[word]], digest_size=8).digest()
+        hashes[word] = int.from_bytes(digest, signed=True)
     return Words(Ragged(hashes, np.searchsorted(starts, texts.offsets)), starts, lengths)

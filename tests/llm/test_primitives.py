@@ -59,6 +59,12 @@ def test_words_lie_between_ascii_white_space(texts):
     assert shingles(found, 2).as_sets().lengths.tolist() == sizes
 
 
+def test_long_words_that_defeat_every_polynomial_base_are_told_apart():
+    thue_morse = ["".join(pair[at.bit_count() % 2] for at in range(2048)) for pair in ("ab", "ba")]
+    found = spaced_words(Ragged.of_bytes(pa.array([" ".join(thue_morse), thue_morse[0].upper()])))
+    assert_hashes_stand_for(found.hashes, [thue_morse, thue_morse[:1]])
+
+
 @unhurried
 @given(TEXTS)
 def test_marks_are_tokens_of_their_own(texts):
