@@ -5,9 +5,9 @@ them; inside a task, numpy works on a bounded slice at a time. `plans` applies e
 dataset folder.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
+import cartilha
+
 # Tasks carry the code that they run, so executors need numpy and Arrow but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(cartilha)

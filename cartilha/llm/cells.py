@@ -47,15 +47,6 @@ class Similarity:
         if not 1 <= self.percent <= 100:
             raise ValueError("the similarity threshold is a percentage from 1 to 100")
 
-    def as_sets(self, items: DataFrame) -> DataFrame:
-        """Each `node` with the tokens of its set as its `item`."""
-
-        def tokens(item: pa.Array) -> list:
-            return [self.sets_of(item).to_lists()]
-
-        nodes = items.select("node", "item")
-        return annotate(nodes, [F.col("item")], tokens, {"item": "array<bigint>"})
-
     def link_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The edges that join components within each tile. Rows come by tile, visitors last."""
         for tiles in _whole_tiles(batches):
@@ -129,11 +120,21 @@ def similar_groups(
     further = settle(links(_visits(divided.where(~is_motley))))
     if most_parties < math.inf and not divided.where(is_motley).isEmpty():
         motley = items.join(divided.where(is_motley).select("node"), "node", "left_semi")
-        finer = rare_token_cells(settle(similarity.as_sets(motley)), similarity.percent)
+        finer = rare_token_cells(_as_sets(motley, similarity), similarity.percent)
         further = further.unionByName(similar_groups(finer, items, similarity, part_rows))
     return parents if further.isEmpty() else connected_components(parents.unionByName(further))
 
 
+def _as_sets(items: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `node` with the tokens of its set as its `item`."""
+
+    def tokens(item: pa.Array) -> list:
+        return [similarity.sets_of(item).to_lists()]
+
+    nodes = items.select("node", "item")
+    return settle(annotate(nodes, [F.col("item")], tokens, {"item": "array<bigint>"}))
+
+
 def _with_main_component(split: DataFrame) -> DataFrame:
     """Members of cells with several components, the `main` one, and the `parties` of the rest."""
     loads = split.groupBy("cell", "component").agg(F.sum("load").alias("load"))
