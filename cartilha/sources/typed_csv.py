@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartilha.functions.columns import quoted
+from cartilha.functions.columns import quoted, sql_text
 from cartilha.operators.frames import Schema, ddl
 
 # Quotes inside a quoted cell are doubled.
@@ -11,16 +11,16 @@ _DIALECT = {"escape": '"'}
 
 # What counts as a number. Spark's own conversion would also take '1e3', '7f' and 'NaN'.
 _NUMBER_PATTERNS = {
-    "int": "^[+-]?[0-9]+$",
-    "bigint": "^[+-]?[0-9]+$",
-    "double": "^ *[+-]?[0-9.]+ *$",
+    "int": r"\A[+-]?[0-9]+\z",
+    "bigint": r"\A[+-]?[0-9]+\z",
+    "double": r"\A *[+-]?[0-9.]+ *\z",
 }
 
 
 def _typed(cell: str, sql_type: str) -> str:
     value = f"try_cast({cell} AS {sql_type})"
     if sql_type in _NUMBER_PATTERNS:
-        return f"CASE WHEN {cell} RLIKE '{_NUMBER_PATTERNS[sql_type]}' THEN {value} END"
+        return f"CASE WHEN {cell} RLIKE {sql_text(_NUMBER_PATTERNS[sql_type])} THEN {value} END"
     return value
 
 

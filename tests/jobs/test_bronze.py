@@ -49,8 +49,8 @@ def test_each_year_comes_from_its_last_accepted_delivery(spark, tmp_path):
 
 
 def test_control_characters_neither_hide_nor_split_an_archived_line(spark, tmp_path):
-    # Made-up deliveries: one with a carriage return in a cell, one with lines that only look blank.
-    valid = "2024,3500001,2,a\rb,70"
+    # Made-up deliveries: one with carriage returns in cells, one with lines that only look blank.
+    valid = "2024,3500001,2,a\rb,70,750\r"
     lines = archive(spark, MUNICIPAL_RESULTS, [valid, "  "], [valid, "\t", " \r "])
     restore_deliveries(lines, str(tmp_path / "raw"))
     summary = run_bronze(spark, str(tmp_path / "raw"), str(tmp_path / "bronze"), RUN)
@@ -59,7 +59,7 @@ def test_control_characters_neither_hide_nor_split_an_archived_line(spark, tmp_p
     scores = rows_of(delivery_scores(lines, [MUNICIPAL_RESULTS]), "delivered_at", "n_critical")
     assert scores == [(line.delivered_at, line.critical_failed) for line in summary]
     stored = bronze_table(str(tmp_path / "bronze"), MUNICIPAL_RESULTS).read(spark)
-    assert rows_of(stored, "rede") == [("a\rb",)]
+    assert rows_of(stored, "rede", "media_portugues") == [("a\rb", None)]
 
 
 def test_a_new_entity_needs_only_a_declaration(spark, tmp_path):
