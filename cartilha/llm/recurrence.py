@@ -10,8 +10,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cartilha.llm.arrays import Ragged, chunks, ranges, run_starts, runs
+from cartilha.llm.corpus import settle
 from cartilha.llm.hashing import mix
 
 _PAIRS_PER_BATCH = 500_000
@@ -49,6 +51,12 @@ def shared_features(
     return packed.groupBy("bucket").applyInArrow(_shared_in_bucket, "feature long, owner long")
 
 
+def count_owners(rows: DataFrame) -> DataFrame:
+    """Each `owner` with its number of `copies` among the rows and the `n_bytes` of its text."""
+    n_bytes = F.max(F.octet_length("text")).alias("n_bytes")
+    return settle(rows.groupBy("owner").agg(F.count("*").alias("copies"), n_bytes))
+
+
 def _sorted_distinct(features: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(features)
     features, owners = features[order], owners[order]

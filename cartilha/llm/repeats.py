@@ -30,11 +30,11 @@ from cartilha.llm.arrays import (
     slices,
 )
 from cartilha.llm.corpus import IDENTITY, annotate, attach, identity, join_summary, settle, total
-from cartilha.llm.recurrence import shared_features
+from cartilha.llm.hashing import LONGEST_SAFE_STRETCH
+from cartilha.llm.recurrence import count_owners, shared_features
 from cartilha.llm.suffix_sort import sort_suffixes
 
-# Beyond this length, some patterns have the same hash modulo 2**64 under every base.
-_LENGTHS = range(12, 513)
+_LENGTHS = range(12, LONGEST_SAFE_STRETCH + 1)
 # Suffixes with the same long anchor differ in at most so many bytes, which bounds their bucket.
 _BYTES_BESIDE_LONG_ANCHOR = 4
 _SORTED_AT_ONCE_BYTES = 1024 * 1024
@@ -53,7 +53,7 @@ def remove_repeated_spans(
 
     Earlier means in a document with a smaller id, or before it in the same one. Texts count as
     UTF-8 bytes, no string crosses documents, and all are judged on the input. A bucket counts as
-    crowded if more than `crowd` documents meet in it; that changes only where the work is done.
+    crowded if more than `crowd` distinct texts meet in it, which changes no result.
 
     Adds `spans`, the maximal removed runs as half-open byte offsets, and `kept`, the remaining
     bytes, which may end or begin within a character. Columns of these names are replaced. A null
@@ -64,18 +64,9 @@ def remove_repeated_spans(
         raise ValueError(f"min_length must lie between {_LENGTHS[0]} and {_LENGTHS[-1]}")
     buckets = _Buckets(min_length)
     sections = _sections(documents, min_length)
-    expected = total(documents, F.octet_length("text")) * 3 // min_length
-    shared = settle(shared_features(sections, buckets.anchor_keys, expected))
-    crowds = shared.groupBy("feature").count().where(F.col("count") > crowd)
-    keys = join_summary(shared, crowds, ["feature"], "left").groupBy("owner")
-    keys = keys.agg(
-        F.collect_set("feature").alias("shared"),
-        F.collect_set(F.when(F.col("count").isNotNull(), F.col("feature"))).alias("crowded"),
-    )
-
     # What a task sends depends on the order of its rows, which must be the same if it is run again.
     findings = (
-        sections.join(settle(keys), "owner", "left")
+        sections.join(_recurring_anchors(sections, buckets, crowd), "owner", "left")
         .sortWithinPartitions("owner")
         .mapInArrow(buckets.sort_own_excerpts, _EXCERPTS)
         .repartition("key")
@@ -90,27 +81,48 @@ def remove_repeated_spans(
 
 
 def _sections(documents: DataFrame, length: int) -> DataFrame:
-    """Texts in overlapping parts of a bounded size, so that each window lies in exactly one."""
-    content = F.col("text").cast("binary")
-    offsets = F.sequence(F.lit(0), F.length(content) - length, F.lit(CHUNK_BYTES))
-    parts = documents.where(F.length(content) >= length).select(*identity(), "text")
-    return parts.withColumn("offset", F.explode(offsets)).withColumns(
-        {
-            "text": F.substring(content, F.col("offset") + 1, CHUNK_BYTES + length - 1),
-            "owner": F.xxhash64("version", "offset"),
-        }
+    """Texts in overlapping parts of a bounded size, so that each window lies in exactly one.
+
+    A part's `owner` is the hash of its bytes, so a join on it puts copies side by side.
+    """
+    offsets = F.sequence(F.lit(0), F.length("text") - length, F.lit(CHUNK_BYTES))
+    return (
+        documents.where(F.octet_length("text") >= length)
+        .select(*identity(), F.col("text").cast("binary"))
+        .withColumn("offset", F.explode(offsets))
+        .withColumn("text", F.substring("text", F.col("offset") + 1, CHUNK_BYTES + length - 1))
+        .withColumn("owner", F.xxhash64("text"))
     )
 
 
+def _recurring_anchors(sections: DataFrame, buckets: "_Buckets", crowd: int) -> DataFrame:
+    """Per `owner`: its `copies`, its anchors that are `shared` with others, and the `crowded`."""
+    owners = count_owners(sections)
+    expected = total(owners, F.col("n_bytes")) // buckets.anchor_length
+    shared = settle(shared_features(sections, buckets.anchor_keys, expected))
+    crowds = shared.groupBy("feature").count().where(F.col("count") > crowd)
+    anchors = join_summary(shared, crowds, ["feature"], "left").groupBy("owner")
+    anchors = anchors.agg(
+        F.collect_set("feature").alias("shared"),
+        F.collect_set(F.when(F.col("count").isNotNull(), F.col("feature"))).alias("crowded"),
+    )
+    return settle(owners.select("owner", "copies").join(anchors, "owner", "left"))
+
+
 @dataclass(frozen=True)
 class _Buckets:
     """The steps that run inside tasks, for strings of one length."""
 
     length: int
 
+    @property
+    def anchor_length(self) -> int:
+        """Too long to recur by chance. A text has about one anchor in as many bytes."""
+        return self.length // 3
+
     def anchor_keys(self, sections: pa.Array) -> Ragged:
         texts = Ragged.of_bytes(sections)
-        found = Windows(texts, self.length).anchored(self.length // 3)
+        found = Windows(texts, self.length).anchored(self.anchor_length)
         return Ragged(found.keys, np.searchsorted(found.firsts, texts.offsets))
 
     def sort_own_excerpts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,9 +160,10 @@ class _Buckets:
         """The excerpts whose anchor occurs again, here or in another section."""
         texts = Ragged.of_bytes(sections["text"])
         windows = Windows(texts, self.length)
-        found = windows.anchored(self.length // 3)
+        found = windows.anchored(self.anchor_length)
         keys = pd.Index(found.keys)
         recurs = keys.duplicated(keep=False) | keys.isin(sections["shared"].flatten().to_numpy())
+        recurs |= sections["copies"].to_numpy()[texts.rows_at(found.firsts)] > 1
         crowded = keys.isin(sections["crowded"].flatten().to_numpy())
         finer = windows.anchored(self.length - _BYTES_BESIDE_LONG_ANCHOR, found.take(crowded))
         wanted = AnchorRuns(*np.hstack([found.take(recurs & ~crowded), finer]))

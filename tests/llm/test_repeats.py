@@ -75,6 +75,7 @@ def test_exactly_the_bytes_of_earlier_strings_go(spark, min_length, crowd):
         *(f"{prose(draw, 20)} {passage[no:]} {prose(draw, 20, 'ру')}" for no in range(25, 0, -1)),
         *(edited(draw, article, no % 7) for no in range(25)),
         f"{prose(draw, 30, 'ру')} " * 3,
+        *[prose(draw, 50)] * 3,
         "a" * 99,
         "a" * 350,
         article[:70],
@@ -88,6 +89,7 @@ def test_repeats_are_found_anywhere_in_very_long_texts(spark):
     draw = random.Random(2)
     book = prose(draw, 120_000)
     texts = [f"{book} {book[131_000:131_200]}", edited(draw, book, 300), "ab" * 100_000]
+    texts += [prose(draw, 40_000, "gr")] * 2
     cut = remove_repeated_spans(documents(spark, enumerate(texts)))
     assert results(cut) == brute_force.repeated_spans(texts, 100)
 
