@@ -35,7 +35,7 @@ from cartilha.llm.corpus import (
 from cartilha.llm.count_tree import CountTree
 from cartilha.llm.hashing import shingles
 from cartilha.llm.rare_tokens import rare_token_cells
-from cartilha.llm.recurrence import shared_features
+from cartilha.llm.recurrence import count_owners, shared_features
 from cartilha.llm.words import spaced_words
 
 # A prefix is longer than needed by one shingle in so many, so that a mere shared line or quotation
@@ -104,16 +104,7 @@ def drop_near_duplicates(
 def _grouped(documents: DataFrame, shingling: _Shingling, part_rows: int) -> DataFrame:
     """Each row's identity and set size, with the `first` document and the size of its group."""
     similarity = Similarity(shingling.percent, Ragged.of_lists, CountTree)
-    texts = documents.select("doc_id", "text", *identity()).withColumn("owner", F.col("version"))
-    measured = annotate(
-        texts.join(settle(_shared_in_prefix(texts, shingling)), "owner", "left"),
-        [F.col("text"), F.zeroifnull("n_shared")],
-        shingling.sizes_and_candidate_sets,
-        {"n_shingles": "bigint", "item": "array<bigint>"},
-    )
-    digest = F.when(F.size("item") > 0, F.unhex(F.sha2("text", 256)))
-    measured = settle(measured.withColumn("digest", digest).drop("text", "owner", "n_shared"))
-
+    measured = _measured(documents, shingling)
     itself = F.struct(*IDENTITY, "doc_id")
     candidates = measured.where(F.col("digest").isNotNull())
     copies = candidates.groupBy("digest").agg(
@@ -134,13 +125,22 @@ def _grouped(documents: DataFrame, shingling: _Shingling, part_rows: int) -> Dat
     return grouped.unionByName(alone).drop("digest", "item")
 
 
-def _shared_in_prefix(texts: DataFrame, shingling: _Shingling) -> DataFrame:
-    """Per `owner`, an upper bound on how many of its prefix hashes are in another row's prefix."""
-    n_bytes = F.sum(F.octet_length("text")).alias("n_bytes")
-    owners = settle(texts.groupBy("owner").agg(F.count("*").alias("n_rows"), n_bytes))
+def _measured(documents: DataFrame, shingling: _Shingling) -> DataFrame:
+    """Each row's identity and set size, and what it needs in order to be linked.
+
+    That is its set as `item` if another text may be similar, and then or if it has copies the
+    `digest` of its text.
+    """
+    texts = documents.select("doc_id", "text", *identity(), F.xxhash64("text").alias("owner"))
+    owners = count_owners(texts)
     expected = total(owners, F.col("n_bytes")) // _TEXT_BYTES_PER_PREFIX_SHINGLE
-    with_others = shared_features(texts, shingling.prefixes, expected)
-    # A repeated row shares all its hashes, which are fewer than its bytes.
-    with_itself = owners.where(F.col("n_rows") > 1).select("owner", F.col("n_bytes").alias("n"))
-    shares = with_itself.union(with_others.select("owner", F.lit(1)))
-    return shares.groupBy("owner").agg(F.sum("n").alias("n_shared"))
+    shared = shared_features(texts, shingling.prefixes, expected).groupBy("owner").count()
+    measured = annotate(
+        texts.join(settle(owners.join(shared, "owner", "left")), "owner", "left"),
+        [F.col("text"), F.zeroifnull("count")],
+        shingling.sizes_and_candidate_sets,
+        {"n_shingles": "bigint", "item": "array<bigint>"},
+    )
+    may_link = (F.size("item") > 0) | (F.col("copies") > 1) & (F.col("n_shingles") > 0)
+    digest = F.when(may_link, F.unhex(F.sha2("text", 256))).alias("digest")
+    return settle(measured.select("doc_id", *IDENTITY, "n_shingles", "item", digest))
