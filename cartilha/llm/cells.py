@@ -12,7 +12,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,22 @@ class SetIndex(Protocol):
         """The numbers of all sets that may be similar to `query`, the likeliest first."""
 
 
+class Groups(NamedTuple):
+    """Connected components, as `node` and `parent`, and the verified pairs that connect them."""
+
+    parents: DataFrame
+    # The same two columns, and the pair's exact `similarity`.
+    links: DataFrame
+
+
+class _Seats(NamedTuple):
+    """For each member of a tile: its node, its component so far, and whether it only visits."""
+
+    node: list[int]
+    component: list[int]
+    visitor: list[bool]
+
+
 @dataclass(frozen=True)
 class Similarity:
     """A Jaccard threshold, how items become sorted non-empty sets, and how those are indexed."""
@@ -48,34 +64,34 @@ class Similarity:
             raise ValueError("the similarity threshold is a percentage from 1 to 100")
 
     def link_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The edges that join components within each tile. Rows come by tile, visitors last."""
+        """The links that join components within each tile. Rows come by tile, visitors last."""
         for tiles in _whole_tiles(batches):
-            sets, known = self.sets_of(tiles["item"]), tiles["component"].to_numpy()
-            visiting, merged = tiles["visitor"].to_pylist(), known.copy()
+            sets, seats = self.sets_of(tiles["item"]), tiles.select(_Seats._fields).to_pydict()
             starts, _ = runs(tiles["tile"].to_numpy())
+            links = []
             for start, stop in pairwise([*starts.tolist(), len(tiles)]):
-                components, n_hosts = known[start:stop].tolist(), visiting[start:stop].count(False)
-                merged[start:stop] = self._merged(sets.between(start, stop), components, n_hosts)
-            moved = merged != known
-            yield pa.record_batch([known[moved], merged[moved]], ["node", "parent"])
+                own_seats = _Seats(*(column[start:stop] for column in seats.values()))
+                links += self._links(sets.between(start, stop), own_seats)
+            if links:
+                yield pa.record_batch(list(zip(*links)), ["node", "parent", "similarity"])
 
-    def _merged(self, sets: Ragged, components: list[int], n_hosts: int) -> list[int]:
+    def _links(self, sets: Ragged, seats: _Seats) -> Iterator[tuple[int, int, float]]:
         """Hold each visitor against all hosts or, without any, each host against those before."""
+        labels, n_hosts = seats.component, seats.visitor.count(False)
         if not n_hosts:
-            return components
+            return
         index = self.index_of(sets.between(0, n_hosts), self.percent)
         for own in range(n_hosts if n_hosts < len(sets) else 1, len(sets)):
-            query = sets[own]
-            for other in index.candidates(query).tolist():
-                old, new = components[own], components[other]
-                if other < own and old != new and self._are_similar(query, sets[other]):
-                    components = [new if label == old else label for label in components]
-        return components
-
-    def _are_similar(self, one: np.ndarray, other: np.ndarray) -> bool:
-        both = np.concatenate((one, other))
-        both.sort()
-        return reaches(np.count_nonzero(both[1:] == both[:-1]), len(both), self.percent)
+            for other in index.candidates(sets[own]).tolist():
+                old, new = labels[own], labels[other]
+                if other > own or old == new:
+                    continue
+                both = np.concatenate((sets[own], sets[other]))
+                both.sort()
+                overlap = np.count_nonzero(both[1:] == both[:-1])
+                if reaches(overlap, len(both), self.percent):
+                    labels = [new if label == old else label for label in labels]
+                    yield seats.node[own], seats.node[other], overlap / (len(both) - overlap)
 
 
 def similar_groups(
@@ -84,8 +100,8 @@ def similar_groups(
     similarity: Similarity,
     part_rows: int = PART_ROWS,
     most_parties: float = math.inf,
-) -> DataFrame:
-    """The connected components of all similar pairs that share a cell, as `node` and `parent`.
+) -> Groups:
+    """The connected components of all similar pairs that share a cell.
 
     `members` has a row per `cell` and `node`, with the `size` of the node's set and its
     `centrality`, which is higher the more members it is likely to resemble. `items` has each `node`
@@ -101,28 +117,31 @@ def similar_groups(
     )
     placed = settle(join_summary(members, cells.where(F.col("n") > 1), ["cell"]).drop("n", "size"))
 
-    def links(tiles: DataFrame) -> DataFrame:
+    def links_in(tiles: DataFrame) -> DataFrame:
         tile = F.xxhash64("cell", "part", "party").alias("tile")
         seats = tiles.select(tile, "node", "centrality", "component", "visitor")
         filled = seats.join(items.select("node", "item"), "node").repartition("tile")
         ordered = filled.sortWithinPartitions("tile", "visitor", F.desc("centrality"), "node")
-        return ordered.mapInArrow(similarity.link_tiles, EDGES)
+        return settle(ordered.mapInArrow(similarity.link_tiles, f"{EDGES}, similarity double"))
 
     parts = F.when(F.col("node") == F.col("hub"), _every("parts")).otherwise(F.array(_own("parts")))
     alone = {"party": F.lit(0), "component": F.col("node"), "visitor": F.lit(False)}
-    parents = connected_components(links(placed.withColumns({"part": F.explode(parts), **alone})))
+    links = links_in(placed.withColumns({"part": F.explode(parts), **alone}))
+    parents = connected_components(links)
     split = placed.where(F.col("parts") > 1)
     if split.isEmpty():
-        return parents
+        return Groups(parents, links)
 
     divided = _with_main_component(settle(with_component(split, parents)))
     is_motley = F.col("parties") > most_parties
-    further = settle(links(_visits(divided.where(~is_motley))))
+    further = links_in(_visits(divided.where(~is_motley)))
     if most_parties < math.inf and not divided.where(is_motley).isEmpty():
         motley = items.join(divided.where(is_motley).select("node"), "node", "left_semi")
         finer = rare_token_cells(_as_sets(motley, similarity), similarity.percent)
-        further = further.unionByName(similar_groups(finer, items, similarity, part_rows))
-    return parents if further.isEmpty() else connected_components(parents.unionByName(further))
+        further = further.unionByName(similar_groups(finer, items, similarity, part_rows).links)
+    if not further.isEmpty():
+        parents = connected_components(parents.union(further.select(*parents.columns)))
+    return Groups(parents, links.unionByName(further))
 
 
 def _as_sets(items: DataFrame, similarity: Similarity) -> DataFrame:

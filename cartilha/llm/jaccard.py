@@ -82,16 +82,25 @@ def jaccard_groups(
     A text that is null or has no word links with nothing. Repeated rows link like any copies. A
     null id counts as the greatest. Other columns are ignored, and an empty table gives no rows.
     """
-    grouped = _grouped(documents, _Shingling(shingle_words, percent), part_rows)
+    grouped = _Join(documents, _Shingling(shingle_words, percent), part_rows).rows()
     component_id = F.col("first.doc_id").alias("component_id")
     return grouped.select("doc_id", "n_shingles", component_id, "component_size")
 
 
+def jaccard_links(documents: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
+    """The pairs behind `jaccard_groups`: `doc_id`, `other_id` and their exact `similarity`.
+
+    There are enough of them to connect every group, and so about as many as it has members. A pair
+    that others already connect may be left out, and so is any pair of rows with one id.
+    """
+    return _Join(documents, _Shingling(shingle_words, percent)).links()
+
+
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 5, percent: int = 75
 ) -> DataFrame:
     """Keep one row of each group of `jaccard_groups`, that of the smallest id, with all columns."""
-    grouped = _grouped(documents, _Shingling(shingle_words, percent), PART_ROWS)
+    grouped = _Join(documents, _Shingling(shingle_words, percent)).rows()
     leads = (F.col("first.place") == F.col("place")) & (F.col("first.version") == F.col("version"))
     verdicts = grouped.where(F.col("component_size") > 1).groupBy(*IDENTITY)
     verdicts = verdicts.agg(F.bool_or(leads).alias("leads"), F.count("*").alias("rows"))
@@ -101,28 +110,42 @@ def drop_near_duplicates(
     return rows.where(F.col(found).isNull()).union(repeated_leaders).drop(found)
 
 
-def _grouped(documents: DataFrame, shingling: _Shingling, part_rows: int) -> DataFrame:
-    """Each row's identity and set size, with the `first` document and the size of its group."""
-    similarity = Similarity(shingling.percent, Ragged.of_lists, CountTree)
-    measured = _measured(documents, shingling)
-    itself = F.struct(*IDENTITY, "doc_id")
-    candidates = measured.where(F.col("digest").isNotNull())
-    copies = candidates.groupBy("digest").agg(
-        F.first("item").alias("item"), F.min(itself).alias("first"), F.count("*").alias("copies")
-    )
-    nodes = settle_numbered(copies, "node")
-    members = rare_token_cells(nodes, shingling.percent)
-    parents = similar_groups(members, nodes, similarity, part_rows)
-
-    linked = settle(with_component(nodes.drop("item"), parents))
-    groups = linked.groupBy("component").agg(
-        F.min("first").alias("first"), F.sum("copies").alias("component_size")
-    )
-    by_digest = join_summary(linked.select("digest", "component"), groups, ["component"])
-    grouped = candidates.join(by_digest.drop("component"), "digest")
-    alone = measured.where(F.col("digest").isNull())
-    alone = alone.withColumns({"first": itself, "component_size": F.lit(1).cast("long")})
-    return grouped.unionByName(alone).drop("digest", "item")
+class _Join:
+    """The settled steps of one join: every row, each distinct text that may link, and its group."""
+
+    def __init__(self, documents: DataFrame, shingling: _Shingling, part_rows: int = PART_ROWS):
+        similarity = Similarity(shingling.percent, Ragged.of_lists, CountTree)
+        rows = _measured(documents, shingling).withColumn("first", F.struct(*IDENTITY, "doc_id"))
+        self._alone = rows.where(F.col("digest").isNull()).drop("item")
+        candidates = rows.where(F.col("digest").isNotNull())
+        self._candidates = candidates.drop("item", "first")
+        texts = candidates.groupBy("digest").agg(
+            F.first("item").alias("item"), F.min("first").alias("first"), F.count("*").alias("n")
+        )
+        nodes = settle_numbered(texts, "node")
+        members = rare_token_cells(nodes, shingling.percent)
+        self._groups = similar_groups(members, nodes, similarity, part_rows)
+        self._nodes = settle(with_component(nodes.drop("item"), self._groups.parents))
+
+    def rows(self) -> DataFrame:
+        """Each row's identity and set size, with the `first` document and the size of its group."""
+        groups = self._nodes.groupBy("component").agg(
+            F.min("first").alias("first"), F.sum("n").alias("component_size")
+        )
+        by_digest = join_summary(self._nodes.select("digest", "component"), groups, ["component"])
+        grouped = self._candidates.join(by_digest.drop("component"), "digest")
+        return grouped.unionByName(self._alone.withColumn("component_size", F.lit(1)))
+
+    def links(self) -> DataFrame:
+        """Links between the first documents of different texts, and from copies to those."""
+        ids = self._nodes.select("node", "first.doc_id")
+        other_ids = ids.toDF("parent", "other_id")
+        between = self._groups.links.join(ids, "node").join(other_ids, "parent")
+        firsts = self._nodes.select("digest", F.col("first.doc_id").alias("other_id"))
+        copies = self._candidates.join(firsts, "digest").withColumn("similarity", F.lit(1.0))
+        columns = ["doc_id", "other_id", "similarity"]
+        links = between.select(*columns).union(copies.select(*columns))
+        return links.where(~F.col("doc_id").eqNullSafe(F.col("other_id"))).distinct()
 
 
 def _measured(documents: DataFrame, shingling: _Shingling) -> DataFrame:

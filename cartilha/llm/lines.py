@@ -89,7 +89,7 @@ def _stand_ins(
     nodes = settle_numbered(nodes, "node")
     sizes = nodes.select("owner", "node", F.length("item").alias("size"))
     members = cells.join(sizes, "owner").drop("owner")
-    parents = similar_groups(members, nodes, similarity, part_rows, _MOST_PARTIES)
+    parents = similar_groups(members, nodes, similarity, part_rows, _MOST_PARTIES).parents
     roots = nodes.select("node", F.struct("owner", "check")).toDF("parent", "stand_in")
     return nodes.join(parents, "node").join(roots, "parent").select("owner", "check", "stand_in")
 

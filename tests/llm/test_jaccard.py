@@ -10,7 +10,7 @@ from cartilha.llm.arrays import Ragged
 from cartilha.llm.cells import Similarity, similar_groups
 from cartilha.llm.count_tree import CountTree
 from cartilha.llm.hashing import mix
-from cartilha.llm.jaccard import drop_near_duplicates, jaccard_groups
+from cartilha.llm.jaccard import drop_near_duplicates, jaccard_groups, jaccard_links
 from cartilha.llm.rare_tokens import rare_token_cells
 from cartilha.operators.frames import local_frame
 from tests.llm import brute_force
@@ -58,7 +58,7 @@ def test_a_cell_split_over_many_tasks_loses_no_link(spark):
     found = similar_groups(members, items, Similarity(75, Ragged.of_lists, CountTree), part_rows=8)
     roots = brute_force.similar_components(sets, 75)
     assert roots[100] == 0
-    assert rows_of(found) == [(node, root) for node, root in roots.items() if node != root]
+    assert rows_of(found.parents) == [(node, root) for node, root in roots.items() if node != root]
 
 
 def test_copies_that_resemble_only_their_original_are_each_sent_a_few_times(spark):
@@ -74,7 +74,7 @@ def test_copies_that_resemble_only_their_original_are_each_sent_a_few_times(spar
     items = nodes(spark, [*(copy(86) for _ in range(1000)), copy(100), *map(copy, [85] * 1000)])
     similarity = Similarity(75, counted_sets, CountTree)
     found = similar_groups(rare_token_cells(items, 75), items, similarity, part_rows=16)
-    assert rows_of(found) == [(node, 0) for node in range(1, 1001)]
+    assert rows_of(found.parents) == [(node, 0) for node in range(1, 1001)]
     assert sent.value < 4000
 
 
@@ -96,6 +96,13 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, width, percent, part_r
     assert rows_of(found) == [(no, len(sets[no]), root, sizes[root]) for no, root in roots.items()]
 
 
+def test_links_give_exact_similarities_and_connect_each_group(spark):
+    chain = [numbered_words(10 * no, 10 * no + 94) for no in range(3)]
+    links = jaccard_links(documents(spark, enumerate([*chain, chain[1], chain[1], "alone", None])))
+    found = sorted((*sorted(pair), similarity) for *pair, similarity in rows_of(links))
+    assert found == [(0, 1, 0.8), (1, 2, 0.8), (1, 3, 1.0), (1, 4, 1.0)]
+
+
 def test_the_threshold_and_the_words_are_exactly_as_defined(spark):
     book = prose(random.Random(2), 100_000)
     texts = [
