@@ -10,15 +10,7 @@ from pyspark.sql import functions as F
 
 from cartilha.llm.arrays import Ragged
 from cartilha.llm.cells import PART_ROWS, Similarity, similar_groups
-from cartilha.llm.corpus import (
-    IDENTITY,
-    attach,
-    identity,
-    join_summary,
-    settle,
-    settle_numbered,
-    valid_text,
-)
+from cartilha.llm.corpus import IDENTITY, attach, identity, join_summary, settle, settle_numbered
 from cartilha.llm.minhash import MinHash
 from cartilha.llm.rare_tokens import reaches
 from cartilha.llm.recurrence import shared_features
@@ -56,11 +48,9 @@ def remove_repeated_lines(
     lines and stays as it is. Every row stays, also if nothing is left of its text. Rows equal in id
     and text are one document and get one result, and a null id counts as the greatest.
     """
-    lines = documents.select(*identity(), F.posexplode(F.split("text", "\n")).alias("no", "text"))
-    lines = lines.where(F.col("text").rlike(r"\S")).select(*IDENTITY, "no", valid_text())
     # The first hash finds a line's candidates, and both together stand for its text.
     hashes = {"owner": F.xxhash64("text"), "check": F.xxhash64(F.lit(1), "text")}
-    lines = lines.withColumns(hashes)
+    lines = _filled_lines(documents).withColumns(hashes)
     occurrences = settle(lines.drop("text"))
 
     stand_ins = _stand_ins(lines, occurrences.count(), percent, minhash, part_rows)
@@ -73,6 +63,14 @@ def remove_repeated_lines(
     return _without_lines(documents, later.groupBy(*IDENTITY).agg(F.collect_set("no").alias("nos")))
 
 
+def _filled_lines(documents: DataFrame) -> DataFrame:
+    """Each line that isn't blank, as `text`, with its document's identity and its number `no`."""
+    numbered = F.posexplode(F.split("text", "\n")).alias("no", "text")
+    lines = documents.select(*identity(), "text").select(*IDENTITY, numbered)
+    # The first byte decides most lines, without a regular expression.
+    return lines.where((F.col("text") >= "!") | F.col("text").rlike(r"\S"))
+
+
 def _stand_ins(
     lines: DataFrame, n_lines: int, percent: int, minhash: MinHash, part_rows: int
 ) -> DataFrame:

@@ -75,6 +75,12 @@ def test_very_long_lines_and_very_many_lines_are_taken_whole(spark):
     assert found == [(0, long_line, 1, 0), (1, "own", 2, 1), (2, "again\nlast", 50_001, 49_999)]
 
 
+def test_bytes_that_are_no_characters_do_not_stop_the_job(spark):
+    # A text that is corrupted on purpose.
+    rows = spark.range(2).selectExpr("id AS doc_id", "string(X'61FF620A63C3') AS text")
+    assert rows_of(remove_repeated_lines(rows), "doc_id", "n_removed") == [(0, 0), (1, 2)]
+
+
 def test_odd_rows_have_their_documented_results(spark):
     repeated = [(20, "menu\n\nmenu"), (20, "menu\n\nmenu"), (None, "menu\n \nnews")]
     rows = documents(spark, [*enumerate(ODD_TEXTS), *repeated])
