@@ -12,7 +12,6 @@ from cartilha.llm.arrays import Ragged
 from cartilha.llm.cells import PART_ROWS, Similarity, similar_groups
 from cartilha.llm.corpus import IDENTITY, attach, identity, join_summary, settle, settle_numbered
 from cartilha.llm.minhash import MinHash
-from cartilha.llm.rare_tokens import reaches
 from cartilha.llm.recurrence import shared_features
 
 # Lines from one template may fill a cell without being similar enough. From this many parties of
@@ -24,11 +23,11 @@ class _SizeFilter:
     """Rules out only the sets whose size alone is too far off."""
 
     def __init__(self, sets: Ragged, percent: int):
-        self._sizes, self._percent = sets.lengths, percent
+        self._sizes, self._percent = sets.lengths.tolist(), percent
 
     def candidates(self, query: np.ndarray) -> np.ndarray:
-        most_shared = np.minimum(self._sizes, len(query))
-        return np.flatnonzero(reaches(most_shared, self._sizes + len(query), self._percent))
+        least, most = -(-len(query) * self._percent // 100), len(query) * 100 // self._percent
+        return np.array([no for no, size in enumerate(self._sizes) if least <= size <= most])
 
 
 def remove_repeated_lines(
@@ -54,15 +53,20 @@ def remove_repeated_lines(
     occurrences = settle(lines.drop("text"))
 
     stand_ins = _stand_ins(lines, occurrences.count(), percent, minhash, part_rows)
-    grouped = occurrences.join(stand_ins, list(hashes), "left")
+    grouped = occurrences.join(_as_lookup(stand_ins), list(hashes), "left")
     grouped = grouped.withColumns({name: F.coalesce(f"stand_in.{name}", name) for name in hashes})
     grouped = settle(grouped.select(*hashes, F.struct(*IDENTITY, "no").alias("at")))
     firsts = grouped.groupBy(*hashes).agg(F.min("at").alias("first"), F.count("*").alias("n"))
-    later = join_summary(grouped, firsts.where(F.col("n") > 1), list(hashes))
+    later = join_summary(grouped, _as_lookup(firsts.where(F.col("n") > 1)), list(hashes))
     later = later.where(F.col("at") != F.col("first")).select("at.*")
     return _without_lines(documents, later.groupBy(*IDENTITY).agg(F.collect_set("no").alias("nos")))
 
 
+def _as_lookup(rows: DataFrame) -> DataFrame:
+    """Have each partition of narrow rows with distinct keys hashed, so that no side is sorted."""
+    return rows.hint("shuffle_hash")
+
+
 def _filled_lines(documents: DataFrame) -> DataFrame:
     """Each line that isn't blank, as `text`, with its document's identity and its number `no`."""
     numbered = F.posexplode(F.split("text", "\n")).alias("no", "text")
@@ -79,32 +83,34 @@ def _stand_ins(
     banded = settle(shared_features(lines, minhash.band_keys, n_lines * minhash.bands))
     # Bands with the same first line form one cell, so near copies meet once, not once per band.
     buckets = banded.groupBy("feature").agg(F.min("owner").alias("cell"), F.count("*").alias("n"))
-    cells = join_summary(banded, buckets, ["feature"]).groupBy("cell", "owner")
+    cells = join_summary(banded, _as_lookup(buckets), ["feature"]).groupBy("cell", "owner")
     cells = settle(cells.agg(F.sum("n").alias("centrality")))
 
-    candidates = join_summary(lines, cells.select("owner").distinct(), ["owner"], "left_semi")
+    in_cells = _as_lookup(cells.select("owner").distinct())
+    candidates = join_summary(lines, in_cells, ["owner"], "left_semi")
     nodes = candidates.select("owner", "check", F.col("text").alias("item")).distinct()
     nodes = settle_numbered(nodes, "node")
     sizes = nodes.select("owner", "node", F.length("item").alias("size"))
-    members = cells.join(sizes, "owner").drop("owner")
+    members = cells.join(_as_lookup(sizes), "owner").drop("owner")
     parents = similar_groups(members, nodes, similarity, part_rows, _MOST_PARTIES).parents
     roots = nodes.select("node", F.struct("owner", "check")).toDF("parent", "stand_in")
     return nodes.join(parents, "node").join(roots, "parent").select("owner", "check", "stand_in")
 
 
 def _without_lines(documents: DataFrame, removals: DataFrame) -> DataFrame:
-    rows, found = attach(documents, settle(removals))
-    all_lines, gone = F.split("text", "\n"), F.col(found)["nos"]
+    rows, found = attach(documents, _as_lookup(settle(removals)))
+    gone = F.col(found)["nos"]
 
     def remainder(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
         return F.array_join(F.transform(staying, lambda no: lines[no]), "\n")
 
     # As the argument of a function the text is split once. Inlined, it would be once per line.
-    kept = F.transform(F.array(all_lines), remainder)[0]
+    kept = F.transform(F.array(F.split("text", "\n")), remainder)[0]
+    n_breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
     changes = {
         "text": F.when(gone.isNull(), F.col("text")).otherwise(kept),
-        "n_lines": F.when(F.col("text") != "", F.size(all_lines)).otherwise(0).cast("long"),
+        "n_lines": F.when(F.col("text") != "", n_breaks + 1).otherwise(0).cast("long"),
         "n_removed": F.when(gone.isNotNull(), F.size(gone)).otherwise(0).cast("long"),
     }
     return rows.withColumns(changes).drop(found)

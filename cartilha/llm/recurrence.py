@@ -74,13 +74,16 @@ def _pack(features: np.ndarray, owners: np.ndarray, n_buckets: int) -> pa.Record
     anywhere, in twos or threes, which is enough to be seen as shared there.
     """
     features, owners = _sorted_distinct(features, owners)
-    _, n_owners = runs(features)
-    rank = ranges(0, n_owners)
-    party = np.minimum(rank // 2, np.repeat(np.maximum(n_owners // 2 - 1, 0), n_owners))
-    party_head = owners[np.arange(len(owners)) - rank + 2 * party]
-    buckets = mix(np.where(party > 0, features ^ party_head, features)) % n_buckets
-
-    order = np.argsort(buckets)
+    first, n_owners = runs(features)
+    third, n_rest = first[n_owners > 3] + 2, n_owners[n_owners > 3] - 2
+    rest, rank = ranges(third, n_rest), ranges(0, n_rest)
+    party_heads = rest - rank + 2 * np.minimum(rank // 2, np.repeat(n_rest // 2 - 1, n_rest))
+    addresses = features.copy()
+    addresses[rest] = mix(features[rest] ^ owners[party_heads])
+
+    # Buckets follow the high bits, so the pairs are nearly in their order already.
+    buckets = ((addresses >> 32) + 2**31) * n_buckets >> 32
+    order = np.argsort(buckets, kind="stable")
     first, counts = runs(buckets[order])
     pairs = np.column_stack([features[order], owners[order]]).ravel().view(np.uint8)
     cells = Ragged.of_lengths(pairs, counts * _PAIR_BYTES).to_binary()
