@@ -165,7 +165,8 @@ class Ragged:
             values[start:stop].sort()
         first = run_starts(values)
         first[self.starts[self.lengths > 0]] = True
-        return type(self)(values, self.offsets).keep(first)
+        repeats_before = np.searchsorted(np.flatnonzero(~first), self.offsets)
+        return type(self)(values[first], self.offsets - repeats_before)
 
     def to_lists(self, nulls: pa.Array | None = None) -> pa.Array:
         """The rows as an Arrow list column, in which those flagged in `nulls` are null."""

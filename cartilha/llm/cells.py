@@ -82,13 +82,14 @@ class Similarity:
             return
         index = self.index_of(sets.between(0, n_hosts), self.percent)
         for own in range(n_hosts if n_hosts < len(sets) else 1, len(sets)):
-            for other in index.candidates(sets[own]).tolist():
+            query = sets[own]
+            for other in index.candidates(query).tolist():
                 old, new = labels[own], labels[other]
                 if other > own or old == new:
                     continue
-                both = np.concatenate((sets[own], sets[other]))
+                both = np.concatenate((query, sets[other]))
                 both.sort()
-                overlap = np.count_nonzero(both[1:] == both[:-1])
+                overlap = int(np.count_nonzero(both[1:] == both[:-1]))
                 if reaches(overlap, len(both), self.percent):
                     labels = [new if label == old else label for label in labels]
                     yield seats.node[own], seats.node[other], overlap / (len(both) - overlap)

@@ -13,16 +13,19 @@ LONGEST_SAFE_STRETCH = 512
 
 _MODULUS = 2**64
 _POWERS_PER_ROW = 1024
+_MIXED_AT_ONCE = 16 * 1024
 
 
 def mix(numbers: np.ndarray) -> np.ndarray:
     """Scramble 64-bit numbers one to one, so that every bit depends on all. Returns int64."""
-    mixed = numbers.view(np.uint64)
-    mixed = mixed ^ (mixed >> 30)
-    mixed *= _MIXERS[0]
-    mixed ^= mixed >> 27
-    mixed *= _MIXERS[1]
-    mixed ^= mixed >> 31
+    mixed = numbers.astype(np.uint64)
+    for start in range(0, len(mixed), _MIXED_AT_ONCE):
+        part = mixed[start : start + _MIXED_AT_ONCE]
+        part ^= part >> 30
+        part *= _MIXERS[0]
+        part ^= part >> 27
+        part *= _MIXERS[1]
+        part ^= part >> 31
     return mixed.view(np.int64)
 
 
@@ -74,7 +77,14 @@ def shingles(tokens: Ragged, width: int) -> Ragged:
     starts, lengths = tokens.starts, tokens.lengths
     short = (lengths > 0) & (lengths < width)
     counts = np.maximum(lengths - width + 1, short)
-    prefixes = PrefixHashes(np.pad(tokens.values, (0, width - 1)))
-    hashes = prefixes.windows(width).view(np.int64)
-    hashes[starts[short]] = prefixes.fingerprints(starts[short], lengths[short])
+    padded = np.zeros(len(tokens.values) + width - 1, np.uint64)
+    padded[: len(tokens.values)] = tokens.values
+    # For so few tokens, Horner's rule is faster than prefix hashes.
+    hashes = padded[width - 1 :] * BASE
+    for offset in reversed(range(width - 1)):
+        hashes += padded[offset:][: len(hashes)]
+        hashes *= BASE
+    if short.any():
+        rows = tokens.take(np.flatnonzero(short))
+        hashes[starts[short]] = PrefixHashes(rows.values).fingerprints(rows.starts, rows.lengths)
     return Ragged.of_lengths(mix(hashes[covered(len(hashes), starts, starts + counts)]), counts)

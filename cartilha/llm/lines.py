@@ -47,21 +47,27 @@ def remove_repeated_lines(
     lines and stays as it is. Every row stays, also if nothing is left of its text. Rows equal in id
     and text are one document and get one result, and a null id counts as the greatest.
     """
-    # The first hash finds a line's candidates, and both together stand for its text.
-    hashes = {"owner": F.xxhash64("text"), "check": F.xxhash64(F.lit(1), "text")}
+    hashes = _hashes("text")
     lines = _filled_lines(documents).withColumns(hashes)
     occurrences = settle(lines.drop("text"))
 
     stand_ins = _stand_ins(lines, occurrences.count(), percent, minhash, part_rows)
-    grouped = occurrences.join(_as_lookup(stand_ins), list(hashes), "left")
+    copied = occurrences.groupBy(*hashes).count().where(F.col("count") > 1)
+    recurring = copied.join(stand_ins, list(hashes), "full")
+    grouped = occurrences.join(_as_lookup(recurring), list(hashes))
     grouped = grouped.withColumns({name: F.coalesce(f"stand_in.{name}", name) for name in hashes})
     grouped = settle(grouped.select(*hashes, F.struct(*IDENTITY, "no").alias("at")))
-    firsts = grouped.groupBy(*hashes).agg(F.min("at").alias("first"), F.count("*").alias("n"))
-    later = join_summary(grouped, _as_lookup(firsts.where(F.col("n") > 1)), list(hashes))
+    firsts = grouped.groupBy(*hashes).agg(F.min("at").alias("first"))
+    later = join_summary(grouped, _as_lookup(firsts), list(hashes))
     later = later.where(F.col("at") != F.col("first")).select("at.*")
     return _without_lines(documents, later.groupBy(*IDENTITY).agg(F.collect_set("no").alias("nos")))
 
 
+def _hashes(line: str) -> dict[str, Column]:
+    """The first hash finds a line's candidates, and both together stand for its text."""
+    return {"owner": F.xxhash64(line), "check": F.xxhash64(F.lit(1), line)}
+
+
 def _as_lookup(rows: DataFrame) -> DataFrame:
     """Have each partition of narrow rows with distinct keys hashed, so that no side is sorted."""
     return rows.hint("shuffle_hash")
@@ -88,11 +94,12 @@ def _stand_ins(
 
     in_cells = _as_lookup(cells.select("owner").distinct())
     candidates = join_summary(lines, in_cells, ["owner"], "left_semi")
-    nodes = candidates.select("owner", "check", F.col("text").alias("item")).distinct()
-    nodes = settle_numbered(nodes, "node")
-    sizes = nodes.select("owner", "node", F.length("item").alias("size"))
-    members = cells.join(_as_lookup(sizes), "owner").drop("owner")
-    parents = similar_groups(members, nodes, similarity, part_rows, _MOST_PARTIES).parents
+    items = settle_numbered(candidates.select(F.col("text").alias("item")).distinct(), "node")
+    nodes = items.withColumns({**_hashes("item"), "size": F.octet_length("item")})
+    nodes = settle(nodes.drop("item"))
+    members = cells.join(_as_lookup(nodes), "owner").drop("owner", "check")
+    parents = similar_groups(members, items, similarity, part_rows, _MOST_PARTIES).parents
+    parents = parents.union(parents.select("parent").distinct().select("parent", "parent"))
     roots = nodes.select("node", F.struct("owner", "check")).toDF("parent", "stand_in")
     return nodes.join(parents, "node").join(roots, "parent").select("owner", "check", "stand_in")
 
