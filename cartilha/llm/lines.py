@@ -4,14 +4,13 @@ Lines that agree in a MinHash band meet in a cell, where their shingle sets are
 Union-find joins similar lines into components, and only the first line of each component stays.
 """
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartilha.llm.arrays import Ragged
 from cartilha.llm.cells import PART_ROWS, Similarity, similar_groups
 from cartilha.llm.corpus import IDENTITY, attach, identity, join_summary, settle, settle_numbered
 from cartilha.llm.minhash import MinHash
+from cartilha.llm.parity_filter import ParityFilter
 from cartilha.llm.recurrence import shared_features
 
 # Lines from one template may fill a cell without being similar enough. From this many parties of
@@ -19,17 +18,6 @@ from cartilha.llm.recurrence import shared_features
 _MOST_PARTIES = 16
 
 
-class _SizeFilter:
-    """Rules out only the sets whose size alone is too far off."""
-
-    def __init__(self, sets: Ragged, percent: int):
-        self._sizes, self._percent = sets.lengths.tolist(), percent
-
-    def candidates(self, query: np.ndarray) -> np.ndarray:
-        least, most = -(-len(query) * self._percent // 100), len(query) * 100 // self._percent
-        return np.array([no for no, size in enumerate(self._sizes) if least <= size <= most])
-
-
 def remove_repeated_lines(
     documents: DataFrame,
     percent: int = 80,
@@ -85,7 +73,7 @@ def _stand_ins(
     lines: DataFrame, n_lines: int, percent: int, minhash: MinHash, part_rows: int
 ) -> DataFrame:
     """For lines that are linked to other lines, the hashes of one line of their component."""
-    similarity = Similarity(percent, minhash.sets, _SizeFilter)
+    similarity = Similarity(percent, minhash.sets, ParityFilter)
     banded = settle(shared_features(lines, minhash.band_keys, n_lines * minhash.bands))
     # Bands with the same first line form one cell, so near copies meet once, not once per band.
     buckets = banded.groupBy("feature").agg(F.min("owner").alias("cell"), F.count("*").alias("n"))

@@ -11,6 +11,7 @@ from cartilha.llm.cells import Similarity, similar_groups
 from cartilha.llm.count_tree import CountTree
 from cartilha.llm.hashing import mix
 from cartilha.llm.jaccard import drop_near_duplicates, jaccard_groups, jaccard_links
+from cartilha.llm.parity_filter import ParityFilter
 from cartilha.llm.rare_tokens import rare_token_cells
 from cartilha.operators.frames import local_frame
 from tests.llm import brute_force
@@ -33,10 +34,11 @@ def numbered_words(first, stop):
     return " ".join(f"w{no}" for no in range(first, stop))
 
 
+@pytest.mark.parametrize("index", [CountTree, ParityFilter])
 @settings(deadline=None, database=None)
 @given(st.lists(SETS, min_size=1, max_size=90), SETS, st.integers(1, 100))
-def test_the_tree_misses_no_similar_set(sets, query, percent):
-    found = CountTree(ragged(sets), percent).candidates(np.array(sorted(query))).tolist()
+def test_an_index_misses_no_similar_set(index, sets, query, percent):
+    found = index(ragged(sets), percent).candidates(np.array(sorted(query))).tolist()
     similar = [no for no, s in enumerate(sets) if 100 * len(s & query) >= percent * len(s | query)]
     assert len(found) == len(set(found))
     assert set(similar) <= set(found)
