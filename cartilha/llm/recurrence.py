@@ -58,11 +58,16 @@ def count_owners(rows: DataFrame) -> DataFrame:
 
 
 def _sorted_distinct(features: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(features)
-    features, owners = features[order], owners[order]
-    first = run_starts(features)
+    # Sorting numbers that carry their position in the low bits is several times faster than
+    # `argsort`. Pairs that tie in the high bits are then put in their exact order.
+    low_bits = len(features).bit_length()
+    keys = features >> low_bits << low_bits | np.arange(len(features))
+    keys.sort()
+    order, first = keys & (2**low_bits - 1), run_starts(keys >> low_bits)
     tied = np.flatnonzero(~(first & np.roll(first, -1)))
-    owners[tied] = owners[tied][np.lexsort((owners[tied], features[tied]))]
+    rows = order[tied]
+    order[tied] = rows[np.lexsort((owners[rows], features[rows]))]
+    features, owners = features[order], owners[order]
     distinct = run_starts(features, owners)
     return features[distinct], owners[distinct]
 

@@ -44,6 +44,15 @@ def test_exactly_the_features_of_several_owners_are_found(spark):
     assert rows_of(shared.distinct().groupBy("owner").count()) == expected
 
 
+@pytest.mark.parametrize("n_pairs", [0, 1, 1024, 3000])
+def test_pairs_are_sorted_exactly_though_their_features_differ_only_in_low_bits(n_pairs):
+    draw = np.random.default_rng(3)
+    features = mix(draw.integers(900, size=n_pairs)) ^ draw.integers(4, size=n_pairs)
+    owners = draw.integers(-2, 2, size=n_pairs)
+    found = recurrence._sorted_distinct(features, owners)
+    assert list(zip(*found)) == sorted(set(zip(features, owners)))
+
+
 def test_a_feature_that_everyone_has_is_spread_over_all_buckets():
     packed = recurrence._pack(np.full(10_001, 42), mix(np.arange(10_001)), n_buckets=20)
     sizes = Ragged.of_bytes(packed["pairs"]).lengths
