@@ -1,4 +1,11 @@
-"""MinHash signatures of character shingles, and their bands."""
+"""MinHash signatures of character shingles, and their bands.
+
+Each place of a signature holds the least value that its hash function gives any shingle. The
+functions are evaluated together, least values first: in every round a shingle hashes to one place
+and to a value above those of all earlier rounds. A text is done once no place is empty, so a long
+one costs one hash per shingle instead of one per shingle and place (Dahlgaard, Knudsen and Thorup,
+"Fast Similarity Sketching", 2017).
+"""
 
 from dataclasses import dataclass
 
@@ -9,10 +16,19 @@ from cartilha.llm.arrays import Ragged
 from cartilha.llm.hashing import mix, shingles
 from cartilha.llm.words import characters
 
+# A value is its round followed by so many bits of a hash.
+_HASH_BITS = 23
+_EMPTY = 2**32 - 1
+_ROUNDS = np.arange(_EMPTY >> _HASH_BITS, dtype=np.uint32)
+# Multiplying by an odd number permutes the 32-bit hashes.
+_MULTIPLIERS = mix(_ROUNDS + 1).astype(np.uint32) | 1
+# After these rounds, the texts that are done are set aside.
+_PAUSES = [1, 2, 3, 4, 6, 9, 14, 24, 48, 96, 192, 352]
+
 
 @dataclass(frozen=True)
 class MinHash:
-    """Two texts of Jaccard similarity s agree in a band with probability s ** `band_rows`.
+    """Two texts of Jaccard similarity s agree in a band with a chance of about s ** `band_rows`.
 
     With the defaults, a pair at 0.8 agrees in some band 99.93 times in 100.
     """
@@ -30,21 +46,32 @@ class MinHash:
         return shingles(characters(texts), self.shingle_chars).as_sets()
 
     def signatures(self, texts: pa.Array) -> np.ndarray:
-        """One row per hash function and one column per text. No text may be empty."""
+        """One row per hash function and one column per text.
+
+        A place that none of a tiny text's shingles ever reaches has the greatest value.
+        """
         hashed = shingles(characters(texts), self.shingle_chars)
-        values = hashed.values.astype(np.uint32)
-        # Multiplying by an odd number permutes the 32-bit hashes.
-        multipliers = mix(np.arange(1, self.bands * self.band_rows + 1)).astype(np.uint32) | 1
-        signatures = np.empty((len(multipliers), len(hashed)), np.uint32)
-        permuted = np.empty_like(values)
-        for multiplier, minima in zip(multipliers, signatures, strict=True):
-            np.multiply(values, multiplier, out=permuted)
-            np.minimum.reduceat(permuted, hashed.starts, out=minima)
-        return signatures
+        values, lengths = hashed.values.astype(np.uint32), hashed.lengths
+        width = self.bands * self.band_rows
+        minima = np.full((len(hashed), width), _EMPTY, np.uint32)
+        rows = np.arange(len(hashed), dtype=np.uint32)
+        for rounds in np.split(_ROUNDS[:, None], _PAUSES):
+            hashes = values * _MULTIPLIERS[rounds]
+            places = hashes >> 16
+            places *= width
+            places >>= 16
+            places += np.repeat(rows * width, lengths)
+            hashes &= 2**_HASH_BITS - 1
+            hashes |= rounds << _HASH_BITS
+            np.minimum.at(minima.ravel(), places.ravel(), hashes.ravel())
+            unfilled = minima.take(rows, axis=0).max(axis=1) == _EMPTY
+            values = values[np.repeat(unfilled, lengths)]
+            rows, lengths = rows[unfilled], lengths[unfilled]
+        return minima.T
 
     def band_keys(self, texts: pa.Array) -> Ragged:
         """For each text, a hash of each band of its signature."""
-        signatures = self.signatures(texts)
-        terms = signatures * (mix(np.arange(-len(signatures), 0)) | 1)[:, None]
-        keys = mix(terms.reshape(self.bands, self.band_rows, -1).sum(1))
-        return Ragged.of_lengths(keys.T.ravel(), np.full(len(texts), self.bands))
+        shape = (self.bands, self.band_rows)
+        weights = mix(np.arange(-self.bands * self.band_rows, 0)).reshape(shape) | 1
+        keys = np.einsum("tbr,br->tb", self.signatures(texts).T.reshape(-1, *shape), weights)
+        return Ragged.of_lengths(mix(keys.ravel()), np.full(len(texts), self.bands))

@@ -31,6 +31,26 @@ def test_signatures_estimate_similarity_and_bands_find_pairs_at_the_threshold():
     assert (one[1:] == other[:-1]).any(axis=1).mean() < 0.01
 
 
+@pytest.mark.parametrize("n_shingles", [5, 20, 100, 1000])
+def test_bands_keep_their_recall_at_the_threshold_for_short_and_long_lines(n_shingles):
+    draw, minhash, n_pairs = random.Random(5), MinHash(), 5000
+    lines = [draw.randbytes(n_shingles + 4).decode("latin-1") for _ in range(n_pairs)]
+    shortened = [line[n_shingles // 5 :] for line in lines]
+    assert jaccard(lines[0], shortened[0]) == 0.8
+    one, other = (minhash.band_keys(pa.array(side)).values for side in (lines, shortened))
+    assert (one == other).reshape(n_pairs, -1).any(axis=1).mean() > 0.998
+
+
+def test_a_signature_depends_only_on_the_set_of_shingles():
+    draw, minhash = random.Random(6), MinHash()
+    texts = ["abcdef" * 2, "abcdef" * 5000, "a", "", *(prose(draw, n) for n in (1, 30, 900))]
+    together = minhash.signatures(pa.array(texts)).T.tolist()
+    assert together == [minhash.signatures(pa.array([text]))[:, 0].tolist() for text in texts]
+    assert together[0] == together[1]
+    shingles = pa.array(texts[-1][start:][:5] for start in range(len(texts[-1]) - 4))
+    assert together[-1] == minhash.signatures(shingles).min(axis=1).tolist()
+
+
 @pytest.mark.parametrize("part_rows", [256, 5])
 def test_the_lines_that_stay_equal_those_of_comparing_all_pairs(spark, part_rows):
     draw = random.Random(2)
