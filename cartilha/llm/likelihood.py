@@ -4,6 +4,8 @@ Each token in turn is hidden and predicted from the two tokens on either side. I
 that of its class, which a window network gives, times its counted share of that class. The sum of
 the logarithms scores a document (Salazar and others, "Masked Language Model Scoring", 2020).
 
+Every token has its own count. Tasks hold those of the vocabulary's head; a join adds the tail's.
+
 The network learns from every token of the corpus. In each round, every task trains a copy on its
 own documents, and Spark averages the copies weight by weight.
 """
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.llm.arrays import Ragged, chunks, offsets_of
-from cartilha.llm.corpus import annotate
+from cartilha.llm.corpus import IDENTITY, annotate, identity, settle
 from cartilha.llm.training import Adam, Weights
 from cartilha.llm.vocabulary import N_SYMBOLS, Vocabulary, count_vocabulary
 from cartilha.llm.window_network import (
@@ -28,6 +30,8 @@ from cartilha.llm.window_network import (
     lay_out,
     log_probabilities,
 )
+from cartilha.llm.words import words_and_marks
+from cartilha.scratch import unique_name
 
 # Documents are dealt into 16 lots, and a round takes those from one border to the next. Early
 # rounds are short, because copies that start untrained soon drift too far apart to be averaged.
@@ -37,22 +41,24 @@ _TOKENS_PER_STEP = 2048
 _CHUNKS_PER_SHUFFLE = 32
 # Weights are summed as whole multiples of this, so the order of the sum can't change them.
 _WEIGHT_UNIT = 2.0**-20
+# The same for the logarithms of counts.
+_LOG_UNIT = 2.0**-24
 
 
 @dataclass(frozen=True)
-class MaskedModel:
-    """A vocabulary and a network. Its size is fixed by the vocabulary's: 32 bytes a token."""
+class Predictor:
+    """The part of a model that every task holds: the vocabulary's head and the network."""
 
     vocabulary: Vocabulary
     weights: Weights
 
-    def token_log_probabilities(self, texts: Ragged) -> Ragged:
-        """The log probability of every token of each text, given its neighbours."""
-        entries = self.vocabulary.look_up(texts)
+    def predict(self, tokens: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """Each token's log probability, and whether the log of its count is still to be added."""
+        entries = self.vocabulary.look_up(tokens)
         found = self.vocabulary.log_share_of_class[entries.values]
         for chosen, contexts, classes in self.examples(entries, np.arange(len(found))):
             found[chosen] += log_probabilities(self.weights, contexts, classes)
-        return Ragged(found, entries.offsets)
+        return found, entries.values < 0
 
     def examples(self, entries: Ragged, order: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Batches of tokens in the given order: their numbers, contexts and classes."""
@@ -63,6 +69,30 @@ class MaskedModel:
             yield order[step], contexts_at(row, places[step]), classes[step]
 
 
+@dataclass(frozen=True)
+class MaskedModel:
+    """A predictor, and the table of the tail's counts, which lasts as long as its Spark session."""
+
+    predictor: Predictor
+    tail: DataFrame
+
+    def token_log_probabilities(self, texts: Ragged) -> Ragged:
+        """The log probability of every token of a few local texts, given its neighbours."""
+        tokens = words_and_marks(texts).hashes
+        found, in_tail = self.predictor.predict(tokens)
+        if in_tail.any():
+            wanted = pa.table({"at": np.flatnonzero(in_tail), "token": tokens.values[in_tail]})
+            counted = self.with_log_counts(self.tail.sparkSession.createDataFrame(wanted)).toArrow()
+            found[counted["at"].to_numpy()] += counted["log_units"].to_numpy() * _LOG_UNIT
+        return Ragged(found, tokens.offsets)
+
+    def with_log_counts(self, tokens: DataFrame) -> DataFrame:
+        """The rows whose `token` has a log count above 0 in the tail, with that in `log_units`."""
+        units = F.rint(F.log("n") / _LOG_UNIT).cast("long").alias("log_units")
+        recurring = self.tail.where(F.col("n") > 1).select("token", units)
+        return tokens.join(recurring, "token")
+
+
 def train_masked_model(
     documents: DataFrame, vocabulary_size: int = 131_072, epochs: int = 1
 ) -> MaskedModel:
@@ -70,14 +100,15 @@ def train_masked_model(
 
     Null and empty texts add nothing, and repeated rows count each time. An empty corpus gives a
     model to which all tokens are alike. The weights depend a little on how rows are partitioned.
+    `vocabulary_size` is the number of counts sent to every task; all others are joined.
     """
-    vocabulary = count_vocabulary(documents, vocabulary_size)
-    model = MaskedModel(vocabulary, initial_weights(N_SYMBOLS, vocabulary.class_shares))
+    vocabulary, tail = count_vocabulary(documents, vocabulary_size)
+    model = Predictor(vocabulary, initial_weights(N_SYMBOLS, vocabulary.class_shares))
     for epoch in range(epochs):
         lot = F.pmod(F.xxhash64("doc_id", "text", F.lit(epoch)), F.lit(_LOT_BORDERS[-1]))
         for (first, stop), rate in zip(pairwise(_LOT_BORDERS), _LEARNING_RATES, strict=True):
             model = _train_round(model, documents.where(lot.between(first, stop - 1)), rate)
-    return model
+    return MaskedModel(model, tail)
 
 
 def score_likelihood(documents: DataFrame, model: MaskedModel) -> DataFrame:
@@ -87,23 +118,47 @@ def score_likelihood(documents: DataFrame, model: MaskedModel) -> DataFrame:
     that is null or has no token gets 0, 0 and null. Every row stays, repeated or not, and columns
     with the three new names are replaced.
     """
+    # The key is a column of its own, so that a text that the caller drops isn't shuffled.
+    key, found = unique_name("key"), unique_name("found")
+    scores = _scores(documents, model).select(
+        F.struct(*IDENTITY).alias(key), F.struct("n_tokens", "log_likelihood").alias(found)
+    )
+    scored = documents.withColumn(key, F.struct(*identity())).join(scores, key, "left")
+    columns = {name: F.col(found)[name] for name in ("n_tokens", "log_likelihood")}
+    scored = scored.withColumns(columns).drop(key, found)
+    return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+
+
+def _scores(documents: DataFrame, model: MaskedModel) -> DataFrame:
+    """The `n_tokens` and `log_likelihood` of each distinct document, by its identity."""
+    predictor = model.predictor
 
     def score(texts: pa.Array) -> list:
-        found = model.token_log_probabilities(Ragged.of_bytes(texts))
-        return [found.lengths, np.bincount(found.owners(), found.values, len(found))]
+        tokens = _tokens(texts)
+        found, in_tail = predictor.predict(tokens)
+        sums = np.bincount(tokens.owners(), found, len(tokens))
+        return [tokens.lengths, sums, tokens.keep(in_tail).to_lists()]
 
-    schema = {"n_tokens": "bigint", "log_likelihood": "double"}
-    scored = annotate(documents, [F.col("text")], score, schema)
-    return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+    schema = {"n_tokens": "bigint", "predicted": "double", "tail": "array<bigint>"}
+    parts = annotate(documents.select("text", *identity()), [F.col("text")], score, schema)
+    parts = settle(parts.drop("text").dropDuplicates(list(IDENTITY)))
+    counted = model.with_log_counts(parts.select(*IDENTITY, F.explode("tail").alias("token")))
+    summed = counted.groupBy(*IDENTITY).agg(F.sum("log_units").alias("log_units"))
+    whole = (F.col("predicted") + F.zeroifnull("log_units") * _LOG_UNIT).alias("log_likelihood")
+    return settle(parts.join(summed, list(IDENTITY), "left").select(*IDENTITY, "n_tokens", whole))
+
+
+def _tokens(texts: pa.Array) -> Ragged:
+    return words_and_marks(Ragged.of_bytes(texts)).hashes
 
 
-def _train_round(model: MaskedModel, documents: DataFrame, rate: float) -> MaskedModel:
+def _train_round(model: Predictor, documents: DataFrame, rate: float) -> Predictor:
     """Train a copy in each task and average the copies by the steps that they took."""
 
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = {name: array.copy() for name, array in model.weights.items()}
         optimiser, random = Adam(weights), np.random.default_rng(0)
-        texts = (Ragged.of_bytes(chunk["text"]) for chunk in chunks(batches, "text"))
+        texts = (_tokens(chunk["text"]) for chunk in chunks(batches, "text"))
         for parts in batched(map(model.vocabulary.look_up, texts), _CHUNKS_PER_SHUFFLE):
             tokens = np.concatenate([part.values for part in parts])
             entries = Ragged.of_lengths(tokens, np.concatenate([part.lengths for part in parts]))
@@ -123,4 +178,4 @@ def _train_round(model: MaskedModel, documents: DataFrame, rate: float) -> Maske
     borders = offsets_of(np.array([array.size for array in model.weights.values()]))
     layers = np.split(averaged["mean"].to_numpy().astype(np.float32), borders[1:-1])
     named = zip(model.weights.items(), layers, strict=True)
-    return MaskedModel(model.vocabulary, {n: new.reshape(old.shape) for (n, old), new in named})
+    return Predictor(model.vocabulary, {n: new.reshape(old.shape) for (n, old), new in named})

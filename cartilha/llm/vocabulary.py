@@ -1,4 +1,7 @@
-"""A vocabulary of a bounded size, counted over a whole corpus, with its tokens in classes."""
+"""The counts of all tokens of a corpus, with the tokens in classes.
+
+The most frequent tokens, the head, are sent to every task. The others, the tail, stay in a table.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,7 +30,10 @@ _COUNTING_BYTES = 1024 * 1024
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Token hashes by falling count. The arrays have one entry more, for any other token."""
+    """The head's hashes by falling count. The arrays have one entry more, for any other token.
+
+    That entry has the share of a single occurrence, which a tail token's count multiplies.
+    """
 
     hashes: pd.Index
     symbols: np.ndarray
@@ -35,19 +41,19 @@ class Vocabulary:
     log_share_of_class: np.ndarray
     class_shares: np.ndarray
 
-    def look_up(self, texts: Ragged) -> Ragged:
-        """The entry of each token of each text. That of an unknown token is -1, the last."""
-        tokens = words_and_marks(texts).hashes
+    def look_up(self, tokens: Ragged) -> Ragged:
+        """The entry of each token hash. That of a token outside the head is -1, the last."""
         return Ragged(self.hashes.get_indexer(tokens.values), tokens.offsets)
 
 
-def count_vocabulary(documents: DataFrame, size: int) -> Vocabulary:
-    """Count every token of every `text` and keep the `size` most frequent, ties by hash.
+def count_vocabulary(documents: DataFrame, size: int) -> tuple[Vocabulary, DataFrame]:
+    """Count every token of every `text`: a head of the `size` most frequent, and the tail.
 
-    All other tokens share their summed count equally, with one more for tokens never seen.
+    The tail has every other `token` with its count `n`. A token never seen counts as seen once.
     """
     partial = documents.select("text").mapInArrow(_count_tokens, "token long, initial int, n long")
-    counted = settle(partial.groupBy("token", "initial").agg(F.sum("n").alias("n")))
+    totals = F.min("initial").alias("initial"), F.sum("n").alias("n")
+    counted = settle(partial.groupBy("token").agg(*totals))
     # Counts fall into at most 64 octaves, and only tokens of the highest need to be sorted.
     octave = F.length(F.bin("n"))
     octaves = counted.groupBy(octave).agg(F.count("*"), F.sum("n")).collect()
@@ -56,7 +62,11 @@ def count_vocabulary(documents: DataFrame, size: int) -> Vocabulary:
         lowest = number if n_distinct < size else lowest
         n_distinct, n_tokens = n_distinct + distinct, n_tokens + tokens
     kept = counted.where(octave >= lowest).orderBy(F.desc("n"), "token").limit(size)
-    kept = kept.toArrow().to_pandas().drop_duplicates("token")
+    kept = kept.toArrow().to_pandas()
+    tail = counted.select("token", "n")
+    if len(kept):
+        least, last = int(kept["n"].iloc[-1]), int(kept["token"].iloc[-1])
+        tail = tail.where((F.col("n") < least) | (F.col("n") == least) & (F.col("token") > last))
     counts = np.append(kept["n"].to_numpy(np.float64), n_tokens - kept["n"].sum() + 1)
 
     ranks, initials = np.arange(len(kept)), kept["initial"].to_numpy(np.int64)
@@ -69,10 +79,10 @@ def count_vocabulary(documents: DataFrame, size: int) -> Vocabulary:
 
     class_counts = np.bincount(classes, counts, N_CLASSES)
     share_of_class = counts / class_counts[classes]
-    share_of_class[-1] /= n_distinct - len(kept) + 1
+    share_of_class[-1] /= counts[-1]
     class_shares = np.maximum(class_counts / class_counts.sum(), np.finfo(np.float32).eps)
     hashes = pd.Index(kept["token"].to_numpy(np.int64))
-    return Vocabulary(hashes, symbols, classes, np.log(share_of_class), class_shares)
+    return Vocabulary(hashes, symbols, classes, np.log(share_of_class), class_shares), tail
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

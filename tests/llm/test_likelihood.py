@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +74,21 @@ def test_before_training_a_token_has_its_share_of_the_whole_corpus(spark):
     assert found == pytest.approx(np.array([5, 2, 1, 1]) / 10, rel=1e-4)
 
 
+@pytest.mark.parametrize("head", [0, 2, 100])
+def test_every_token_keeps_its_own_count_whatever_the_size_of_the_head(spark, head):
+    rows = [(1, "a a b c d"), (1, "a a b c d"), (1, "a b c"), (None, "b c d e e"), (None, "f")]
+    counts = Counter(word for _, text in rows for word in text.split()) + Counter(["unseen"])
+    shares = {word: math.log(n / counts.total()) for word, n in counts.items()}
+    counted = train_masked_model(documents(spark, rows), vocabulary_size=head, epochs=0)
+    assert log_probabilities(counted, *shares).values == pytest.approx([*shares.values()], abs=1e-4)
+
+    scored = score_likelihood(documents(spark, [*rows, (2, "unseen e")]), counted)
+    found = rows_of(scored, "text", "log_likelihood")
+    assert len(found) == len(rows) + 1
+    for text, total in found:
+        assert total == pytest.approx(sum(map(shares.get, text.split())), abs=1e-3)
+
+
 def test_odd_rows_can_be_learnt_from_and_scored(spark):
     rows = with_clashes(documents(spark, enumerate(ODD_TEXTS)), "perplexity", "token", "n")
     scored = score_likelihood(rows, train_masked_model(rows))
