@@ -6,6 +6,8 @@ verified at all, so a group of n near copies costs about n verifications and n l
 A cell too large for one task is dealt into parts, and its most central member joins them all, which
 connects nearly all of a large group. Whatever then lies outside the cell's largest component visits
 every part, so no link is lost. Only many members that are unlike each other make that quadratic.
+
+`similar_pairs` takes no such shortcut: it gives every link, and is quadratic in a group's size.
 """
 
 import math
@@ -145,6 +147,59 @@ def similar_groups(
     return Groups(parents, links.unionByName(further))
 
 
+def similar_pairs(
+    members: DataFrame, items: DataFrame, similarity: Similarity, part_rows: int = PART_ROWS
+) -> DataFrame:
+    """Every similar pair that shares a cell, once: `node`, `n`, `other`, `other_n`, `similarity`.
+
+    The inputs are those of `similar_groups`, and each item has the number `n` of rows behind it.
+    A tile holds one part of a cell, or two. The pairs aren't stored, so they can be counted where
+    they are found.
+    """
+    load = F.least(F.greatest("size", F.lit(_PART_ELEMENTS // part_rows)), F.lit(_PART_ELEMENTS))
+    cells = members.groupBy("cell").agg(F.count("*").alias("n"), _parts(F.sum(load)).alias("parts"))
+    placed = settle(join_summary(members, cells.where(F.col("n") > 1).drop("n"), ["cell"]))
+    homes = placed.groupBy("node").agg(F.collect_set(F.col("cell").cast("long")).alias("cells"))
+    own, met = _own("parts"), F.col("met")
+    seats = placed.withColumn("met", F.explode(_every("parts"))).select(
+        F.xxhash64("cell", F.least(own, met), F.greatest(own, met)).alias("tile"),
+        "cell",
+        "node",
+        (own > met).alias("visitor"),
+        (own != met).alias("two_parts"),
+    )
+    filled = seats.join(items.select("node", "n", "item").join(homes, "node"), "node")
+    ordered = filled.repartition("tile").sortWithinPartitions("tile", "visitor", "node")
+    schema = "node long, n long, other long, other_n long, similarity double"
+
+    def pair_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tiles in _whole_tiles(batches):
+            for start, length in zip(*runs(tiles["tile"].to_numpy()), strict=True):
+                if pairs := list(_pairs_in(tiles.slice(start, length), similarity)):
+                    names = ["node", "n", "other", "other_n", "similarity"]
+                    yield pa.record_batch(list(zip(*pairs)), names)
+
+    return ordered.mapInArrow(pair_tiles, schema)
+
+
+def _pairs_in(tile: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple]:
+    """Verify a tile's candidates. A pair that meets in several cells belongs to the lowest."""
+    sets, cell = similarity.sets_of(tile["item"]), tile["cell"][0].as_py()
+    nodes = list(zip(tile["node"].to_pylist(), tile["n"].to_pylist(), strict=True))
+    lower = [{home for home in homes if home < cell} for homes in tile["cells"].to_pylist()]
+    n_hosts = tile["visitor"].false_count
+    if not n_hosts:
+        return
+    index = similarity.index_of(sets.between(0, n_hosts), similarity.percent)
+    for own in range(n_hosts if tile["two_parts"][0].as_py() else 1, len(sets)):
+        for other in index.candidates(sets[own]).tolist():
+            if other < own and lower[own].isdisjoint(lower[other]):
+                overlap = len(np.intersect1d(sets[own], sets[other], assume_unique=True))
+                sizes = len(sets[own]) + len(sets[other])
+                if reaches(overlap, sizes, similarity.percent):
+                    yield *nodes[own], *nodes[other], overlap / (sizes - overlap)
+
+
 def _as_sets(items: DataFrame, similarity: Similarity) -> DataFrame:
     """Each `node` with the tokens of its set as its `item`."""
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartilha.llm.arrays import Ragged
-from cartilha.llm.cells import PART_ROWS, Similarity, similar_groups
+from cartilha.llm.cells import PART_ROWS, Similarity, similar_groups, similar_pairs
 from cartilha.llm.components import with_component
 from cartilha.llm.corpus import (
     IDENTITY,
@@ -92,10 +92,33 @@ def jaccard_links(documents: DataFrame, shingle_words: int = 5, percent: int = 7
 
     There are enough of them to connect every group, and so about as many as it has members. A pair
     that others already connect may be left out, and so is any pair of rows with one id.
+    `jaccard_pairs` leaves none out.
     """
     return _Join(documents, _Shingling(shingle_words, percent)).links()
 
 
+def jaccard_pairs(
+    documents: DataFrame, shingle_words: int = 5, percent: int = 75, part_rows: int = PART_ROWS
+) -> DataFrame:
+    """Every pair of rows that link, once: `doc_id`, `other_id` and their exact `similarity`.
+
+    Rows link as in `jaccard_groups`, also those with one id. The smaller id comes first, and a null
+    last. A group of n rows that all link has n(n - 1)/2 pairs.
+    """
+    return _WholeJoin(documents, _Shingling(shingle_words, percent), part_rows).pairs()
+
+
+def jaccard_link_counts(
+    documents: DataFrame, shingle_words: int = 5, percent: int = 75, part_rows: int = PART_ROWS
+) -> DataFrame:
+    """Per row: `doc_id`, `n_shingles` and `n_links`, the number of other rows that it links with.
+
+    Rows link as in `jaccard_groups`. Equal texts are counted without being paired, but the work is
+    quadratic in a group of similar, different texts.
+    """
+    return _WholeJoin(documents, _Shingling(shingle_words, percent), part_rows).counts()
+
+
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 5, percent: int = 75
 ) -> DataFrame:
@@ -148,6 +171,43 @@ class _Join:
         return links.where(~F.col("doc_id").eqNullSafe(F.col("other_id"))).distinct()
 
 
+class _WholeJoin:
+    """A join that verifies every candidate pair of distinct texts, connected already or not."""
+
+    def __init__(self, documents: DataFrame, shingling: _Shingling, part_rows: int):
+        similarity = Similarity(shingling.percent, Ragged.of_lists, CountTree)
+        rows = _measured(documents, shingling)
+        self._alone = rows.where(F.col("digest").isNull()).select("doc_id", "n_shingles")
+        candidates = rows.where(F.col("digest").isNotNull())
+        summary = F.first("item").alias("item"), F.count("*").alias("n")
+        nodes = settle_numbered(candidates.groupBy("digest").agg(*summary), "node")
+        placed = candidates.join(nodes.drop("item"), "digest")
+        self._rows = settle_numbered(placed.select("node", "n", "doc_id", "n_shingles"), "row")
+        members = rare_token_cells(nodes, shingling.percent)
+        self._pairs = similar_pairs(members, nodes, similarity, part_rows)
+
+    def pairs(self) -> DataFrame:
+        """The pairs of all rows of two similar texts, and those among the rows of each text."""
+        rows = self._rows.select("node", "row", "doc_id")
+        others = rows.toDF("other", "other_row", "other_id")
+        equal = self._rows.where(F.col("n") > 1).select("node").distinct()
+        equal = equal.withColumns({"other": F.col("node"), "similarity": F.lit(1.0)})
+        texts = self._pairs.select(*equal.columns).union(equal)
+        once = (F.col("node") != F.col("other")) | (F.col("row") < F.col("other_row"))
+        pairs = texts.join(rows, "node").join(others, "other").where(once)
+        ids = F.array_sort(F.array("doc_id", "other_id"))
+        return pairs.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "similarity")
+
+    def counts(self) -> DataFrame:
+        """Each row's links with the rows of similar texts and with the other rows of its own."""
+        ends = self._pairs.select(F.explode(F.create_map("node", "other_n", "other", "n")))
+        similar = ends.toDF("node", "n").groupBy("node").agg(F.sum("n").alias("n_similar"))
+        n_links = (F.col("n") - 1 + F.zeroifnull("n_similar")).alias("n_links")
+        linked = join_summary(self._rows, similar, ["node"], "left")
+        alone = self._alone.withColumn("n_links", F.lit(0))
+        return linked.select("doc_id", "n_shingles", n_links).unionByName(alone)
+
+
 def _measured(documents: DataFrame, shingling: _Shingling) -> DataFrame:
     """Each row's identity and set size, and what it needs in order to be linked.
 

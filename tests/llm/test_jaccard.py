@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -10,7 +11,13 @@ from cartilha.llm.arrays import Ragged
 from cartilha.llm.cells import Similarity, similar_groups
 from cartilha.llm.count_tree import CountTree
 from cartilha.llm.hashing import mix
-from cartilha.llm.jaccard import drop_near_duplicates, jaccard_groups, jaccard_links
+from cartilha.llm.jaccard import (
+    drop_near_duplicates,
+    jaccard_groups,
+    jaccard_link_counts,
+    jaccard_links,
+    jaccard_pairs,
+)
 from cartilha.llm.parity_filter import ParityFilter
 from cartilha.llm.rare_tokens import rare_token_cells
 from cartilha.operators.frames import local_frame
@@ -105,6 +112,31 @@ def test_links_give_exact_similarities_and_connect_each_group(spark):
     assert found == [(0, 1, 0.8), (1, 2, 0.8), (1, 3, 1.0), (1, 4, 1.0)]
 
 
+@pytest.mark.parametrize(("width", "percent", "part_rows"), [(5, 75, 256), (2, 50, 2)])
+def test_pairs_and_link_counts_equal_those_of_comparing_all_rows(spark, width, percent, part_rows):
+    draw = random.Random(4)
+    article = prose(draw, 150)
+    texts = [
+        *(f"{numbered_words(500, 600)} x{no}" for no in range(30)),
+        *(edited(draw, article, no % 9) for no in range(30)),
+        *(numbered_words(8 * no, 8 * no + 70) for no in range(12)),
+        *ODD_TEXTS * 2,
+    ]
+    rows = [*enumerate(texts), (100, article), (100, article), (None, article), (None, "alone")]
+    sets = [brute_force.word_shingles(text, width) for _, text in rows]
+    links = [
+        (one, other, len(a & b) / len(a | b))
+        for (one, a), (other, b) in combinations(enumerate(sets), 2)
+        if a and 100 * len(a & b) >= percent * len(a | b)
+    ]
+    ends = Counter(end for *pair, _ in links for end in pair)
+    arguments = documents(spark, rows), width, percent, part_rows
+    pairs = Counter((rows[one][0], rows[other][0], share) for one, other, share in links)
+    assert Counter(rows_of(jaccard_pairs(*arguments))) == pairs
+    counts = Counter((doc_id, len(sets[no]), ends[no]) for no, (doc_id, _) in enumerate(rows))
+    assert Counter(rows_of(jaccard_link_counts(*arguments))) == counts
+
+
 def test_the_threshold_and_the_words_are_exactly_as_defined(spark):
     book = prose(random.Random(2), 100_000)
     texts = [
