@@ -1,10 +1,11 @@
 """Scoring documents by masked pseudo-likelihood under a model of the corpus itself.
 
 Each token in turn is hidden and predicted from the two tokens on either side. Its probability is
-that of its class, which a window network gives, times its counted share of that class. The sum of
-the logarithms scores a document (Salazar and others, "Masked Language Model Scoring", 2020).
+that of its class times that of its entry in the class, both from a window network. The sum of the
+logarithms scores a document (Salazar and others, "Masked Language Model Scoring", 2020).
 
-Every token has its own count. Tasks hold those of the vocabulary's head; a join adds the tail's.
+Each token of the vocabulary's head is an entry. Those of the tail are hashed into entries, and
+divide an entry's probability by their own counts, which a join adds.
 
 The network learns from every token of the corpus. In each round, every task trains a copy on its
 own documents, and Spark averages the copies weight by weight.
@@ -24,8 +25,13 @@ from cartilha.llm.corpus import IDENTITY, annotate, identity, settle
 from cartilha.llm.training import Adam, Weights
 from cartilha.llm.vocabulary import N_SYMBOLS, Vocabulary, count_vocabulary
 from cartilha.llm.window_network import (
+    EDGE,
+    TABLES,
+    Entries,
+    RowAdagrad,
     contexts_at,
     gradients,
+    initial_entry_weights,
     initial_weights,
     lay_out,
     log_probabilities,
@@ -38,6 +44,9 @@ from cartilha.scratch import unique_name
 _LOT_BORDERS = (0, 1, 4, 16)
 _LEARNING_RATES = (0.02, 0.01, 0.004)
 _TOKENS_PER_STEP = 2048
+# The floor is about one token's squared gradient, so that a row seen once moves only a little.
+_TABLE_RATE, _TABLE_FLOOR = 0.5, _TOKENS_PER_STEP**-2
+_WEIGHTS_PER_BLOCK = 512
 _CHUNKS_PER_SHUFFLE = 32
 # Weights are summed as whole multiples of this, so the order of the sum can't change them.
 _WEIGHT_UNIT = 2.0**-20
@@ -55,18 +64,20 @@ class Predictor:
     def predict(self, tokens: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """Each token's log probability, and whether the log of its count is still to be added."""
         entries = self.vocabulary.look_up(tokens)
-        found = self.vocabulary.log_share_of_class[entries.values]
-        for chosen, contexts, classes in self.examples(entries, np.arange(len(found))):
-            found[chosen] += log_probabilities(self.weights, contexts, classes)
-        return found, entries.values < 0
-
-    def examples(self, entries: Ragged, order: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Batches of tokens in the given order: their numbers, contexts and classes."""
-        row, places = lay_out(Ragged(self.vocabulary.symbols[entries.values], entries.offsets))
-        places, classes = places[order], self.vocabulary.classes[entries.values[order]]
+        found = self.vocabulary.log_share_of_entry[entries.values]
+        for chosen, *batch in self.examples(entries, np.arange(len(found))):
+            found[chosen] += log_probabilities(self.weights, *batch)
+        return found, entries.values >= len(self.vocabulary.hashes)
+
+    def examples(self, entries: Ragged, order: np.ndarray) -> Iterator[tuple]:
+        """Batches of tokens in the given order: their numbers, contexts, classes and `Entries`."""
+        row, places = lay_out(Ragged(1 + entries.values, entries.offsets))
+        symbols, tree = np.append(EDGE, self.vocabulary.symbols), self.vocabulary.tree
         for start in range(0, len(order), _TOKENS_PER_STEP):
-            step = slice(start, start + _TOKENS_PER_STEP)
-            yield order[step], contexts_at(row, places[step]), classes[step]
+            chosen = order[start : start + _TOKENS_PER_STEP]
+            own, neighbours = entries.values[chosen], contexts_at(row, places[chosen])
+            detail = Entries(neighbours, tree.paths.take(own), tree.log_odds)
+            yield chosen, symbols.take(neighbours), self.vocabulary.classes[own], detail
 
 
 @dataclass(frozen=True)
@@ -103,7 +114,9 @@ def train_masked_model(
     `vocabulary_size` is the number of counts sent to every task; all others are joined.
     """
     vocabulary, tail = count_vocabulary(documents, vocabulary_size)
-    model = Predictor(vocabulary, initial_weights(N_SYMBOLS, vocabulary.class_shares))
+    weights = initial_weights(N_SYMBOLS, vocabulary.class_shares)
+    weights |= initial_entry_weights(len(vocabulary.classes), len(vocabulary.tree.log_odds))
+    model = Predictor(vocabulary, weights)
     for epoch in range(epochs):
         lot = F.pmod(F.xxhash64("doc_id", "text", F.lit(epoch)), F.lit(_LOT_BORDERS[-1]))
         for (first, stop), rate in zip(pairwise(_LOT_BORDERS), _LEARNING_RATES, strict=True):
@@ -157,25 +170,50 @@ def _train_round(model: Predictor, documents: DataFrame, rate: float) -> Predict
 
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = {name: array.copy() for name, array in model.weights.items()}
-        optimiser, random = Adam(weights), np.random.default_rng(0)
+        tables = {name: RowAdagrad(weights[name], _TABLE_FLOOR) for name in TABLES}
+        layers = {name: array for name, array in weights.items() if name not in TABLES}
+        optimiser, random = Adam(layers), np.random.default_rng(0)
         texts = (_tokens(chunk["text"]) for chunk in chunks(batches, "text"))
         for parts in batched(map(model.vocabulary.look_up, texts), _CHUNKS_PER_SHUFFLE):
             tokens = np.concatenate([part.values for part in parts])
             entries = Ragged.of_lengths(tokens, np.concatenate([part.lengths for part in parts]))
-            for _, contexts, classes in model.examples(entries, random.permutation(len(tokens))):
-                optimiser.step(gradients(weights, contexts, classes), rate)
+            for _, *batch in model.examples(entries, random.permutation(len(tokens))):
+                found = gradients(weights, *batch)
+                for name, table in tables.items():
+                    table.step(found.pop(name), _TABLE_RATE)
+                optimiser.step(found, rate)
         if optimiser.steps:
-            flat = np.concatenate([array.ravel() for array in weights.values()])
-            units = np.rint(flat / _WEIGHT_UNIT).astype(np.int64) * optimiser.steps
-            columns = [np.arange(len(flat)), units, np.full(len(flat), optimiser.steps)]
-            yield pa.record_batch(columns, ["weight", "units", "steps"])
-
-    copies = documents.select("text").mapInArrow(train_copy, "weight long, units long, steps long")
-    mean = F.sum("units") / F.sum("steps") * _WEIGHT_UNIT
-    averaged = copies.groupBy("weight").agg(mean.alias("mean")).toArrow().sort_by("weight")
+            units = np.rint((_flat(weights) - _flat(model.weights)) / _WEIGHT_UNIT).astype(np.int32)
+            starts = np.arange(0, len(units), _WEIGHTS_PER_BLOCK)
+            blocks = Ragged(units, np.append(starts, len(units))).to_lists()
+            columns = [starts, blocks, np.full(len(starts), optimiser.steps)]
+            yield pa.record_batch(columns, ["block", "units", "steps"])
+
+    schema = "block long, units array<int>, steps long"
+    copies = documents.select("text").mapInArrow(train_copy, schema).repartition("block")
+    averaged = settle(copies.mapInArrow(_mean_changes, "block long, change array<float>")).toArrow()
     if not averaged.num_rows:
         return model
+    changes = Ragged.of_lists(averaged.sort_by("block")["change"].combine_chunks()).values
     borders = offsets_of(np.array([array.size for array in model.weights.values()]))
-    layers = np.split(averaged["mean"].to_numpy().astype(np.float32), borders[1:-1])
+    layers = np.split(_flat(model.weights) + changes, borders[1:-1])
     named = zip(model.weights.items(), layers, strict=True)
     return Predictor(model.vocabulary, {n: new.reshape(old.shape) for (n, old), new in named})
+
+
+def _flat(weights: Weights) -> np.ndarray:
+    return np.concatenate([array.ravel() for array in weights.values()])
+
+
+def _mean_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Average each weight over the copies that moved it, since only some meet a rare token."""
+    sums = {}
+    for batch in chunks(batches, "units"):
+        units, blocks = Ragged.of_lists(batch["units"]), batch["block"].to_pylist()
+        for row, (block, steps) in enumerate(zip(blocks, batch["steps"].to_pylist(), strict=True)):
+            moved = np.stack([units[row], units[row] != 0], dtype=np.int64)
+            sums[block] = sums.get(block, 0) + moved * steps
+    if sums:
+        means = (summed / np.maximum(steps, 1) * _WEIGHT_UNIT for summed, steps in sums.values())
+        changes = [mean.astype(np.float32) for mean in means]
+        yield pa.record_batch([list(sums), changes], ["block", "change"])

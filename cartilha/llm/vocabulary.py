@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cartilha.llm.arrays import Ragged, chunks
 from cartilha.llm.corpus import settle
+from cartilha.llm.token_tree import TokenTree, build_tree
 from cartilha.llm.words import words_and_marks
 
 # The most frequent tokens are a class each. The others are classed by their first byte, the rarer
@@ -21,29 +22,39 @@ from cartilha.llm.words import words_and_marks
 _TOKEN_CLASSES, _INITIAL_CLASSES = 48, 32
 N_CLASSES = _TOKEN_CLASSES + _INITIAL_CLASSES
 
-# As context, so many tokens have a symbol of their own, and the rest that of their class.
+# As context, an entry's own vector is added to that of a symbol. So many tokens are a symbol each;
+# the rest have that of their class, which speaks for them until they have been learnt.
 _OWN_SYMBOLS = 2048
 N_SYMBOLS = 1 + N_CLASSES + _OWN_SYMBOLS
 
+# The network knows a token of the tail by its hash modulo this.
+_TAIL_BUCKETS = 65_536
+
 _COUNTING_BYTES = 1024 * 1024
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The head's hashes by falling count. The arrays have one entry more, for any other token.
+    """Entries for the head's tokens by falling count, the tail's buckets, and any other token.
 
-    That entry has the share of a single occurrence, which a tail token's count multiplies.
+    A token of the head is all of its entry. A bucket's `log_share_of_entry` is that of a single
+    occurrence, which a tail token's count multiplies.
     """
 
     hashes: pd.Index
+    bucket_entries: np.ndarray
     symbols: np.ndarray
     classes: np.ndarray
-    log_share_of_class: np.ndarray
+    log_share_of_entry: np.ndarray
     class_shares: np.ndarray
+    tree: TokenTree
 
     def look_up(self, tokens: Ragged) -> Ragged:
-        """The entry of each token hash. That of a token outside the head is -1, the last."""
-        return Ragged(self.hashes.get_indexer(tokens.values), tokens.offsets)
+        """The entry of each token hash."""
+        entries = self.hashes.get_indexer(tokens.values)
+        others = np.flatnonzero(entries < 0)
+        entries[others] = self.bucket_entries[tokens.values[others] % _TAIL_BUCKETS]
+        return Ragged(entries, tokens.offsets)
 
 
 def count_vocabulary(documents: DataFrame, size: int) -> tuple[Vocabulary, DataFrame]:
@@ -56,33 +67,42 @@ def count_vocabulary(documents: DataFrame, size: int) -> tuple[Vocabulary, DataF
     counted = settle(partial.groupBy("token").agg(*totals))
     # Counts fall into at most 64 octaves, and only tokens of the highest need to be sorted.
     octave = F.length(F.bin("n"))
-    octaves = counted.groupBy(octave).agg(F.count("*"), F.sum("n")).collect()
-    n_distinct = n_tokens = lowest = 0
-    for number, distinct, tokens in sorted(octaves, reverse=True):
+    n_distinct = lowest = 0
+    for number, distinct in sorted(counted.groupBy(octave).count().collect(), reverse=True):
         lowest = number if n_distinct < size else lowest
-        n_distinct, n_tokens = n_distinct + distinct, n_tokens + tokens
+        n_distinct += distinct
     kept = counted.where(octave >= lowest).orderBy(F.desc("n"), "token").limit(size)
     kept = kept.toArrow().to_pandas()
     tail = counted.select("token", "n")
     if len(kept):
         least, last = int(kept["n"].iloc[-1]), int(kept["token"].iloc[-1])
         tail = tail.where((F.col("n") < least) | (F.col("n") == least) & (F.col("token") > last))
-    counts = np.append(kept["n"].to_numpy(np.float64), n_tokens - kept["n"].sum() + 1)
+    buckets = tail.groupBy(F.pmod("token", F.lit(_TAIL_BUCKETS)).alias("bucket"))
+    buckets = buckets.agg(F.sum("n").alias("n")).toArrow().sort_by("bucket").to_pandas()
+    return _vocabulary(kept, buckets), tail
+
+
+def _vocabulary(kept: pd.DataFrame, buckets: pd.DataFrame) -> Vocabulary:
+    counts = np.concatenate([kept["n"], buckets["n"], [1]]).astype(np.float64)
+    bucket_entries = np.full(_TAIL_BUCKETS, len(counts) - 1)
+    bucket_entries[buckets["bucket"].to_numpy(np.int64)] = len(kept) + np.arange(len(buckets))
 
     ranks, initials = np.arange(len(kept)), kept["initial"].to_numpy(np.int64)
-    by_initial = np.bincount(initials[_TOKEN_CLASSES:], counts[_TOKEN_CLASSES:-1], 256)
+    by_initial = np.bincount(initials[_TOKEN_CLASSES:], counts[_TOKEN_CLASSES : len(kept)], 256)
     initial_ranks = np.argsort(np.argsort(-by_initial, kind="stable"))
     shared_classes = np.minimum(_TOKEN_CLASSES + initial_ranks[initials], N_CLASSES - 2)
-    classes = np.append(np.where(ranks < _TOKEN_CLASSES, ranks, shared_classes), N_CLASSES - 1)
+    classes = np.full(len(counts), N_CLASSES - 1)
+    classes[ranks] = np.where(ranks < _TOKEN_CLASSES, ranks, shared_classes)
     symbols = 1 + classes
     symbols[ranks[:_OWN_SYMBOLS]] = 1 + N_CLASSES + ranks[:_OWN_SYMBOLS]
 
     class_counts = np.bincount(classes, counts, N_CLASSES)
-    share_of_class = counts / class_counts[classes]
-    share_of_class[-1] /= counts[-1]
+    log_shares = -np.log(counts)
+    log_shares[ranks] = 0
     class_shares = np.maximum(class_counts / class_counts.sum(), np.finfo(np.float32).eps)
     hashes = pd.Index(kept["token"].to_numpy(np.int64))
-    return Vocabulary(hashes, symbols, classes, np.log(share_of_class), class_shares), tail
+    tree = build_tree(counts, classes)
+    return Vocabulary(hashes, bucket_entries, symbols, classes, log_shares, class_shares, tree)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,12 +1,16 @@
-"""A network that predicts a hidden token's class from the tokens on both sides of it.
+"""A network that predicts a hidden token from the tokens on both sides of it.
 
+A softmax chooses the token's class, and the forks of that class's tree then choose its entry.
 Layers hold one column per example, so that sums over classes run along whole rows.
 """
 
+from typing import NamedTuple
+
 import numpy as np
+import pandas as pd
 
 from cartilha.llm.arrays import Ragged
-from cartilha.llm.training import Weights, random_layer, softmax
+from cartilha.llm.training import Weights, random_layer, sigmoid, softmax
 
 REACH = 2
 # The input symbol that stands before the start and after the end of a document.
@@ -14,6 +18,40 @@ EDGE = 0
 
 _SIDES = np.array([offset for offset in range(-REACH, REACH + 1) if offset])
 _EMBEDDING_SIZE, _HIDDEN_SIZE = 8, 32
+# The weights with a row per entry or fork, of which a step touches only a few.
+TABLES = ("entries", "forks")
+
+
+class Entries(NamedTuple):
+    """What tells tokens of one class apart. Without it, the network sees and predicts classes."""
+
+    # Each example's neighbours, as rows of the table of entries.
+    neighbours: np.ndarray
+    # The turns to each example's own entry, and the counted log odds of all forks.
+    paths: Ragged
+    log_odds: np.ndarray
+
+
+class Rows(NamedTuple):
+    """The gradient of a table in some distinct rows. It is zero in all others."""
+
+    numbers: np.ndarray
+    values: np.ndarray
+
+
+class RowAdagrad:
+    """The Adagrad optimiser with one step size per row. It changes a table in place."""
+
+    def __init__(self, table: np.ndarray, floor: float):
+        self._table, self._squares = table, np.full(len(table), floor, np.float32)
+
+    def step(self, gradient: Rows, rate: float) -> None:
+        """Move the rows against their gradient."""
+        numbers, values = gradient
+        squares = self._squares[numbers] + np.einsum("ij,ij->i", values, values)
+        self._squares[numbers] = squares
+        moves = values * (rate / np.sqrt(squares))[:, None]
+        self._table[numbers] = self._table.take(numbers, axis=0) - moves
 
 
 def initial_weights(n_symbols: int, class_shares: np.ndarray) -> Weights:
@@ -28,6 +66,15 @@ def initial_weights(n_symbols: int, class_shares: np.ndarray) -> Weights:
     }
 
 
+def initial_entry_weights(n_entries: int, n_forks: int) -> Weights:
+    """The further weights for `Entries`, which begin by leaving every fork to its counted odds."""
+    return {
+        "query": random_layer(np.random.default_rng(1), _HIDDEN_SIZE, _EMBEDDING_SIZE),
+        "entries": np.zeros((1 + n_entries, _EMBEDDING_SIZE), np.float32),
+        "forks": np.zeros((n_forks, _EMBEDDING_SIZE), np.float32),
+    }
+
+
 def lay_out(symbols: Ragged) -> tuple[np.ndarray, np.ndarray]:
     """The documents' symbols in one row with edges between them, and each token's place in it."""
     places = np.arange(len(symbols.values)) + (symbols.owners() + 1) * REACH
@@ -41,38 +88,82 @@ def contexts_at(row: np.ndarray, places: np.ndarray) -> np.ndarray:
     return row.take(places[:, None] + _SIDES).astype(np.intp)
 
 
-def log_probabilities(weights: Weights, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """The natural logarithm of the probability of each class in its context."""
-    _, _, logits = _forward(weights, contexts)
+def log_probabilities(
+    weights: Weights, contexts: np.ndarray, classes: np.ndarray, entries: Entries | None = None
+) -> np.ndarray:
+    """The natural logarithm of the probability of each class, or entry of it, in its context."""
+    _, hidden, logits = _forward(weights, contexts, entries)
     logits -= logits.max(0)
     own = logits[classes, np.arange(len(classes))]
-    return own - np.log(np.exp(logits, out=logits).sum(0))
-
-
-def gradients(weights: Weights, contexts: np.ndarray, classes: np.ndarray) -> Weights:
-    """The gradients of the mean negative log probability."""
-    inputs, hidden, logits = _forward(weights, contexts)
+    found = own - np.log(np.exp(logits, out=logits).sum(0))
+    if entries is None:
+        return found
+    _, _, odds = _at_forks(weights, hidden, entries)
+    odds = np.where(entries.paths.values & 1, odds, -odds)
+    turns = np.minimum(odds, 0) - np.log1p(np.exp(-np.abs(odds)))
+    return found + np.bincount(entries.paths.owners(), turns, len(classes))
+
+
+def gradients(
+    weights: Weights, contexts: np.ndarray, classes: np.ndarray, entries: Entries | None = None
+) -> dict[str, np.ndarray | Rows]:
+    """The gradients of the mean negative log probability, those of the tables as `Rows`."""
+    inputs, hidden, logits = _forward(weights, contexts, entries)
     error = softmax(logits, axis=0)
     error[classes, np.arange(len(classes))] -= 1
     at_hidden = weights["output"].T @ error
+    sums, tables = {}, {}
+    if entries is not None:
+        turns, owners = entries.paths.values, entries.paths.owners()
+        queries, forks, odds = _at_forks(weights, hidden, entries)
+        at_odds = sigmoid(odds) - (turns & 1).astype(odds.dtype)
+        at_queries = _sums(owners, forks.T * at_odds, len(classes))
+        at_hidden += weights["query"] @ at_queries.T
+        sums["query"] = hidden @ at_queries
+        tables["forks"] = _rows(turns >> 1, queries.T * at_odds, len(classes))
     at_hidden *= 1 - hidden * hidden
     at_inputs = (weights["hidden"] @ at_hidden).reshape(len(_SIDES), _EMBEDDING_SIZE, -1)
-    seen, n_symbols = contexts.T.ravel(), len(weights["embedding"])
-    at_symbols = [np.bincount(seen, part.ravel(), n_symbols) for part in at_inputs.swapaxes(0, 1)]
-    sums = {
-        "embedding": np.stack(at_symbols, axis=1, dtype=hidden.dtype),
+    at_inputs = at_inputs.swapaxes(0, 1).reshape(_EMBEDDING_SIZE, -1)
+    if entries is not None:
+        tables["entries"] = _rows(entries.neighbours.T.ravel(), at_inputs, len(classes))
+    sums |= {
+        "embedding": _sums(contexts.T.ravel(), at_inputs, len(weights["embedding"])),
         "hidden": (at_hidden @ inputs).T,
         "hidden_bias": at_hidden.sum(1, keepdims=True),
         "output": error @ hidden.T,
         "output_bias": error.sum(1, keepdims=True),
     }
-    return {name: summed / len(classes) for name, summed in sums.items()}
+    return {name: summed / len(classes) for name, summed in sums.items()} | tables
 
 
-def _forward(weights: Weights, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    inputs = weights["embedding"].take(contexts, axis=0).reshape(len(contexts), -1)
+def _forward(
+    weights: Weights, contexts: np.ndarray, entries: Entries | None
+) -> tuple[np.ndarray, ...]:
+    inputs = weights["embedding"].take(contexts, axis=0)
+    if entries is not None:
+        inputs += weights["entries"].take(entries.neighbours, axis=0)
+    inputs = inputs.reshape(len(contexts), -1)
     hidden = weights["hidden"].T @ inputs.T
     hidden += weights["hidden_bias"]
     logits = weights["output"] @ np.tanh(hidden, out=hidden)
     logits += weights["output_bias"]
     return inputs, hidden, logits
+
+
+def _at_forks(weights: Weights, hidden: np.ndarray, entries: Entries) -> tuple[np.ndarray, ...]:
+    """For every turn: its example's query, its fork's vector, and the log odds of side 1."""
+    numbers = entries.paths.values >> 1
+    queries = np.repeat(hidden.T @ weights["query"], entries.paths.lengths, axis=0)
+    forks = weights["forks"].take(numbers, axis=0)
+    return queries, forks, entries.log_odds.take(numbers) + np.einsum("ij,ij->i", queries, forks)
+
+
+def _sums(numbers: np.ndarray, columns: np.ndarray, n_rows: int) -> np.ndarray:
+    """A row for each number, with the sum of the columns that have it."""
+    sums = [np.bincount(numbers, part, n_rows) for part in columns]
+    return np.stack(sums, axis=1, dtype=columns.dtype)
+
+
+def _rows(numbers: np.ndarray, columns: np.ndarray, n_examples: int) -> Rows:
+    places, distinct = pd.factorize(numbers)
+    return Rows(distinct, _sums(places, columns, len(distinct)) / n_examples)

@@ -9,6 +9,7 @@ import pytest
 from cartilha.llm import window_network
 from cartilha.llm.arrays import Ragged
 from cartilha.llm.likelihood import score_likelihood, train_masked_model
+from cartilha.llm.token_tree import build_tree
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashes
 from tests.llm.gradients import assert_gradients, randomised
 from tests.support import rows_of
@@ -89,6 +90,22 @@ def test_every_token_keeps_its_own_count_whatever_the_size_of_the_head(spark, he
         assert total == pytest.approx(sum(map(shares.get, text.split())), abs=1e-3)
 
 
+@pytest.mark.parametrize("head", [131_072, 2100])
+def test_rare_words_of_one_class_predict_each_other(spark, head):
+    # Made-up words: 2,100 frequent ones, and rarer ones with one initial that come in fixed pairs.
+    frequent = [f"f{no}" for no in range(2100)]
+    pairs = [f"x{no} x{no + 20}" for no in range(20)]
+    rows = documents(spark, enumerate([" ".join(frequent)] * 101 + pairs * 100))
+    learnt = train_masked_model(rows, vocabulary_size=head, epochs=2)
+    exchanged = [f"x{no} x{(no + 1) % 20 + 20}" for no in range(20)]
+    right, wrong = log_probabilities(learnt, *pairs, *exchanged).values.reshape(2, 20, 2).sum(2)
+    assert (right - wrong).mean() > 1
+
+    words = [*frequent, *(f"x{no}" for no in range(40)), "unknown"]
+    found = log_probabilities(learnt, *(f"x0 {word}" for word in words))
+    assert np.exp(found.values[1::2]).sum() == pytest.approx(1, abs=1e-3)
+
+
 def test_odd_rows_can_be_learnt_from_and_scored(spark):
     rows = with_clashes(documents(spark, enumerate(ODD_TEXTS)), "perplexity", "token", "n")
     scored = score_likelihood(rows, train_masked_model(rows))
@@ -112,3 +129,21 @@ def test_gradients_match_finite_differences():
         return -window_network.log_probabilities(tried, contexts, classes).mean()
 
     assert_gradients(loss, weights, window_network.gradients(weights, contexts, classes))
+
+
+def test_gradients_of_entries_and_forks_match_finite_differences():
+    draw, classes = np.random.default_rng(5), np.minimum(np.arange(9), 2)
+    tree = build_tree(np.arange(1.0, 10), classes)
+    weights = window_network.initial_weights(6, np.full(3, 1 / 3))
+    weights = randomised(weights | window_network.initial_entry_weights(9, len(tree.log_odds)))
+    entries = window_network.Entries(draw.integers(10, size=(9, 4)), *tree)
+    batch = draw.integers(6, size=(9, 4)), classes, entries
+
+    def loss(tried):
+        return -window_network.log_probabilities(tried, *batch).mean()
+
+    found = window_network.gradients(weights, *batch)
+    for name in window_network.TABLES:
+        rows, found[name] = found[name], np.zeros_like(weights[name])
+        found[name][rows.numbers] = rows.values
+    assert_gradients(loss, weights, found)
