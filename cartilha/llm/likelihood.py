@@ -11,8 +11,10 @@ The network learns from every token of the corpus. In each round, every task tra
 own documents, and Spark averages the copies weight by weight.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched, pairwise
 
 import numpy as np
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cartilha.llm.arrays import Ragged, chunks, offsets_of
 from cartilha.llm.corpus import IDENTITY, annotate, identity, settle
+from cartilha.llm.short_rows import gather
 from cartilha.llm.training import Adam, Weights
 from cartilha.llm.vocabulary import N_SYMBOLS, Vocabulary, count_vocabulary
 from cartilha.llm.window_network import (
@@ -30,6 +33,7 @@ from cartilha.llm.window_network import (
     Entries,
     RowAdagrad,
     contexts_at,
+    folded,
     gradients,
     initial_entry_weights,
     initial_weights,
@@ -44,9 +48,11 @@ from cartilha.scratch import unique_name
 _LOT_BORDERS = (0, 1, 4, 16)
 _LEARNING_RATES = (0.02, 0.01, 0.004)
 _TOKENS_PER_STEP = 2048
+_TOKENS_SCORED_AT_ONCE = 8192
 # The floor is about one token's squared gradient, so that a row seen once moves only a little.
 _TABLE_RATE, _TABLE_FLOOR = 0.5, _TOKENS_PER_STEP**-2
 _WEIGHTS_PER_BLOCK = 512
+_CACHE_LINE_BYTES = 64
 _CHUNKS_PER_SHUFFLE = 32
 # Weights are summed as whole multiples of this, so the order of the sum can't change them.
 _WEIGHT_UNIT = 2.0**-20
@@ -64,20 +70,33 @@ class Predictor:
     def predict(self, tokens: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """Each token's log probability, and whether the log of its count is still to be added."""
         entries = self.vocabulary.look_up(tokens)
-        found = self.vocabulary.log_share_of_entry[entries.values]
-        for chosen, *batch in self.examples(entries, np.arange(len(found))):
-            found[chosen] += log_probabilities(self.weights, *batch)
+        found = gather(self.vocabulary.log_share_of_entry, entries.values)
+        for stretch, classes, detail in self.examples(entries, _TOKENS_SCORED_AT_ONCE):
+            found[stretch] += log_probabilities(self._folded, detail.neighbours, classes, detail)
         return found, entries.values >= len(self.vocabulary.hashes)
 
-    def examples(self, entries: Ragged, order: np.ndarray) -> Iterator[tuple]:
-        """Batches of tokens in the given order: their numbers, contexts, classes and `Entries`."""
+    def examples(
+        self, entries: Ragged, size: int, random: np.random.Generator | None = None
+    ) -> Iterator[tuple[slice, np.ndarray, Entries]]:
+        """Batches of tokens, shuffled if `random` is given: their slice, classes and `Entries`."""
         row, places = lay_out(Ragged(1 + entries.values, entries.offsets))
-        symbols, tree = np.append(EDGE, self.vocabulary.symbols), self.vocabulary.tree
-        for start in range(0, len(order), _TOKENS_PER_STEP):
-            chosen = order[start : start + _TOKENS_PER_STEP]
-            own, neighbours = entries.values[chosen], contexts_at(row, places[chosen])
-            detail = Entries(neighbours, tree.paths.take(own), tree.log_odds)
-            yield chosen, symbols.take(neighbours), self.vocabulary.classes[own], detail
+        if random is not None:
+            random.shuffle(places)
+        for start in range(0, len(places), size):
+            stretch = slice(start, start + size)
+            own = gather(row, places[stretch]).astype(np.intp) - 1
+            detail = Entries(contexts_at(row, places[stretch]), *self.vocabulary.tree, own)
+            yield stretch, gather(self.vocabulary.classes, own), detail
+
+    @cached_property
+    def symbols(self) -> np.ndarray:
+        """The symbol of each row of the table of entries."""
+        return np.insert(self.vocabulary.symbols, 0, EDGE)
+
+    @cached_property
+    def _folded(self) -> Weights:
+        weights = folded(self.weights, self.symbols)
+        return _shaped(_flat(weights), weights)
 
 
 @dataclass(frozen=True)
@@ -169,50 +188,78 @@ def _train_round(model: Predictor, documents: DataFrame, rate: float) -> Predict
     """Train a copy in each task and average the copies by the steps that they took."""
 
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = {name: array.copy() for name, array in model.weights.items()}
-        tables = {name: RowAdagrad(weights[name], _TABLE_FLOOR) for name in TABLES}
-        layers = {name: array for name, array in weights.items() if name not in TABLES}
-        optimiser, random = Adam(layers), np.random.default_rng(0)
+        flat = _flat(model.weights)
         texts = (_tokens(chunk["text"]) for chunk in chunks(batches, "text"))
-        for parts in batched(map(model.vocabulary.look_up, texts), _CHUNKS_PER_SHUFFLE):
-            tokens = np.concatenate([part.values for part in parts])
-            entries = Ragged.of_lengths(tokens, np.concatenate([part.lengths for part in parts]))
-            for _, *batch in model.examples(entries, random.permutation(len(tokens))):
-                found = gradients(weights, *batch)
-                for name, table in tables.items():
-                    table.step(found.pop(name), _TABLE_RATE)
-                optimiser.step(found, rate)
-        if optimiser.steps:
-            units = np.rint((_flat(weights) - _flat(model.weights)) / _WEIGHT_UNIT).astype(np.int32)
-            starts = np.arange(0, len(units), _WEIGHTS_PER_BLOCK)
-            blocks = Ragged(units, np.append(starts, len(units))).to_lists()
-            columns = [starts, blocks, np.full(len(starts), optimiser.steps)]
+        if steps := _train(model, flat, texts, rate):
+            for name, array in _shaped(flat, model.weights).items():
+                array -= model.weights[name]
+            flat /= _WEIGHT_UNIT
+            # Spark copies bytes whole, but a list number by number.
+            units = np.rint(flat, out=flat).astype("<i4")
+            borders = np.arange(0, len(units) + 1, _WEIGHTS_PER_BLOCK)
+            blocks = Ragged(units.view(np.uint8), borders * units.itemsize).to_binary()
+            columns = [borders[:-1], blocks, np.full(len(blocks), steps)]
             yield pa.record_batch(columns, ["block", "units", "steps"])
 
-    schema = "block long, units array<int>, steps long"
+    schema = "block long, units binary, steps long"
     copies = documents.select("text").mapInArrow(train_copy, schema).repartition("block")
     averaged = settle(copies.mapInArrow(_mean_changes, "block long, change array<float>")).toArrow()
     if not averaged.num_rows:
         return model
     changes = Ragged.of_lists(averaged.sort_by("block")["change"].combine_chunks()).values
-    borders = offsets_of(np.array([array.size for array in model.weights.values()]))
-    layers = np.split(_flat(model.weights) + changes, borders[1:-1])
-    named = zip(model.weights.items(), layers, strict=True)
-    return Predictor(model.vocabulary, {n: new.reshape(old.shape) for (n, old), new in named})
+    return Predictor(model.vocabulary, _shaped(_flat(model.weights) + changes, model.weights))
+
+
+def _train(model: Predictor, flat: np.ndarray, texts: Iterator[Ragged], rate: float) -> int:
+    """Train a flat copy of the model's weights in place, and give the number of steps."""
+    weights = _shaped(flat, model.weights)
+    tables = {name: RowAdagrad(weights[name], _TABLE_FLOOR) for name in TABLES}
+    # The layers lie before the tables, so one step moves them all.
+    layers = [name for name in weights if name not in TABLES]
+    optimiser = Adam({"layers": flat[: sum(weights[name].size for name in layers)]})
+    random = np.random.default_rng(0)
+    for parts in batched(map(model.vocabulary.look_up, texts), _CHUNKS_PER_SHUFFLE):
+        tokens = np.concatenate([part.values for part in parts])
+        entries = Ragged.of_lengths(tokens, np.concatenate([part.lengths for part in parts]))
+        for _, classes, detail in model.examples(entries, _TOKENS_PER_STEP, random):
+            found = gradients(weights, gather(model.symbols, detail.neighbours), classes, detail)
+            for name, table in tables.items():
+                table.step(found.pop(name), _TABLE_RATE)
+            optimiser.step({"layers": np.concatenate([found[name] for name in layers], None)}, rate)
+    return optimiser.steps
+
+
+def _in_flat_order(weights: Weights) -> list[str]:
+    return sorted(weights, key=lambda name: (name in TABLES, name))
 
 
 def _flat(weights: Weights) -> np.ndarray:
-    return np.concatenate([array.ravel() for array in weights.values()])
+    """A copy of all weights end to end, filled up with zeros to whole blocks."""
+    size = sum(array.size for array in weights.values())
+    spare = np.zeros(size + 2 * _WEIGHTS_PER_BLOCK, np.float32)
+    # It begins with a cache line, so that no row of a table lies across two.
+    flat = spare[-spare.ctypes.data % _CACHE_LINE_BYTES // spare.itemsize :]
+    np.concatenate([weights[name].ravel() for name in _in_flat_order(weights)], out=flat[:size])
+    return flat[: size + -size % _WEIGHTS_PER_BLOCK]
+
+
+def _shaped(flat: np.ndarray, like: Weights) -> Weights:
+    """Flat weights by name, without a copy."""
+    names = _in_flat_order(like)
+    starts = offsets_of(np.array([like[name].size for name in names]))
+    named = zip(names, pairwise(starts), strict=True)
+    return {name: flat[start:stop].reshape(like[name].shape) for name, (start, stop) in named}
 
 
 def _mean_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Average each weight over the copies that moved it, since only some meet a rare token."""
-    sums = {}
+    sums = defaultdict(int)
     for batch in chunks(batches, "units"):
-        units, blocks = Ragged.of_lists(batch["units"]), batch["block"].to_pylist()
-        for row, (block, steps) in enumerate(zip(blocks, batch["steps"].to_pylist(), strict=True)):
-            moved = np.stack([units[row], units[row] != 0], dtype=np.int64)
-            sums[block] = sums.get(block, 0) + moved * steps
+        units = Ragged.of_bytes(batch["units"]).values.view("<i4").reshape(len(batch), -1)
+        moved = np.stack([units, units != 0], axis=1, dtype=np.int64)
+        moved *= batch["steps"].to_numpy()[:, None, None]
+        for block, weighted in zip(batch["block"].to_pylist(), moved, strict=True):
+            sums[block] += weighted
     if sums:
         means = (summed / np.maximum(steps, 1) * _WEIGHT_UNIT for summed, steps in sums.values())
         changes = [mean.astype(np.float32) for mean in means]

@@ -11,6 +11,7 @@ from typing import NamedTuple
 import numpy as np
 
 from cartilha.llm.arrays import Ragged
+from cartilha.llm.short_rows import gather
 
 
 class TokenTree(NamedTuple):
@@ -20,6 +21,35 @@ class TokenTree(NamedTuple):
     log_odds: np.ndarray
 
 
+class Levels:
+    """The turns of some paths: the first of each, then the second of each that has one, and so on.
+
+    Each turn has its fork, its side and its path's number in `forks`, `sides` and `owners`. Longer
+    paths come first in every level, so that sums over paths are sums of slices.
+    """
+
+    def __init__(self, all_turns: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
+        # No path of a Huffman tree over 64-bit counts has 256 turns.
+        self._order = (~lengths.astype(np.uint8)).argsort(kind="stable")
+        self._widths = (len(lengths) - np.bincount(lengths, minlength=1).cumsum()).tolist()
+        self.owners = np.concatenate([self._order[:width] for width in self._widths])
+        positions = gather(starts, self.owners)
+        positions += np.arange(len(self._widths)).repeat(self._widths)
+        turns = gather(all_turns, positions)
+        self.forks, self.sides = (turns >> 1).astype(np.intp), (turns & 1).astype(np.float32)
+
+    def sums(self, of_turns: np.ndarray) -> np.ndarray:
+        """For every path, the sum of the rows of its turns."""
+        ordered, start = np.zeros((len(self._order), of_turns.shape[1]), of_turns.dtype), 0
+        for width in self._widths:
+            level = ordered[:width]
+            level += of_turns[start : start + width]
+            start += width
+        ranks = np.empty_like(self._order)
+        ranks[self._order] = np.arange(len(ranks))
+        return gather(ordered, ranks)
+
+
 def build_tree(counts: np.ndarray, classes: np.ndarray) -> TokenTree:
     """Trees whose odds along a path multiply to the entry's counted share of its class."""
     turn_to, log_odds = np.full(2 * len(counts), -1, np.int32), []

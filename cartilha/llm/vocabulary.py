@@ -5,6 +5,8 @@ The most frequent tokens, the head, are sent to every task. The others, the tail
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cartilha.llm.arrays import Ragged, chunks
 from cartilha.llm.corpus import settle
+from cartilha.llm.short_rows import gather
 from cartilha.llm.token_tree import TokenTree, build_tree
 from cartilha.llm.words import words_and_marks
 
@@ -30,7 +33,11 @@ N_SYMBOLS = 1 + N_CLASSES + _OWN_SYMBOLS
 # The network knows a token of the tail by its hash modulo this.
 _TAIL_BUCKETS = 65_536
 
-_COUNTING_BYTES = 1024 * 1024
+# Most tokens are found by the low bits of their hash, in a table small enough to stay in cache.
+_GUESS_MASK = 2**17 - 1
+
+# A task sums the counts of so many chunks of text before it hands them to Spark.
+_CHUNKS_PER_TALLY = 128
 
 
 @dataclass(frozen=True)
@@ -51,11 +58,27 @@ class Vocabulary:
 
     def look_up(self, tokens: Ragged) -> Ragged:
         """The entry of each token hash."""
-        entries = self.hashes.get_indexer(tokens.values)
-        others = np.flatnonzero(entries < 0)
-        entries[others] = self.bucket_entries[tokens.values[others] % _TAIL_BUCKETS]
+        if self.hashes.empty:
+            return Ragged(self._search(tokens.values), tokens.offsets)
+        entries = gather(self._guesses, tokens.values & _GUESS_MASK).astype(np.int32)
+        missed = np.flatnonzero(gather(self.hashes.to_numpy(), entries) != tokens.values)
+        entries[missed] = self._search(gather(tokens.values, missed))
         return Ragged(entries, tokens.offsets)
 
+    def _search(self, tokens: np.ndarray) -> np.ndarray:
+        entries = self.hashes.get_indexer(tokens)
+        others = np.flatnonzero(entries < 0)
+        entries[others] = self.bucket_entries[tokens[others] % _TAIL_BUCKETS]
+        return entries
+
+    @cached_property
+    def _guesses(self) -> np.ndarray:
+        """For each value of the low bits, the most frequent entry that has it, or else any."""
+        slots = self.hashes.to_numpy()[: np.iinfo(np.uint16).max] & _GUESS_MASK
+        guesses = np.full(_GUESS_MASK + 1, len(slots) - 1, np.uint16)
+        np.minimum.at(guesses, slots, np.arange(len(slots), dtype=np.uint16))
+        return guesses
+
 
 def count_vocabulary(documents: DataFrame, size: int) -> tuple[Vocabulary, DataFrame]:
     """Count every token of every `text`: a head of the `size` most frequent, and the tail.
@@ -102,14 +125,28 @@ def _vocabulary(kept: pd.DataFrame, buckets: pd.DataFrame) -> Vocabulary:
     class_shares = np.maximum(class_counts / class_counts.sum(), np.finfo(np.float32).eps)
     hashes = pd.Index(kept["token"].to_numpy(np.int64))
     tree = build_tree(counts, classes)
+    symbols, classes = symbols.astype(np.int16), classes.astype(np.uint8)
     return Vocabulary(hashes, bucket_entries, symbols, classes, log_shares, class_shares, tree)
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches, "text", _COUNTING_BYTES):
-        texts = Ragged.of_bytes(chunk["text"])
-        tokens = words_and_marks(texts)
-        numbers, distinct = pd.factorize(tokens.hashes.values)
-        initials = np.zeros(len(distinct), np.int32)
-        initials[numbers] = texts.values[tokens.starts]
-        yield pa.record_batch([distinct, initials, np.bincount(numbers)], ["token", "initial", "n"])
+    for parts in batched(map(_count_chunk, chunks(batches, "text")), _CHUNKS_PER_TALLY):
+        tokens, initials, counts = _tally(*map(np.concatenate, zip(*parts, strict=True)))
+        columns = [tokens, initials.astype(np.int32), counts.astype(np.int64)]
+        yield pa.record_batch(columns, ["token", "initial", "n"])
+
+
+def _count_chunk(chunk: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    texts = Ragged.of_bytes(chunk["text"])
+    tokens = words_and_marks(texts)
+    return _tally(tokens.hashes.values, gather(texts.values, tokens.starts))
+
+
+def _tally(
+    tokens: np.ndarray, initials: np.ndarray, counts: np.ndarray | None = None
+) -> tuple[np.ndarray, ...]:
+    """The distinct tokens, with their first bytes and summed counts."""
+    numbers, distinct = pd.factorize(tokens, size_hint=len(tokens) // 3)
+    their_initials = np.zeros(len(distinct), initials.dtype)
+    their_initials[numbers] = initials
+    return distinct, their_initials, np.bincount(numbers, counts)

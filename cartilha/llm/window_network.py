@@ -1,16 +1,26 @@
 """A network that predicts a hidden token from the tokens on both sides of it.
 
 A softmax chooses the token's class, and the forks of that class's tree then choose its entry.
-Layers hold one column per example, so that sums over classes run along whole rows.
+Passes over memory cost more than the arithmetic, so arrays hold one row per example or turn, as the
+tables do, and are changed in place.
 """
 
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 
-from cartilha.llm.arrays import Ragged
-from cartilha.llm.training import Weights, random_layer, sigmoid, softmax
+from cartilha.llm.arrays import Ragged, run_starts
+from cartilha.llm.short_rows import (
+    across_rows,
+    add_rows,
+    gather,
+    product,
+    row_totals,
+    sum_runs,
+    summed_products,
+)
+from cartilha.llm.token_tree import Levels
+from cartilha.llm.training import Weights, random_layer, sigmoid
 
 REACH = 2
 # The input symbol that stands before the start and after the end of a document.
@@ -18,6 +28,8 @@ EDGE = 0
 
 _SIDES = np.array([offset for offset in range(-REACH, REACH + 1) if offset])
 _EMBEDDING_SIZE, _HIDDEN_SIZE = 8, 32
+# Up to this size, a product of two powers of e is well within single precision.
+_SAFE_EXPONENT = 30
 # The weights with a row per entry or fork, of which a step touches only a few.
 TABLES = ("entries", "forks")
 
@@ -27,9 +39,18 @@ class Entries(NamedTuple):
 
     # Each example's neighbours, as rows of the table of entries.
     neighbours: np.ndarray
-    # The turns to each example's own entry, and the counted log odds of all forks.
+    # The turns to every entry, and the counted log odds of all forks.
     paths: Ragged
     log_odds: np.ndarray
+    # Each example's own entry. By default there is one example for each entry, in order.
+    own: np.ndarray | None = None
+
+    def own_paths(self) -> tuple[np.ndarray, np.ndarray]:
+        """Where each example's turns begin in `paths`, and how many they are."""
+        if self.own is None:
+            return self.paths.starts, self.paths.lengths
+        starts = gather(self.paths.offsets, self.own)
+        return starts, gather(self.paths.offsets[1:], self.own) - starts
 
 
 class Rows(NamedTuple):
@@ -44,14 +65,18 @@ class RowAdagrad:
 
     def __init__(self, table: np.ndarray, floor: float):
         self._table, self._squares = table, np.full(len(table), floor, np.float32)
+        # As single items, rows are copied whole and not number by number.
+        self._items = table.view((np.void, table.shape[1] * table.itemsize))[:, 0]
 
     def step(self, gradient: Rows, rate: float) -> None:
         """Move the rows against their gradient."""
         numbers, values = gradient
-        squares = self._squares[numbers] + np.einsum("ij,ij->i", values, values)
+        squares = gather(self._squares, numbers) + row_totals(values * values)
         self._squares[numbers] = squares
-        moves = values * (rate / np.sqrt(squares))[:, None]
-        self._table[numbers] = self._table.take(numbers, axis=0) - moves
+        moved = across_rows(-rate / np.sqrt(squares), values.shape[1])
+        moved *= values
+        moved += gather(self._table, numbers)
+        self._items[numbers] = moved.view(self._items.dtype)[:, 0]
 
 
 def initial_weights(n_symbols: int, class_shares: np.ndarray) -> Weights:
@@ -75,6 +100,13 @@ def initial_entry_weights(n_entries: int, n_forks: int) -> Weights:
     }
 
 
+def folded(weights: Weights, symbols: np.ndarray) -> Weights:
+    """The same network for scoring, with each entry as a symbol that holds both of its vectors."""
+    vectors = gather(weights["embedding"], symbols)
+    vectors += weights["entries"]
+    return {name: weights[name] for name in weights if name != "entries"} | {"embedding": vectors}
+
+
 def lay_out(symbols: Ragged) -> tuple[np.ndarray, np.ndarray]:
     """The documents' symbols in one row with edges between them, and each token's place in it."""
     places = np.arange(len(symbols.values)) + (symbols.owners() + 1) * REACH
@@ -85,85 +117,131 @@ def lay_out(symbols: Ragged) -> tuple[np.ndarray, np.ndarray]:
 
 def contexts_at(row: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The symbols to the left and right of some places, without those at the places themselves."""
-    return row.take(places[:, None] + _SIDES).astype(np.intp)
+    contexts = np.empty((len(places), len(_SIDES)), np.intp)
+    for column, side in enumerate(_SIDES):
+        contexts[:, column] = gather(row, places + side)
+    return contexts
 
 
 def log_probabilities(
     weights: Weights, contexts: np.ndarray, classes: np.ndarray, entries: Entries | None = None
 ) -> np.ndarray:
     """The natural logarithm of the probability of each class, or entry of it, in its context."""
-    _, hidden, logits = _forward(weights, contexts, entries)
-    logits -= logits.max(0)
-    own = logits[classes, np.arange(len(classes))]
-    found = own - np.log(np.exp(logits, out=logits).sum(0))
+    hidden = _hidden(weights, _inputs(weights, contexts, entries))
+    found = _ClassSoftmax(weights, hidden, classes).log_probabilities()
     if entries is None:
         return found
-    _, _, odds = _at_forks(weights, hidden, entries)
-    odds = np.where(entries.paths.values & 1, odds, -odds)
+    starts, lengths = entries.own_paths()
+    found, forked = found.astype(np.float64), np.flatnonzero(lengths > 0)
+    paths = entries.paths.cut(gather(starts, forked), gather(lengths, forked))
+    numbers = (paths.values >> 1).astype(np.intp)
+    products = product(hidden, weights["query"]).repeat(lengths, axis=0)
+    products *= gather(weights["forks"], numbers)
+    odds = row_totals(products) + gather(entries.log_odds, numbers)
+    odds *= (2 * (paths.values & 1) - 1).astype(odds.dtype)
     turns = np.minimum(odds, 0) - np.log1p(np.exp(-np.abs(odds)))
-    return found + np.bincount(entries.paths.owners(), turns, len(classes))
+    found[forked] += np.add.reduceat(turns.astype(np.float64), paths.starts)
+    return found
 
 
 def gradients(
     weights: Weights, contexts: np.ndarray, classes: np.ndarray, entries: Entries | None = None
 ) -> dict[str, np.ndarray | Rows]:
     """The gradients of the mean negative log probability, those of the tables as `Rows`."""
-    inputs, hidden, logits = _forward(weights, contexts, entries)
-    error = softmax(logits, axis=0)
-    error[classes, np.arange(len(classes))] -= 1
-    at_hidden = weights["output"].T @ error
-    sums, tables = {}, {}
-    if entries is not None:
-        turns, owners = entries.paths.values, entries.paths.owners()
-        queries, forks, odds = _at_forks(weights, hidden, entries)
-        at_odds = sigmoid(odds) - (turns & 1).astype(odds.dtype)
-        at_queries = _sums(owners, forks.T * at_odds, len(classes))
-        at_hidden += weights["query"] @ at_queries.T
-        sums["query"] = hidden @ at_queries
-        tables["forks"] = _rows(turns >> 1, queries.T * at_odds, len(classes))
-    at_hidden *= 1 - hidden * hidden
-    at_inputs = (weights["hidden"] @ at_hidden).reshape(len(_SIDES), _EMBEDDING_SIZE, -1)
-    at_inputs = at_inputs.swapaxes(0, 1).reshape(_EMBEDDING_SIZE, -1)
+    inputs = _inputs(weights, contexts, entries)
+    hidden = _hidden(weights, inputs)
+    at_hidden, found = _ClassSoftmax(weights, hidden, classes).gradients()
     if entries is not None:
-        tables["entries"] = _rows(entries.neighbours.T.ravel(), at_inputs, len(classes))
-    sums |= {
-        "embedding": _sums(contexts.T.ravel(), at_inputs, len(weights["embedding"])),
-        "hidden": (at_hidden @ inputs).T,
-        "hidden_bias": at_hidden.sum(1, keepdims=True),
-        "output": error @ hidden.T,
-        "output_bias": error.sum(1, keepdims=True),
-    }
-    return {name: summed / len(classes) for name, summed in sums.items()} | tables
-
-
-def _forward(
-    weights: Weights, contexts: np.ndarray, entries: Entries | None
-) -> tuple[np.ndarray, ...]:
-    inputs = weights["embedding"].take(contexts, axis=0)
+        queries = product(hidden, weights["query"])
+        at_queries, found["forks"] = _at_forks(weights, queries, entries)
+        found["query"] = summed_products(at_queries, hidden).T
+        at_hidden += product(at_queries, weights["query"].T)
+    at_hidden *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
+    found["hidden"] = summed_products(inputs, at_hidden)
+    found["hidden_bias"] = row_totals(at_hidden.T)[:, None]
+    del inputs, hidden
+    at_inputs = product(at_hidden, weights["hidden"].T).reshape(-1, _EMBEDDING_SIZE)
+    return found | _at_vectors(weights, contexts, entries, at_inputs)
+
+
+class _ClassSoftmax:
+    """The classes' probabilities, kept as a power times its class's factor over its row's total.
+
+    Factors and totals are applied to smaller arrays than the powers, which saves passes over those.
+    """
+
+    def __init__(self, weights: Weights, hidden: np.ndarray, classes: np.ndarray):
+        self._output, self._hidden, self._classes = weights["output"], hidden, classes
+        bias = weights["output_bias"][:, 0] - weights["output_bias"].max()
+        logits = product(hidden, self._output.T)
+        self._own = np.arange(0, logits.size, len(bias)) + classes
+        own_logits = gather(logits.ravel(), self._own)
+        if max(logits.max(), -own_logits.min(), -bias.min()) > _SAFE_EXPONENT:
+            logits += bias
+            logits -= logits.max(1, keepdims=True)
+            own_logits, bias = gather(logits.ravel(), self._own), np.zeros_like(bias)
+        self._own_logits = own_logits + gather(bias, classes)
+        self._powers, self._factors = np.exp(logits, out=logits), np.exp(bias)
+        self._totals = self._powers @ self._factors
+
+    def log_probabilities(self) -> np.ndarray:
+        """The log probability of each example's own class."""
+        return self._own_logits - np.log(self._totals)
+
+    def gradients(self) -> tuple[np.ndarray, Weights]:
+        """The gradients at the hidden layer and of the output layer. This uses up the powers."""
+        error, factors = self._powers, self._factors[:, None] / len(self._classes)
+        error.ravel()[self._own] -= self._totals / gather(self._factors, self._classes)
+        at_hidden = product(error, self._output * factors)
+        scaled = across_rows(1 / self._totals, _HIDDEN_SIZE)
+        at_hidden *= scaled
+        scaled *= self._hidden
+        return at_hidden, {
+            "output": summed_products(error, scaled) * factors,
+            "output_bias": ((1 / self._totals) @ error)[:, None] * factors,
+        }
+
+
+def _inputs(weights: Weights, contexts: np.ndarray, entries: Entries | None) -> np.ndarray:
+    inputs = gather(weights["embedding"], contexts)
+    if entries is not None and "entries" in weights:
+        inputs += gather(weights["entries"], entries.neighbours)
+    return inputs.reshape(len(contexts), -1)
+
+
+def _hidden(weights: Weights, inputs: np.ndarray) -> np.ndarray:
+    hidden = product(inputs, weights["hidden"])
+    hidden += weights["hidden_bias"].T
+    return np.tanh(hidden, out=hidden)
+
+
+def _at_forks(weights: Weights, queries: np.ndarray, entries: Entries) -> tuple[np.ndarray, Rows]:
+    """The gradients that the turns give: at each example's query, and of the forks."""
+    levels = Levels(entries.paths.values, *entries.own_paths())
+    forks, their_queries = gather(weights["forks"], levels.forks), gather(queries, levels.owners)
+    odds = row_totals(forks * their_queries) + gather(entries.log_odds, levels.forks)
+    at_odds = across_rows((sigmoid(odds) - levels.sides) / len(queries), _EMBEDDING_SIZE)
+    at_queries = levels.sums(np.multiply(forks, at_odds, out=forks))
+    at_forks = np.multiply(their_queries, at_odds, out=at_odds)
+    del forks, their_queries
+    return at_queries, _rows(levels.forks, at_forks)
+
+
+def _at_vectors(
+    weights: Weights, contexts: np.ndarray, entries: Entries | None, at_inputs: np.ndarray
+) -> dict[str, np.ndarray | Rows]:
+    """The gradients of the symbols' and the entries' vectors, from those at every neighbour."""
+    symbols, found = contexts.ravel(), {"embedding": np.zeros_like(weights["embedding"])}
     if entries is not None:
-        inputs += weights["entries"].take(entries.neighbours, axis=0)
-    inputs = inputs.reshape(len(contexts), -1)
-    hidden = weights["hidden"].T @ inputs.T
-    hidden += weights["hidden_bias"]
-    logits = weights["output"] @ np.tanh(hidden, out=hidden)
-    logits += weights["output_bias"]
-    return inputs, hidden, logits
-
-
-def _at_forks(weights: Weights, hidden: np.ndarray, entries: Entries) -> tuple[np.ndarray, ...]:
-    """For every turn: its example's query, its fork's vector, and the log odds of side 1."""
-    numbers = entries.paths.values >> 1
-    queries = np.repeat(hidden.T @ weights["query"], entries.paths.lengths, axis=0)
-    forks = weights["forks"].take(numbers, axis=0)
-    return queries, forks, entries.log_odds.take(numbers) + np.einsum("ij,ij->i", queries, forks)
-
-
-def _sums(numbers: np.ndarray, columns: np.ndarray, n_rows: int) -> np.ndarray:
-    """A row for each number, with the sum of the columns that have it."""
-    sums = [np.bincount(numbers, part, n_rows) for part in columns]
-    return np.stack(sums, axis=1, dtype=columns.dtype)
-
-
-def _rows(numbers: np.ndarray, columns: np.ndarray, n_examples: int) -> Rows:
-    places, distinct = pd.factorize(numbers)
-    return Rows(distinct, _sums(places, columns, len(distinct)) / n_examples)
+        # Neighbours that agree in entry and symbol are summed once for both tables.
+        first, at_inputs = sum_runs(at_inputs, entries.neighbours.ravel(), symbols)
+        rows = Rows(gather(entries.neighbours.ravel(), first), at_inputs)
+        found["entries"] = rows if run_starts(rows.numbers).all() else _rows(*rows)
+        symbols = gather(symbols, first)
+    add_rows(found["embedding"], symbols.astype(np.intp), at_inputs)
+    return found
+
+
+def _rows(numbers: np.ndarray, values: np.ndarray) -> Rows:
+    first, sums = sum_runs(values, numbers)
+    return Rows(gather(numbers, first), sums)
